@@ -1,33 +1,49 @@
 """The numbers behind the forecast dashboard."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hourwatt.operators import evaluation
-from hourwatt.session import materialize
+from hourwatt.sources.table import Table
 
 # The window of recent test rows: its limits, its default of one week, and the steps of the slider.
 MIN_WINDOW, MAX_WINDOW = 24, 1000
 DEFAULT_WINDOW = 168
 WINDOW_CHOICES = range(MIN_WINDOW, MAX_WINDOW + 1, 24)
 
+_COLUMNS = ("row_id", "subsystem_id", "ts", "split", "position", "series_rows", "target", "prediction")
+
 
 class Dashboard:
-    """Keeps the scored test rows of a backtest, and answers any window from them without loading or training again."""
+    """The scored test rows of a store's latest run. Any window is answered from them, without loading or training."""
+
+    def __init__(self, spark: SparkSession, store: str):
+        self.table = Table(spark, f"{store}/test_forecasts")
+
+    def publish(self, scored: DataFrame) -> None:
+        """Show these scored test rows from now on. Without a ``subsystem_id`` they are one series."""
+        self.table.overwrite(scored.select(*(name for name in _COLUMNS if name in scored.columns)))
 
-    def __init__(self, scored: DataFrame, keys: Sequence[str] = ("subsystem_id",)):
-        self.keys = keys
-        needed = ("row_id", *keys, "ts", "split", "position", "series_rows", "target", "prediction")
-        self.scored = materialize(scored.select(*needed))
+    def forecasts(self) -> DataFrame:
+        """All test rows with their target and floored prediction."""
+        return self.table.read().drop("split", "position", "series_rows")
+
+    def errors(self) -> DataFrame:
+        """One row with ``mae``, ``mse`` and ``rmse`` over all test rows."""
+        return self.table.read().agg(*evaluation.error_metrics())
 
     def cards(self, window: int = DEFAULT_WINDOW) -> DataFrame:
         """Per series: MAE and RMSE over all test rows, and the mean forecast over the last ``window``, with labels."""
-        return evaluation.kpis(self.scored, [checked_window(window)], self.keys).drop("window_rows")
+        scored = self.table.read()
+        return evaluation.kpis(scored, [checked_window(window)], _keys(scored)).drop("window_rows")
 
     def chart(self, window: int = DEFAULT_WINDOW) -> DataFrame:
         """Actual against forecast price for each series' last ``window`` test rows."""
-        return evaluation.actual_against_forecast(self.scored, checked_window(window), self.keys)
+        scored = self.table.read()
+        return evaluation.actual_against_forecast(scored, checked_window(window), _keys(scored))
+
+
+def _keys(scored: DataFrame) -> list[str]:
+    return [name for name in scored.columns if name == "subsystem_id"]
 
 
 def checked_window(window: int) -> int:

@@ -51,18 +51,15 @@ def compare_baselines(panel: DataFrame, series: Series = PER_SUBSYSTEM) -> DataF
     )
 
 
-def _rows_after() -> Column:
-    return F.col("series_rows") - 1 - F.col("position")
-
-
 def kpis(scored: DataFrame, windows: Sequence[int], keys: Sequence[str] = ("subsystem_id",)) -> DataFrame:
     """The dashboard's cards per series and ``window_rows``.
 
     Errors cover all test rows; only the recent mean forecast follows the window. Rows are first summed by the shortest
     window that holds them, so any number of windows costs one pass.
     """
-    lengths = F.lit(sorted(windows))
-    shortest_window = F.coalesce(*(F.when(_rows_after() < rows, rows) for rows in sorted(windows)))
+    lengths = F.lit(list(windows))
+    rows_to_end = F.col("series_rows") - F.col("position")
+    shortest_window = F.array_min(F.filter(lengths, lambda length: length >= rows_to_end))
     tiers = (
         scored.where(in_split(TEST))
         .groupBy(*keys, shortest_window.alias("tier"))

@@ -7,7 +7,7 @@ from hourwatt.datasets import DATASETS, REMOTE
 from hourwatt.operators.alignment import placed
 from hourwatt.operators.series import Series
 from hourwatt.session import small_frame
-from hourwatt.sources.archive import LOCAL, REMOTE_ORIGIN, SEPARATOR, Archive, SourceFile, TypedArchive, cell
+from hourwatt.sources.archive import LOCAL, REMOTE_ORIGIN, SEPARATOR, Archive, SourceFile, TypedLines, cell
 
 
 def append_years(archive: Archive) -> DataFrame:
@@ -109,7 +109,7 @@ def origin_differences(archive: Archive) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        placed(TypedArchive(archive, paired).readings(), *DATASETS)
+        placed(TypedLines.of(archive, paired).readings(), *DATASETS)
         .groupBy("dataset", "file_year", "subsystem_id", "ts")
         .agg(
             difference.alias("difference"),

@@ -7,8 +7,6 @@ out once per file and broadcast, which is bounded by one file per dataset, origi
 
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
-from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +15,15 @@ from pyspark.sql import functions as F
 from hourwatt.datasets import DATASETS, PRICE, SUBSYSTEM_FIELD
 from hourwatt.functions import parsing
 from hourwatt.operators.groups import computed_once
-from hourwatt.session import small_frame
+from hourwatt.session import materialize, small_frame
 from hourwatt.sources.inputs import read_input
 
 LOCAL, REMOTE_ORIGIN = "local", "remote"
 SEPARATOR = ";"
 
 _FILE_COLUMNS = "file_id bigint, dataset string, origin string, file_year int"
+# The cells that a reading is made of. Only price has a day and an hour, and its time text is the month.
+_TEXTS = ("subsystem_text", "value_text", "time_text", "day_text", "hour_text")
 
 
 @dataclass(frozen=True)
@@ -121,14 +121,14 @@ class Archive:
             lambda file: (file.header, len(file.names), file.slots(wanted(file))),
         )
         lines = self.lines.where(F.col("file_id").isin([file.file_id for file in self.readable]))
-        split = computed_once(lines.withColumn("cells", F.split("line", SEPARATOR)), "cells")
+        split = lines.join(F.broadcast(layouts), "file_id").withColumn("cells", F.split("line", SEPARATOR))
         kind = (
             F.when(F.trim("line") == "", "blank")
             .when(F.col("line") == F.col("header"), "header")
             .when(F.size("cells") > F.col("width"), "overlong")
             .otherwise("data")
         )
-        return split.join(F.broadcast(layouts), "file_id").withColumn("kind", kind)
+        return computed_once(split, "cells").withColumn("kind", kind)
 
     def data_lines(self, wanted: Callable[[SourceFile], Sequence[str]] = lambda file: ()) -> DataFrame:
         """The lines that carry data, repeats and short lines included."""
@@ -142,62 +142,80 @@ class Archive:
 
     def overlong_lines(self) -> DataFrame:
         """The lines with more cells than their header, in the shape of a quarantine."""
-        return _quarantined(self.split_lines(), F.when(F.col("kind") == "overlong", "overlong"))
+        return _quarantined(self.split_lines().withColumn("reason", _if_overlong()))
 
 
-def cell(index: int | Column) -> Column:
+def cell(index: int) -> Column:
     """The text of the ``index``-th wanted column. It is null if empty, beyond a short line or not in the header."""
-    return F.nullif(F.get("cells", F.get("slots", index)), F.lit(""))
+    return F.expr(f"nullif(get(cells, get(slots, {index:d})), '')")
 
 
-def _quarantined(lines: DataFrame, reason: Column) -> DataFrame:
-    judged = lines.select("file_id", "dataset", "origin", "file_year", "line_id", "line", reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+def _quarantined(lines: DataFrame) -> DataFrame:
+    judged = lines.select("file_id", "dataset", "origin", "file_year", "line_id", "line", "reason")
+    return computed_once(judged, "reason").where("reason IS NOT NULL")
 
 
-class TypedArchive:
-    """The typed readings of an archive's price, storage, inflow and load files.
+@dataclass(frozen=True)
+class TypedLines:
+    """The lines of price, storage, inflow and load files, with their typed cells and any ``reason`` to quarantine them."""
+
+    lines: DataFrame
 
-    Columns are chosen over all files of the archive, even if only ``files`` are read.
-    """
+    @classmethod
+    def of(cls, archive: Archive, files: Iterable[SourceFile] | None = None) -> Self:
+        """Type an archive, or only some of its ``files``. Either way, columns are chosen over all its files."""
 
-    def __init__(self, archive: Archive, files: Iterable[SourceFile] | None = None):
-        self._whole = archive
-        self._archive = (archive if files is None else archive.only(files)).select(datasets=DATASETS)
+        def wanted(file: SourceFile) -> tuple[str, ...]:
+            time_fields, value_field = archive.fields(file.dataset, file.origin)
+            return SUBSYSTEM_FIELD, value_field, *time_fields
+
+        chosen = (archive if files is None else archive.only(files)).select(datasets=DATASETS)
+        texts = chosen.split_lines(wanted).withColumns({name: cell(index) for index, name in enumerate(_TEXTS)})
+        return cls(_typed(texts, _comma_files(texts)))
+
+    def materialized(self) -> Self:
+        """Parse once, for jobs that make several passes."""
+        return type(self)(materialize(self.lines))
 
     def readings(self) -> DataFrame:
         """One row per data line. Lacking, missing and junk cells give null."""
-        typed = self._archive.data_lines(self._wanted).withColumns(self._typed)
-        return typed.select("file_id", "line_id", "dataset", "origin", "file_year", "subsystem_id", "ts", "value")
+        data = self.lines.where("kind = 'data'")
+        return data.select("file_id", "line_id", "dataset", "origin", "file_year", "subsystem_id", "ts", "value")
 
     def rejects(self) -> DataFrame:
-        """Overlong lines and lines with junk, each with its ``reason``."""
-        time_cells = [parsing.is_missing_text(cell(index)) for index in (2, 3, 4)]
-        no_time = F.when(F.col("dataset") == PRICE.name, reduce(or_, time_cells)).otherwise(time_cells[0])
-        reason = (
-            F.when(F.col("kind") != "data", F.when(F.col("kind") == "overlong", "overlong"))
-            .when(self._typed["subsystem_id"].isNull() & ~parsing.is_missing_text(cell(0)), "junk subsystem")
-            .when(self._typed["ts"].isNull() & ~no_time, "junk time")
-            .when(self._typed["value"].isNull() & ~parsing.is_missing_text(cell(1)), "junk value")
-        )
-        return _quarantined(self._archive.split_lines(self._wanted), reason)
-
-    def _wanted(self, file: SourceFile) -> tuple[str, ...]:
-        """Cell 0 is the subsystem, cell 1 the value, and the rest give the time."""
-        time_fields, value_field = self._whole.fields(file.dataset, file.origin)
-        return SUBSYSTEM_FIELD, value_field, *time_fields
-
-    @cached_property
-    def _typed(self) -> dict[str, Column]:
-        price_time = parsing.timestamp_from_parts(*(parsing.whole_number(cell(index)) for index in (2, 3, 4)))
-        return {
-            "subsystem_id": parsing.whole_number(cell(0)),
-            "ts": F.when(F.col("dataset") == PRICE.name, price_time).otherwise(parsing.mixed_timestamp(cell(2))),
-            "value": parsing.number(cell(1), F.col("file_id").isin(self._comma_files())),
-        }
-
-    def _comma_files(self) -> list[int]:
-        """The files in which some value has a decimal comma. All values of such a file are read that way."""
-        proof = cell(1).contains(",") & parsing.decimal_comma(cell(1)).isNotNull()
-        lines = self._archive.data_lines(self._wanted).where(F.col("line").contains(",") & proof)
-        return [file_id for file_id, in lines.select("file_id").distinct().collect()]
+        """Overlong lines and lines with junk, in the shape of a quarantine."""
+        return _quarantined(self.lines)
+
+
+def _comma_files(texts: DataFrame) -> list[int]:
+    """The files in which some value has a decimal comma. All values of such a file are read that way."""
+    value = F.col("value_text")
+    proof = (F.col("kind") == "data") & value.contains(",") & parsing.decimal_comma(value).isNotNull()
+    files = texts.where(F.col("line").contains(",")).groupBy("file_id").agg(F.bool_or(proof))
+    return [file_id for file_id, has_proof in files.collect() if has_proof]
+
+
+def _typed(texts: DataFrame, comma_files: list[int]) -> DataFrame:
+    subsystem, value, *times = map(F.col, _TEXTS)
+    is_price = F.col("dataset") == PRICE.name
+    parts = {name: F.when(is_price, parsing.whole_number(text)) for name, text in zip(("month", "day", "hour"), times)}
+    price_time = parsing.timestamp_from_parts(*map(F.col, parts))
+    typed = {
+        "subsystem_id": parsing.whole_number(subsystem),
+        "ts": F.when(is_price, price_time).otherwise(parsing.mixed_timestamp(times[0])),
+        "value": parsing.number(value, uses_comma=F.col("file_id").isin(comma_files)),
+    }
+    no_time, no_day, no_hour = map(parsing.is_missing_text, times)
+    reason = (
+        F.when(F.col("kind") != "data", _if_overlong())
+        .when(F.isnull("subsystem_id") & ~parsing.is_missing_text(subsystem), "junk subsystem")
+        .when(F.isnull("ts") & ~(no_time | (is_price & (no_day | no_hour))), "junk time")
+        .when(F.isnull("value") & ~parsing.is_missing_text(value), "junk value")
+    )
+    judged = texts.withColumns(parts).withColumns(typed).withColumn("reason", reason)
+    rejected_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return judged.select("file_id", "line_id", "dataset", "origin", "file_year", "kind", *typed, "reason", rejected_line)
+
+
+def _if_overlong() -> Column:
+    return F.when(F.col("kind") == "overlong", "overlong")

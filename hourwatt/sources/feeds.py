@@ -6,7 +6,7 @@ the columns that a job goes on to use.
 """
 
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,28 +21,38 @@ from hourwatt.sources.inputs import read_input
 _ENVELOPE = ("row_id", "subsystem_id", "area_id", "received_at")
 
 
-def typed_feed(raw: DataFrame, dataset: Dataset, strict: bool = False) -> DataFrame:
-    """One reading per raw row, batch or stream. Junk becomes null, or fails the job if ``strict``."""
+@cache
+def _typed_columns(dataset: Dataset, value_is_text: bool) -> tuple[Column, ...]:
+    """The expressions for a feed's time and value. Building them takes many calls into the JVM, so it is done once."""
     times = [F.col(name.lower()) for name in dataset.time_fields]
     if len(times) == 1:
         ts, no_time = parsing.mixed_timestamp(*times), parsing.is_missing_text(*times)
     else:
         ts, no_time = parsing.timestamp_from_parts(*times), reduce(or_, (part.isNull() for part in times))
 
-    value_field = dataset.value_field.lower()
-    given = F.col(value_field)
-    if dict(raw.dtypes)[value_field] == "string":
+    given = F.col(dataset.value_field.lower())
+    if value_is_text:
         value, no_value = parsing.decimal_comma(given), parsing.is_missing_text(given)
     else:
         value, no_value = parsing.finite(given.cast("double")), parsing.is_missing_number(given)
 
-    readings = raw.select(
-        F.lit(dataset.name).alias("dataset"),
-        *(name for name in raw.columns if name in _ENVELOPE),
+    return (
         ts.alias("ts"),
         value.alias("value"),
         parsing.reading_state(ts, no_time).alias("time_state"),
         parsing.reading_state(value, no_value).alias("value_state"),
+    )
+
+
+def typed_feed(raw: DataFrame, dataset: Dataset, strict: bool = False) -> DataFrame:
+    """One reading per raw row, batch or stream. Junk becomes null, or fails the job if ``strict``.
+
+    A value column of text is read as decimal-comma text, and a numeric one passes through.
+    """
+    readings = raw.select(
+        F.lit(dataset.name).alias("dataset"),
+        *(name for name in raw.columns if name in _ENVELOPE),
+        *_typed_columns(dataset, dict(raw.dtypes)[dataset.value_field.lower()] == "string"),
         F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}).alias("raw_fields"),
     )
     if strict:

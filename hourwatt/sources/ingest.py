@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourwatt.datasets import DATASETS
 from hourwatt.operators.groups import all_present
-from hourwatt.sources.archive import Archive, SourceFile, TypedArchive
+from hourwatt.sources.archive import Archive, SourceFile, TypedLines
 from hourwatt.sources.table import Table
 
 
@@ -36,7 +36,7 @@ class ArchiveIngest:
         for first in range(0, max(len(pending), number == 1), self.files_per_commit):
             group = pending[first : first + self.files_per_commit]
             finished |= {file.file_id: number for file in group}
-            readings = TypedArchive(archive, group).readings().withColumn("run", F.lit(number))
+            readings = TypedLines.of(archive, group).readings().withColumn("run", F.lit(number))
             self.table.append(readings, notes={"run": number, "finished": sorted(finished.items())})
         return len(pending)
 

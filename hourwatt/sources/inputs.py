@@ -38,6 +38,7 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 1 << 40) -> DataFrame:
     """One input table as a stream of the files that land in it, about ``batch_bytes`` at a time."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark passes over files that are dated a week before the newest one, as a late copy may be.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(input_path(data_dir, f"{{{table}}}"))
