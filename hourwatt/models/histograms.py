@@ -28,6 +28,7 @@ _UNIT_BITS = 20
 _RESIDUAL_LIMIT = (1 << 21) - 1
 _ONE_ROW = float(1 << 37)
 _LEAF_STEPS_PER_UNIT = 256
+_HALF_A_DOUBLE = 1 << 26
 
 
 class Shard(NamedTuple):
@@ -157,6 +158,13 @@ def applied(shard: Shard, trees: Iterable[Tree]) -> Shard:
     return shard._replace(residual=residual)
 
 
+def _sum_of_squares(residual: np.ndarray) -> int:
+    """The exact sum of the rounded squares. It can outgrow a double, so high and low bits are added separately."""
+    squares = np.rint(np.square(residual))
+    high = np.floor(squares / _HALF_A_DOUBLE)
+    return int(high.sum()) * _HALF_A_DOUBLE + int((squares - high * _HALF_A_DOUBLE).sum())
+
+
 def scan(shards: Iterable[Shard], unscored: Sequence[Tree], growing: Sequence[Tree], row_share: float) -> Totals:
     """One pass over some rows. Each tree sees the residuals that all earlier trees leave as they now stand."""
     ends = np.cumsum([0, *(tree.histogram_size for tree in growing)])
@@ -164,7 +172,7 @@ def scan(shards: Iterable[Shard], unscored: Sequence[Tree], growing: Sequence[Tr
     for shard in shards:
         for number, tree in enumerate(unscored):
             shard = applied(shard, [tree])
-            totals.errors[number, int(not shard.is_train)] += int(np.square(shard.residual).sum())
+            totals.errors[number, int(not shard.is_train)] += _sum_of_squares(shard.residual)
         residual = shard.residual.copy()
         for number, tree in enumerate(growing if shard.is_train else ()):
             leaves = tree.leaves(shard.codes)

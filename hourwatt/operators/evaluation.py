@@ -41,11 +41,12 @@ def compare_baselines(panel: DataFrame, series: Series = PER_SUBSYSTEM) -> DataF
     series = series.measured(panel)
     featured = series.sliding(panel, columns, before=features.HISTORY_ROWS, after=1, keep_blocks=True)
     methods = {"last": "price", "day": "price_lag_23", "week": "price_lag_167", "mean_24": "price_mean_24"}
+    forecasts = F.map_from_arrays(F.lit(list(methods)), F.array(*methods.values()))
     error = F.col("target") - floored(F.col("forecast"))
     return (
         features.split_by_time(featured.where(features.is_complete()), series)
         .where(in_split(TEST))
-        .unpivot([*series.keys, "target"], [F.col(c).alias(name) for name, c in methods.items()], "method", "forecast")
+        .select(*series.keys, "target", F.explode(forecasts).alias("method", "forecast"))
         .groupBy(*series.keys, "method")
         .agg(F.count("*").alias("n_test"), mae(error).alias("mae"), rmse(error).alias("rmse"))
     )

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from hourwatt.session import small_frame
+from hourwatt.sources import storage
 from hourwatt.sources.inputs import SCHEMAS
 
 START = datetime(2024, 1, 1)
@@ -53,6 +55,26 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_before(table_path: str, after_writes: int = 0) -> Iterator[None]:
+    """Kill the job when it has written rows for this table but not yet published them."""
+    publish, attempts = storage.publish_text, []
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if path.startswith(f"{table_path}/versions/"):
+            attempts.append(path)
+            if len(attempts) > after_writes:
+                raise Stopped(path)
+        publish(spark, path, text)
+
+    with patch.object(storage, "publish_text", publish_or_stop):
+        yield
+
+
 def input_frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
     """Rows in the column order of an input table, as a DataFrame."""
     return small_frame(spark, rows, SCHEMAS[table])
