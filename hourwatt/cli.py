@@ -22,14 +22,18 @@ _JOB_MODULES = (runs, loading, files, records, feeds, features, baselines, marke
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name: the public functions in ``hourwatt.plans`` from a session and a data folder to a DataFrame."""
+    """The jobs by name: the functions in ``hourwatt.plans`` from a session and a data folder to a DataFrame."""
 
     def is_job(function: Callable) -> bool:
         signature = inspect.signature(function)
         return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
-    members = (member for module in _JOB_MODULES for member in vars(module).items())
-    return {name: job for name, job in members if inspect.isfunction(job) and name[0] != "_" and is_job(job)}
+    return {
+        name: member
+        for module in _JOB_MODULES
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and inspect.getmodule(member) is module and is_job(member)
+    }
 
 
 def _live_tables() -> dict[str, type[LiveTable]]:

@@ -12,9 +12,10 @@ from hourwatt.functions.clock import add_hours
 # 308 digits before the point is the most that always fits a double.
 _PLAIN_NUMBER = r"^[+-]?0*[0-9]{1,308}(?:\.[0-9]+)?\z"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
-_TIME_OF_DAY = r"(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?\z"
-_ISO_TIME = r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}" + _TIME_OF_DAY
-_SLASHED_TIME = r"^[0-9]{2}/[0-9]{2}/[1-9][0-9]{3}" + _TIME_OF_DAY
+# These patterns fix the shape of a time. The cast then refuses impossible dates and times of day.
+_TIME_OF_DAY = r"(?:[ T]\d\d:\d\d:\d\d|[ T]\d\d:\d\d|)\z"
+_ISO_TIME = r"^[1-9]\d\d\d-\d\d-\d\d" + _TIME_OF_DAY
+_SLASHED_TIME = r"^\d\d/\d\d/[1-9]\d\d\d" + _TIME_OF_DAY
 _HOURS_IN_ALL_YEARS = 9000 * 366 * 24
 
 

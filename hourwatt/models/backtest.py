@@ -3,42 +3,55 @@
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from itertools import product
 from typing import Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwatt.models.boosting import DistributedTrainingSet
-from hourwatt.models.ensemble import BoostedTrees, Settings, score
+from hourwatt.models.ensemble import DEFAULT_SETTINGS, BoostedTrees, Settings, score
 from hourwatt.operators.evaluation import baseline_mae, error_metrics
 from hourwatt.operators.features import TEST, in_split, model_rows, split_counts, split_label
 from hourwatt.operators.groups import union_all
 from hourwatt.operators.series import PER_SUBSYSTEM, Series
 from hourwatt.session import materialize, small_frame
 
+_COUNTS = "n_train bigint, n_validation bigint"
+_CURVE = f"round_no int, {_COUNTS}, train_rmse double, validation_rmse double, is_best boolean"
+_TRIALS = (
+    f"max_depth int, rate_percent int, {_COUNTS}, best_round int, validation_rmse double, "
+    "chosen boolean, test_rmse double"
+)
+
 
 @dataclass(frozen=True)
 class Backtest:
-    """Materialized model rows with their ``split``, and the one model fitted over all their series, if any could be."""
+    """Materialized model rows with their ``split``, and one model for all their series, or None without train rows."""
 
     rows: DataFrame
     model: BoostedTrees | None
-    series: Series
 
     @classmethod
-    def run(cls, panel: DataFrame, series: Series = PER_SUBSYSTEM, settings: Settings = Settings()) -> Self:
+    def run(cls, panel: DataFrame, series: Series = PER_SUBSYSTEM, settings: Settings = DEFAULT_SETTINGS) -> Self:
         """Build features from a panel, split each series by time, and train with early stopping."""
-        series = series.measured(panel)
-        rows = materialize(model_rows(panel, series))
-        return cls(rows, DistributedTrainingSet(rows).fit(settings), series)
+        return cls.fit(materialize(model_rows(panel, series)), settings)
+
+    @classmethod
+    def fit(cls, rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Self:
+        """Train on model rows that are already split and materialized."""
+        return cls(rows, DistributedTrainingSet(rows).fit(settings))
 
     def scored(self, *splits: str) -> DataFrame:
-        """The rows of these splits, by default the test rows, with ``raw_prediction`` and the floored ``prediction``."""
+        """The rows of these splits, by default test, with ``raw_prediction`` and the floored ``prediction``."""
         return score(self.rows.where(in_split(*splits or [TEST])), self.model)
 
-    def errors(self, keys: Sequence[str] = (), extra: Sequence[Column] = (), splits: Sequence[str] = (TEST,)) -> DataFrame:
-        """Row counts, test errors and the baseline's error per ``keys``. ``extra`` may use predictions of ``splits``."""
+    def errors(self, *keys: str, extra: Sequence[Column] = (), splits: Sequence[str] = (TEST,)) -> DataFrame:
+        """Row counts, test errors and the baseline's error per ``keys``.
+
+        ``extra`` aggregates may use the predictions of the rows in ``splits``. No other row is scored.
+        """
         unscored = self.rows.where(~in_split(*splits)) if self.model else self.rows
         groups = union_all([self.scored(*splits), unscored]).groupBy(*keys)
         return groups.agg(*split_counts(), *error_metrics(), baseline_mae(), *extra)
@@ -46,44 +59,61 @@ class Backtest:
     def curve(self) -> DataFrame:
         """The train and validation error of every round up to the stop. It is empty without validation rows."""
         model = self.model
-        rounds = enumerate(zip(model.train_rmse, model.validation_rmse)) if model else ()
-        return small_frame(
-            self.rows.sparkSession,
-            ((number, model.n_train, model.n_validation, *rmses, number == model.best_round) for number, rmses in rounds),
-            "round_no int, n_train bigint, n_validation bigint, train_rmse double, validation_rmse double, is_best boolean",
-        )
+        errors = enumerate(zip(model.train_rmse, model.validation_rmse)) if model else ()
+        rows = ((at, model.n_train, model.n_validation, *rmses, at == model.best_round) for at, rmses in errors)
+        return small_frame(self.rows.sparkSession, rows, _CURVE)
 
 
-def concurrently(rows: DataFrame, fit: Callable, arguments: Iterable, threads: int = 6) -> list:
-    """Run several fits at once, so that the cluster works on one while another chooses its splits."""
-    with ThreadPoolExecutor(threads) as pool:
-        return list(pool.map(inheritable_thread_target(rows.sparkSession)(fit), arguments))
+@dataclass(frozen=True)
+class Tuning:
+    """The ``models`` of a grid of settings, and the backtest of the ``best`` of them on the validation rows."""
 
+    models: list[BoostedTrees]
+    best: Backtest
 
-def walk_forward(panel: DataFrame, settings: Settings = Settings(), train_tenths: Sequence[int] = (6, 7, 8)) -> DataFrame:
-    """One row of pooled errors per ``fold``. Each trains on more tenths, validates on the next and tests on the next."""
-    series = PER_SUBSYSTEM.measured(panel)
-    numbered = materialize(model_rows(panel, series))
+    @classmethod
+    def run(
+        cls, panel: DataFrame, depths: Sequence[int], rates: Sequence[float], settings: Settings = DEFAULT_SETTINGS
+    ) -> Self:
+        """Fit every depth at every learning rate on the same encoded rows. Ties go to the lower depth, then rate.
+
+        Without train and validation rows there is nothing to choose from, and no model is fitted.
+        """
+        rows = materialize(model_rows(panel))
+        training = DistributedTrainingSet(rows)
+        pairs = sorted(product(depths, rates)) if training.n_train and training.n_validation else []
+        grid = [replace(settings, max_depth=depth, learning_rate=rate) for depth, rate in pairs]
+        models = concurrently(panel.sparkSession, training.fit, grid)
+        return cls(models, Backtest(rows, min(models, key=lambda model: min(model.validation_rmse), default=None)))
+
+    def trials(self) -> DataFrame:
+        """One row per model. Only the chosen one is tested."""
+        test_rmse = self.best.scored().agg(*error_metrics()).first().rmse
+
+        def trial(model: BoostedTrees) -> tuple:
+            settings = model.settings.max_depth, round(100 * model.settings.learning_rate)
+            outcome = model.n_train, model.n_validation, model.best_round, min(model.validation_rmse)
+            is_chosen = model is self.best.model
+            return *settings, *outcome, is_chosen, test_rmse if is_chosen else None
+
+        return small_frame(self.best.rows.sparkSession, map(trial, self.models), _TRIALS)
+
+
+def walk_forward(
+    panel: DataFrame, settings: Settings = DEFAULT_SETTINGS, train_tenths: Sequence[int] = (6, 7, 8)
+) -> DataFrame:
+    """Pooled errors per ``fold``. Each trains on its first tenths, validates on the next and tests on the one after."""
+    numbered = materialize(model_rows(panel))
 
     def fold_errors(tenths: int) -> DataFrame:
-        rows = numbered.withColumn("split", split_label(tenths))
-        return Backtest(rows, DistributedTrainingSet(rows).fit(settings), series).errors()
+        return Backtest.fit(numbered.withColumn("split", split_label(tenths)), settings).errors()
 
-    folds = concurrently(panel, fold_errors, train_tenths)
+    folds = concurrently(panel.sparkSession, fold_errors, train_tenths)
     return union_all(errors.select(F.lit(fold).alias("fold"), "*") for fold, errors in enumerate(folds, 1))
 
 
-def tune(
-    panel: DataFrame, depths: Sequence[int], rates: Sequence[float], settings: Settings = Settings()
-) -> tuple[list[BoostedTrees], Backtest]:
-    """Fit every depth at every learning rate. Returns all the models, and the backtest of the best on validation.
-
-    Ties go to the lower depth, then the lower rate. Without train and validation rows there is nothing to choose from.
-    """
-    series = PER_SUBSYSTEM.measured(panel)
-    rows = materialize(model_rows(panel, series))
-    training = DistributedTrainingSet(rows)
-    grid = [replace(settings, max_depth=depth, learning_rate=rate) for depth in sorted(depths) for rate in sorted(rates)]
-    models = concurrently(panel, training.fit, grid) if training.n_train and training.n_validation else []
-    winner = min(models, key=lambda model: model.validation_rmse[model.best_round], default=None)
-    return models, Backtest(rows, winner, series)
+def concurrently(spark: SparkSession, fit: Callable, arguments: Iterable, threads: int = 6) -> list:
+    """Run several fits at once, so that the cluster works on one while another chooses its splits."""
+    with ThreadPoolExecutor(threads) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(fit), argument) for argument in arguments]
+        return [future.result() for future in futures]

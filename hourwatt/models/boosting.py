@@ -21,15 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwatt.models.ensemble import BoostedTrees, Settings, as_matrix
+from hourwatt.models.ensemble import DEFAULT_SETTINGS, BoostedTrees, Settings, as_matrix
 from hourwatt.models.histograms import CELLS_PER_LOG, SHARD_ROWS, Encoding, Shard, Totals, Tree, applied, scan
 from hourwatt.operators.features import INPUTS, TRAIN, VALIDATION, in_split, input_array
 from hourwatt.session import materialize, parallelism
 
 _SHARDS = "is_train boolean, codes binary, residual binary, draws binary"
-_TOTALS = "histograms binary, errors string"
+_TOTALS = "histograms binary, n_bytes bigint, errors string"
 _MIN_TASK_ROWS = 8_000
 _MAX_TASK_ROWS = 4_000_000
+_ENCODE_ROWS = 8 * SHARD_ROWS
 # No task, and no collect, adds up more partial totals than this.
 _MERGE_FAN_IN = 16
 
@@ -47,9 +48,8 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int | N
 
 def examples(rows: DataFrame, *keys: str) -> DataFrame:
     """All that a fit may see of the model rows. Test rows are not part of it."""
-    return rows.where(in_split(TRAIN, VALIDATION)).select(
-        *keys, input_array().alias("inputs"), "target", F.xxhash64("row_id").alias("draw"), in_split(TRAIN).alias("is_train")
-    )
+    derived = {"inputs": input_array(), "draw": F.xxhash64("row_id"), "is_train": in_split(TRAIN)}
+    return rows.where(in_split(TRAIN, VALIDATION)).withColumns(derived).select(*keys, "target", *derived)
 
 
 def encoded(table: pa.Table, encoding: Encoding) -> Iterator[Shard]:
@@ -78,7 +78,7 @@ class TrainingSet(ABC):
     ) -> Totals:
         """``scan`` over all shards, after applying ``unfolded``."""
 
-    def fit(self, settings: Settings = Settings()) -> BoostedTrees | None:
+    def fit(self, settings: Settings = DEFAULT_SETTINGS) -> BoostedTrees | None:
         """Boost until the validation error stops falling, or for all rounds without validation rows.
 
         Gives None without train rows.
@@ -89,7 +89,7 @@ class TrainingSet(ABC):
         finished: list[Tree] = []
         growing: list[Tree] = []
         errors = np.empty((0, 2))
-        best, stop = 0, None
+        best, stop = settings.max_rounds - 1, None
         while stop is None and len(errors) < settings.max_rounds:
             if len(errors) - n_folded >= self.fold_after:
                 shards, n_folded = self._folded(shards, finished[n_folded : len(errors)]), len(errors)
@@ -104,7 +104,8 @@ class TrainingSet(ABC):
 
             mean_squares = totals.errors.astype(float) / [self.n_train, max(self.n_validation, 1)]
             errors = np.vstack([errors, np.sqrt(mean_squares) * self.encoding.unit])
-            best, stop = stopping_point(errors[:, 1], settings.patience) if self.n_validation else (len(errors) - 1, None)
+            if self.n_validation:
+                best, stop = stopping_point(errors[:, 1], settings.patience)
         return self._model(settings, finished[: best + 1], errors if stop is None else errors[: stop + 1])
 
     def _model(self, settings: Settings, trees: Sequence[Tree], errors: np.ndarray) -> BoostedTrees:
@@ -116,17 +117,20 @@ class TrainingSet(ABC):
             train_rmse=errors[:, 0].tolist(),
             validation_rmse=errors[:, 1].tolist() if self.n_validation else [],
             base=self.encoding.base,
+            edges=self.encoding.edges,
             split_inputs=np.array([tree.inputs for tree in trees]),
-            thresholds=np.array([self.encoding.thresholds(tree) for tree in trees]),
+            cuts=np.array([tree.cuts for tree in trees]),
             leaf_values=np.array([tree.values for tree in trees]) * self.encoding.unit,
             leaf_rows=np.array([tree.rows for tree in trees]),
         )
 
 
 def _new_trees(n_finished: int, n_growing: int, settings: Settings) -> list[Tree]:
+    """The trees that a pass starts: as many as the overlap allows, or else one as soon as no other is growing."""
     count = int(round(settings.overlap / settings.learning_rate, 6)) or int(n_growing == 0)
     started = n_finished + n_growing
-    return [Tree.root(number, len(INPUTS), settings) for number in range(started, min(started + count, settings.max_rounds))]
+    numbers = range(started, min(started + count, settings.max_rounds))
+    return [Tree.root(number, len(INPUTS), settings) for number in numbers]
 
 
 class DistributedTrainingSet(TrainingSet):
@@ -187,10 +191,10 @@ def _cell_counts(train: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _encode(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator[pa.RecordBatch]:
     pending: list[pa.RecordBatch] = []
     for batch in batches:
-        if pending and sum(map(len, pending)) + len(batch) > SHARD_ROWS:
+        pending.append(batch)
+        if sum(map(len, pending)) >= _ENCODE_ROWS:
             yield from map(_shard_row, encoded(pa.Table.from_batches(pending), encoding))
             pending = []
-        pending.append(batch)
     if pending:
         yield from map(_shard_row, encoded(pa.Table.from_batches(pending), encoding))
 
@@ -212,14 +216,20 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
 
 
 def _totals_row(totals: Totals) -> pa.RecordBatch:
-    return pa.record_batch({"histograms": [totals.histograms.tobytes()], "errors": [json.dumps(totals.errors.tolist())]})
+    return pa.record_batch(
+        {
+            "histograms": [pa.compress(totals.histograms, "zstd", asbytes=True)],
+            "n_bytes": [totals.histograms.nbytes],
+            "errors": [json.dumps(totals.errors.tolist())],
+        }
+    )
 
 
 def _read_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[Totals]:
     for batch in batches:
-        for histograms, errors in zip(batch["histograms"], batch["errors"]):
-            squared_errors = np.array(json.loads(errors.as_py()), object).reshape(-1, 2)
-            yield Totals(np.frombuffer(histograms.as_buffer(), np.int64), squared_errors)
+        for row in batch.to_pylist():
+            histograms = np.frombuffer(pa.decompress(row["histograms"], row["n_bytes"], "zstd"), np.int64)
+            yield Totals(histograms, np.array(json.loads(row["errors"]), object).reshape(-1, 2))
 
 
 def _add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,13 +18,12 @@ from hourwatt.sources.table import Table
 
 MODEL_SCHEMA = (
     "inputs array<string>, settings string, best_round int, n_train bigint, n_validation bigint, "
-    "train_rmse array<double>, validation_rmse array<double>, base double, split_inputs array<array<tinyint>>, "
-    "thresholds array<array<double>>, leaf_values array<array<double>>, leaf_rows array<array<bigint>>"
+    "train_rmse array<double>, validation_rmse array<double>, base double, edges array<array<double>>, "
+    "split_inputs array<array<smallint>>, cuts array<array<smallint>>, "
+    "leaf_values array<array<double>>, leaf_rows array<array<bigint>>"
 )
 
-_TREE_ARRAYS = ("split_inputs", "thresholds", "leaf_values", "leaf_rows")
-# Rows sent through all trees at once; small enough for the working arrays to stay in the processor's cache.
-_CHUNK_ROWS = 64
+_ARRAYS = {"edges": float, "split_inputs": np.uint8, "cuts": np.uint8, "leaf_values": float, "leaf_rows": np.int64}
 
 
 @dataclass(frozen=True)
@@ -48,12 +47,14 @@ class Settings:
             raise ValueError("rounds, learning rate, sampling shares and leaf penalty must be positive")
 
 
+DEFAULT_SETTINGS = Settings()
+
+
 @dataclass(frozen=True, eq=False)
 class BoostedTrees:
     """The trees up to the best round, and the errors of every round up to the stop.
 
-    Row t of each array describes tree t. Node i sends a row to child 2i + 2 if its input is above the threshold, and
-    otherwise to 2i + 1. Leaf values lie on a binary grid, so they add up exactly in any order.
+    ``edges`` has one row per input, and the other arrays one per tree; see ``encode`` and ``find_leaves``.
     """
 
     inputs: tuple[str, ...]
@@ -63,8 +64,9 @@ class BoostedTrees:
     train_rmse: list[float]
     validation_rmse: list[float]
     base: float
+    edges: np.ndarray
     split_inputs: np.ndarray
-    thresholds: np.ndarray
+    cuts: np.ndarray
     leaf_values: np.ndarray
     leaf_rows: np.ndarray
 
@@ -72,28 +74,17 @@ class BoostedTrees:
     def best_round(self) -> int:
         return len(self.leaf_values) - 1
 
-    def leaves(self, matrix: np.ndarray) -> np.ndarray:
-        """For each row of inputs and each tree, the leaf reached, as an index into the flattened leaf arrays."""
-        n_trees, n_nodes = self.thresholds.shape
-        trees = np.arange(n_trees)
-        row_starts = np.arange(len(matrix))[:, None] * matrix.shape[1]
-        node = np.zeros((len(matrix), n_trees), np.intp)
-        for _ in range(self.settings.max_depth):
-            at = node + trees * n_nodes
-            node += node + 1 + (matrix.take(row_starts + self.split_inputs.take(at)) > self.thresholds.take(at))
-        return node + (trees * (n_nodes + 1) - n_nodes)
-
     def sum_over_trees(self, matrix: np.ndarray, per_leaf: np.ndarray) -> np.ndarray:
-        """For each row of inputs, the sum of ``per_leaf`` over the leaves that it reaches."""
-        totals = np.empty((len(matrix), *per_leaf.shape[1:]))
-        for first in range(0, len(matrix), _CHUNK_ROWS):
-            chunk = slice(first, first + _CHUNK_ROWS)
-            totals[chunk] = per_leaf.take(self.leaves(matrix[chunk]), axis=0).sum(axis=1)
+        """For each row of inputs, the sum of ``per_leaf[tree, leaf]`` over the leaves that it reaches."""
+        codes = encode(matrix, self.edges)
+        totals = np.zeros((len(matrix), *per_leaf.shape[2:]))
+        for inputs, cuts, values in zip(self.split_inputs, self.cuts, per_leaf):
+            totals += values.take(find_leaves(codes, inputs, cuts), axis=0)
         return totals
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The unfloored forecast for each row of inputs."""
-        return self.base + self.sum_over_trees(matrix, self.leaf_values.ravel())
+        return self.base + self.sum_over_trees(matrix, self.leaf_values)
 
     def prediction(self, inputs: Column | None = None) -> Column:
         """The unfloored forecast, from the input columns or from an array of ``inputs``."""
@@ -115,7 +106,7 @@ class BoostedTrees:
             "train_rmse": self.train_rmse,
             "validation_rmse": self.validation_rmse,
             "base": self.base,
-            **{name: getattr(self, name).tolist() for name in _TREE_ARRAYS},
+            **{name: getattr(self, name).tolist() for name in _ARRAYS},
         }
 
     @classmethod
@@ -128,10 +119,38 @@ class BoostedTrees:
             inputs=INPUTS,
             settings=Settings(**json.loads(record["settings"])),
             **{name: record[name] for name in plain},
-            **{name: np.array(record[name]) for name in _TREE_ARRAYS},
+            **{name: np.array(record[name], kind) for name, kind in _ARRAYS.items()},
         )
 
 
+def encode(matrix: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """One byte per input and row: the number of that input's edges that lie below the value."""
+    return np.array(list(map(np.searchsorted, edges, matrix.T)), np.uint8)
+
+
+def find_leaves(codes: np.ndarray, inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each row's leaf in a complete tree whose node i leads to 2i + 2 if the code is above its cut, else to 2i + 1.
+
+    Whole byte columns compare far faster than rows can be looked up one by one. So every node is tested on every row,
+    and from the bottom up each node picks between the leaves that its two children have picked.
+    """
+    if not len(cuts):
+        return np.zeros(codes.shape[1], np.uint8)
+
+    def goes_right(width: int) -> np.ndarray:
+        level = slice(width - 1, 2 * width - 1)
+        return (codes.take(inputs[level], axis=0) > cuts[level, None]).view(np.uint8)
+
+    n_leaves = len(cuts) + 1
+    picked = goes_right(n_leaves // 2)
+    while len(picked) > 1:
+        left, step = picked[::2], picked[1::2] + n_leaves // len(picked)
+        step -= left
+        step *= goes_right(len(left))
+        picked = np.add(step, left, out=step)
+    return picked[0]
+
+
 def as_matrix(rows: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long arrays as a matrix."""
     return pc.list_flatten(rows).to_numpy().reshape(-1, width)
@@ -140,7 +159,7 @@ def as_matrix(rows: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def score(rows: DataFrame, model: BoostedTrees | None) -> DataFrame:
     """Add ``raw_prediction`` and the floored ``prediction``. Without a model no row can be scored, so none is left."""
     if model is None:
-        rows = rows.limit(0).withColumn("raw_prediction", F.lit(None).cast("double"))
+        rows = rows.where(F.lit(False)).withColumn("raw_prediction", F.lit(None).cast("double"))
     else:
         rows = rows.withColumn("raw_prediction", model.prediction())
     return rows.withColumn("prediction", floored(F.col("raw_prediction")))

@@ -11,7 +11,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from hourwatt.models.ensemble import Settings
+from hourwatt.models.ensemble import Settings, encode, find_leaves
 
 # Inputs are counted in cells of about 0.2% width on a logarithmic scale, and the quantile edges lie between cells.
 CELLS_PER_LOG = 512
@@ -20,14 +20,12 @@ CELLS_PER_LOG = 512
 _EDGES = 248
 _BINS = 32
 _CODES_PER_BIN = 8
-_NO_SPLIT = 255
 # Residuals are measured in units of about a millionth of the target's range. With these limits a bin's row count
 # and residual sum fit side by side in one exact double, and one bincount yields both.
 SHARD_ROWS = 1 << 15
 _UNIT_BITS = 20
 _RESIDUAL_LIMIT = (1 << 21) - 1
 _ONE_ROW = float(1 << 37)
-_LEAF_STEPS_PER_UNIT = 256
 _HALF_A_DOUBLE = 1 << 26
 
 
@@ -56,19 +54,17 @@ class Encoding:
         unit = 2.0 ** (math.frexp(target_range)[1] - _UNIT_BITS)
         return cls(np.sign(tops) * np.expm1(np.abs(tops) / CELLS_PER_LOG), round(target_mean / unit) * unit, unit)
 
-    def shards(self, matrix: np.ndarray, target: np.ndarray, draws: np.ndarray, is_train: np.ndarray) -> Iterator[Shard]:
+    def shards(
+        self, matrix: np.ndarray, target: np.ndarray, draws: np.ndarray, is_train: np.ndarray
+    ) -> Iterator[Shard]:
         """Encode rows of inputs with their targets and id hashes."""
         for flag in (True, False):
             chosen = np.flatnonzero(is_train == flag)
             for first in range(0, len(chosen), SHARD_ROWS):
                 rows = chosen[first : first + SHARD_ROWS]
-                codes = np.array(list(map(np.searchsorted, self.edges, matrix[rows].T)), np.uint8)
+                codes = encode(matrix[rows], self.edges)
                 yield Shard(flag, codes, (target[rows] - self.base) / self.unit, draws[rows].astype(np.uint32))
 
-    def thresholds(self, tree: "Tree") -> np.ndarray:
-        """A tree's cuts in the inputs' own terms."""
-        return np.where(tree.cuts < _EDGES, self.edges[tree.inputs, np.minimum(tree.cuts, _EDGES - 1)], np.inf)
-
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -87,7 +83,7 @@ class Tree:
         random = np.random.default_rng([settings.seed, round_no])
         candidates = np.sort(random.choice(n_inputs, max(1, int(n_inputs * settings.input_share)), replace=False))
         bin_offset, row_seed = int(random.integers(_CODES_PER_BIN)), int(random.integers(1 << 32)) | 1
-        return cls(candidates, bin_offset, row_seed, np.empty(0, np.intp), np.empty(0, np.uint8), *np.zeros((2, 1)))
+        return cls(candidates.astype(np.uint8), bin_offset, row_seed, *np.empty((2, 0), np.uint8), *np.zeros((2, 1)))
 
     @property
     def depth(self) -> int:
@@ -98,14 +94,7 @@ class Tree:
         return 2 * len(self.candidates) * len(self.values) * _BINS
 
     def leaves(self, codes: np.ndarray) -> np.ndarray:
-        """The leaf of each row. Comparing whole byte columns is faster than looking up each row's node."""
-        leaf = np.zeros(codes.shape[1], np.uint8)
-        for width in (1 << level for level in range(self.depth)):
-            nodes = slice(width - 1, 2 * width - 1)
-            is_above = codes[self.inputs[nodes]] > self.cuts[nodes, None]
-            is_above &= leaf == np.arange(width, dtype=np.uint8)[:, None]
-            leaf = leaf + leaf + is_above.any(axis=0)
-        return leaf
+        return find_leaves(codes, self.inputs, self.cuts)
 
     def histogram(self, shard: Shard, leaves: np.ndarray, residual: np.ndarray, row_share: float) -> np.ndarray:
         """Row counts, then residual sums, by candidate input, leaf and bin, over this tree's sample of the rows."""
@@ -118,24 +107,20 @@ class Tree:
 
     def deepened(self, histogram: np.ndarray, settings: Settings) -> Self:
         """Split every leaf where that lowers the penalised squared error most. A leaf with no gain passes all left."""
-        n_leaves = len(self.values)
-        left = histogram.reshape(2, -1, n_leaves, _BINS).cumsum(axis=3).astype(float)
-        left = left.swapaxes(1, 2).reshape(2, n_leaves, -1)
-        counts, sums = np.stack([left, left[:, :, -1:] - left], axis=1)
-        merit = (sums**2 / (counts + settings.leaf_penalty)).sum(axis=0)
-        gain = (merit - merit[:, -1:]) * counts.all(axis=0)
-
-        leaf = np.arange(n_leaves)
-        splits = gain.max(axis=1) > 0
-        best = np.where(splits, gain.argmax(axis=1), -1)
-        cuts = np.where(splits, (best % _BINS + 1) * _CODES_PER_BIN - 1 - self.bin_offset, _NO_SPLIT)
-        rows, totals = counts[:, leaf, best].T.ravel(), sums[:, leaf, best].T.ravel()
-        steps = np.rint(_LEAF_STEPS_PER_UNIT * settings.learning_rate * totals / (rows + settings.leaf_penalty))
+        leaf, penalty = np.arange(len(self.values)), settings.leaf_penalty
+        by_leaf = histogram.reshape(2, -1, len(leaf), _BINS).swapaxes(1, 2)
+        left = by_leaf.cumsum(axis=3, dtype=float).reshape(2, len(leaf), -1)
+        right = left[:, :, -1:] - left
+        merit = left[1] ** 2 / (left[0] + penalty) + right[1] ** 2 / (right[0] + penalty)
+        best = merit.argmax(axis=1)
+        best[merit[leaf, best] <= merit[:, -1]] = -1
+        cuts = np.minimum((best % _BINS + 1) * _CODES_PER_BIN - 1 - self.bin_offset, _EDGES)
+        rows, totals = np.stack([left[:, leaf, best], right[:, leaf, best]], axis=2).reshape(2, -1)
         return replace(
             self,
             inputs=np.append(self.inputs, self.candidates[best // _BINS]),
             cuts=np.append(self.cuts, cuts.astype(np.uint8)),
-            values=steps / _LEAF_STEPS_PER_UNIT,
+            values=settings.learning_rate * totals / (rows + penalty),
             rows=rows.astype(np.int64),
         )
 

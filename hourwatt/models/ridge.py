@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourwatt.operators.features import INPUTS
+from hourwatt.operators.features import INPUTS, input_array
 
 
 def fit_ridge(train: DataFrame, penalty: float = 0.001) -> Column:
@@ -14,16 +14,14 @@ def fit_ridge(train: DataFrame, penalty: float = 0.001) -> Column:
     It minimises the mean squared error plus ``penalty`` times the squared weights of the standardised inputs. Constant
     inputs are left out, and the intercept is not penalised.
     """
-
-    def describe(name: str) -> Column:
-        varies = F.min(name) < F.max(name)
-        return F.struct(F.avg(name).alias("mean"), F.when(varies, F.stddev_pop(name)).alias("spread")).alias(name)
-
-    summary = train.agg(*map(describe, (*INPUTS, "target"))).first()
-    target = summary["target"]
-    if target.mean is None:
+    names = (*INPUTS, "target")
+    values = train.select(F.posexplode(input_array(names)).alias("input", "value"))
+    spread = F.when(F.min("value") < F.max("value"), F.stddev_pop("value"))
+    described = values.groupBy("input").agg(F.avg("value").alias("mean"), spread.alias("spread")).collect()
+    if not described:
         return F.lit(None).cast("double")
-    scaled = {name: (F.col(name) - summary[name].mean) / summary[name].spread for name in INPUTS if summary[name].spread}
+    *inputs, target = sorted(described)
+    scaled = {name: (F.col(name) - row.mean) / row.spread for name, row in zip(INPUTS, inputs) if row.spread}
     if not (scaled and target.spread):
         return F.lit(target.mean)
 

@@ -21,30 +21,33 @@ _HOURS = 24
 _STATE = _HOURS + 1
 _OFFSET_RATE = 0.1
 _IN_ORDER = [("ts", "ascending"), ("row_id", "ascending")]
-_FORECASTS = "subsystem_id bigint, row_id bigint, alpha_percent int, forecast double, block_level double"
+_FORECASTS = "subsystem_id bigint, row_id bigint, forecasts array<double>, block int, levels array<double>"
 
 
 def smoothing_errors(panel: DataFrame, alpha_percents: Sequence[int] = (20, 50, 80)) -> DataFrame:
     """Per subsystem and level rate: the errors of the floored forecasts on its test rows, and its ``final_level``."""
     series = PER_SUBSYSTEM.measured(panel)
     tests = model_rows(panel, series).where(in_split(TEST)).select("row_id", "target")
-    error = F.col("target") - floored(F.col("forecast"))
+    error = F.col("target") - floored(F.get("forecasts", "rate"))
+    level = F.get("levels", "rate")
     return (
         _forecasts(panel, series, alpha_percents)
         .join(tests, "row_id", "left")
+        .where("target IS NOT NULL OR levels IS NOT NULL")
+        .select("*", F.posexplode(F.lit(list(alpha_percents))).alias("rate", "alpha_percent"))
         .groupBy("subsystem_id", "alpha_percent")
         .agg(
             F.count("target").alias("n_test"),
             mae(error).alias("mae"),
             rmse(error).alias("rmse"),
-            F.max_by("block_level", "block").alias("final_level"),
+            F.max_by(level, F.when(level.isNotNull(), F.col("block"))).alias("final_level"),
         )
         .where("n_test > 0")
     )
 
 
 def _forecasts(panel: DataFrame, series: Series, alpha_percents: Sequence[int]) -> DataFrame:
-    """Every row's unfloored forecast per rate, with its ``block`` and the level at the end of that block."""
+    """Every row's unfloored ``forecasts``, one per rate. The last row of each ``block`` also has the ``levels``."""
     blocks = series.padded(panel.select("subsystem_id", "ts", "row_id", "price", F.hour("ts").alias("hour")))
     if series.blocks == 1:
         started = blocks.withColumn("start", F.lit(None).cast("array<double>"))
@@ -56,9 +59,7 @@ def _forecasts(panel: DataFrame, series: Series, alpha_percents: Sequence[int])
         ordered = effects.repartition("subsystem_id").sortWithinPartitions("subsystem_id", BLOCK)
         starts = ordered.mapInArrow(_starting_states, f"subsystem_id bigint, {BLOCK} int, start array<double>")
         started = union_all([blocks, starts])
-    return started.groupBy(*series.groups).applyInArrow(
-        lambda block: _run(block, alpha_percents), f"{_FORECASTS}, block int"
-    )
+    return started.groupBy(*series.groups).applyInArrow(lambda block: _run(block, alpha_percents), _FORECASTS)
 
 
 def _smooth(state: list, prices: Sequence, hours: Sequence[int], rate) -> Iterator:
@@ -101,16 +102,14 @@ def _run(group: pa.Table, alpha_percents: Sequence[int]) -> pa.Table:
     prices, hours = block["price"].to_numpy().tolist(), block["hour"].to_numpy().tolist()
     given = group["start"].drop_null().to_pylist()
     states = np.reshape(given, (-1, _STATE)).tolist() or [[0.0] * _HOURS + prices[:1] for _ in alpha_percents]
-    number = block[BLOCK][0].as_py() if given else 0
-    results = []
-    for percent, state in zip(alpha_percents, states):
-        columns = {
+    runs = (_smooth(state, prices, hours, percent / 100) for state, percent in zip(states, alpha_percents))
+    forecasts = list(zip(*runs))
+    return pa.table(
+        {
             "subsystem_id": block["subsystem_id"],
             "row_id": block["row_id"],
-            "alpha_percent": np.full(len(block), percent, np.int32),
-            "forecast": np.fromiter(_smooth(state, prices, hours, percent / 100), float),
-            "block_level": np.full(len(block), state[-1]),
-            "block": np.full(len(block), number, np.int32),
+            "forecasts": forecasts,
+            "block": np.full(len(block), block[BLOCK][0].as_py() if given else 0, np.int32),
+            "levels": [None] * (len(block) - 1) + [[state[-1] for state in states]],
         }
-        results.append(pa.table(columns))
-    return pa.concat_tables(results)
+    )

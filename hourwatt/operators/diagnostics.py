@@ -2,16 +2,19 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwatt.operators.features import HISTORY_ROWS, INPUTS, TEST, TRAIN, in_split, input_array, split_counts
 from hourwatt.operators.series import IS_COPY, PER_SUBSYSTEM, Series
 from hourwatt.session import materialize, small_frame
 
+# What sums up a set of pairs (x, y): their count, means, centred products and extremes.
+_MOMENTS = ("n", "x", "y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y")
+
 
 def _per_input(results: DataFrame, counts: list[str]) -> DataFrame:
-    """Name each ``input`` number as ``feature``. Inputs without any rows appear with counts of 0."""
+    """Name the one row of each ``input`` number as ``feature``. Inputs without a row appear with counts of 0."""
     names = small_frame(results.sparkSession, enumerate(INPUTS), "input int, feature string")
     return names.join(F.broadcast(results), "input", "left").drop("input").fillna(0, counts)
 
@@ -34,12 +37,13 @@ def target_correlation(rows: DataFrame) -> DataFrame:
 
 
 def drift(rows: DataFrame) -> DataFrame:
-    """Per input: the exact Kolmogorov-Smirnov ``distance`` from train to test, and the test values out of train's range.
+    """Per input: the exact Kolmogorov-Smirnov ``distance`` of test from train, and the test values beyond its range.
 
     Values are rounded to 8 decimals, so that means which differ only in the order of their terms count as equal.
     """
     values = rows.where(in_split(TRAIN, TEST)).select("split", F.posexplode(input_array()).alias("input", "value"))
-    steps = materialize(values.groupBy("input", F.round("value", 8).alias("value")).agg(*split_counts(TRAIN, TEST)))
+    rounded = F.rint(F.col("value") * 1e8).alias("value")
+    steps = materialize(values.groupBy("input", rounded).agg(*split_counts(TRAIN, TEST)))
     totals = steps.groupBy("input").agg(F.sum("n_train").alias("n_train"), F.sum("n_test").alias("n_test"))
     counts = steps.select(
         "input",
@@ -72,24 +76,19 @@ def autocorrelation(panel: DataFrame, max_lag: int = HISTORY_ROWS) -> DataFrame:
     schema = "subsystem_id bigint, lag_rows int, " + ", ".join(f"{name} double" for name in _MOMENTS)
     moments = blocks.groupBy(*series.groups).applyInArrow(lambda block: _lag_moments(block, max_lag), schema)
 
-    def product_sum(name: str, left: str, right: str) -> Column:
-        """Centred products over the whole series: those within blocks, plus what the blocks' own means took out."""
-        n, a, b = F.col("n"), F.col(f"mean_{left}"), F.col(f"mean_{right}")
-        between = F.sum(n * a * b) - F.sum(n * a) * F.sum(n * b) / F.sum(n)
-        return F.sum(name) + F.when(F.count("*") > 1, between).otherwise(0)
-
+    # The centred products of a whole series are those within its blocks, plus those of the blocks' means.
+    same_lag, n = Window.partitionBy("subsystem_id", "lag_rows"), F.col("n")
+    dx, dy = (F.col(mean) - F.sum(n * F.col(mean)).over(same_lag) / F.sum(n).over(same_lag) for mean in ("x", "y"))
+    between = {"xx": dx * dx, "yy": dy * dy, "xy": dx * dy}
+    moments = moments.withColumns({name: F.col(name) + n * product for name, product in between.items()})
     both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
-    scale = F.sqrt(product_sum("xx", "x", "x") * product_sum("yy", "y", "y"))
     merged = moments.groupBy("subsystem_id", "lag_rows").agg(
         F.sum("n").cast("bigint").alias("n_pairs"),
-        F.when(both_vary, F.try_divide(product_sum("xy", "x", "y"), scale)).alias("correlation"),
+        F.when(both_vary, F.try_divide(F.sum("xy"), F.sqrt(F.sum("xx") * F.sum("yy")))).alias("correlation"),
     )
     return merged.where("n_pairs >= 2")
 
 
-_MOMENTS = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y")
-
-
 def _lag_moments(block: pa.Table, max_lag: int) -> pa.Table:
     """The moments of the pairs whose later row is the block's own, per lag."""
     block = block.sort_by([("ts", "ascending"), ("row_id", "ascending")])

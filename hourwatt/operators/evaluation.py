@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hourwatt.functions.scoring import PRICE_FLOOR, floored, mae, mse, price_label, rmse
@@ -35,7 +35,7 @@ def repeat_price(rows: DataFrame) -> DataFrame:
 def compare_baselines(panel: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFrame:
     """Test errors of four simple forecasts: the last price, the same hour a day or a week ago, and the daily mean."""
 
-    def columns(window):
+    def columns(window: WindowSpec) -> dict[str, Column]:
         return features.feature_columns(window) | features.lags(window, ["price"], (23, 167))
 
     series = series.measured(panel)

@@ -47,7 +47,8 @@ def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column], extra: Sequence[Column]
 ) -> DataFrame:
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    return rows.groupBy(*keys).agg(*(choose(name, rank).alias(name) for name in rows.columns if name not in keys), *extra)
+    chosen = [choose(name, rank).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*chosen, *extra)
 
 
 def with_group_min(rows: DataFrame, keys: Sequence[str], member: str, name: str) -> DataFrame:
@@ -78,12 +79,17 @@ def _with_group_total(
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
-def join_side(narrow: DataFrame) -> DataFrame:
-    """Prepare a narrow table of keys for joins with a large table: broadcast if a count shows that it is small.
+def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow, materialized table of keys for broadcast if its counted rows are few enough.
 
-    A larger one is joined by shuffle. Being stored, it gets an exchange of its own, which is what adaptive execution
-    needs in order to split the other side's hot keys.
+    A larger one is joined by shuffle. Being materialized, it gets an exchange of its own, which is what adaptive
+    execution needs in order to split the other side's hot keys.
     """
-    stored = materialize(narrow)
     limit = int(narrow.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None) or _BROADCAST_ROWS)
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    return F.broadcast(narrow) if n_rows <= limit else narrow
+
+
+def join_side(narrow: DataFrame) -> DataFrame:
+    """Materialize and count a narrow table of keys, and apply ``broadcast_if_small``."""
+    stored = materialize(narrow)
+    return broadcast_if_small(stored, stored.count())

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hourwatt.functions.clock import add_hours, calendar_fields
@@ -11,6 +11,7 @@ from hourwatt.operators.alignment import latest_per_hour
 from hourwatt.operators.components import connected_components
 from hourwatt.operators.groups import with_group_min, with_group_size
 from hourwatt.operators.series import PER_SUBSYSTEM
+from hourwatt.session import materialize
 
 # The sketch's rank error is about the inverse of this, ten times finer than the 0.001 that the reports state.
 _SKETCH_ACCURACY = 10_000
@@ -31,7 +32,7 @@ def floor_spells(panel: DataFrame, floor: float = PRICE_FLOOR) -> DataFrame:
     """The runs of consecutive hours in which a subsystem's price was at or below the floor."""
     series = PER_SUBSYSTEM.measured(panel)
 
-    def spell_start(window):
+    def spell_start(window: WindowSpec) -> dict[str, Column]:
         continues = (F.lag("price").over(window) <= floor) & (add_hours(F.lag("ts").over(window), 1) == F.col("ts"))
         return {"first_ts": F.when(continues, None).otherwise(F.col("ts"))}
 
@@ -50,7 +51,7 @@ def floor_spells(panel: DataFrame, floor: float = PRICE_FLOOR) -> DataFrame:
 
 
 def rollup(panel: DataFrame) -> DataFrame:
-    """Prices per subsystem by day, month and year. Daily sums and counts are rolled up, so every hour weighs the same."""
+    """Prices per subsystem by day, month and year. Sums and counts are rolled up, so every hour weighs the same."""
     weight = F.when(F.col("demand") > 0, F.col("demand"))
     averaged = ("price", "storage", "inflow")
     days = (
@@ -118,13 +119,15 @@ def coupled_groups(panel: DataFrame) -> DataFrame:
     Days spent wholly at the floor don't count, since any subsystem may sit there. Subsystems that share a day's price
     curve are each linked to the lowest id among them, which connects them all without forming pairs.
     """
-    midnight = F.to_date("ts").cast("timestamp_ntz")
-    curves = (
-        latest_per_hour(panel.where(F.col("ts") == add_hours(midnight, F.hour("ts"))))
+    on_the_hour = F.col("ts") == add_hours(F.to_date("ts").cast("timestamp_ntz"), F.hour("ts"))
+    latest_prices = (F.expr(f"max_by(price, IF(hour = {hour}, row_id, NULL))") for hour in range(24))
+    days = (
+        panel.where(on_the_hour)
+        .withColumn("hour", F.hour("ts"))
         .groupBy("subsystem_id", F.to_date("ts").alias("day"))
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "price")))["price"].alias("curve"))
-        .where((F.size("curve") == 24) & (F.array_max("curve") > PRICE_FLOOR))
+        .agg(F.array(*latest_prices).alias("curve"))
     )
+    curves = materialize(days).where(~F.exists("curve", F.isnull) & (F.array_max("curve") > PRICE_FLOOR))
     links = with_group_min(curves, ["day", "curve"], "subsystem_id", "hub").select("subsystem_id", "hub")
     roots = connected_components(links).withColumnRenamed("member", "subsystem_id")
     members = (

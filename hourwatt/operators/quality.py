@@ -1,8 +1,9 @@
 """Finding what is wrong with the data: dropped rows, revisions, gaps and outliers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from hourwatt.datasets import DAILY
 from hourwatt.functions.clock import MICROS_PER_HOUR, add_hours, epoch_micros
 from hourwatt.operators import alignment
 from hourwatt.operators.groups import all_present
@@ -32,6 +33,26 @@ def drop_report(readings: DataFrame) -> DataFrame:
     )
 
 
+def look_ahead(readings: DataFrame) -> DataFrame:
+    """Per subsystem, how many panel rows hold a storage or inflow that differs from what was known at their hour.
+
+    The panel applies a day's reading from that midnight on, though it is usually published a day later. The mean gaps
+    are absolute, over the rows that have both values.
+    """
+    series = PER_SUBSYSTEM.measured(readings)
+    panel = alignment.unify(readings, series).withColumnsRenamed({name: f"panel_{name}" for name in DAILY})
+    pairs = {name: (F.col(f"panel_{name}"), F.col(name)) for name in DAILY}
+    return (
+        alignment.as_published(panel, readings, series)
+        .groupBy("subsystem_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            *(F.count_if(~used.eqNullSafe(known)).alias(f"n_{name}_differs") for name, (used, known) in pairs.items()),
+            *(F.avg(F.abs(used - known)).alias(f"mean_{name}_gap") for name, (used, known) in pairs.items()),
+        )
+    )
+
+
 def revisions(readings: DataFrame) -> DataFrame:
     """The hours that were published with more than one price, with the first and the last one received."""
     version = F.struct("received_at", "row_id", "value")
@@ -68,7 +89,7 @@ def gaps(panel: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFrame:
 def target_horizons(panel: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFrame:
     """Each row's target and its time, and a ``horizon`` that says whether it really lies one hour ahead."""
 
-    def next_row(window):
+    def next_row(window: WindowSpec) -> dict[str, Column]:
         return {"target": F.lead("price").over(window), "target_ts": F.lead("ts").over(window)}
 
     horizon = (
@@ -82,7 +103,7 @@ def target_horizons(panel: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFra
 
 
 def with_median(rows: DataFrame, value: str, name: str, series: Series) -> DataFrame:
-    """Add the exact median of ``value`` over each series. It is found by sorting, so no task holds a series in memory."""
+    """Add the exact median of ``value`` over each series. Sorting finds it without holding a series in memory."""
     middles = {"_lower": F.expr("(series_rows - 1) DIV 2"), "_upper": F.expr("series_rows DIV 2")}
     found = series.ordered_by(value, *series.order).picked(rows, value, **middles)
     return found.withColumn(name, F.col("_lower") / 2 + F.col("_upper") / 2).drop(*middles)

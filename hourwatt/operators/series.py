@@ -40,8 +40,8 @@ def block_rows(rows: DataFrame, total: int) -> int:
 class Series:
     """How a table divides into series: rows that agree in ``keys``, sorted by ``order``, which must break all ties.
 
-    ``blocks`` is the number of blocks to work in, 1 if no series needs splitting, or None until ``measured``. After a step
-    with ``keep_blocks``, a numbering or running total in the same order reuses its blocks and saves a sort.
+    ``blocks`` is the number of blocks to work in, 1 if no series needs splitting, or None until ``measured``.
+    After a step with ``keep_blocks``, a numbering or running total in the same order reuses that step's blocks.
     """
 
     keys: tuple[str, ...] = ("subsystem_id",)
@@ -100,7 +100,7 @@ class Series:
         return self.measured(rows)._running(rows, names, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own)
 
     def picked(self, rows: DataFrame, value: str, **positions: Column) -> DataFrame:
-        """Add the series' ``value`` at each of the ``positions``, which may depend on ``series_rows``: exact quantiles."""
+        """Add the series' ``value`` at each of the ``positions``, which may use ``series_rows``: exact quantiles."""
         series = self.measured(rows)
         marked = series.numbered(rows, keep_blocks=True).withColumns(
             {name: F.when(F.col("position") == at, F.col(value)) for name, at in positions.items()}
@@ -137,10 +137,11 @@ class Series:
         """
         if self.blocks == 1:
             return rows.withColumn(IS_COPY, F.lit(False))
-        ranged = self._ranged(rows)
-        sizes = sorted(ranged.groupBy(BLOCK).count().collect())
-        *starts, total = accumulate((count for _, count in sizes), initial=0)
-        offsets = small_frame(rows.sparkSession, zip((block for block, _ in sizes), starts), f"{BLOCK} int, _start long")
+        ranged = self._ranged(rows, with_slots=True)
+        # Sampled blocks may be too short to supply all copies, so their counts are used to cut exactly even ones.
+        counts = dict(sorted(ranged.groupBy(BLOCK).count().collect()))
+        *starts, total = accumulate(counts.values(), initial=0)
+        offsets = small_frame(rows.sparkSession, zip(counts, starts), f"{BLOCK} int, _start long")
         size = max(math.ceil(total / self.blocks), before, after, 1)
 
         def block_at(shift: int) -> Column:
@@ -157,12 +158,17 @@ class Series:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 
-    def _ranged(self, rows: DataFrame) -> DataFrame:
-        """Sort into blocks. The result is stored, because Spark samples new range bounds each time a plan runs."""
+    def _ranged(self, rows: DataFrame, with_slots: bool = False) -> DataFrame:
+        """Cut into blocks, optionally with each row's ``_slot`` in its block.
+
+        The result is materialized, because Spark samples new range bounds each time a plan runs.
+        """
         sort_key = (*self.keys, *self.order)
-        ordered = rows.repartitionByRange(self.blocks, *sort_key).sortWithinPartitions(*sort_key)
-        slot = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-        return materialize(ordered.withColumns({BLOCK: F.spark_partition_id(), "_slot": slot}))
+        ranged = rows.repartitionByRange(self.blocks, *sort_key)
+        if with_slots:
+            slot = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+            ranged = ranged.sortWithinPartitions(*sort_key).withColumn("_slot", slot)
+        return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
     def _with_other_blocks(
         self, rows: DataFrame, totals: Mapping[str, Column], combine: Callable[[str], Column]
@@ -174,7 +180,7 @@ class Series:
         """
         blocked = rows
         if BLOCK not in rows.columns:
-            rows = self._ranged(rows).drop("_slot")
+            rows = self._ranged(rows)
             blocked = rows.repartitionById(self.blocks, BLOCK)
         whole = Window.partitionBy(*self.keys)
         earlier = whole.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)

@@ -51,7 +51,8 @@ GROUP BY subsystem_id, method
 """
 
 CALENDAR_ERRORS = f"""
-SELECT coalesce(h, -1) AS hour, coalesce(w, -1) AS is_weekend, count(*) AS n_rows, count(*) FILTER (floored) AS n_floored,
+SELECT coalesce(h, -1) AS hour, coalesce(w, -1) AS is_weekend,
+       count(*) AS n_rows, count(*) FILTER (floored) AS n_floored,
        avg(abs_error) AS mae, sqrt(avg(abs_error * abs_error)) AS rmse, max(abs_error) AS max_error
 FROM (SELECT *, CAST(hour(ts) AS INTEGER) AS h, CAST(isodow(ts) > 5 AS INTEGER) AS w FROM ({BASELINE_FORECASTS}))
 GROUP BY CUBE (h, w)

@@ -1,6 +1,6 @@
 """Jobs that build and examine the model's rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from hourwatt.functions.clock import timestamp
@@ -68,7 +68,7 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw price with the mean of the 24 rows before it, where all 24 have a price."""
 
-    def columns(window):
+    def columns(window: WindowSpec) -> dict[str, Column]:
         return {
             "n_present": features.trailing_count(window, "price"),
             "price_mean_24": features.trailing_mean(window, "price"),

@@ -46,13 +46,17 @@ FEATURE_TABLE = features_of("FROM panel_snapshot")
 
 MODEL_ROWS = model_rows_of("FROM panel_snapshot")
 
-SINGLE_SERIES_FEATURES = f"SELECT * EXCLUDE (subsystem_id) FROM ({features_of(as_one_series('FROM panel_snapshot'))})"
+_ONE_SERIES = as_one_series("FROM panel_snapshot")
+
+SINGLE_SERIES_FEATURES = f"SELECT * EXCLUDE (subsystem_id) FROM ({features_of(_ONE_SERIES)})"
 
 SPLITS = f"SELECT row_id, subsystem_id, ts, position, split FROM ({MODEL_ROWS})"
 
-SINGLE_SERIES_SPLITS = f"SELECT row_id, ts, position, split FROM ({model_rows_of(as_one_series('FROM panel_snapshot'))})"
+SINGLE_SERIES_SPLITS = f"SELECT row_id, ts, position, split FROM ({model_rows_of(_ONE_SERIES)})"
 
-DESIGN_MATRIX = f"SELECT row_id, subsystem_id, ts, split, {_INPUT_VALUES} AS features, target AS label FROM ({MODEL_ROWS})"
+DESIGN_MATRIX = f"""
+SELECT row_id, subsystem_id, ts, split, {_INPUT_VALUES} AS features, target AS label FROM ({MODEL_ROWS})
+"""
 
 TARGETS = """
 SELECT row_id, subsystem_id, ts, lead(price) OVER w AS target, lead(ts) OVER w AS target_ts,
@@ -121,7 +125,8 @@ GROUP BY feature
 
 AUTOCORRELATIONS = """
 WITH numbered AS (
-    SELECT subsystem_id, price, row_number() OVER (PARTITION BY subsystem_id ORDER BY ts, row_id) AS i FROM panel_snapshot
+    SELECT subsystem_id, price, row_number() OVER (PARTITION BY subsystem_id ORDER BY ts, row_id) AS i
+    FROM panel_snapshot
 )
 SELECT a.subsystem_id, CAST(k AS INTEGER) AS lag_rows, count(*) AS n_pairs,
        CASE WHEN min(a.price) < max(a.price) AND min(b.price) < max(b.price) THEN corr(a.price, b.price) END
@@ -133,17 +138,28 @@ HAVING count(*) >= 2
 """
 
 DRIFT = f"""
-WITH shares AS (
-    SELECT *, count(*) FILTER (split = 'train') OVER up_to / count(*) FILTER (split = 'train') OVER whole AS train_share,
-           count(*) FILTER (split = 'test') OVER up_to / count(*) FILTER (split = 'test') OVER whole AS test_share,
-           min(v) FILTER (split = 'train') OVER whole AS low, max(v) FILTER (split = 'train') OVER whole AS high
-    FROM (SELECT feature, split, round(v, 8) AS v FROM ({_VALUES}))
-    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY v)
+WITH counts AS (
+    SELECT feature, round(v, 8) AS rounded, count(*) FILTER (split = 'train') AS train,
+           count(*) FILTER (split = 'test') AS test
+    FROM ({_VALUES})
+    GROUP BY ALL
+),
+sides AS (
+    SELECT feature, CAST(coalesce(sum(train), 0) AS BIGINT) AS n_train,
+           CAST(coalesce(sum(test), 0) AS BIGINT) AS n_test,
+           min(rounded) FILTER (train > 0) AS low, max(rounded) FILTER (train > 0) AS high
+    FROM ({_NAMES}) LEFT JOIN counts USING (feature)
+    GROUP BY feature
+),
+climbed AS (
+    SELECT *, sum(train) OVER w AS train_up_to, sum(test) OVER w AS test_up_to
+    FROM counts
+    WINDOW w AS (PARTITION BY feature ORDER BY rounded ROWS UNBOUNDED PRECEDING)
 )
-SELECT feature, count(*) FILTER (split = 'train') AS n_train, count(*) FILTER (split = 'test') AS n_test,
-       CASE WHEN n_train > 0 AND n_test > 0 THEN max(abs(train_share - test_share)) END AS distance,
-       CASE WHEN n_train > 0 AND n_test > 0 THEN count(*) FILTER (split = 'test' AND v NOT BETWEEN low AND high) END
+SELECT feature, n_train, n_test,
+       CASE WHEN n_train > 0 AND n_test > 0 THEN max(abs(train_up_to / n_train - test_up_to / n_test)) END AS distance,
+       CASE WHEN n_train > 0 AND n_test > 0 THEN CAST(sum(if(rounded BETWEEN low AND high, 0, test)) AS BIGINT) END
            AS n_outside
-FROM ({_NAMES}) LEFT JOIN shares USING (feature)
-GROUP BY feature
+FROM sides LEFT JOIN climbed USING (feature)
+GROUP BY feature, n_train, n_test
 """

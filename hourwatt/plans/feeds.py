@@ -98,6 +98,11 @@ def panel_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.drop_report(read_feeds(spark, data_dir))
 
 
+def look_ahead_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subsystem, how often and how far the panel's storage and inflow differ from what was known at the time."""
+    return quality.look_ahead(read_feeds(spark, data_dir))
+
+
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that were published with conflicting prices, and how the price changed."""
     return quality.revisions(read_feeds(spark, data_dir, ["price"]))

@@ -125,7 +125,9 @@ chosen AS (
     SELECT p.row_id, d.dataset, d.value, d.ts
     FROM usable p JOIN usable d ON d.subsystem_id = p.subsystem_id AND d.ts <= p.ts AND d.received_at <= p.ts
     WHERE p.dataset = 'price' AND d.dataset IN ('storage', 'inflow')
-    QUALIFY row_number() OVER (PARTITION BY p.row_id, d.dataset ORDER BY d.ts DESC, d.received_at DESC, d.row_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY p.row_id, d.dataset ORDER BY d.ts DESC, d.received_at DESC, d.row_id DESC
+    ) = 1
 )
 SELECT p.row_id, p.subsystem_id, p.ts, p.value AS price,
        s.value AS storage, s.ts AS storage_ts, i.value AS inflow, i.ts AS inflow_ts
@@ -178,6 +180,15 @@ WHERE r.subsystem_id IS NOT NULL
 GROUP BY r.subsystem_id
 """
 
+LOOK_AHEAD = f"""
+SELECT p.subsystem_id, count(*) AS n_rows,
+       count(*) FILTER (p.storage IS DISTINCT FROM k.storage) AS n_storage_differs,
+       count(*) FILTER (p.inflow IS DISTINCT FROM k.inflow) AS n_inflow_differs,
+       avg(abs(p.storage - k.storage)) AS mean_storage_gap, avg(abs(p.inflow - k.inflow)) AS mean_inflow_gap
+FROM ({PANEL}) p JOIN ({PRICES_AS_PUBLISHED}) k USING (row_id)
+GROUP BY p.subsystem_id
+"""
+
 PRICE_REVISIONS = f"""
 SELECT subsystem_id, ts, count(*) AS n_rows, count(DISTINCT value) AS n_prices,
        first(value ORDER BY received_at, row_id) AS first_price, last(value ORDER BY received_at, row_id) AS last_price,

@@ -2,7 +2,9 @@
 
 from hourwatt.plans.feeds_sql import decimal_comma, plain_number, price_time, time_text, whole_number
 
-READABLE_FILES = "SELECT *, string_split(header, ';') AS names FROM source_files WHERE status = 'ok' AND header IS NOT NULL"
+READABLE_FILES = """
+SELECT *, string_split(header, ';') AS names FROM source_files WHERE status = 'ok' AND header IS NOT NULL
+"""
 
 # Each online dataset's turn within a year, and its usual time and value names.
 USUAL_NAMES = """

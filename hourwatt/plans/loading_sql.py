@@ -63,6 +63,8 @@ FROM runs LEFT JOIN panels USING (source)
 GROUP BY run, tier
 """
 
+SAVED_HISTORY = "SELECT * FROM panel_snapshot ORDER BY ts, row_id"
+
 MERGED_HISTORY = f"""
 WITH sides AS (
     SELECT *, false AS is_fresh FROM ({latest_per_hour("FROM panel_snapshot")})

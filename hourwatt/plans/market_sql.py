@@ -28,7 +28,8 @@ GROUP BY ALL
 """
 
 PRICE_SPREADS = f"""
-SELECT ts, count(*) AS n_subsystems, min(price) AS min_price, max(price) AS max_price, max(price) - min(price) AS spread,
+SELECT ts, count(*) AS n_subsystems, min(price) AS min_price, max(price) AS max_price,
+       max(price) - min(price) AS spread,
        first(subsystem_id ORDER BY price, subsystem_id) AS cheapest_id,
        first(subsystem_id ORDER BY price DESC, subsystem_id) AS dearest_id
 FROM ({_HOURS})

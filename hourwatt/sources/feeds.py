@@ -1,8 +1,8 @@
 """Typing the four raw feeds into *readings*, the one shape that all alignment works on.
 
 A reading has ``dataset``, ``row_id``, ``subsystem_id``, ``ts`` and ``value``. Those from feeds also carry ``area_id``
-(load only), ``received_at``, the state of their time and value, and their ``raw_fields`` as JSON. Spark computes only
-the columns that a job goes on to use.
+(load only), ``received_at``, the state of their time and value, and if unusable their ``raw_fields`` as JSON. Spark
+computes only the columns that a job goes on to use.
 """
 
 from collections.abc import Callable, Iterable
@@ -22,8 +22,8 @@ _ENVELOPE = ("row_id", "subsystem_id", "area_id", "received_at")
 
 
 @cache
-def _typed_columns(dataset: Dataset, value_is_text: bool) -> tuple[Column, ...]:
-    """The expressions for a feed's time and value. Building them takes many calls into the JVM, so it is done once."""
+def _typed_columns(dataset: Dataset, value_is_text: bool) -> tuple[dict[str, Column], dict[str, Column]]:
+    """A feed's time and value, and their states. Building these takes many calls into the JVM, so it is done once."""
     times = [F.col(name.lower()) for name in dataset.time_fields]
     if len(times) == 1:
         ts, no_time = parsing.mixed_timestamp(*times), parsing.is_missing_text(*times)
@@ -36,12 +36,11 @@ def _typed_columns(dataset: Dataset, value_is_text: bool) -> tuple[Column, ...]:
     else:
         value, no_value = parsing.finite(given.cast("double")), parsing.is_missing_number(given)
 
-    return (
-        ts.alias("ts"),
-        value.alias("value"),
-        parsing.reading_state(ts, no_time).alias("time_state"),
-        parsing.reading_state(value, no_value).alias("value_state"),
-    )
+    states = {
+        "time_state": parsing.reading_state(F.col("ts"), no_time),
+        "value_state": parsing.reading_state(F.col("value"), no_value),
+    }
+    return {"ts": ts, "value": value}, states
 
 
 def typed_feed(raw: DataFrame, dataset: Dataset, strict: bool = False) -> DataFrame:
@@ -49,12 +48,11 @@ def typed_feed(raw: DataFrame, dataset: Dataset, strict: bool = False) -> DataFr
 
     A value column of text is read as decimal-comma text, and a numeric one passes through.
     """
-    readings = raw.select(
-        F.lit(dataset.name).alias("dataset"),
-        *(name for name in raw.columns if name in _ENVELOPE),
-        *_typed_columns(dataset, dict(raw.dtypes)[dataset.value_field.lower()] == "string"),
-        F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}).alias("raw_fields"),
-    )
+    typed, states = _typed_columns(dataset, dict(raw.dtypes)[dataset.value_field.lower()] == "string")
+    raw_fields = F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"})
+    described = {"dataset": F.lit(dataset.name), **states, "raw_fields": F.when(is_unusable(), raw_fields)}
+    envelope = [name for name in raw.columns if name in _ENVELOPE]
+    readings = raw.withColumns(typed).withColumns(described).select(*envelope, *typed, *described)
     if strict:
         complaint = F.concat(F.lit(f"junk in the {dataset.name} feed: "), "raw_fields")
         readings = readings.where(F.when(has_junk(), F.raise_error(complaint)).otherwise(True))

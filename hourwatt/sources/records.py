@@ -42,7 +42,7 @@ def request_records(
 ) -> DataFrame:
     """Request the first ``limit`` records of each dataset, one page per task, and log the responses.
 
-    A request that fails is logged with its HTTP status, or with none after a timeout. ``opener`` works like ``urlopen``.
+    A failed request is logged with its HTTP status, or with none after a timeout. ``opener`` works like ``urlopen``.
     """
 
     def url(dataset: str, offset: int) -> str:
@@ -153,7 +153,7 @@ class RecordStore:
     """The newest value per dataset, subsystem and time. Responses can be merged in any order, and more than once."""
 
     def __init__(self, spark: SparkSession, store: str):
-        self.readings = Table(spark, f"{store}/record_readings", ("dataset", "subsystem_id", "ts"), F.year("ts"))
+        self.readings = Table(spark, f"{store}/record_readings", ("dataset", "subsystem_id", "ts"), filed_by="year")
         self.quarantine = Table(spark, f"{store}/record_quarantine", ("response_id", "position"))
 
     def merge(self, responses: DataFrame) -> None:

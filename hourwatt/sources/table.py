@@ -10,11 +10,13 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwatt.operators.groups import join_side
+from hourwatt.functions.clock import month_number
+from hourwatt.operators.groups import broadcast_if_small
 from hourwatt.session import materialize, small_frame
 from hourwatt.sources import storage
 
@@ -37,17 +39,19 @@ class Table:
     """A table in the folder ``path``.
 
     With ``keys``, which must not be null, the rows of a later write hide all earlier rows with the same keys, so an
-    upsert writes only what changed. With ``period``, a whole number derived from each row such as its year, the rows
-    are filed by period and reads can skip the periods they don't need.
+    upsert writes only what changed. With ``filed_by``, rows are filed by the *period* of their ``ts``, its year or its
+    month as ``YYYYMM``, and reads can skip the periods that they don't need. A key must then stay in one period.
 
     Writes that name a stream ``batch`` do nothing if that batch has been applied already.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), period: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), filed_by: Literal["year", "month"] | None = None
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.period = period
+        self.filed_by = filed_by
 
     def manifest(self) -> Manifest:
         """The current version, which is 0 before the first write."""
@@ -64,16 +68,23 @@ class Table:
         """Whether this stream batch is already in the table."""
         return batch is not None and batch <= self.manifest().batch
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The current rows, optionally of some periods only. Later writes don't change the returned frame."""
+    def read(
+        self, periods: Collection[int] | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows, optionally of some periods only. Later writes don't change the returned frame.
+
+        ``narrow`` filters the scan before hidden rows are sifted out. It must treat all rows of a key alike.
+        """
         manifest = self.manifest()
         folders = [folder for folder in manifest.folders if periods is None or _period_of(folder) in periods]
-        rows = self._scan(manifest, folders)
-        later = [folder for folder in folders if _write_of(folder) != _write_of(folders[0])]
+        rows = narrow(self._scan(manifest, folders))
+        first_folders = {_period_of(folder): folder for folder in reversed(folders)}
+        later = [folder for folder in folders if folder != first_folders[_period_of(folder)]]
         if self.keys and later:
-            newest = self._scan(manifest, later).groupBy(*self.keys).agg(F.max(_WRITE).alias(_WRITE))
-            hidden = [*(rows[key] == newest[key] for key in self.keys), rows[_WRITE] < newest[_WRITE]]
-            rows = rows.join(newest, hidden, "left_anti")
+            newest = narrow(self._scan(manifest, later)).groupBy(*self.keys).agg(F.max(_WRITE).alias(_WRITE))
+            same_keys = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
+            is_older = F.col(f"old.{_WRITE}") < F.col(f"new.{_WRITE}")
+            rows = rows.alias("old").join(newest.alias("new"), [*same_keys, is_older], "left_anti")
         return rows.drop(_WRITE)
 
     def last_written(self) -> DataFrame:
@@ -86,13 +97,15 @@ class Table:
         """The periods that hold rows."""
         return {_period_of(folder) for folder in self.manifest().folders}
 
-    def periods_of(self, rows: DataFrame) -> set[int] | None:
-        """The periods that ``rows`` fall in, for ``read``. The calendar bounds their number."""
-        return None if self.period is None else {period for period, in rows.select(self.period).distinct().collect()}
+    def count_by_period(self, rows: DataFrame) -> dict[int, int]:
+        """How many of ``rows`` fall in each period, to choose what to ``read``. The calendar bounds the result."""
+        return dict(rows.groupBy(self._period().alias(_PERIOD)).count().collect())
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the keys of any of ``rows``."""
-        return self.read(self.periods_of(rows)).join(join_side(rows.select(*self.keys)), self.keys, "left_semi")
+        """The stored rows that have the keys of any of ``rows``, which should be materialized."""
+        counts = self.count_by_period(rows)
+        wanted = broadcast_if_small(rows.select(*self.keys), sum(counts.values()))
+        return self.read(counts, lambda stored: stored.join(wanted, self.keys, "left_semi"))
 
     def append(self, rows: DataFrame, batch: int | None = None, notes: dict | None = None) -> None:
         """Add rows, together with ``notes`` if given. In a table with keys they replace the rows they match."""
@@ -123,18 +136,23 @@ class Table:
 
     def replace_period(self, period: int, rows: DataFrame) -> None:
         """Replace one period by those of ``rows`` that fall in it. The files of other periods stay as they are."""
-        self._commit(rows.where(self.period == period), lambda folder: _period_of(folder) != period)
+        self._commit(rows.where(self._period() == period), lambda folder: _period_of(folder) != period)
 
     def compact(self) -> None:
         """Rewrite the table in one piece, so that reads no longer sift through many small writes."""
         self.overwrite(self.read())
 
     def unused_folders(self) -> list[str]:
-        """Writes that the current version doesn't need. They can be deleted once no running job reads or writes them."""
+        """Writes that the current version doesn't need. They can be deleted once no running job uses them."""
         used = {folder.split("/")[0] for folder in self.manifest().folders}
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in storage.list_names(self.spark, data) if name not in used]
 
+    def _period(self) -> Column:
+        if self.filed_by is None:
+            return F.lit(0)
+        return F.year("ts") if self.filed_by == "year" else month_number("ts")
+
     def _scan(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
         if not manifest.version:
             raise FileNotFoundError(f"no table at {self.path}")
@@ -164,10 +182,14 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         target = f"{self.path}/data/{folder}"
-        if self.period is None:
+        if self.filed_by is None:
             rows.write.parquet(target)
             return [folder]
-        rows.withColumn(_PERIOD, self.period).hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(target)
+        rows = rows.withColumn(_PERIOD, self._period())
+        if self.filed_by == "month":
+            # Otherwise every task would write a small file into each of many months.
+            rows = rows.hint("rebalance", _PERIOD)
+        rows.write.partitionBy(_PERIOD).parquet(target)
         return [f"{folder}/{name}" for name in storage.list_names(self.spark, target) if name.startswith(_PERIOD)]
 
 
@@ -176,4 +198,4 @@ def _write_of(folder: str) -> int:
 
 
 def _period_of(folder: str) -> int:
-    return int(folder.rsplit("=", 1)[1])
+    return int(folder.partition(f"/{_PERIOD}=")[2] or 0)

@@ -15,8 +15,10 @@ from tests.support import hour
 # The feeds span 10 March 2024, when the test session's time zone skips an hour.
 FEED_START = datetime(2024, 2, 27)
 
-JUNK_NUMBERS = [None, "", " ", "NaN", "nan", "Infinity", "1e3", "1,2,3", "5,", ",5", "12\n", "\t7", "٣", ". 5", "9" * 400]
+MISSING = [None, "", " ", "NaN"]
+JUNK_NUMBERS = [*MISSING, "nan", "Infinity", "1e3", "1,2,3", "5,", ",5", "12\n", "\t7", "٣", ". 5", "9" * 400]
 JUNK_TIMES = [None, "", "NaN", "soon", "2024-02-30", "31/31/2024", "0999-01-01", "2024-03-01 24:00", "2024-3-1"]
+JUNK_PRICE_TIMES = [(None, 1, 1), (202402, 30, 0), (202413, 1, 0), (999912, 31, 24), (202403, 1, 2**31 - 1)]
 
 
 def tables() -> dict[str, list[tuple]]:
@@ -78,7 +80,8 @@ def _comma_text(rng: random.Random, value: float) -> str | None:
 
 
 def _double(rng: random.Random, value: float) -> float | None:
-    return rng.choice([None, math.nan, math.inf, -math.inf, 0.0, -value, value * 1000]) if rng.random() < 0.06 else value
+    faults = [None, math.nan, math.inf, -math.inf, 0.0, -value, value * 1000]
+    return rng.choice(faults) if rng.random() < 0.06 else value
 
 
 def feeds() -> dict[str, list[tuple]]:
@@ -94,7 +97,7 @@ def feeds() -> dict[str, list[tuple]]:
         day, number = (ts - timedelta(days=1), ts.hour + 24) if rng.random() < 0.05 else (ts, ts.hour)
         parts = (day.year * 100 + day.month, day.day, number)
         if rng.random() < 0.03:
-            parts = rng.choice([(None, 1, 1), (202402, 30, 0), (202413, 1, 0), (999912, 31, 24), (202403, 1, 2**31 - 1)])
+            parts = rng.choice(JUNK_PRICE_TIMES)
         add("price_hourly", subsystem, ts, *parts, _comma_text(rng, daily_price(rng, subsystem, ts)))
         for area in rng.sample([None, 1, 2], rng.choice([1, 1, 2])) if subsystem != 4 else ():
             add("load_hourly", subsystem, ts, area, _time_text(rng, ts), _double(rng, round(rng.gauss(1500, 50), 1)))
@@ -165,7 +168,8 @@ def archive() -> dict[str, list[tuple]]:
             lines += [(len(files), line) for line in _file_lines(rng, dataset, year, header)]
             has_header = (dataset, origin, year) != ("load", "remote", 2025)
             files.append((len(files), dataset, origin, year, name, status, ";".join(header) if has_header else None))
-    return {"source_files": files, "source_lines": [(file, 7 * index, line) for index, (file, line) in enumerate(lines)]}
+    numbered = [(file_id, 7 * index, line) for index, (file_id, line) in enumerate(lines)]
+    return {"source_files": files, "source_lines": numbered}
 
 
 def responses() -> list[tuple]:

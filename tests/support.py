@@ -18,6 +18,8 @@ from hourwatt.session import small_frame
 from hourwatt.sources import storage
 from hourwatt.sources.inputs import SCHEMAS
 
+Rows = DataFrame | pa.Table | pd.DataFrame
+
 START = datetime(2024, 1, 1)
 
 _ARROW_TYPES = {
@@ -111,7 +113,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def frame(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
+def frame(rows: Rows) -> pd.DataFrame:
     """Any result as a pandas frame."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
@@ -124,7 +126,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*columns).coalesce(1).sortWithinPartitions(*columns).collect()]
 
 
-def _comparable(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
+def _comparable(rows: Rows) -> pd.DataFrame:
     """Spread arrays over columns, and sort by the columns that compare exactly."""
     table = frame(rows)
     for name in [name for name in table if len(table) and isinstance(table[name].iloc[0], np.ndarray)]:
@@ -133,11 +135,11 @@ def _comparable(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     return table.sort_values(exact + [name for name in table if name not in exact], ignore_index=True)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table | pd.DataFrame, expected: DataFrame | pa.Table | pd.DataFrame) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same columns, types and rows in any order, with doubles equal to nine digits."""
     pd.testing.assert_frame_equal(_comparable(actual), _comparable(expected), check_exact=False, rtol=1e-9, atol=1e-9)
 
 
-def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: Rows, sql: str, data_dir: str) -> None:
     """``assert_same_rows`` against DuckDB's result."""
     assert_same_rows(actual, run_sql(sql, data_dir))

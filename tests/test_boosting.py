@@ -24,7 +24,8 @@ def table():
     random = np.random.default_rng(0)
     rows = pd.DataFrame(random.integers(-3, 7, (3000, len(INPUTS))).astype(float), columns=INPUTS)
     target = 100 + 8 * rows["price"] + 3 * rows["hour"] * (rows["inflow"] > 1) + random.normal(0, 2, len(rows))
-    return rows.assign(row_id=rows.index, target=target, split=np.repeat(["train", "validation", "test"], [2400, 300, 300]))
+    splits = np.repeat(["train", "validation", "test"], [2400, 300, 300])
+    return rows.assign(row_id=rows.index, target=target, split=splits)
 
 
 @pytest.fixture(scope="module")

@@ -25,7 +25,11 @@ CONTENTS = {
     "N;2024-01-02 01:00:00;\nSE;2024-01-02 01:00:00;400.0\nN;2024-01-03 00:00:00;500.0\nN;2024-01-03 01:00:00;600.0\n",
 }
 # A leading gap stays, load is averaged, the fill precedes the filter, and a null first reading hides the second.
-PANEL = [(hour(23), 61.07, None, 90.5, 200.0), (hour(25), 1234.5, 50.5, 90.5, 400.0), (hour(48), 80.0, 50.5, 95.0, 500.0)]
+PANEL = [
+    (hour(23), 61.07, None, 90.5, 200.0),
+    (hour(25), 1234.5, 50.5, 90.5, 400.0),
+    (hour(48), 80.0, 50.5, 95.0, 500.0),
+]
 
 
 def write_year(folder, year, datasets=DATASETS):

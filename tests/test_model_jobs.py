@@ -1,20 +1,22 @@
 """The jobs that train or apply boosted trees, against brute force and on held-out accuracy."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hourwatt.models import recursive
 from hourwatt.models.backtest import walk_forward
 from hourwatt.models.ensemble import ModelStore, Settings
 from hourwatt.models.inspection import permutation_importance, scrambled_inputs
 from hourwatt.models.per_subsystem import SubsystemModels
 from hourwatt.operators.features import INPUTS, model_rows
 from hourwatt.plans import baselines_sql, features_sql, feeds_sql, training
-from hourwatt.session import materialize
-from hourwatt.sources.inputs import read_panel
+from hourwatt.sources.inputs import SCHEMAS, read_panel
 from tests.support import assert_same_rows, frame, run_sql, sample_data, tuples
 
 FLOOR = 61.07
@@ -120,15 +122,14 @@ def test_each_subsystems_own_model_beats_the_baseline(spark, awkward_data, tmp_p
     assert stored.load(4) is None
 
 
-def test_a_subsystem_gets_the_same_model_from_the_cluster_as_from_one_task(spark, awkward_data, tmp_path, request):
-    def train(panel):
+def test_a_subsystem_gets_the_same_model_from_the_cluster_as_alone_in_one_task(spark, awkward_data, tmp_path):
+    def train(panel, task_rows):
         stored = SubsystemModels(spark, str(tmp_path))
-        rows = stored.train(panel, materialize(model_rows(panel)), Settings(max_rounds=30))
+        rows = stored.train(panel, Settings(max_rounds=30), task_rows)
         return tuples(rows.where("subsystem_id = 1")), stored.load(1).to_record()
 
-    alone_in_one_task = train(read_panel(spark, awkward_data).where("subsystem_id = 1"))
-    request.getfixturevalue("small_blocks")
-    assert train(read_panel(spark, awkward_data)) == alone_in_one_task
+    panel = read_panel(spark, awkward_data)
+    assert train(panel, task_rows=400) == train(panel.where("subsystem_id = 1"), task_rows=None)
 
 
 @pytest.mark.usefixtures("small_blocks")
@@ -194,9 +195,28 @@ def test_next_hour_and_day_ahead_match_a_step_by_step_loop(spark, awkward_data,
     assert len(steps) == 6 * 24
 
 
+def test_errors_by_step_match_forecasts_from_cut_off_histories(spark, awkward_data, store, history, scored, model):
+    cut_off, actuals = [], []
+    for at in history.index[history["row_id"].isin(scored["row_id"][scored["split"] == "test"])]:
+        series = history[history["subsystem_id"] == history["subsystem_id"][at]]
+        cut_off.append(series.loc[at - 168 : at].assign(subsystem_id=at))
+        prices = series["price"]
+        actuals += [(at, k, prices[at + k], max(prices[at + k - 24], FLOOR)) for k in range(1, 25) if at + k in prices]
+    panel = spark.createDataFrame(pa.table(pd.concat(cut_off, ignore_index=True)), SCHEMAS["panel_snapshot"])
+    forecasts = frame(recursive.day_ahead(panel, model))
+    pairs = forecasts.merge(pd.DataFrame(actuals, columns=["subsystem_id", "step", "actual", "day_before"]))
+    misses = pairs[["prediction", "day_before"]].sub(pairs["actual"], axis=0).abs().groupby(pairs["step"])
+
+    with patch.object(recursive, "_ORIGINS_PER_STRETCH", 100):
+        errors = frame(training.day_ahead_backtest(spark, awkward_data, store)).sort_values("step")
+    assert list(errors["n_forecasts"]) == list(misses.size())
+    assert errors[["mae", "baseline_mae"]].to_numpy() == pytest.approx(misses.mean().to_numpy())
+
+
 def test_new_hours_continue_the_history_and_are_stored_once(spark, awkward_data, store, history, model):
     expected = []
-    for subsystem, fresh in frame(run_sql(f"{feeds_sql.PANEL} ORDER BY ts, row_id", awkward_data)).groupby("subsystem_id"):
+    arrived = frame(run_sql(f"{feeds_sql.PANEL} ORDER BY ts, row_id", awkward_data))
+    for subsystem, fresh in arrived.groupby("subsystem_id"):
         old = history[history["subsystem_id"] == subsystem]
         rows = forecast_in_pandas(pd.concat([old, fresh[fresh["ts"] > old["ts"].max()]], ignore_index=True), model)
         expected.append(rows.loc[len(old) :])

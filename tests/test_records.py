@@ -58,8 +58,8 @@ def test_requests_are_paged_and_failures_are_logged(spark):
         return Response(json.dumps({"result": {"records": [{query["offset"]: query["limit"]}]}}).encode())
 
     resources = {"storage": "busy", "inflow": "slow", "load": "fine"}
-    log = records.request_records(spark, limit=25_000, address="https://service.invalid", resources=resources, opener=service)
-    assert tuples(log.select("dataset", "http_status").distinct()) == [("inflow", None), ("load", 200), ("storage", 503)]
+    log = records.request_records(spark, list(resources), 25_000, "https://service.invalid", resources, service)
+    assert set(tuples(log, "dataset", "http_status")) == {("inflow", None), ("load", 200), ("storage", 503)}
     pages = tuples(records.record_fields(records.parse_responses(log)), "field", "value")
     assert pages == [("0", "10000"), ("10000", "10000"), ("20000", "5000")]
     with pytest.raises(ValueError, match="unknown dataset"):

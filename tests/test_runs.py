@@ -28,7 +28,8 @@ def test_forecasts_and_dashboard_agree(spark, tmp_path):
 
     recent = forecasts.groupby("subsystem_id").tail(48).rename(columns={"target": "actual"})
     chart = runs.dashboard_recent_forecasts(spark, data_dir, window=48)
-    assert_same_rows(chart, recent.assign(position=recent.groupby("subsystem_id").cumcount().astype("int32"))[chart.columns])
+    recent["position"] = recent.groupby("subsystem_id").cumcount().astype("int32")
+    assert_same_rows(chart, recent[chart.columns])
     cards = frame(Dashboard(spark, str(tmp_path)).cards(48)).sort_values("subsystem_id")
     assert list(cards["mae"]) == pytest.approx(list(miss.groupby(forecasts["subsystem_id"]).mean()))
     assert list(cards["recent_mean"]) == pytest.approx(list(recent.groupby("subsystem_id")["prediction"].mean()))

@@ -33,8 +33,11 @@ def test_ordered_operators_match_brute_force(spark, cells, blocks):
             nearby, so_far = values[max(at - 4, 0) : at + 2], values[: at + 1]
             expected.append((row_id, sum(nearby), at, len(ids), sum(so_far), max(so_far), values[len(ids) // 2]))
 
+    def nearby_sum(window):
+        return {"nearby": F.sum("value").over(window.rowsBetween(-4, 1))}
+
     series, rows = Series(blocks=blocks), small_frame(spark, data, SCHEMA)
-    result = series.sliding(rows, lambda w: {"nearby": F.sum("value").over(w.rowsBetween(-4, 1))}, 4, 1, keep_blocks=True)
+    result = series.sliding(rows, nearby_sum, before=4, after=1, keep_blocks=True)
     result = series.numbered(result).withColumnsRenamed({"position": "at", "series_rows": "length"})
     result = series.running_sum(result.withColumn("total", F.col("value")), "total")
     result = series.running_max(result.withColumn("peak", F.col("value")), "peak")

@@ -24,11 +24,10 @@ def panel(spark, *rows):
 
 
 def test_upserts_write_only_what_changed(spark, tmp_path):
-    table = Table(spark, str(tmp_path), ["id"], F.col("id") % 2)
+    table = Table(spark, str(tmp_path), ["id"])
     table.upsert(pairs(spark, (1, "a"), (2, "b"), (3, None)))
     table.upsert(pairs(spark, (1, "a"), (2, None), (3, None), (4, "d")))
     assert tuples(table.last_written()) == [(2, None), (4, "d")]
-    assert tuples(table.read(periods=[1])) == [(1, "a"), (3, None)]
     expected = [(1, "a"), (2, None), (3, None), (4, "d")]
     assert (tuples(table.read()), table.unused_folders()) == (expected, [])
     table.compact()
@@ -66,6 +65,7 @@ def test_misuse_is_refused(spark, tmp_path):
 def test_replacing_a_year_keeps_the_files_of_the_others(spark, tmp_path):
     snapshot = Snapshot(spark, str(tmp_path))
     snapshot.overwrite(panel(spark, (1, -5, 10.0), (2, -4, 20.0), (3, 5, 30.0)))
+    assert tuples(snapshot.read([2023]), "row_id") == [(1,), (2,)]
     files_of_2024 = snapshot.read([2024]).inputFiles()
     for _ in range(2):
         snapshot.replace_year(2023, panel(spark, (7, -5, 11.0), (8, -5, 12.0), (9, 6, 99.0)))

@@ -18,7 +18,8 @@ def rows(awkward_data):
 def test_smoothing_matches_the_plain_recursion(spark, awkward_data, rows, split_series, request):
     targets = rows[rows["split"] == "test"].set_index("row_id")["target"].to_dict()
     expected = []
-    for subsystem, series in frame(run_sql("FROM panel_snapshot ORDER BY ts, row_id", awkward_data)).groupby("subsystem_id"):
+    history = frame(run_sql("FROM panel_snapshot ORDER BY ts, row_id", awkward_data))
+    for subsystem, series in history.groupby("subsystem_id"):
         for percent in (20, 50, 80):
             level, offsets, misses = series["price"].iloc[0], [0.0] * 24, []
             for row in series.itertuples():
@@ -67,7 +68,8 @@ def test_quantile_estimates_keep_their_rank_error(spark, job, values_sql, n_perc
     estimates = frame(job(spark, data_dir))
     *keys, label, _, value = estimates.columns
     sign = -1 if label == "exceeded_percent" else 1
-    groups = {key: sign * group[value].to_numpy() for key, group in frame(run_sql(values_sql, data_dir)).dropna().groupby(keys)}
+    observed = frame(run_sql(values_sql, data_dir)).dropna()
+    groups = {key: sign * group[value].to_numpy() for key, group in observed.groupby(keys)}
     assert len(estimates) == n_percents * len(groups)
     for *key, percent, count, estimate in estimates.itertuples(index=False):
         values = groups[tuple(key)]
