@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourwatt.functions.cells import log_cell
 from hourwatt.models.ensemble import DEFAULT_SETTINGS, BoostedTrees, Settings, as_matrix
-from hourwatt.models.histograms import CELLS_PER_LOG, SHARD_ROWS, Encoding, Shard, Totals, Tree, applied, scan
+from hourwatt.models.histograms import SHARD_ROWS, Encoding, Shard, Totals, Tree, applied, scan
 from hourwatt.operators.features import INPUTS, TRAIN, VALIDATION, in_split, input_array
 from hourwatt.session import materialize, parallelism
 
@@ -182,7 +183,7 @@ class DistributedTrainingSet(TrainingSet):
 
 def _cell_counts(train: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each input's rows counted by logarithmic cell. Unlike a quantile sketch, this ignores the order of the rows."""
-    cell = F.rint(F.signum("value") * F.log1p(F.abs("value")) * CELLS_PER_LOG)
+    cell = log_cell(F.col("value"))
     values = train.select(F.posexplode("inputs").alias("input", "value"))
     counts = values.groupBy("input", cell.alias("cell")).count().toArrow().to_pandas().sort_values("cell")
     return ((cells["cell"].to_numpy(), cells["count"].to_numpy()) for _, cells in counts.groupby("input"))

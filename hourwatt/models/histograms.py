@@ -11,12 +11,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from hourwatt.functions.cells import CELLS_PER_LOG
 from hourwatt.models.ensemble import Settings, encode, find_leaves
 
-# Inputs are counted in cells of about 0.2% width on a logarithmic scale, and the quantile edges lie between cells.
-CELLS_PER_LOG = 512
-# Each input is coded as one byte, its rank among 248 edges. A tree pools 8 neighbouring codes into one of 32 bins,
-# starting at an offset of its own, so the ensemble has the fine resolution at an eighth of the histogram size.
+# Each input is coded as one byte, its rank among 248 quantile edges. A tree pools 8 neighbouring codes into one of 32
+# bins, starting at an offset of its own, so the ensemble has the fine resolution at an eighth of the histogram size.
 _EDGES = 248
 _BINS = 32
 _CODES_PER_BIN = 8
@@ -48,7 +47,7 @@ class Encoding:
 
     @classmethod
     def of(cls, cell_counts: Iterable[tuple[np.ndarray, np.ndarray]], target_range: float, target_mean: float) -> Self:
-        """From each input's sorted cells with their row counts, and the range and mean of the target."""
+        """From each input's sorted ``log_cell`` numbers with their row counts, and the range and mean of the target."""
         shares = np.arange(1, _EDGES + 1) / (_EDGES + 1)
         tops = np.array([cells[np.searchsorted(n.cumsum(), shares * n.sum())] + 0.5 for cells, n in cell_counts])
         unit = 2.0 ** (math.frexp(target_range)[1] - _UNIT_BITS)

@@ -52,7 +52,8 @@ def _forecasts(panel: DataFrame, series: Series, alpha_percents: Sequence[int])
     if series.blocks == 1:
         started = blocks.withColumn("start", F.lit(None).cast("array<double>"))
     else:
-        effects = blocks.groupBy(*series.groups).applyInArrow(
+        long_blocks = blocks.where(series.is_long).groupBy(*series.groups)
+        effects = long_blocks.applyInArrow(
             lambda block: _effect(block, alpha_percents),
             f"subsystem_id bigint, {BLOCK} int, first_price double, effect array<double>",
         )

@@ -4,6 +4,8 @@ The input is a table of readings: ``dataset``, the series keys, ``ts``, ``value`
 order. A ``Series`` names the keys, and its order is ``ts`` followed by the input order.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,7 +148,7 @@ def side_by_side(readings: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFra
     )
     prices = placed(readings, "price", series=series).select(*moment, *arrival, F.col("value").alias("price"))
     # Each time's summary has a null input order, so it sorts ahead of that time's prices and is carried onto them.
-    per_moment = Series(moment, arrival, series.blocks)
+    per_moment = replace(series, keys=moment, order=arrival)
     aligned = per_moment.running_max(per_moment.numbered(union_all([moments, prices]), keep_blocks=True), *shared)
     seq = F.greatest(F.col("position") - 1, F.lit(0)).cast("int")
     return aligned.where("position > 0 OR NOT _has_price").select(*moment, seq.alias("seq"), *arrival, *MEASURES)

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourwatt.functions.cells import log_cell
 from hourwatt.operators.features import HISTORY_ROWS, INPUTS, TEST, TRAIN, in_split, input_array, split_counts
 from hourwatt.operators.series import IS_COPY, PER_SUBSYSTEM, Series
 from hourwatt.session import materialize, small_frame
@@ -42,8 +43,8 @@ def drift(rows: DataFrame) -> DataFrame:
     Values are rounded to 8 decimals, so that means which differ only in the order of their terms count as equal.
     """
     values = rows.where(in_split(TRAIN, TEST)).select("split", F.posexplode(input_array()).alias("input", "value"))
-    rounded = F.rint(F.col("value") * 1e8).alias("value")
-    steps = materialize(values.groupBy("input", rounded).agg(*split_counts(TRAIN, TEST)))
+    rounded = values.withColumn("value", F.rint(F.col("value") * 1e8) / 1e8)
+    steps = materialize(_merge_indecisive(rounded).groupBy("input", "value").agg(*split_counts(TRAIN, TEST)))
     totals = steps.groupBy("input").agg(F.sum("n_train").alias("n_train"), F.sum("n_test").alias("n_test"))
     counts = steps.select(
         "input",
@@ -66,6 +67,29 @@ def drift(rows: DataFrame) -> DataFrame:
     return _per_input(results, ["n_train", "n_test"])
 
 
+def _merge_indecisive(values: DataFrame) -> DataFrame:
+    """Replace the values of each narrow cell by its least, unless the order within the cell could matter to ``drift``.
+
+    It can only matter where the train range ends, or where the two distributions might part further inside the cell
+    than they do at any cell's end. So few distinct values are left to shuffle, and the result stays exact. The range of
+    a double bounds the number of cells, and with it these windows and the broadcast.
+    """
+    values = values.withColumn("cell", log_cell(F.col("value")))
+    cells = values.groupBy("input", "cell").agg(*split_counts(TRAIN, TEST), F.min("value").alias("least"))
+    whole = Window.partitionBy("input")
+    for split in (TRAIN, TEST):
+        count = F.col(f"n_{split}")
+        up_to, total = F.sum(count).over(whole.orderBy("cell")), F.sum(count).over(whole)
+        shares = {f"{split}_from": F.try_divide(up_to - count, total), f"{split}_to": F.try_divide(up_to, total)}
+        cells = cells.withColumns(shares)
+    widest_at_an_end = F.max(F.abs(F.col("train_to") - F.col("test_to"))).over(whole)
+    widest_inside = F.greatest(F.col("train_to") - F.col("test_from"), F.col("test_to") - F.col("train_from"))
+    ends_train = (F.col("n_train") > 0) & ((F.col("train_from") == 0) | (F.col("train_to") == 1))
+    stand_in = F.when((widest_inside <= widest_at_an_end) & ~ends_train, F.col("least")).alias("stand_in")
+    merged = values.join(F.broadcast(cells.select("input", "cell", stand_in)), ["input", "cell"], "left")
+    return merged.withColumn("value", F.coalesce("stand_in", "value"))
+
+
 def autocorrelation(panel: DataFrame, max_lag: int = HISTORY_ROWS) -> DataFrame:
     """Per subsystem and lag in rows: the correlation of the price with its own past, from two pairs up.
 

@@ -1,10 +1,11 @@
 """Ordered computations that stay parallel however long one series is.
 
 A window partitioned by the series keys gives each series to a single task. That is the cheapest plan while all series
-are short, so it is used after counting them. If any series is longer than a task should hold, or there are no keys,
-the rows are range-partitioned by keys and order into *blocks* of even size. Each block is computed alone and then
-completed with the little it needs from the others: copies of neighbouring rows, or one total per earlier block.
-Blocks follow the whole sort order, so even a flood of rows with one key and one timestamp is spread out.
+are short, so it is used after counting them. A series that is longer than a task should hold, or that has no keys, is
+range-partitioned by its order into *blocks* of even size. Each block is computed alone and then completed with the
+little it needs from the others: copies of neighbouring rows, or one total per earlier block. Blocks follow the whole
+sort order, so even a flood of rows with one key and one timestamp is spread out. The short series beside a long one
+are still shuffled only once, each whole in some block.
 """
 
 import math
@@ -26,11 +27,13 @@ IS_COPY = "_is_copy"
 
 _MIN_BLOCK_ROWS = 10_000
 _MAX_BLOCK_ROWS = 2_000_000
+# Beyond this many long series they are not singled out, and all series are cut into blocks.
+_MAX_NAMED_SERIES = 500
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def block_rows(rows: DataFrame, total: int) -> int:
+def _block_rows(rows: DataFrame, total: int) -> int:
     """How many rows one task should hold: an even share of ``total`` within fixed limits, unless the session says."""
     even_share = min(max(math.ceil(total / parallelism(rows)), _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
     return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None) or even_share)
@@ -40,13 +43,16 @@ def block_rows(rows: DataFrame, total: int) -> int:
 class Series:
     """How a table divides into series: rows that agree in ``keys``, sorted by ``order``, which must break all ties.
 
-    ``blocks`` is the number of blocks to work in, 1 if no series needs splitting, or None until ``measured``.
+    The other fields are the plan, which ``measured`` fills in. ``blocks`` is the number of blocks, or 1 if no series
+    needs splitting, and ``is_long`` is a SQL condition on the keys that picks the series to split.
+
     After a step with ``keep_blocks``, a numbering or running total in the same order reuses that step's blocks.
     """
 
     keys: tuple[str, ...] = ("subsystem_id",)
     order: tuple[str, ...] = ("ts", "row_id")
     blocks: int | None = None
+    is_long: str = "true"
 
     def measured(self, rows: DataFrame) -> Self:
         """Choose the plan by counting the key columns of ``rows``, unless it is already chosen.
@@ -55,10 +61,12 @@ class Series:
         """
         if self.blocks is not None:
             return self
-        longest, total = rows.groupBy(*self.keys).count().agg(F.max("count"), F.sum("count")).first()
-        limit = block_rows(rows, total or 0)
-        fits = not total or (bool(self.keys) and longest <= limit)
-        return replace(self, blocks=1 if fits else max(2, math.ceil(total / limit)))
+        lengths = rows.groupBy(*self.keys).count()
+        longest, total = lengths.agg(F.max("count"), F.sum("count")).first()
+        limit = _block_rows(rows, total or 0)
+        if not total or (self.keys and longest <= limit):
+            return replace(self, blocks=1)
+        return replace(self, blocks=max(2, math.ceil(total / limit)), is_long=self._longer_than(limit, lengths))
 
     def ordered_by(self, *order: str) -> Self:
         """The same series in another order."""
@@ -122,7 +130,8 @@ class Series:
             return candidates.withColumn("place", place).where(F.col("place") <= count)
 
         if series.blocks > 1:
-            rows = leading(rows, *series.keys, F.pmod(F.hash(*series.order), parallelism(rows))).drop("place")
+            salt = F.when(F.expr(series.is_long), F.pmod(F.hash(*series.order), parallelism(rows)))
+            rows = leading(rows, *series.keys, salt).drop("place")
         return leading(rows, *series.keys)
 
     @property
@@ -135,9 +144,10 @@ class Series:
 
         The series must be measured. Block numbers rise with the order.
         """
+        originals = rows.withColumn(IS_COPY, F.lit(False))
         if self.blocks == 1:
-            return rows.withColumn(IS_COPY, F.lit(False))
-        ranged = self._ranged(rows, with_slots=True)
+            return originals
+        ranged = self._long_in_blocks(rows, with_slots=True)
         # Sampled blocks may be too short to supply all copies, so their counts are used to cut exactly even ones.
         counts = dict(sorted(ranged.groupBy(BLOCK).count().collect()))
         *starts, total = accumulate(counts.values(), initial=0)
@@ -148,28 +158,41 @@ class Series:
             index = F.greatest(F.least(F.col("_start") + F.col("_slot") + shift, F.lit(total - 1)), F.lit(0))
             return F.floor(index / size).cast("int")
 
-        return (
+        with_copies = (
             ranged.join(F.broadcast(offsets), BLOCK)
             .withColumn(BLOCK, F.explode(F.sequence(block_at(-after), block_at(before))))
             .select(*rows.columns, BLOCK, (F.col(BLOCK) != block_at(0)).alias(IS_COPY))
-            .repartitionById(self.blocks, BLOCK)
         )
+        return self._beside_short(with_copies, originals)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 
-    def _ranged(self, rows: DataFrame, with_slots: bool = False) -> DataFrame:
-        """Cut into blocks, optionally with each row's ``_slot`` in its block.
+    def _longer_than(self, limit: int, lengths: DataFrame) -> str:
+        """A condition for the long series. It tests a hash of the keys, which may be null; a collision does no harm."""
+        if not self.keys:
+            return "true"
+        key_hash = f"xxhash64({', '.join(self.keys)})"
+        hashes = [row[0] for row in lengths.where(F.col("count") > limit).selectExpr(key_hash).collect()]
+        return f"{key_hash} IN ({', '.join(map(str, hashes))})" if len(hashes) <= _MAX_NAMED_SERIES else "true"
+
+    def _long_in_blocks(self, rows: DataFrame, with_slots: bool = False) -> DataFrame:
+        """The long series cut into blocks, optionally with each row's ``_slot`` in its block.
 
         The result is materialized, because Spark samples new range bounds each time a plan runs.
         """
         sort_key = (*self.keys, *self.order)
-        ranged = rows.repartitionByRange(self.blocks, *sort_key)
+        ranged = rows.where(self.is_long).repartitionByRange(self.blocks, *sort_key)
         if with_slots:
             slot = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
             ranged = ranged.sortWithinPartitions(*sort_key).withColumn("_slot", slot)
         return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
+    def _beside_short(self, long_in_blocks: DataFrame, rows: DataFrame) -> DataFrame:
+        """One partition per block, with the short series of ``rows`` spread over them."""
+        short = rows.where(f"NOT ({self.is_long})").withColumn(BLOCK, F.pmod(F.hash(F.lit(0), *self.keys), self.blocks))
+        return long_in_blocks.unionByName(short).repartitionById(self.blocks, BLOCK)
+
     def _with_other_blocks(
         self, rows: DataFrame, totals: Mapping[str, Column], combine: Callable[[str], Column]
     ) -> DataFrame:
@@ -178,14 +201,15 @@ class Series:
         Both are null for a series that lies in one block. At most two series reach out of any block, so the broadcast
         holds at most two rows per block.
         """
-        blocked = rows
-        if BLOCK not in rows.columns:
-            rows = self._ranged(rows)
-            blocked = rows.repartitionById(self.blocks, BLOCK)
+        if BLOCK in rows.columns:
+            long_in_blocks = rows.where(self.is_long)
+        else:
+            long_in_blocks = self._long_in_blocks(rows)
+            rows = self._beside_short(long_in_blocks, rows)
         whole = Window.partitionBy(*self.keys)
         earlier = whole.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         shared = (
-            rows.groupBy(*self.groups)
+            long_in_blocks.groupBy(*self.groups)
             .agg(*(total.alias(name) for name, total in totals.items()))
             .select(
                 *(F.col(name).alias(f"_of_{name}") for name in self.groups),
@@ -196,9 +220,8 @@ class Series:
             .where(F.col("_spanned") > 1)
         )
         same_group = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in self.groups))
-        return blocked.join(F.broadcast(shared), same_group, "left").drop(
-            "_spanned", *(f"_of_{name}" for name in self.groups)
-        )
+        completed = rows.join(F.broadcast(shared), same_group, "left")
+        return completed.drop("_spanned", *(f"_of_{name}" for name in self.groups))
 
     def _running(
         self, rows: DataFrame, names: tuple[str, ...], combine: Callable[[str], Column], merge: Callable[..., Column]

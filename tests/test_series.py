@@ -17,13 +17,15 @@ SCHEMA = "row_id bigint, subsystem_id bigint, ts int, value bigint"
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@example(cells=[], blocks=3)
-@example(cells=[(1, 0, number % 7) for number in range(30)], blocks=12)
+@example(cells=[], blocks=3, is_long="true")
+@example(cells=[(1, 0, number % 7) for number in range(30)], blocks=12, is_long="true")
+@example(cells=[(n % 3 or None, n % 4, n) for n in range(40)], blocks=4, is_long="subsystem_id <=> 1")
 @given(
     cells=st.lists(st.tuples(st.sampled_from([None, 1, 1, 1, 2]), st.integers(0, 3), st.integers(-9, 9)), min_size=20),
     blocks=st.integers(1, 9),
+    is_long=st.sampled_from(["true", "subsystem_id <=> 1", "subsystem_id IS NULL"]),
 )
-def test_ordered_operators_match_brute_force(spark, cells, blocks):
+def test_ordered_operators_match_brute_force(spark, cells, blocks, is_long):
     data = [(row_id, *cell) for row_id, cell in enumerate(cells)]
     expected, last_two = [], []
     for _, members in groupby(sorted(data, key=lambda row: (row[1] or 0, row[2], row[0])), lambda row: row[1]):
@@ -36,13 +38,15 @@ def test_ordered_operators_match_brute_force(spark, cells, blocks):
     def nearby_sum(window):
         return {"nearby": F.sum("value").over(window.rowsBetween(-4, 1))}
 
-    series, rows = Series(blocks=blocks), small_frame(spark, data, SCHEMA)
-    result = series.sliding(rows, nearby_sum, before=4, after=1, keep_blocks=True)
-    result = series.numbered(result).withColumnsRenamed({"position": "at", "series_rows": "length"})
-    result = series.running_sum(result.withColumn("total", F.col("value")), "total")
-    result = series.running_max(result.withColumn("peak", F.col("value")), "peak")
-    result = series.picked(result, "value", middle=F.expr("series_rows DIV 2"))
-    assert tuples(result, "row_id", "nearby", "at", "length", "total", "peak", "middle") == sorted(expected)
+    series, rows = Series(blocks=blocks, is_long=is_long), small_frame(spark, data, SCHEMA)
+    slid = series.sliding(rows, nearby_sum, before=4, after=1, keep_blocks=True)
+    results = [
+        tuples(series.numbered(slid), "row_id", "nearby", "position", "series_rows"),
+        tuples(series.running_sum(rows, "value"), "row_id", "value"),
+        tuples(series.running_max(rows, "value"), "row_id", "value"),
+        tuples(series.picked(rows, "value", middle=F.expr("series_rows DIV 2")), "row_id", "middle"),
+    ]
+    assert [(*first, *(value for _, value in rest)) for first, *rest in zip(*results, strict=True)] == sorted(expected)
     assert tuples(series.head(rows, 2, reverse=True), "place", "row_id") == sorted(last_two)
 
 
@@ -65,9 +69,12 @@ def test_a_hot_key_and_time_is_spread_over_even_blocks(spark, series):
     rows = hot_rows(spark, 2 / 3)
     series = series.measured(rows)
     padded = series.padded(rows, before=168, after=1)
-    sizes = padded.groupBy(BLOCK).agg(F.count_if(~F.col(IS_COPY)), F.count_if(IS_COPY)).collect()
+    conditions = ~F.col(IS_COPY), ~F.col(IS_COPY) & F.expr(series.is_long), F.col(IS_COPY)
+    sizes = padded.groupBy(BLOCK).agg(*map(F.count_if, conditions)).collect()
     assert series.blocks == len(sizes) > 1
-    assert all(own == 90_000 / series.blocks and copies <= 169 for _, own, copies in sizes)
+    assert sum(own for _, own, _, _ in sizes) == 90_000
+    assert len({of_long for _, _, of_long, _ in sizes}) == 1
+    assert all(own < 1.1 * 90_000 / series.blocks and copies <= 169 for _, own, _, copies in sizes)
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
