@@ -1,7 +1,7 @@
 """Boosted regression trees, fitted on all train rows in a few dozen Spark passes.
 
 Rows are encoded once, spread evenly over the cluster and checkpointed. In each pass every task builds histograms of
-its rows, Spark adds them up, and the best splits are read off the totals, whose size doesn't depend on the data.
+its rows, a shuffle adds them up per tree, and only the best splits are collected.
 
 Growing one level of one tree per pass, as MLlib does, takes 3,000 jobs for 500 trees of depth 6. Here the trees
 overlap: every pass starts a few new trees and deepens all unfinished ones, each on the residuals left by its
@@ -9,11 +9,9 @@ predecessors as they then stand. ``Settings.overlap`` is the combined learning r
 about one half the model is as accurate as one grown strictly in sequence, and 500 trees take 40 passes.
 """
 
-import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -23,17 +21,17 @@ from pyspark.sql import functions as F
 
 from hourwatt.functions.cells import log_cell
 from hourwatt.models.ensemble import DEFAULT_SETTINGS, BoostedTrees, Settings, as_matrix
-from hourwatt.models.histograms import SHARD_ROWS, Encoding, Shard, Totals, Tree, applied, scan
+from hourwatt.models.histograms import SHARD_ROWS, Encoding, Pass, Shard, Tree, add_by_slot, applied, quantile_edges
 from hourwatt.operators.features import INPUTS, TRAIN, VALIDATION, in_split, input_array
 from hourwatt.session import materialize, parallelism
 
 _SHARDS = "is_train boolean, codes binary, residual binary, draws binary"
-_TOTALS = "histograms binary, n_bytes bigint, errors string"
+_SLOTS = "slot int, n_bytes bigint, compressed binary"
 _MIN_TASK_ROWS = 8_000
 _MAX_TASK_ROWS = 4_000_000
 _ENCODE_ROWS = 8 * SHARD_ROWS
-# No task, and no collect, adds up more partial totals than this.
-_MERGE_FAN_IN = 16
+# No task adds up the histograms of more tasks than this.
+_MERGE_FAN_IN = 256
 
 
 def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int | None]:
@@ -74,10 +72,8 @@ class TrainingSet(ABC):
         """New shards with ``trees`` applied."""
 
     @abstractmethod
-    def _totals(
-        self, shards: Any, unfolded: Sequence[Tree], unscored: Sequence[Tree], growing: Sequence[Tree], row_share: float
-    ) -> Totals:
-        """``scan`` over all shards, after applying ``unfolded``."""
+    def _conclusions(self, shards: Any, work: Pass) -> dict[int, np.ndarray]:
+        """Scan all shards, and conclude each slot from its total."""
 
     def fit(self, settings: Settings = DEFAULT_SETTINGS) -> BoostedTrees | None:
         """Boost until the validation error stops falling, or for all rounds without validation rows.
@@ -95,15 +91,12 @@ class TrainingSet(ABC):
             if len(errors) - n_folded >= self.fold_after:
                 shards, n_folded = self._folded(shards, finished[n_folded : len(errors)]), len(errors)
             growing += _new_trees(len(finished), len(growing), settings)
-            unfolded, unscored = finished[n_folded : len(errors)], finished[len(errors) :]
-            totals = self._totals(shards, unfolded, unscored, growing, settings.row_share)
+            work = Pass(finished[n_folded : len(errors)], finished[len(errors) :], growing, settings)
+            squares, deeper = work.outcome(self._conclusions(shards, work))
 
-            histograms = np.split(totals.histograms, np.cumsum([tree.histogram_size for tree in growing], dtype=int))
-            deeper = [tree.deepened(histogram, settings) for tree, histogram in zip(growing, histograms)]
             finished += [tree for tree in deeper if tree.depth == settings.max_depth]
             growing = [tree for tree in deeper if tree.depth < settings.max_depth]
-
-            mean_squares = totals.errors.astype(float) / [self.n_train, max(self.n_validation, 1)]
+            mean_squares = squares / [self.n_train, max(self.n_validation, 1)]
             errors = np.vstack([errors, np.sqrt(mean_squares) * self.encoding.unit])
             if self.n_validation:
                 best, stop = stopping_point(errors[:, 1], settings.patience)
@@ -140,18 +133,18 @@ class DistributedTrainingSet(TrainingSet):
     ``rows`` is read three times, so it should be materialized.
     """
 
-    fold_after = 90
-
     def __init__(self, rows: DataFrame):
         rows = examples(rows)
         target = F.when(F.col("is_train"), F.col("target"))
         summary = rows.agg(F.count("*"), F.count(target), F.max(target) - F.min(target), F.avg(target)).first()
         n_rows, self.n_train, target_range, target_mean = summary
         self.n_validation = n_rows - self.n_train
+        useful_tasks = min(parallelism(rows), math.ceil(n_rows / _MIN_TASK_ROWS))
+        self.n_tasks = max(2, useful_tasks, math.ceil(n_rows / _MAX_TASK_ROWS))
+        # For small tasks, a job to store the residuals costs more than reapplying trees does.
+        self.fold_after = 15 if n_rows > self.n_tasks * _ENCODE_ROWS else 90
         if self.n_train:
-            self.encoding = encoding = Encoding.of(_cell_counts(rows.where("is_train")), target_range, target_mean)
-            useful_tasks = min(parallelism(rows), math.ceil(n_rows / _MIN_TASK_ROWS))
-            self.n_tasks = max(2, useful_tasks, math.ceil(n_rows / _MAX_TASK_ROWS))
+            self.encoding = encoding = Encoding.of(_edges(rows.where("is_train")), target_range, target_mean)
             spread = rows.repartition(self.n_tasks, "draw")
             self.shards = materialize(spread.mapInArrow(lambda batches: _encode(batches, encoding), _SHARDS))
 
@@ -161,32 +154,37 @@ class DistributedTrainingSet(TrainingSet):
 
         return materialize(shards.mapInArrow(fold, _SHARDS))
 
-    def _totals(
-        self,
-        shards: DataFrame,
-        unfolded: Sequence[Tree],
-        unscored: Sequence[Tree],
-        growing: Sequence[Tree],
-        row_share: float,
-    ) -> Totals:
-        def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            current = (applied(shard, unfolded) for shard in _read_shards(batches))
-            yield _totals_row(scan(current, unscored, growing, row_share))
-
-        partial, n_parts = shards.mapInArrow(scan_partition, _TOTALS), self.n_tasks
+    def _conclusions(self, shards: DataFrame, work: Pass) -> dict[int, np.ndarray]:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _slot_rows(add_by_slot(work.scan(_read_shards(batches))))
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _slot_rows(_slot_totals(batches))
+
+        def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _slot_rows({slot: work.conclusion(slot, total) for slot, total in _slot_totals(batches).items()})
+
+        partial, n_parts = shards.mapInArrow(scan, _SLOTS), self.n_tasks
         while n_parts > _MERGE_FAN_IN:
             n_parts = math.ceil(n_parts / _MERGE_FAN_IN)
             numbered = partial.withColumn("part", F.spark_partition_id())
-            partial = numbered.repartitionById(n_parts, "part").mapInArrow(_add_totals, _TOTALS)
-        return reduce(Totals.plus, _read_totals(partial.toArrow().to_batches()))
+            partial = numbered.repartitionById(n_parts, "part").mapInArrow(add, _SLOTS)
+        by_slot = partial.repartitionById(min(n_parts, len(work.growing) + 1), "slot")
+        return _slot_totals(by_slot.mapInArrow(conclude, _SLOTS).toArrow().to_batches())
+
 
+def _edges(train: DataFrame) -> list[list[float]]:
+    """Each input's quantile edges, from its rows counted by cell. Unlike a sketch, this ignores the order of rows."""
+
+    def of_input(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by("cell")
+        edges = quantile_edges(cells["cell"].to_numpy(), cells["count"].to_numpy())
+        return pa.table({"input": cells["input"][:1], "edges": [edges]})
 
-def _cell_counts(train: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each input's rows counted by logarithmic cell. Unlike a quantile sketch, this ignores the order of the rows."""
-    cell = log_cell(F.col("value"))
     values = train.select(F.posexplode("inputs").alias("input", "value"))
-    counts = values.groupBy("input", cell.alias("cell")).count().toArrow().to_pandas().sort_values("cell")
-    return ((cells["cell"].to_numpy(), cells["count"].to_numpy()) for _, cells in counts.groupby("input"))
+    counts = values.groupBy("input", log_cell(F.col("value")).alias("cell")).count()
+    per_input = counts.groupBy("input").applyInArrow(of_input, "input int, edges array<double>")
+    return [edges for _, edges in sorted(per_input.collect())]
 
 
 def _encode(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator[pa.RecordBatch]:
@@ -216,22 +214,20 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
             )
 
 
-def _totals_row(totals: Totals) -> pa.RecordBatch:
+def _slot_rows(slots: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    compressed = [pa.compress(values.tobytes(), "zstd", asbytes=True) for values in slots.values()]
     return pa.record_batch(
         {
-            "histograms": [pa.compress(totals.histograms, "zstd", asbytes=True)],
-            "n_bytes": [totals.histograms.nbytes],
-            "errors": [json.dumps(totals.errors.tolist())],
+            "slot": pa.array(list(slots), pa.int32()),
+            "n_bytes": pa.array([values.nbytes for values in slots.values()], pa.int64()),
+            "compressed": pa.array(compressed, pa.binary()),
         }
     )
 
 
-def _read_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[Totals]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            histograms = np.frombuffer(pa.decompress(row["histograms"], row["n_bytes"], "zstd"), np.int64)
-            yield Totals(histograms, np.array(json.loads(row["errors"]), object).reshape(-1, 2))
-
-
-def _add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _totals_row(reduce(Totals.plus, _read_totals(batches)))
+def _slot_totals(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    return add_by_slot(
+        (row["slot"], np.frombuffer(pa.decompress(row["compressed"], row["n_bytes"], "zstd"), np.int64))
+        for batch in batches
+        for row in batch.to_pylist()
+    )

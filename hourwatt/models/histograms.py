@@ -1,4 +1,4 @@
-"""What one task contributes to a boosting pass: histograms of the residuals in its rows.
+"""What tasks do in one boosting pass: count residuals into histograms, and read the best splits off the totals.
 
 Everything that is added up across tasks is a whole number. So the totals, and with them the model, don't depend on
 how the rows are partitioned or on which tasks were retried.
@@ -25,7 +25,8 @@ SHARD_ROWS = 1 << 15
 _UNIT_BITS = 20
 _RESIDUAL_LIMIT = (1 << 21) - 1
 _ONE_ROW = float(1 << 37)
-_HALF_A_DOUBLE = 1 << 26
+# Sums of squared errors outgrow 64 bits, so they are kept as three digits with these place values.
+_ERROR_PLACES = np.array([2.0**40, 2.0**20, 1.0])
 
 
 class Shard(NamedTuple):
@@ -37,6 +38,13 @@ class Shard(NamedTuple):
     draws: np.ndarray
 
 
+def quantile_edges(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """An input's edges, from its sorted ``log_cell`` numbers and their row counts. Edges lie between cells."""
+    shares = np.arange(1, _EDGES + 1) / (_EDGES + 1)
+    tops = cells[np.searchsorted(counts.cumsum(), shares * counts.sum())] + 0.5
+    return np.sign(tops) * np.expm1(np.abs(tops) / CELLS_PER_LOG)
+
+
 @dataclass(frozen=True, eq=False)
 class Encoding:
     """How inputs become codes and targets become residuals. It is derived from the train rows alone."""
@@ -46,12 +54,9 @@ class Encoding:
     unit: float
 
     @classmethod
-    def of(cls, cell_counts: Iterable[tuple[np.ndarray, np.ndarray]], target_range: float, target_mean: float) -> Self:
-        """From each input's sorted ``log_cell`` numbers with their row counts, and the range and mean of the target."""
-        shares = np.arange(1, _EDGES + 1) / (_EDGES + 1)
-        tops = np.array([cells[np.searchsorted(n.cumsum(), shares * n.sum())] + 0.5 for cells, n in cell_counts])
+    def of(cls, edges: Sequence[Sequence[float]], target_range: float, target_mean: float) -> Self:
         unit = 2.0 ** (math.frexp(target_range)[1] - _UNIT_BITS)
-        return cls(np.sign(tops) * np.expm1(np.abs(tops) / CELLS_PER_LOG), round(target_mean / unit) * unit, unit)
+        return cls(np.array(edges), round(target_mean / unit) * unit, unit)
 
     def shards(
         self, matrix: np.ndarray, target: np.ndarray, draws: np.ndarray, is_train: np.ndarray
@@ -79,87 +84,121 @@ class Tree:
 
     @classmethod
     def root(cls, round_no: int, n_inputs: int, settings: Settings) -> Self:
+        """The tree of a round before its first split."""
         random = np.random.default_rng([settings.seed, round_no])
-        candidates = np.sort(random.choice(n_inputs, max(1, int(n_inputs * settings.input_share)), replace=False))
-        bin_offset, row_seed = int(random.integers(_CODES_PER_BIN)), int(random.integers(1 << 32)) | 1
-        return cls(candidates.astype(np.uint8), bin_offset, row_seed, *np.empty((2, 0), np.uint8), *np.zeros((2, 1)))
+        candidates = random.choice(n_inputs, max(1, int(n_inputs * settings.input_share)), replace=False)
+        return cls(
+            candidates=np.sort(candidates),
+            bin_offset=int(random.integers(_CODES_PER_BIN)),
+            row_seed=int(random.integers(1 << 32)) | 1,
+            inputs=np.empty(0, np.uint8),
+            cuts=np.empty(0, np.uint8),
+            values=np.zeros(1),
+            rows=np.zeros(1, np.int64),
+        )
 
     @property
     def depth(self) -> int:
         return len(self.cuts).bit_length()
 
-    @property
-    def histogram_size(self) -> int:
-        return 2 * len(self.candidates) * len(self.values) * _BINS
+    def leaves(self, shard: Shard) -> np.ndarray:
+        return find_leaves(shard.codes, self.inputs, self.cuts)
 
-    def leaves(self, codes: np.ndarray) -> np.ndarray:
-        return find_leaves(codes, self.inputs, self.cuts)
-
-    def histogram(self, shard: Shard, leaves: np.ndarray, residual: np.ndarray, row_share: float) -> np.ndarray:
+    def histogram(self, shard: Shard, leaves: np.ndarray, row_share: float) -> np.ndarray:
         """Row counts, then residual sums, by candidate input, leaf and bin, over this tree's sample of the rows."""
         is_sampled = shard.draws * np.uint32(self.row_seed) <= np.uint32(row_share * 0xFFFFFFFF)
-        weights = (np.rint(residual.clip(-_RESIDUAL_LIMIT, _RESIDUAL_LIMIT)) + _ONE_ROW) * is_sampled
+        weights = (np.rint(shard.residual.clip(-_RESIDUAL_LIMIT, _RESIDUAL_LIMIT)) + _ONE_ROW) * is_sampled
         bins = (shard.codes[self.candidates] + self.bin_offset) // _CODES_PER_BIN + leaves.astype(np.uint16) * _BINS
         packed = np.concatenate([np.bincount(column, weights, len(self.values) * _BINS) for column in bins])
         counts = np.rint(packed / _ONE_ROW)
         return np.concatenate([counts, packed - counts * _ONE_ROW]).astype(np.int64)
 
-    def deepened(self, histogram: np.ndarray, settings: Settings) -> Self:
-        """Split every leaf where that lowers the penalised squared error most. A leaf with no gain passes all left."""
-        leaf, penalty = np.arange(len(self.values)), settings.leaf_penalty
-        by_leaf = histogram.reshape(2, -1, len(leaf), _BINS).swapaxes(1, 2)
-        left = by_leaf.cumsum(axis=3, dtype=float).reshape(2, len(leaf), -1)
+    def best_splits(self, histogram: np.ndarray, penalty: float) -> np.ndarray:
+        """Per leaf, the split that lowers the penalised squared error most. Without any gain, all rows go left.
+
+        The columns are the input, the cut, the left and right row counts, and the left and right residual sums.
+        """
+        leaf = np.arange(len(self.values))
+        left = histogram.reshape(2, -1, len(leaf), _BINS).swapaxes(1, 2).cumsum(axis=3).reshape(2, len(leaf), -1)
         right = left[:, :, -1:] - left
-        merit = left[1] ** 2 / (left[0] + penalty) + right[1] ** 2 / (right[0] + penalty)
+        merit = sum(np.square(sums, dtype=float) / (rows + penalty) for rows, sums in (left, right))
         best = merit.argmax(axis=1)
         best[merit[leaf, best] <= merit[:, -1]] = -1
         cuts = np.minimum((best % _BINS + 1) * _CODES_PER_BIN - 1 - self.bin_offset, _EDGES)
-        rows, totals = np.stack([left[:, leaf, best], right[:, leaf, best]], axis=2).reshape(2, -1)
+        children = [side[part, leaf, best] for part in (0, 1) for side in (left, right)]
+        return np.column_stack([self.candidates[best // _BINS], cuts, *children])
+
+    def deepened(self, splits: np.ndarray, settings: Settings) -> Self:
+        """The tree with ``best_splits`` as its new lowest level."""
+        splits = splits.reshape(len(self.values), -1)
+        rows, sums = splits[:, 2:4].ravel(), splits[:, 4:6].ravel()
         return replace(
             self,
-            inputs=np.append(self.inputs, self.candidates[best // _BINS]),
-            cuts=np.append(self.cuts, cuts.astype(np.uint8)),
-            values=settings.learning_rate * totals / (rows + penalty),
-            rows=rows.astype(np.int64),
+            inputs=np.append(self.inputs, splits[:, 0].astype(np.uint8)),
+            cuts=np.append(self.cuts, splits[:, 1].astype(np.uint8)),
+            values=settings.learning_rate * sums / (rows + settings.leaf_penalty),
+            rows=rows,
         )
 
 
-class Totals(NamedTuple):
-    """The growing trees' histograms, end to end, and each scored tree's squared errors on train and validation."""
-
-    histograms: np.ndarray
-    errors: np.ndarray
-
-    def plus(self, other: Self) -> Self:
-        return Totals(self.histograms + other.histograms, self.errors + other.errors)
-
-
 def applied(shard: Shard, trees: Iterable[Tree]) -> Shard:
-    """The shard with the predictions of ``trees`` taken off its residuals."""
+    """A copy of the shard with the predictions of ``trees`` taken off its residuals."""
     residual = shard.residual.copy()
     for tree in trees:
-        residual -= tree.values.take(tree.leaves(shard.codes))
+        residual -= tree.values.take(tree.leaves(shard))
     return shard._replace(residual=residual)
 
 
-def _sum_of_squares(residual: np.ndarray) -> int:
-    """The exact sum of the rounded squares. It can outgrow a double, so high and low bits are added separately."""
-    squares = np.rint(np.square(residual))
-    high = np.floor(squares / _HALF_A_DOUBLE)
-    return int(high.sum()) * _HALF_A_DOUBLE + int((squares - high * _HALF_A_DOUBLE).sum())
-
-
-def scan(shards: Iterable[Shard], unscored: Sequence[Tree], growing: Sequence[Tree], row_share: float) -> Totals:
-    """One pass over some rows. Each tree sees the residuals that all earlier trees leave as they now stand."""
-    ends = np.cumsum([0, *(tree.histogram_size for tree in growing)])
-    totals = Totals(np.zeros(ends[-1], np.int64), np.zeros((len(unscored), 2), object))
-    for shard in shards:
-        for number, tree in enumerate(unscored):
-            shard = applied(shard, [tree])
-            totals.errors[number, int(not shard.is_train)] += _sum_of_squares(shard.residual)
-        residual = shard.residual.copy()
-        for number, tree in enumerate(growing if shard.is_train else ()):
-            leaves = tree.leaves(shard.codes)
-            totals.histograms[ends[number] : ends[number + 1]] += tree.histogram(shard, leaves, residual, row_share)
-            residual -= tree.values.take(leaves)
+@dataclass(frozen=True)
+class Pass:
+    """The work of one pass over the rows, whose results are arrays in numbered *slots*.
+
+    The finished trees in ``unfolded`` are only applied. Those in ``unscored`` are applied and scored, and the errors go
+    to slot 0. Slot n is for the n-th ``growing`` tree, which sees the residuals that all earlier trees now leave.
+    """
+
+    unfolded: Sequence[Tree]
+    unscored: Sequence[Tree]
+    growing: Sequence[Tree]
+    settings: Settings
+
+    def scan(self, shards: Iterable[Shard]) -> Iterator[tuple[int, np.ndarray]]:
+        """What each shard contributes to the total of each slot."""
+        for stored in shards:
+            shard = applied(stored, self.unfolded)
+            errors = np.zeros((len(self.unscored), 2, len(_ERROR_PLACES)), np.int64)
+            for number, tree in enumerate(self.unscored):
+                shard = applied(shard, [tree])
+                errors[number, int(not shard.is_train)] = _squared_error_digits(shard.residual)
+            yield 0, errors.ravel()
+            for slot, tree in enumerate(self.growing if shard.is_train else (), 1):
+                leaves = tree.leaves(shard)
+                yield slot, tree.histogram(shard, leaves, self.settings.row_share)
+                shard.residual[:] -= tree.values.take(leaves)
+
+    def conclusion(self, slot: int, total: np.ndarray) -> np.ndarray:
+        """What is kept of a slot's total: the errors as they are, and of a histogram the best splits."""
+        return self.growing[slot - 1].best_splits(total, self.settings.leaf_penalty) if slot else total
+
+    def outcome(self, conclusions: dict[int, np.ndarray]) -> tuple[np.ndarray, list[Tree]]:
+        """The scored trees' sums of squared train and validation errors, and the growing trees one level deeper."""
+        deeper = [tree.deepened(conclusions[slot], self.settings) for slot, tree in enumerate(self.growing, 1)]
+        return (conclusions[0].reshape(-1, 2, len(_ERROR_PLACES)) * _ERROR_PLACES).sum(axis=2), deeper
+
+
+def add_by_slot(contributions: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    """The total of each slot."""
+    totals: dict[int, np.ndarray] = {}
+    for slot, values in contributions:
+        totals[slot] = totals[slot] + values if slot in totals else values
     return totals
+
+
+def _squared_error_digits(residual: np.ndarray) -> list[int]:
+    """The sums of the digits of the rounded squares. An error counts as at most a million times the target's range."""
+    rest, sums = np.rint(np.square(residual.clip(-_ERROR_PLACES[0], _ERROR_PLACES[0]))), []
+    for place in _ERROR_PLACES:
+        digits = np.floor(rest / place)
+        rest -= digits * place
+        sums.append(digits.astype(np.int64).sum())
+    return sums

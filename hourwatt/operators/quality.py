@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourwatt.datasets import DAILY
 from hourwatt.functions.clock import MICROS_PER_HOUR, add_hours, epoch_micros
 from hourwatt.operators import alignment
-from hourwatt.operators.groups import all_present
+from hourwatt.operators.groups import all_present, join_side
 from hourwatt.operators.series import PER_SUBSYSTEM, Series
 
 PER_AREA = Series(keys=("subsystem_id", "area_id"))
@@ -55,22 +55,23 @@ def look_ahead(readings: DataFrame) -> DataFrame:
 
 def revisions(readings: DataFrame) -> DataFrame:
     """The hours that were published with more than one price, with the first and the last one received."""
+    hour, prices = ["subsystem_id", "ts"], alignment.usable(readings, "price")
+    # Few hours conflict, and a narrow aggregate finds them before the costly ones are computed.
+    conflicts = prices.groupBy(*hour).agg((F.min("value") < F.max("value")).alias("differ")).where("differ")
     version = F.struct("received_at", "row_id", "value")
-    per_price = (
-        alignment.usable(readings, "price")
-        .groupBy("subsystem_id", "ts", "value")
-        .agg(F.count("*").alias("n_rows"), F.min(version).alias("first"), F.max(version).alias("last"))
-    )
-    first, last = F.min("first"), F.max("last")
-    per_hour = per_price.groupBy("subsystem_id", "ts").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_prices"),
-        first["value"].alias("first_price"),
-        last["value"].alias("last_price"),
-        first["received_at"].alias("first_received_at"),
-        last["received_at"].alias("last_received_at"),
+    first, last = F.min(version), F.max(version)
+    return (
+        prices.join(join_side(conflicts), hour, "left_semi")
+        .groupBy(*hour)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("value").alias("n_prices"),
+            first["value"].alias("first_price"),
+            last["value"].alias("last_price"),
+            first["received_at"].alias("first_received_at"),
+            last["received_at"].alias("last_received_at"),
+        )
     )
-    return per_hour.where("n_prices > 1")
 
 
 def gaps(panel: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFrame:

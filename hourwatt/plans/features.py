@@ -48,9 +48,12 @@ def chronological_split_single_series(spark: SparkSession, data_dir: str) -> Dat
     return features.model_rows(panel, SINGLE_SERIES).select("row_id", "ts", "position", "split")
 
 
-def design_matrix(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export every feature row's 19 ordered inputs and its label to a new ``folder``, by split, and read them back."""
-    folder = folder or new_folder(spark)
+def design_matrix(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Export every feature row's 19 ordered inputs and its label by split, and read them back.
+
+    The export goes to the store's folder ``design_matrix``, which must not exist yet.
+    """
+    folder = f"{store or new_folder(spark)}/design_matrix"
     export_splits(features.model_rows(read_panel(spark, data_dir)), folder)
     return union_all(read_split(spark, folder, split) for split in features.SPLITS)
 
