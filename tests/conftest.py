@@ -2,11 +2,9 @@
 
 import pytest
 
-from hourwatt.operators.groups import BROADCAST_ROWS_SETTING
-from hourwatt.operators.series import BLOCK_ROWS_SETTING
 from hourwatt.session import build_session
 from tests import awkward
-from tests.support import data_folder, session_settings
+from tests.support import AS_IF_LARGE, data_folder, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +14,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)
@@ -26,8 +24,8 @@ def spark():
 
 @pytest.fixture
 def small_blocks(spark):
-    """Make small data take the paths for large data: series are split, and key tables are joined by shuffle."""
-    with session_settings(spark, {BLOCK_ROWS_SETTING: "400", BROADCAST_ROWS_SETTING: "1"}):
+    """Make small data take the paths for large data."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

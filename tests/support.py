@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from hourwatt.operators.groups import BROADCAST_ROWS_SETTING
+from hourwatt.operators.series import BLOCK_ROWS_SETTING
 from hourwatt.session import small_frame
 from hourwatt.sources import storage
 from hourwatt.sources.inputs import SCHEMAS
@@ -21,6 +23,8 @@ from hourwatt.sources.inputs import SCHEMAS
 Rows = DataFrame | pa.Table | pd.DataFrame
 
 START = datetime(2024, 1, 1)
+# Settings under which even small series are split, and tables of keys are joined by shuffle.
+AS_IF_LARGE = {BLOCK_ROWS_SETTING: "400", BROADCAST_ROWS_SETTING: "1"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
