@@ -123,8 +123,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

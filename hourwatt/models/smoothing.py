@@ -63,7 +63,7 @@ def _forecasts(panel: DataFrame, series: Series, alpha_percents: Sequence[int])
     return started.groupBy(*series.groups).applyInArrow(lambda block: _run(block, alpha_percents), _FORECASTS)
 
 
-def _smooth(state: list, prices: Sequence, hours: Sequence[int], rate) -> Iterator:
+def _smooth(state: list, prices: Sequence, hours: Sequence[int], rate: float | np.ndarray) -> Iterator:
     """Update ``state``, the offsets and then the level, row by row, and yield each row's forecast."""
     for price, hour in zip(prices, hours):
         error = price - state[-1] - state[hour]

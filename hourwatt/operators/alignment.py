@@ -80,14 +80,15 @@ def _carry(
 ) -> DataFrame:
     """Carry the greatest reading by time and ``precedence`` to all rows at or after ``known_from``."""
     reading = F.struct("ts", *precedence, "value")
+    tie_breakers = [name for name in series.order[1:] if name in rows.columns]
     events = readings.where(F.col("value").isNotNull()).select(
         *series.keys,
+        *(name for name in tie_breakers if name in precedence),
         known_from.alias("ts"),
         F.lit(False).alias("_is_row"),
         *(F.when(F.col("dataset") == name, reading).alias(name) for name in names),
     )
     timeline = union_all([rows.withColumn("_is_row", F.lit(True)), events])
-    tie_breakers = [name for name in series.order[1:] if name in rows.columns]
     carried = series.ordered_by("ts", "_is_row", *tie_breakers).running_max(timeline, *names)
     found = [(F.col(name)["value"].alias(name), F.col(name)["ts"].alias(f"{name}_ts")) for name in names]
     return carried.where("_is_row").select(*rows.columns, *(column for pair in found for column in pair))

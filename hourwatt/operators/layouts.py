@@ -7,7 +7,8 @@ from hourwatt.datasets import DATASETS, REMOTE
 from hourwatt.operators.alignment import placed
 from hourwatt.operators.series import Series
 from hourwatt.session import small_frame
-from hourwatt.sources.archive import LOCAL, REMOTE_ORIGIN, SEPARATOR, Archive, SourceFile, TypedLines, cell
+from hourwatt.sources.archive import LOCAL, REMOTE_ORIGIN, SEPARATOR, Archive, SourceFile, cell
+from hourwatt.sources.typed_lines import TypedLines
 
 
 def append_years(archive: Archive) -> DataFrame:

@@ -7,27 +7,21 @@ out once per file and broadcast, which is bounded by one file per dataset, origi
 
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwatt.datasets import DATASETS, PRICE, REMOTE, SUBSYSTEM_FIELD
-from hourwatt.functions import parsing
+from hourwatt.datasets import DATASETS, PRICE
 from hourwatt.operators.groups import computed_once
-from hourwatt.session import materialize, small_frame
+from hourwatt.session import small_frame
 from hourwatt.sources.inputs import read_input
 
 LOCAL, REMOTE_ORIGIN = "local", "remote"
 SEPARATOR = ";"
-JUNK_SUBSYSTEM = "junk subsystem"
+LINE_COLUMNS = ("file_id", "line_id", "dataset", "origin", "file_year")
 
 _FILE_COLUMNS = "file_id bigint, dataset string, origin string, file_year int"
-_LINE_COLUMNS = ("file_id", "line_id", "dataset", "origin", "file_year")
-# The cells that a reading is made of. Only price has a day and an hour, and its time text is the month.
-_TEXTS = ("subsystem_text", "value_text", "time_text", "day_text", "hour_text")
 
 
 @dataclass(frozen=True)
@@ -146,86 +140,10 @@ class Archive:
 
     def overlong_lines(self) -> DataFrame:
         """The lines with more cells than their header, in the shape of a quarantine."""
-        return _quarantined(self.split_lines().withColumn("reason", _if_overlong()))
+        overlong = self.split_lines().where(F.col("kind") == "overlong")
+        return overlong.select(*LINE_COLUMNS, "line", F.col("kind").alias("reason"))
 
 
 def cell(index: int) -> Column:
     """The text of the ``index``-th wanted column. It is null if empty, beyond a short line or not in the header."""
     return F.expr(f"nullif(get(cells, get(slots, {index:d})), '')")
-
-
-def _quarantined(lines: DataFrame) -> DataFrame:
-    judged = lines.select(*_LINE_COLUMNS, "line", "reason")
-    return computed_once(judged, "reason").where("reason IS NOT NULL")
-
-
-@dataclass(frozen=True)
-class TypedLines:
-    """The lines of price, storage, inflow and load files, with typed cells and any ``reason`` to quarantine them."""
-
-    lines: DataFrame
-
-    @classmethod
-    def of(cls, archive: Archive, files: Collection[SourceFile] | None = None) -> Self:
-        """Type an archive, or only some of its ``files``. Either way, columns are chosen over all its files."""
-
-        def wanted(file: SourceFile) -> tuple[str, ...]:
-            time_fields, value_field = archive.fields(file.dataset, file.origin)
-            return SUBSYSTEM_FIELD, value_field, *time_fields
-
-        def texts(datasets: Collection[str], n_cells: int) -> DataFrame:
-            chosen = (archive if files is None else archive.only(files)).select(datasets=datasets)
-            cells = {name: F.get("cells", F.col("slots")[index]) for index, name in enumerate(_TEXTS[:n_cells])}
-            return chosen.split_lines(wanted).withColumns(cells)
-
-        comma_files = _comma_files(texts(DATASETS, 2))
-        # Two branches, because with both time parsers Spark's generated method is too long for the JIT compiler.
-        return cls(_typed(texts([PRICE.name], 5), comma_files).union(_typed(texts(REMOTE, 3), comma_files)))
-
-    def materialized(self) -> Self:
-        """Parse once, for jobs that make several passes."""
-        return type(self)(materialize(self.lines))
-
-    def readings(self) -> DataFrame:
-        """One row per data line. Lacking, missing and junk cells give null."""
-        data = self.lines.where("kind = 'data'")
-        return data.select(*_LINE_COLUMNS, "subsystem_id", "ts", "value")
-
-    def rejects(self) -> DataFrame:
-        """Overlong lines and lines with junk, in the shape of a quarantine."""
-        return _quarantined(self.lines)
-
-
-def _comma_files(texts: DataFrame) -> list[int]:
-    """The files in which some value has a decimal comma. All values of such a file are read that way."""
-    value = F.col("value_text")
-    proof = (F.col("kind") == "data") & value.contains(",") & parsing.decimal_comma(value).isNotNull()
-    files = texts.where(F.col("line").contains(",")).groupBy("file_id").agg(F.bool_or(proof))
-    return [file_id for file_id, has_proof in files.collect() if has_proof]
-
-
-def _typed(texts: DataFrame, comma_files: list[int]) -> DataFrame:
-    subsystem, value, *times = (F.col(name) for name in _TEXTS if name in texts.columns)
-    if len(times) == 1:
-        ts = parsing.mixed_timestamp(*times)
-    else:
-        parts = dict(zip(("month", "day", "hour"), map(parsing.whole_number, times)))
-        texts, ts = texts.withColumns(parts), parsing.timestamp_from_parts(*map(F.col, parts))
-    typed = {
-        "subsystem_id": parsing.whole_number(subsystem),
-        "ts": ts,
-        "value": parsing.number(value, uses_comma=F.col("file_id").isin(comma_files)),
-    }
-    reason = (
-        F.when(F.col("kind") != "data", _if_overlong())
-        .when(F.isnull("ts") & ~reduce(or_, map(parsing.is_missing_text, times)), "junk time")
-        .when(F.isnull("value") & ~parsing.is_missing_text(value), "junk value")
-        .when(F.isnull("subsystem_id") & ~parsing.is_missing_text(subsystem), JUNK_SUBSYSTEM)
-    )
-    judged = texts.withColumns(typed).withColumn("reason", reason)
-    rejected_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    return judged.select(*_LINE_COLUMNS, "kind", *typed, "reason", rejected_line)
-
-
-def _if_overlong() -> Column:
-    return F.when(F.col("kind") == "overlong", "overlong")

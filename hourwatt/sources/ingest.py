@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hourwatt.datasets import DATASETS
 from hourwatt.operators.groups import all_present
-from hourwatt.sources.archive import Archive, SourceFile, TypedLines
+from hourwatt.sources.archive import Archive, SourceFile
 from hourwatt.sources.table import Table
+from hourwatt.sources.typed_lines import TypedLines
 
 
 class ArchiveIngest:

@@ -8,11 +8,11 @@ import pytest
 from hourwatt.datasets import DATASETS, REMOTE, years_through
 from hourwatt.errors import LoadError
 from hourwatt.plans import files as jobs
-from hourwatt.sources.archive import TypedLines
 from hourwatt.sources.files import CsvFiles, Offline, fetch_years, price_files
 from hourwatt.sources.ingest import ArchiveIngest
 from hourwatt.sources.loader import PanelLoader
 from hourwatt.sources.table import Table
+from hourwatt.sources.typed_lines import TypedLines
 from tests.support import Stopped, hour, session_settings, stopping_before, tuples
 
 CONTENTS = {
