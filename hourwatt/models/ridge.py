@@ -1,8 +1,8 @@
 """Ridge regression on the model's inputs, with MLlib: what a linear model achieves."""
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hourwatt.operators.features import INPUTS, input_array
@@ -21,13 +21,16 @@ def fit_ridge(train: DataFrame, penalty: float = 0.001) -> Column:
     if not described:
         return F.lit(None).cast("double")
     *inputs, target = sorted(described)
-    scaled = {name: (F.col(name) - row.mean) / row.spread for name, row in zip(INPUTS, inputs) if row.spread}
+    scaled = [_standardised(name, row) for name, row in zip(INPUTS, inputs) if row.spread]
     if not (scaled and target.spread):
         return F.lit(target.mean)
 
     # MLlib divides its penalty by the target's standard deviation, so the target is standardised too.
-    standardised = train.withColumns(scaled | {"label": (F.col("target") - target.mean) / target.spread})
-    vectors = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(standardised)
-    model = LinearRegression(regParam=penalty, solver="normal").fit(vectors.select("features", "label"))
-    terms = (float(weight) * column for weight, column in zip(model.coefficients, scaled.values()))
+    examples = train.select(array_to_vector(F.array(*scaled)), _standardised("target", target))
+    model = LinearRegression(regParam=penalty, solver="normal").fit(examples.toDF("features", "label"))
+    terms = (float(weight) * column for weight, column in zip(model.coefficients, scaled))
     return sum(terms, F.lit(model.intercept)) * target.spread + target.mean
+
+
+def _standardised(name: str, described: Row) -> Column:
+    return (F.col(name) - described.mean) * (1 / described.spread)

@@ -8,6 +8,7 @@ takes one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Literal
@@ -22,6 +23,7 @@ from hourwatt.sources import storage
 
 _WRITE = "write"
 _PERIOD = "period"
+_WRITES_BEFORE_COMPACTING = 200
 
 
 @dataclass(frozen=True)
@@ -109,8 +111,12 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None, notes: dict | None = None) -> None:
         """Add rows, together with ``notes`` if given. In a table with keys they replace the rows they match."""
-        if not self.has_applied(batch):
-            self._commit(rows, lambda folder: True, batch, notes)
+        if self.has_applied(batch):
+            return
+        for period, n_writes in Counter(map(_period_of, self.manifest().folders)).items():
+            if self.keys and n_writes >= _WRITES_BEFORE_COMPACTING:
+                self.compact(period)
+        self._commit(rows, lambda folder: True, batch, notes)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store those of ``rows``, one per key, that are new or differ from the stored ones."""
@@ -138,9 +144,15 @@ class Table:
         """Replace one period by those of ``rows`` that fall in it. The files of other periods stay as they are."""
         self._commit(rows.where(self._period() == period), lambda folder: _period_of(folder) != period)
 
-    def compact(self) -> None:
-        """Rewrite the table in one piece, so that reads no longer sift through many small writes."""
-        self.overwrite(self.read())
+    def compact(self, period: int | None = None) -> None:
+        """Rewrite the table or one period in one piece, so that reads no longer sift through many small writes.
+
+        A table with keys does this by itself for any period that has gathered many writes.
+        """
+        if period is None:
+            self.overwrite(self.read())
+        else:
+            self.replace_period(period, self.read([period]))
 
     def unused_folders(self) -> list[str]:
         """Writes that the current version doesn't need. They can be deleted once no running job uses them."""

@@ -34,6 +34,17 @@ def test_upserts_write_only_what_changed(spark, tmp_path):
     assert (tuples(table.read()), len(table.unused_folders())) == (expected, 2)
 
 
+def test_a_period_with_many_writes_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hourwatt.sources.table._WRITES_BEFORE_COMPACTING", 3)
+    table = Snapshot(spark, str(tmp_path))
+    table.append(panel(spark, (9, -5, 1.0)), batch=0)
+    for batch in range(1, 5):
+        table.append(panel(spark, (batch, batch % 3, 1.0)), batch)
+    assert len(table.manifest().folders) == 3 and table.has_applied(4)
+    assert tuples(table.read(), "row_id") == [(2,), (3,), (4,), (9,)]
+    assert tuples(table.last_written(), "row_id") == [(4,)]
+
+
 def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.overwrite(pairs(spark, (1, "a")))
