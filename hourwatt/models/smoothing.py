@@ -6,6 +6,7 @@ run in parallel from their exact starting states.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from hourwatt.operators.series import BLOCK, PER_SUBSYSTEM, Series
 _HOURS = 24
 _STATE = _HOURS + 1
 _OFFSET_RATE = 0.1
+_LANES = 64
 _IN_ORDER = [("ts", "ascending"), ("row_id", "ascending")]
 _FORECASTS = "subsystem_id bigint, row_id bigint, forecasts array<double>, block int, levels array<double>"
 
@@ -59,28 +61,36 @@ def _forecasts(panel: DataFrame, series: Series, alpha_percents: Sequence[int])
         )
         ordered = effects.repartition("subsystem_id").sortWithinPartitions("subsystem_id", BLOCK)
         starts = ordered.mapInArrow(_starting_states, f"subsystem_id bigint, {BLOCK} int, start array<double>")
-        started = union_all([blocks, starts])
+        started = union_all([blocks, starts]).repartitionById(series.blocks, BLOCK)
     return started.groupBy(*series.groups).applyInArrow(lambda block: _run(block, alpha_percents), _FORECASTS)
 
 
-def _smooth(state: list, prices: Sequence, hours: Sequence[int], rate: float | np.ndarray) -> Iterator:
+def _smooth(state: list[float], prices: Sequence[float], hours: Sequence[int], rate: float) -> Iterator[float]:
     """Update ``state``, the offsets and then the level, row by row, and yield each row's forecast."""
     for price, hour in zip(prices, hours):
         error = price - state[-1] - state[hour]
-        state[-1] = state[-1] + error * rate
-        state[hour] = state[hour] + error * _OFFSET_RATE
+        state[-1] += error * rate
+        state[hour] += error * _OFFSET_RATE
         yield state[-1] + state[(hour + 1) % _HOURS]
 
 
 def _effect(block: pa.Table, alpha_percents: Sequence[int]) -> pa.Table:
-    """Per rate, the block's final state as a linear function of its starting state and a constant 1."""
+    """Per rate, the matrix that takes the block's starting state, followed by a 1, to its final state.
+
+    The rows are dealt into consecutive lanes, whose matrices are built side by side and then multiplied.
+    """
     block = block.sort_by(_IN_ORDER)
-    *state, one = np.tile(np.eye(_STATE + 1)[:, None], (1, len(alpha_percents), 1))
-    prices = (price * one for price in block["price"].to_numpy())
-    for _ in _smooth(state, prices, block["hour"].to_pylist(), np.array(alpha_percents)[:, None] / 100):
-        pass
+    columns = block["price"].to_numpy(), block["hour"].to_numpy(), np.ones(len(block))
+    in_lanes = (np.pad(column, (0, -len(block) % _LANES)).reshape(_LANES, -1).T for column in columns)
+    lane, rates = np.arange(_LANES), np.array(alpha_percents)[:, None] / 100
+    maps = np.tile(np.eye(_STATE + 1), (_LANES, len(rates), 1, 1))
+    level, one = maps[:, :, _HOURS], maps[:, :, _STATE]
+    for price, hour, is_row in zip(*in_lanes):
+        error = (price[:, None, None] * one - level - maps[lane, :, hour]) * is_row[:, None, None]
+        level += error * rates
+        maps[lane, :, hour] += error * _OFFSET_RATE
     first = block.select(["subsystem_id", BLOCK, "price"]).rename_columns({"price": "first_price"}).slice(0, 1)
-    return first.append_column("effect", pa.array([np.stack([*state, one], axis=1).ravel()]))
+    return first.append_column("effect", pa.array([reduce(np.matmul, maps[::-1]).ravel()]))
 
 
 def _starting_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,12 +114,12 @@ def _run(group: pa.Table, alpha_percents: Sequence[int]) -> pa.Table:
     given = group["start"].drop_null().to_pylist()
     states = np.reshape(given, (-1, _STATE)).tolist() or [[0.0] * _HOURS + prices[:1] for _ in alpha_percents]
     runs = (_smooth(state, prices, hours, percent / 100) for state, percent in zip(states, alpha_percents))
-    forecasts = list(zip(*runs))
+    forecasts = np.column_stack([np.fromiter(run, float) for run in runs])
     return pa.table(
         {
             "subsystem_id": block["subsystem_id"],
             "row_id": block["row_id"],
-            "forecasts": forecasts,
+            "forecasts": pa.ListArray.from_arrays(np.arange(len(block) + 1) * len(states), forecasts.ravel()),
             "block": np.full(len(block), block[BLOCK][0].as_py() if given else 0, np.int32),
             "levels": [None] * (len(block) - 1) + [[state[-1] for state in states]],
         }
