@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from hourwatt.llm.tokens import pieces
+from hourwatt.operators.groups import broadcast_if_small
 from hourwatt.session import new_folder
 from hourwatt.sources.inputs import input_path
 
@@ -42,6 +43,12 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def lookup_table(narrow: DataFrame) -> DataFrame:
+    """Store and count a narrow side of a join. It is broadcast only if it has few enough rows."""
+    table = stored(narrow)
+    return broadcast_if_small(table, table.count())
+
+
 def unused_name(stem: str) -> str:
     """A name for a working column that no input column can have."""
     return f"{stem}_{uuid.uuid4().int}"
@@ -85,6 +92,10 @@ class Corpus:
         variant = F.xxhash64("text") if (most_rows or 0) > 1 else F.lit(0).cast("long")
         return cls(docs, doc_id, variant, n_bytes or 0)
 
+    def rough_words(self) -> int:
+        """About how many words there are, at six bytes each. It serves to size shuffles."""
+        return self.n_bytes // 6
+
     def texts(self) -> DataFrame:
         """``id``, ``variant`` and ``text`` of every row."""
         return self.docs.select(self.id.alias("id"), self.variant.alias("variant"), "text")

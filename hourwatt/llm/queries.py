@@ -4,13 +4,17 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 them, and ``benchmark`` (item_id, text). Rewritten texts are reported as SHA-256 digests; the operators give the texts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwatt.llm.corpus import read_table
+from hourwatt.llm.decontamination import PositionalIndex, find_contamination
+from hourwatt.llm.jaccard import link_near_duplicates
+from hourwatt.llm.licenses import scan_licenses
 from hourwatt.llm.mixing import mix_sources
+from hourwatt.llm.privacy import ENTITY_PATTERNS, SPAN_KINDS, sanitise
 from hourwatt.llm.repetition import measure_repetition
 from hourwatt.llm.substring_dedup import remove_repeated_passages
 from hourwatt.llm.suffix_dedup import remove_repeated_bytes
@@ -54,3 +58,59 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     deduplicated = remove_repeated_passages(_documents(spark, data_dir), window=20)
     return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.85 or more between their 4-word shingles."""
+    linked = link_near_duplicates(_documents(spark, data_dir), shingle_words=4, threshold=0.85)
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data and the terms that disclose it. Spans read ``kind:start:end``, by kind and then by start."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def listed(kinds: Iterable[str]) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return sanitise(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ENTITY_PATTERNS),
+        F.sha2(listed(ENTITY_PATTERNS), 256).alias("base_sha256"),
+        listed(SPAN_KINDS).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that have 10 consecutive words of a benchmark item, and count near misses as well."""
+    index = PositionalIndex.build(_documents(spark, data_dir))
+    return find_contamination(index, read_table(spark, data_dir, "benchmark"), window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each document by the key phrases (its base labels) and by the licence templates that it holds."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "licenses.label")).alias("labels"),
+        "score",
+    )

@@ -36,11 +36,6 @@ def merge_intervals(intervals: np.ndarray) -> np.ndarray:
     return merged
 
 
-def to_documents(shards: Shards, intervals: np.ndarray) -> pa.RecordBatch:
-    """Blocks that bring the intervals of each document together."""
-    return shards.deal("interval", intervals, intervals["id"] ^ intervals["variant"])
-
-
 def with_removals(corpus: Corpus, shards: Shards, blocks: DataFrame, settle: Settle) -> DataFrame:
     """Add ``removed``: each document's maximal intervals in rising order, as ``start`` and exclusive ``end``.
 
@@ -53,7 +48,7 @@ def with_removals(corpus: Corpus, shards: Shards, blocks: DataFrame, settle: Set
         for kind, lot in lots:
             if kind == "window":
                 lot, firsts = settle(joined([firsts, lot]))
-            yield to_documents(shards, lot)
+            yield shards.to_documents("interval", lot)
 
     intervals = shards.gather(blocks, find_repeats, BLOCKS)
     removed = stored(shards.gather(intervals, _per_document, f"id long, variant long, removed {_INTERVALS}"))

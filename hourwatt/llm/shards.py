@@ -67,10 +67,13 @@ def joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
-def frequent_keys(rows: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndarray]], least: int) -> np.ndarray:
-    """The sorted 64-bit keys that occur about ``least`` times or more; of very many, the 524,288 most frequent.
+def frequent_keys(
+    rows: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndarray]], least: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted 64-bit keys that occur about ``least`` times or more, and about how often; at most the top 524,288.
 
-    Every row is read, and a random share of the keys is counted. This serves only to spread hot keys over shards.
+    Every row is read, and a random share of the keys is counted. This serves only to spread hot keys over shards: a key
+    that is missed, or taken for hot by mistake, gives the same results.
     """
     share = min(1.0, _SIGHTINGS / least)
 
@@ -81,8 +84,9 @@ def frequent_keys(rows: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndar
             yield pa.record_batch({"key": seen.view(np.int64)})
 
     counts = rows.mapInArrow(sightings, "key long").groupBy("key").count().where(F.col("count") >= least * share)
-    top = counts.orderBy(F.desc("count"), "key").limit(_MOST_FREQUENT_KEYS)
-    return np.sort(top.toArrow()["key"].to_numpy().view(np.uint64))
+    top = counts.orderBy(F.desc("count"), "key").limit(_MOST_FREQUENT_KEYS).toArrow()
+    keys, order = np.unique(top["key"].to_numpy().view(np.uint64), return_index=True)
+    return keys, top["count"].to_numpy()[order] / share
 
 
 @dataclass(frozen=True)
@@ -107,6 +111,10 @@ class Shards:
         """Rows of ``BLOCKS`` that take records with equal keys to the same shard."""
         return self.send(kind, lot, scramble(keys) % self.count)
 
+    def to_documents(self, kind: str, lot: np.ndarray) -> pa.RecordBatch:
+        """Rows of ``BLOCKS`` that bring together the records with the same ``id`` and ``variant``."""
+        return self.deal(kind, lot, lot["id"] ^ lot["variant"])
+
     def send(self, kind: str, lot: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
         """Rows of ``BLOCKS`` that take each record to the shard of the given number."""
         return self._blocks(kind, lot, targets.astype(np.int64), self._strides()[0])

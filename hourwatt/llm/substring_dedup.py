@@ -13,14 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hourwatt.llm.corpus import Corpus, with_computed
-from hourwatt.llm.removals import INTERVAL, intervals_of, to_documents, with_removals, without
+from hourwatt.llm.removals import INTERVAL, intervals_of, with_removals, without
 from hourwatt.llm.shards import BLOCKS, Batches, Shards, in_lots, records
 from hourwatt.llm.tokens import Texts, occurrences, rolling_hashes, run_starts, small_batches
 
 _WINDOW = np.dtype([("hash", "u8"), ("id", "i8"), ("variant", "i8"), ("start", "i4")])
 _ROUTED_WINDOW = np.dtype([*_WINDOW.descr, ("route", "u4")])
 _ROUTING_BASE = 0xD6E8FEB86659FD93
-_BYTES_PER_WORD = 6
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -39,13 +38,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
     corpus = Corpus.of(docs)
-    shards = Shards.holding(corpus.n_bytes // _BYTES_PER_WORD, docs, window=_WINDOW, interval=INTERVAL)
+    shards = Shards.holding(corpus.rough_words(), docs, window=_WINDOW, interval=INTERVAL)
     settle = partial(_count_windows, length=window)
 
     def hash_and_deal(batches: Batches) -> Batches:
         for lot in in_lots(_hashed_windows(batch, window) for batch in small_batches(batches)):
             repeats, firsts = settle(lot)
-            yield to_documents(shards, repeats)
+            yield shards.to_documents("interval", repeats)
             yield shards.deal("window", firsts[list(_WINDOW.names)], firsts["route"])
 
     marked = with_removals(corpus, shards, corpus.ordered_texts().mapInArrow(hash_and_deal, BLOCKS), settle)

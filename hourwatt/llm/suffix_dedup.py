@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from hourwatt.llm.corpus import Corpus, with_computed
-from hourwatt.llm.removals import INTERVAL, intervals_of, to_documents, with_removals, without
+from hourwatt.llm.removals import INTERVAL, intervals_of, with_removals, without
 from hourwatt.llm.shards import BLOCKS, Batches, Shards, frequent_keys, in_lots, joined, records, shard_records
 from hourwatt.llm.tokens import (
     ROLLING_BASE,
@@ -56,7 +56,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     # More shards need longer anchors to fill evenly, at the price of shorter stretches.
     stretches = _Stretches(window, anchor=min(window, 6 + (corpus.n_bytes // capacity).bit_length() // 2))
     shards = Shards.holding(corpus.n_bytes, docs, window=stretches.layout, interval=INTERVAL)
-    hot_anchors = frequent_keys(corpus.texts(), stretches.all_anchors, max(2, capacity // 2))
+    hot_anchors, _ = frequent_keys(corpus.texts(), stretches.all_anchors, max(2, capacity // 2))
     hot = docs.sparkSession.sparkContext.broadcast(hot_anchors)
 
     def cut_and_deal(batches: Batches) -> Batches:
@@ -64,7 +64,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
             is_frequent = occurrences(lot["route"]) >= _FREQUENT_IN_A_LOT
             repeats, firsts = stretches.settle(lot.compress(is_frequent))
             lot = joined([lot.compress(~is_frequent), firsts])
-            yield to_documents(shards, repeats)
+            yield shards.to_documents("interval", repeats)
             yield shards.deal("window", lot[list(stretches.layout.names)], lot["route"])
 
     marked = with_removals(corpus, shards, corpus.ordered_texts().mapInArrow(cut_and_deal, BLOCKS), stretches.settle)
