@@ -107,6 +107,7 @@ class Corpus:
     def attach(self, results: DataFrame) -> DataFrame:
         """Add the columns of ``results``, which has at most one row per address. They are null where it has none."""
         names = {name: unused_name(name) for name in ADDRESS}
-        results = results.withColumnsRenamed(names)
+        # Results grow with the corpus and compress well, so the size of their files is no ground for a broadcast.
+        results = results.withColumnsRenamed(names).hint("merge")
         same_address = (self.id == F.col(names["id"])) & (self.variant == F.col(names["variant"]))
         return self.docs.drop(*results.columns).join(results, same_address, "left").drop(*names.values())
