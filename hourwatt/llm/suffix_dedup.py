@@ -13,6 +13,7 @@ stretches before the shuffle, so neither boilerplate nor a flood of copies makes
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ from hourwatt.llm.tokens import (
 )
 
 _SLAB_BYTES = 1 << 16
+_SUFFIXES_AT_A_TIME = 1 << 15
 _FREQUENT_IN_A_LOT = 8
 
 
@@ -74,21 +76,40 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
 def equal_suffixes(data: bytes, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Those of ``suffixes`` that share their first ``depth`` bytes with another, in order, and their group numbers.
 
-    Each pass orders every group by its next digit, which is as many bytes as fit into 64 bits beside the group number.
-    A suffix that is alone in its group is finished, and takes no part in later passes.
+    The first pass orders them by two bytes. Its groups are then refined a few at a time, within the processor's cache.
     """
-    digits, groups, done = eight_bytes(data, ">"), np.zeros(len(suffixes), np.uint64), 0
+    digits, done = eight_bytes(data, ">"), min(2, depth)
+    keys = (digits[suffixes] >> 64 - 8 * done).astype(np.uint16)
+    order = np.argsort(keys, kind="stable")
+    suffixes, opens = _in_company(suffixes[order], keys[order])
+    firsts = np.flatnonzero(opens)
+    edges = [0, *firsts[run_starts(firsts // _SUFFIXES_AT_A_TIME)][1:], len(suffixes)]
+    parts = [_refine(digits, suffixes[a:b], opens[a:b], done, depth) for a, b in pairwise(edges)]
+    suffixes, opens = map(np.concatenate, zip(*parts, strict=True))
+    return suffixes, np.cumsum(opens) - 1
+
+
+def _refine(
+    digits: np.ndarray, suffixes: np.ndarray, opens: np.ndarray, done: int, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each pass orders every group by its next digit: as many bytes as fit into 64 bits beside the group's number."""
     while done < depth and len(suffixes):
+        groups = np.cumsum(opens, dtype=np.uint64)
         width = min((64 - int(groups[-1]).bit_length()) // 8, depth - done)
         keys = (groups << 8 * width) | (digits[done:][suffixes] >> 64 - 8 * width)
         # Deep passes split few groups, and a merging sort is the fastest on keys that are nearly in order.
         nearly_ordered = 16 * np.count_nonzero(keys[1:] < keys[:-1]) < len(keys)
         order = np.argsort(keys, kind="stable" if nearly_ordered else "quicksort")
-        opens = run_starts(keys[order])
-        in_company = np.flatnonzero(~(opens & np.roll(opens, -1)))
-        suffixes, groups = suffixes[order[in_company]], np.cumsum(opens[in_company], dtype=np.uint64) - 1
+        suffixes, opens = _in_company(suffixes[order], keys[order])
         done += width
-    return suffixes, groups.astype(np.int64)
+    return suffixes, opens
+
+
+def _in_company(suffixes: np.ndarray, ordered_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes that share their key, and whether each opens its group. One that is alone needs no further pass."""
+    opens = run_starts(ordered_keys)
+    shared = np.flatnonzero(~(opens & np.roll(opens, -1)))
+    return suffixes[shared], opens[shared]
 
 
 @dataclass(frozen=True)

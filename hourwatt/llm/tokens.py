@@ -3,7 +3,9 @@
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Whether each place begins a run of equal keys."""
     starts = np.ones(len(keys[0]), bool)
-    starts[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    starts[1:] = reduce(or_, (key[1:] != key[:-1] for key in keys))
     return starts
 
 
