@@ -79,18 +79,25 @@ class Corpus:
     """
 
     docs: DataFrame
-    id: Column
-    variant: Column
+    has_repeated_ids: bool
     n_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Corpus":
         """Measure ``docs`` in one pass."""
-        doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-        per_id = docs.groupBy(doc_id).agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
+        per_id = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
         most_rows, n_bytes = per_id.agg(F.max("rows"), F.sum("bytes")).first()
-        variant = F.xxhash64("text") if (most_rows or 0) > 1 else F.lit(0).cast("long")
-        return cls(docs, doc_id, variant, n_bytes or 0)
+        return cls(docs, (most_rows or 0) > 1, n_bytes or 0)
+
+    @property
+    def id(self) -> Column:
+        """The first half of a row's address."""
+        return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+
+    @property
+    def variant(self) -> Column:
+        """The second half of a row's address."""
+        return F.xxhash64("text") if self.has_repeated_ids else F.lit(0).cast("long")
 
     def rough_words(self) -> int:
         """About how many words there are, at six bytes each. It serves to size shuffles."""

@@ -20,10 +20,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourwatt.llm.corpus import ADDRESS, NO_ID, Corpus, stored
+from hourwatt.llm.corpus import ADDRESS, NO_ID, Corpus, stored, unused_name
 from hourwatt.llm.shards import (
     BLOCKS,
     Batches,
@@ -61,9 +61,28 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Null and empty texts have no shingles and link with nothing. A null ``doc_id`` comes after all others, so
     ``component_id`` is null only if no member has an id. Repeated rows get the same result.
     """
+    corpus = Corpus.of(docs)
+    return corpus.attach(stored(_memberships(corpus, shingle_words, threshold)))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The first document of each component of ``link_near_duplicates``, with the columns of ``docs``.
+
+    Of rows with the same id and text only one stays: the least by its other columns, compared as JSON.
+    """
+    corpus, stays = Corpus.of(docs), unused_name("stays")
+    firsts = _memberships(corpus, shingle_words, threshold).select(*ADDRESS, F.col("is_first").alias(stays))
+    kept = corpus.attach(stored(firsts)).where(F.col(stays))
+    if corpus.has_repeated_ids:
+        repeats = Window.partitionBy(corpus.id, corpus.variant).orderBy(F.to_json(F.struct("*")))
+        kept = kept.withColumn(stays, F.row_number().over(repeats)).where(F.col(stays) == 1)
+    return kept.drop(stays)
+
+
+def _memberships(corpus: Corpus, shingle_words: int, threshold: float) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle has at least one word, and the threshold is above 0 and at most 1")
-    corpus, least = Corpus.of(docs), Fraction(threshold).limit_denominator(10_000)
+    least = Fraction(threshold).limit_denominator(10_000)
     sets = stored(_ordered_sets(corpus, shingle_words, least))
     open_sets = sets.where("fingerprint IS NOT NULL")
     contents = (F.any_value(name).alias(name) for name in ("size", "tokens", "prefix"))
@@ -74,13 +93,12 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     members = open_sets.select("node", "fingerprint", F.struct(*ADDRESS).alias("address")).join(roots, "fingerprint")
     firsts = with_group_min(members, ["root"], "address", "first").select("node", "first")
     first = F.coalesce("first", F.struct(*ADDRESS))
-    results = sets.join(firsts, "node", "left").select(
+    return sets.join(firsts, "node", "left").select(
         *ADDRESS,
         F.col("size").alias("n_shingles"),
         F.nullif(first["id"], F.lit(NO_ID)).alias("component_id"),
         (first == F.struct(*ADDRESS)).alias("is_first"),
     )
-    return corpus.attach(stored(results))
 
 
 def _shingles(batches: Batches, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

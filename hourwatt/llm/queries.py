@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from hourwatt.llm.corpus import read_table
 from hourwatt.llm.decontamination import PositionalIndex, find_contamination
 from hourwatt.llm.jaccard import link_near_duplicates
+from hourwatt.llm.kneser_ney import KneserNeyModel
 from hourwatt.llm.licenses import scan_licenses
 from hourwatt.llm.mixing import mix_sources
 from hourwatt.llm.privacy import ENTITY_PATTERNS, SPAN_KINDS, sanitise
+from hourwatt.llm.quality import classify_quality, trusted_documents
 from hourwatt.llm.repetition import measure_repetition
 from hourwatt.llm.substring_dedup import remove_repeated_passages
 from hourwatt.llm.suffix_dedup import remove_repeated_bytes
+from hourwatt.llm.toxicity import ToxicityModel
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -29,6 +32,28 @@ def cyclic_weights(sources: Sequence[str | None]) -> list[int]:
     return [1 + place % 3 for place in range(len(sources))]
 
 
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the labelled documents, less a fixed quarter of them that is held out to test it."""
+    return ToxicityModel.train(_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model has not seen."""
+    scored = toxicity_model(spark, data_dir).score(_documents(spark, data_dir), reject_from=0.3)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model the documents labelled as good, and keep the 90% of each language that have the lowest perplexity."""
+    docs = _documents(spark, data_dir, "lang")
+    model = KneserNeyModel.train(trusted_documents(docs, read_table(spark, data_dir, "labels")))
+    return classify_quality(docs, model, quantile=0.9).select("doc_id", "lang", "n_words", "perplexity", "threshold", "kept")
+
+
 def repetition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document's duplicated lines and n-grams, and keep those that are long and varied enough."""
     measured = measure_repetition(_documents(spark, data_dir))

@@ -130,6 +130,10 @@ class Shards:
             blocks = self._narrowed(blocks, stride, narrower)
         return self._shuffled(blocks).mapInArrow(each_shard, schema)
 
+    def scan(self, blocks: DataFrame, work: Callable[[Lots], Batches], schema: str) -> DataFrame:
+        """Call ``work`` with the records of each task's ``blocks`` as they lie, without a shuffle."""
+        return blocks.mapInArrow(lambda batches: work(self._lots(_rows(batches))), schema)
+
     def _strides(self) -> list[int]:
         """How many shards a block may span in each shuffle."""
         strides = [1]

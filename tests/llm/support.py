@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +72,18 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], more: str = "") ->
     return small_frame(spark, rows, f"doc_id long, text string{more and ', '}{more}").coalesce(3)
 
 
+def corpus_folder(spark: SparkSession, folder: Path, docs: list, labels: list, benchmark: list) -> str:
+    """A data folder with these rows."""
+    tables = {
+        "documents": (docs, "doc_id long, text string, lang string, source string, n_chars long"),
+        "labels": (labels, "doc_id long, quality int, toxic int"),
+        "benchmark": (benchmark, "item_id long, text string"),
+    }
+    for name, (rows, schema) in tables.items():
+        small_frame(spark, rows, schema).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def counted(rows: DataFrame, *columns: str) -> Counter:
     """How often each combination of the columns occurs."""
     return Counter(tuple(row) for row in rows.select(*columns).collect())
