@@ -40,8 +40,12 @@ def _live_tables() -> dict[str, type[LiveTable]]:
     return {table.name: table for table in LiveTable.__subclasses__()}
 
 
+def _years(options: argparse.Namespace) -> range:
+    return range(options.first_year, years_through(options.last_year).stop)
+
+
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
-    years = range(options.first_year, years_through(options.last_year).stop)
+    years = _years(options)
     series = runs.ALL_FILES_AS_ONE if options.single_series else PER_SUBSYSTEM
     addresses = dict(options.address) if options.address else None
     backtest = runs.backtest_from_files(spark, options.data, options.store, years, series, addresses, strict=True)
@@ -58,7 +62,10 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    arguments = {"store": options.store} if "store" in inspect.signature(job).parameters else {}
+    offered = {"store": options.store, "years": _years(options), "year": options.year}
+    arguments = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    if "year" in arguments and options.year is None:
+        raise ValueError(f"{options.job} needs --year")
     _deliver(job(spark, options.data, **arguments), options)
 
 
@@ -90,8 +97,6 @@ def _parser() -> argparse.ArgumentParser:
 
     forecast = command("forecast", _forecast, "load yearly files, train, and publish the model and its test forecasts")
     forecast.add_argument("data", help="folder with the yearly CSV files, or with the archive tables")
-    forecast.add_argument("--first-year", type=int, default=FIRST_YEAR)
-    forecast.add_argument("--last-year", type=int, help="default: the current year")
     forecast.add_argument("--single-series", action="store_true", help="ignore subsystems")
     forecast.add_argument(
         "--address", nargs=2, action="append", metavar=("DATASET", "TEMPLATE"), help="URL or path with {year}"
@@ -104,6 +109,10 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job", needs_store=False)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from 'hourwatt jobs'")
     run.add_argument("data", help="folder with the input tables")
+    run.add_argument("--year", type=int, help="the year that snapshot_backfill_year repairs")
+    for subparser in (forecast, run):
+        subparser.add_argument("--first-year", type=int, default=FIRST_YEAR, help="of the yearly files to read")
+        subparser.add_argument("--last-year", type=int, help="default: the current year")
     for subparser in (dashboard, run):
         subparser.add_argument("--output", help="new Parquet folder for the result; default: print its first rows")
 

@@ -1,11 +1,15 @@
 """The four published datasets, and the names they go by in feeds and files."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 FIRST_YEAR = 2021
 SUBSYSTEM_FIELD = "id_subsistema"
 
+# The years whose files a job reads. None stands for 2021 through the current year.
+Years = Collection[int] | None
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -44,3 +48,8 @@ def require_remote(name: str) -> Dataset:
 def years_through(run_year: int | None = None) -> range:
     """The usual history: 2021 through the run year, by default the current one."""
     return range(FIRST_YEAR, (run_year or date.today().year) + 1)
+
+
+def chosen_years(years: Years) -> list[int]:
+    """``years`` in rising order, or else the usual history."""
+    return sorted(years_through() if years is None else years)

@@ -1,19 +1,23 @@
 """Real CSV files: folders, downloads, the loader's tiers and the resumable ingest. All contents are made up."""
 
 import io
+from datetime import date, datetime
+from itertools import product
 from urllib.error import HTTPError
 
 import pytest
 
+from hourwatt import cli
 from hourwatt.datasets import DATASETS, REMOTE, years_through
 from hourwatt.errors import LoadError
 from hourwatt.plans import files as jobs
 from hourwatt.sources.files import CsvFiles, Offline, fetch_years, price_files
 from hourwatt.sources.ingest import ArchiveIngest
 from hourwatt.sources.loader import PanelLoader
+from hourwatt.sources.snapshot import Snapshot
 from hourwatt.sources.table import Table
 from hourwatt.sources.typed_lines import TypedLines
-from tests.support import Stopped, hour, session_settings, stopping_before, tuples
+from tests.support import Stopped, hour, input_frame, session_settings, stopping_before, tuples
 
 CONTENTS = {
     "price": "MES_REFERENCIA;DIA;HORA;PLD_HORA\n202401;1;23;61,07\n202401;2;1;1.234,50\n202401;2;2;70,00\n"
@@ -35,7 +39,7 @@ PANEL = [
 def write_year(folder, year, datasets=DATASETS):
     folder.mkdir(exist_ok=True)
     for name in datasets:
-        (folder / DATASETS[name].file_name.format(year=year)).write_text(CONTENTS[name])
+        (folder / DATASETS[name].file_name.format(year=year)).write_text(CONTENTS[name].replace("2024", str(year)))
 
 
 def measures(panel):
@@ -56,6 +60,29 @@ def test_the_usual_years_run_through_the_run_year():
     assert years_through()[-1] >= 2025
 
 
+def test_the_current_years_file_is_read_by_default(spark, tmp_path):
+    write_year(tmp_path, date.today().year, ["price"])
+    assert set(tuples(jobs.scan_yearly_csv(spark, str(tmp_path)), "file_year")) == {(date.today().year,)}
+
+
+def test_a_backfill_replaces_its_year_only_if_that_years_files_are_there(spark, tmp_path, caplog):
+    snapshot = Snapshot(spark, f"{tmp_path}/store/snapshot")
+    stored = [(year, 1, datetime(year, 6, 1), 9.0, None, None, 1.0) for year in (2024, 2025)]
+    snapshot.overwrite(input_frame(spark, "panel_snapshot", stored))
+    command = ["run", "snapshot_backfill_year", str(tmp_path), "--store", f"{tmp_path}/store"]
+
+    def backfill_with_files_of(years):
+        for year, (name, text) in product(years, CONTENTS.items()):
+            keyed = "id_subsistema;" + text.replace("2024", str(year)).rstrip().replace("\n", "\n1;")
+            (tmp_path / DATASETS[name].file_name.format(year=year)).write_text(keyed)
+        assert cli.main([*command, "--year", "2025"], spark) == 0
+        return [price for _, price in tuples(snapshot.read(), "ts", "price")]
+
+    assert cli.main(command, spark) == 1
+    assert backfill_with_files_of(range(2021, 2025)) == [9.0, 9.0] and "2025 was not backfilled" in caplog.text
+    assert backfill_with_files_of([2025]) == [9.0, 61.07, 1234.5, 80.0]
+
+
 def test_a_folder_is_read_by_each_files_own_header(spark, tmp_path, caplog):
     (tmp_path / "pld_horario_2020.csv").write_text("PLD_HORA\ntoo early\n")
     (tmp_path / "pld_horario_2021.csv").write_text("DIA;HORA;PLD_HORA;DIA\n1;2; 3,5;9\n\n4\n1;2;3;4;5\n")
