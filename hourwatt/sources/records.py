@@ -28,7 +28,7 @@ RESOURCES = {
 }
 PAGE_RECORDS = 10_000
 
-_WRAPPED_BODY = "body array<struct<result: struct<records: array<map<string, string>>>>>, closed boolean, fault string"
+_WRAPPED_BODY = "body array<struct<_seal: string, result: struct<records: array<map<string, string>>>>>, fault string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
@@ -78,13 +78,18 @@ def _get(opener: Callable, url: str) -> tuple[int | None, str | None]:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response once, with either its ``records`` or the ``reason`` why it is rejected."""
-    # from_json stops after the first value. Inside a wrapper, anything that trails the body becomes a syntax error.
-    wrapped = F.concat(F.lit('{"body": ['), "body", F.lit('], "closed": true}'))
-    parsed = responses.dropDuplicates(["response_id"]).withColumn(
-        "parsed", F.from_json(wrapped, _WRAPPED_BODY, _STRICT_JSON)
+    # from_json stops after the first value, so the body is parsed in an array between two seals. They hold its hash,
+    # which it cannot hold itself. If both are found with one value between them, then that value is the whole body.
+    wrapped = F.concat(F.lit('{"body": [{"_seal": "'), "seal", F.lit('"},'), "body", F.lit(',{"_seal": "'), "seal")
+    parsed = (
+        responses.dropDuplicates(["response_id"])
+        .withColumn("seal", F.sha2("body", 256))
+        .withColumn("parsed", F.from_json(F.concat(wrapped, F.lit('"}]}')), _WRAPPED_BODY, _STRICT_JSON))
     )
-    records = F.get("parsed.body", 0)["result"]["records"]
-    is_one_document = F.isnull("parsed.fault") & F.col("parsed.closed") & (F.size("parsed.body") == 1)
+    opening, body, closing = (F.get("parsed.body", place) for place in range(3))
+    records = body["result"]["records"]
+    is_sealed = (opening["_seal"] == F.col("seal")) & (closing["_seal"] == F.col("seal"))
+    is_one_document = F.isnull("parsed.fault") & is_sealed
     reason = (
         F.when(~F.col("dataset").isin(*REMOTE), "unknown dataset")
         .when(F.isnull("http_status") | (F.col("http_status") >= 400), "failed request")

@@ -36,6 +36,7 @@ def test_a_response_is_taken_whole_or_not_at_all(spark):
     bodies = [
         *(None, "", "null", "[]", f"[{good}]", "{}", '{"result": null}', '{"RESULT": {"records": [{"a": 1}]}}'),
         *(good[:-1], good + "x", good + "}", good + "]", good + "]}", good + good, f"{good},{good}"),
+        *(good + '],"x":[1', good + '],"closed":true} <html>', f'{good},{{}}]}} <html>', f'{{}}],"body":[{{}},{good}'),
         *(good.replace('"', "'"), good[:-1] + ', "later": tru}'),
         *map(body, ["null", '{"a": 1}', '[{"a": 1}, null]', '[{"a": 1}, ""]', '[{"a": 1}, [2]]', '[{"a": NaN}]']),
     ]
