@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (forecast, run):
         subparser.add_argument("--first-year", type=int, default=FIRST_YEAR, help="of the yearly files to read")
         subparser.add_argument("--last-year", type=int, help="default: the current year")
+        subparser.add_argument("--repeat", type=float, metavar="SECONDS", help="run again after this pause, for ever")
     for subparser in (dashboard, run):
         subparser.add_argument("--output", help="new Parquet folder for the result; default: print its first rows")
 
@@ -137,7 +139,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.action(spark or build_session(), options)
+        spark = spark or build_session()
+        options.action(spark, options)
+        while pause := getattr(options, "repeat", None):
+            time.sleep(pause)
+            options.action(spark, options)
     except (FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1

@@ -45,3 +45,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(draft, location):
         raise FileExistsError(f"another writer has published {path}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder, if it is there. This is only for what the running process has created itself."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)

@@ -2,15 +2,19 @@
 
 Spark's own overwrite removes the old files before the new ones exist, so a failed job would destroy the snapshot it
 was meant to refresh. Here every write goes to a new folder, and a small numbered manifest then names the folders that
-make up the table. A job that stops half way leaves the previous version readable. Nothing is ever deleted, and a table
-takes one writer at a time.
+make up the table. A job that stops half way leaves the previous version readable. A table takes one writer at a time.
+
+After each commit, a process frees those of its own folders and manifests that have been superseded for longer than the
+retention, which protects running readers. It never deletes what another run wrote; ``unused_folders`` lists that.
 """
 
 import json
+import math
+import time
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +25,16 @@ from hourwatt.operators.groups import broadcast_if_small
 from hourwatt.session import materialize, small_frame
 from hourwatt.sources import storage
 
+RETENTION_SETTING = "spark.hourwatt.retentionSeconds"
+
+_RETENTION_SECONDS = 3 * 3600
 _WRITE = "write"
 _PERIOD = "period"
 _WRITES_BEFORE_COMPACTING = 200
 
+# Per table, the files and folders that this process has created, and since when each is superseded.
+_created: defaultdict[str, dict[str, float]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -77,17 +87,14 @@ class Table:
 
         ``narrow`` filters the scan before hidden rows are sifted out. It must treat all rows of a key alike.
         """
-        manifest = self.manifest()
-        folders = [folder for folder in manifest.folders if periods is None or _period_of(folder) in periods]
-        rows = narrow(self._scan(manifest, folders))
-        first_folders = {_period_of(folder): folder for folder in reversed(folders)}
-        later = [folder for folder in folders if folder != first_folders[_period_of(folder)]]
-        if self.keys and later:
-            newest = narrow(self._scan(manifest, later)).groupBy(*self.keys).agg(F.max(_WRITE).alias(_WRITE))
-            same_keys = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
-            is_older = F.col(f"old.{_WRITE}") < F.col(f"new.{_WRITE}")
-            rows = rows.alias("old").join(newest.alias("new"), [*same_keys, is_older], "left_anti")
-        return rows.drop(_WRITE)
+        return self._read(self.manifest(), periods, narrow)
+
+    def parquet_paths(self) -> list[str]:
+        """The folders that hold exactly the current rows, for any Parquet reader. After upserts, ``compact`` first."""
+        folders = self.manifest().folders
+        if self.keys and len(folders) > len(set(map(_period_of, folders))):
+            raise ValueError(f"the files of {self.path} may hold replaced rows; compact it first")
+        return [f"{self.path}/data/{folder}" for folder in folders]
 
     def last_written(self) -> DataFrame:
         """Only the rows that the latest write added or changed."""
@@ -95,6 +102,12 @@ class Table:
         folders = [folder for folder in manifest.folders if _write_of(folder) == manifest.version]
         return self._scan(manifest, folders).drop(_WRITE)
 
+    def last_replaced(self) -> DataFrame:
+        """The rows that the latest upsert changed, as they were before it."""
+        manifest = self.manifest()
+        earlier = [folder for folder in manifest.folders if _write_of(folder) < manifest.version]
+        return self._matching(replace(manifest, folders=earlier), self.last_written())
+
     def periods(self) -> set[int]:
         """The periods that hold rows."""
         return {_period_of(folder) for folder in self.manifest().folders}
@@ -105,9 +118,7 @@ class Table:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the keys of any of ``rows``, which should be materialized."""
-        counts = self.count_by_period(rows)
-        wanted = broadcast_if_small(rows.select(*self.keys), sum(counts.values()))
-        return self.read(counts, lambda stored: stored.join(wanted, self.keys, "left_semi"))
+        return self._matching(self.manifest(), rows)
 
     def append(self, rows: DataFrame, batch: int | None = None, notes: dict | None = None) -> None:
         """Add rows, together with ``notes`` if given. In a table with keys they replace the rows they match."""
@@ -165,6 +176,25 @@ class Table:
             return F.lit(0)
         return F.year("ts") if self.filed_by == "year" else month_number("ts")
 
+    def _read(
+        self, manifest: Manifest, periods: Collection[int] | None, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        folders = [folder for folder in manifest.folders if periods is None or _period_of(folder) in periods]
+        rows = narrow(self._scan(manifest, folders))
+        first_folders = {_period_of(folder): folder for folder in reversed(folders)}
+        later = [folder for folder in folders if folder != first_folders[_period_of(folder)]]
+        if self.keys and later:
+            newest = narrow(self._scan(manifest, later)).groupBy(*self.keys).agg(F.max(_WRITE).alias(_WRITE))
+            same_keys = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
+            is_older = F.col(f"old.{_WRITE}") < F.col(f"new.{_WRITE}")
+            rows = rows.alias("old").join(newest.alias("new"), [*same_keys, is_older], "left_anti")
+        return rows.drop(_WRITE)
+
+    def _matching(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
+        counts = self.count_by_period(rows)
+        wanted = broadcast_if_small(rows.select(*self.keys), sum(counts.values()))
+        return self._read(manifest, counts, lambda stored: stored.join(wanted, self.keys, "left_semi"))
+
     def _scan(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
         if not manifest.version:
             raise FileNotFoundError(f"no table at {self.path}")
@@ -183,14 +213,29 @@ class Table:
         if kept and sorted(schema.split(", ")) != sorted(previous.schema.split(", ")):
             raise ValueError(f"{self.path} holds ({previous.schema}), not ({schema})")
         version = previous.version + 1
+        folder, manifest_file = f"{_WRITE}={version:010d}-{uuid.uuid4().hex}", f"versions/{version:010d}.json"
+        _created[self.path][f"data/{folder}"] = math.inf
+        written = self._write(rows, folder)
         manifest = Manifest(
             version,
             previous.schema if kept else schema,
-            kept + self._write(rows, f"{_WRITE}={version:010d}-{uuid.uuid4().hex}"),
+            kept + written,
             previous.batch if batch is None else batch,
             previous.notes if notes is None else notes,
         )
-        storage.publish_text(self.spark, f"{self.path}/versions/{version:010d}.json", json.dumps(asdict(manifest)))
+        storage.publish_text(self.spark, f"{self.path}/{manifest_file}", json.dumps(asdict(manifest)))
+        _created[self.path] |= dict.fromkeys([manifest_file, *(f"data/{part}" for part in written)], math.inf)
+        in_use = {f"data/{name}" for part in manifest.folders for name in (part, part.split("/")[0])}
+        self._expire(in_use | {manifest_file})
+
+    def _expire(self, in_use: Collection[str]) -> None:
+        created, now = _created[self.path], time.monotonic()
+        retention = float(self.spark.conf.get(RETENTION_SETTING, None) or _RETENTION_SECONDS)
+        for name in created.keys() - in_use:
+            created[name] = min(created[name], now)
+            if now - created[name] >= retention:
+                storage.remove(self.spark, f"{self.path}/{name}")
+                del created[name]
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         target = f"{self.path}/data/{folder}"

@@ -1,5 +1,6 @@
 """Tables: atomic writes, upserts, periods and replayed batches; and the shared folder."""
 
+from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from hourwatt.session import new_folder, shared_folder, small_frame
 from hourwatt.sources import storage
 from hourwatt.sources.snapshot import Snapshot
-from hourwatt.sources.table import Table
-from tests.support import Stopped, hour, input_frame, stopping_before, tuples
+from hourwatt.sources.table import RETENTION_SETTING, Table
+from tests.support import Stopped, hour, input_frame, session_settings, stopping_before, tuples
 
 
 def pairs(spark, *rows):
@@ -28,6 +29,7 @@ def test_upserts_write_only_what_changed(spark, tmp_path):
     table.upsert(pairs(spark, (1, "a"), (2, "b"), (3, None)))
     table.upsert(pairs(spark, (1, "a"), (2, None), (3, None), (4, "d")))
     assert tuples(table.last_written()) == [(2, None), (4, "d")]
+    assert tuples(table.last_replaced()) == [(2, "b")]
     expected = [(1, "a"), (2, None), (3, None), (4, "d")]
     assert (tuples(table.read()), table.unused_folders()) == (expected, [])
     table.compact()
@@ -55,6 +57,39 @@ def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == [(1, "a")]
 
 
+def test_superseded_snapshots_are_freed_once_their_retention_has_passed(spark, tmp_path):
+    def refresh(price):
+        Snapshot(spark, str(tmp_path)).overwrite(panel(spark, (1, -5, price), (2, 5, price)))
+        return len(list(tmp_path.glob("data/*"))), len(list(tmp_path.glob("versions/*.json")))
+
+    snapshot = Snapshot(spark, str(tmp_path))
+    refresh(1.0)
+    running_reader = snapshot.read()
+    assert refresh(2.0) == (2, 2) and tuples(running_reader, "price") == [(1.0,), (1.0,)]
+    with session_settings(spark, {RETENTION_SETTING: "0"}):
+        with stopping_before(snapshot.path), pytest.raises(Stopped):
+            refresh(3.0)
+        assert tuples(snapshot.read(), "price") == [(2.0,), (2.0,)]
+        assert refresh(4.0) == (1, 1)
+        snapshot.replace_year(2023, panel(spark, (3, -5, 5.0)))
+    assert len(list(tmp_path.glob("data/*/period=*"))) == 2
+    assert tuples(spark.read.parquet(*snapshot.parquet_paths())) == tuples(panel(spark, (2, 5, 4.0), (3, -5, 5.0)))
+    snapshot.append(panel(spark, (4, 5, 6.0)))
+    with pytest.raises(ValueError, match="compact"):
+        snapshot.parquet_paths()
+
+
+def test_what_another_run_wrote_is_listed_but_never_deleted(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    table.overwrite(pairs(spark, (1, "a")))
+    of_first_run = table.parquet_paths()
+    monkeypatch.setattr("hourwatt.sources.table._created", defaultdict(dict))
+    with session_settings(spark, {RETENTION_SETTING: "0"}):
+        for value in "bc":
+            table.overwrite(pairs(spark, (1, value)))
+    assert table.unused_folders() == of_first_run
+
+
 def test_a_batch_is_applied_once(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for batch in (0, 0, 1, 1):
