@@ -4,6 +4,7 @@ The input is a table of readings: ``dataset``, the series keys, ``ts``, ``value`
 order. A ``Series`` names the keys, and its order is ``ts`` followed by the input order.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from hourwatt.datasets import DAILY
 from hourwatt.operators.groups import all_present, computed_once, first_per_key, last_per_key, union_all
 from hourwatt.operators.series import PER_SUBSYSTEM, Series
+from hourwatt.session import as_parquet
 
 MEASURES = ("price", "storage", "inflow", "demand")
 
@@ -94,9 +96,10 @@ def _carry(
     return carried.where("_is_row").select(*rows.columns, *(column for pair in found for column in pair))
 
 
-def price_rows(readings: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFrame:
+def price_rows(readings: DataFrame, series: Series = PER_SUBSYSTEM, carried: Sequence[str] = ()) -> DataFrame:
     """The price readings that have their keys, a time and a ``price``, repeats included."""
-    return usable(readings, "price", series=series).select(*series.keys, *series.order, F.col("value").alias("price"))
+    prices = usable(readings, "price", series=series)
+    return prices.select(*series.keys, *series.order, F.col("value").alias("price"), *carried)
 
 
 def _demand_readings(load: DataFrame, series: Series) -> DataFrame:
@@ -113,17 +116,39 @@ def with_conditions(prices: DataFrame, daily: DataFrame, load: DataFrame, series
 def assemble_panel(prices: DataFrame, daily: DataFrame, load: DataFrame, series: Series) -> DataFrame:
     """The panel from its cleaned parts: ``price_rows``, ``first_daily_readings`` and ``mean_load``."""
     aligned = with_conditions(prices, daily, load, series).where(F.col("demand").isNotNull())
-    return aligned.select(*series.order[1:], *series.keys, "ts", *MEASURES)
+    leading = [*series.order[1:], *series.keys, "ts", *MEASURES]
+    return aligned.select(*leading, *aligned.drop(*leading).columns)
 
 
-def unify(readings: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFrame:
+def condensed(readings: DataFrame, series: Series = PER_SUBSYSTEM, carried: Sequence[str] = ()) -> DataFrame:
+    """The readings stored once in narrow form, with load already averaged per series and time.
+
+    Load readings that differ in a ``carried`` column stay apart, so it must be null in all that enter a mean.
+    """
+    is_load = F.col("dataset") == "load"
+    others = readings.where(~is_load).select("dataset", *series.keys, *series.order, "value", *carried)
+    load = readings.where(is_load).groupBy(*series.keys, "ts", *carried).agg(F.avg("value").alias("value"))
+    return as_parquet(union_all([others, load.withColumn("dataset", F.lit("load"))]))
+
+
+def unify_condensed(timeline: DataFrame, series: Series = PER_SUBSYSTEM, carried: Sequence[str] = ()) -> DataFrame:
+    """``unify`` for the result of ``condensed``. A series counts as long by its hours, not by its metering areas."""
+    load = placed(timeline, "load", series=series).withColumnRenamed("value", "demand")
+    parts = price_rows(timeline, series, carried), first_daily_readings(timeline, series), load
+    return assemble_panel(*parts, series.measured(timeline))
+
+
+def unify(readings: DataFrame, series: Series = PER_SUBSYSTEM, carried: Sequence[str] = ()) -> DataFrame:
     """The hourly panel: every price that has a demand at its time, with the storage and inflow then in force.
 
     Daily readings are carried forward before any hour is dropped, so one reaches its day even without a midnight price.
+    The ``carried`` columns of the price readings come along. Only the keys are read twice; all else is computed once.
     """
-    series = series.measured(readings)
-    parts = price_rows(readings, series), first_daily_readings(readings, series), mean_load(readings, series)
-    return assemble_panel(*parts, series)
+    measured = series.measured(readings)
+    if measured.blocks > 1:
+        return unify_condensed(condensed(readings, series, carried), series, carried)
+    parts = price_rows(readings, series, carried), first_daily_readings(readings, series), mean_load(readings, series)
+    return assemble_panel(*parts, measured)
 
 
 def side_by_side(readings: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFrame:

@@ -81,16 +81,19 @@ def align_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_panel(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The hourly panel per subsystem. Rows with a junk time or value are copied to a quarantine."""
-    readings = read_feeds(spark, data_dir)
-    Table(spark, f"{store or new_folder(spark)}/feed_quarantine").overwrite(quarantine_rows(readings, has_junk()))
-    return alignment.unify(readings)
+    evidence = F.when(has_junk(), F.struct("row_id", "time_state", "value_state", "raw_fields"))
+    timeline = alignment.condensed(read_feeds(spark, data_dir).withColumn("junk", evidence), carried=["junk"])
+    junk = timeline.select("dataset", "subsystem_id", "junk.*")
+    Table(spark, f"{store or new_folder(spark)}/feed_quarantine").overwrite(quarantine_rows(junk, has_junk()))
+    return alignment.unify_condensed(timeline)
 
 
 def unified_panel_single_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly panel without subsystems, as one long series with each row's ``position`` in time order."""
-    readings = read_feeds(spark, data_dir)
-    series = SINGLE_SERIES.measured(readings)
-    return series.numbered(alignment.unify(readings, series)).select("row_id", "position", "ts", *alignment.MEASURES)
+    timeline = alignment.condensed(read_feeds(spark, data_dir), SINGLE_SERIES)
+    series = SINGLE_SERIES.measured(timeline)
+    panel = series.numbered(alignment.unify_condensed(timeline, series))
+    return panel.select("row_id", "position", "ts", *alignment.MEASURES)
 
 
 def panel_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:

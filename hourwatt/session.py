@@ -48,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_parquet(rows: DataFrame, *filed_by: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that a reader skips the columns and folders that it doesn't need."""
+    folder = new_folder(rows.sparkSession)
+    rows.write.partitionBy(*filed_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 def parallelism(rows: DataFrame) -> int:
     """How many tasks the cluster runs at once, and at least two."""
     return max(2, rows.sparkSession.sparkContext.defaultParallelism)
