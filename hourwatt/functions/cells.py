@@ -1,5 +1,6 @@
 """A fixed logarithmic grid, for counting values in a bounded number of cells whatever their range."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +10,8 @@ CELLS_PER_LOG = 512
 def log_cell(value: Column) -> Column:
     """The number of the value's cell. Cells are about 0.2% wide, and their numbers rise with the value."""
     return F.rint(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG).cast("int")
+
+
+def log_cells(values: np.ndarray) -> np.ndarray:
+    """``log_cell`` for values that a task holds."""
+    return np.rint(np.sign(values) * np.log1p(np.abs(values)) * CELLS_PER_LOG)

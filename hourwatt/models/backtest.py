@@ -16,7 +16,7 @@ from hourwatt.operators.evaluation import baseline_mae, error_metrics
 from hourwatt.operators.features import TEST, in_split, model_rows, split_counts, split_label
 from hourwatt.operators.groups import union_all
 from hourwatt.operators.series import PER_SUBSYSTEM, Series
-from hourwatt.session import materialize, small_frame
+from hourwatt.session import as_parquet, small_frame
 
 _COUNTS = "n_train bigint, n_validation bigint"
 _CURVE = f"round_no int, {_COUNTS}, train_rmse double, validation_rmse double, is_best boolean"
@@ -28,7 +28,7 @@ _TRIALS = (
 
 @dataclass(frozen=True)
 class Backtest:
-    """Materialized model rows with their ``split``, and one model for all their series, or None without train rows."""
+    """Stored model rows with their ``split``, and one model for all their series, or None without train rows."""
 
     rows: DataFrame
     model: BoostedTrees | None
@@ -36,11 +36,11 @@ class Backtest:
     @classmethod
     def run(cls, panel: DataFrame, series: Series = PER_SUBSYSTEM, settings: Settings = DEFAULT_SETTINGS) -> Self:
         """Build features from a panel, split each series by time, and train with early stopping."""
-        return cls.fit(materialize(model_rows(panel, series)), settings)
+        return cls.fit(as_parquet(model_rows(panel, series), "split"), settings)
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Self:
-        """Train on model rows that are already split and materialized."""
+        """Train on model rows that are already split and stored."""
         return cls(rows, DistributedTrainingSet(rows).fit(settings))
 
     def scored(self, *splits: str) -> DataFrame:
@@ -79,7 +79,7 @@ class Tuning:
 
         Without train and validation rows there is nothing to choose from, and no model is fitted.
         """
-        rows = materialize(model_rows(panel))
+        rows = as_parquet(model_rows(panel), "split")
         training = DistributedTrainingSet(rows)
         pairs = sorted(product(depths, rates)) if training.n_train and training.n_validation else []
         grid = [replace(settings, max_depth=depth, learning_rate=rate) for depth, rate in pairs]
@@ -103,7 +103,7 @@ def walk_forward(
     panel: DataFrame, settings: Settings = DEFAULT_SETTINGS, train_tenths: Sequence[int] = (6, 7, 8)
 ) -> DataFrame:
     """Pooled errors per ``fold``. Each trains on its first tenths, validates on the next and tests on the one after."""
-    numbered = materialize(model_rows(panel))
+    numbered = as_parquet(model_rows(panel))
 
     def fold_errors(tenths: int) -> DataFrame:
         return Backtest.fit(numbered.withColumn("split", split_label(tenths)), settings).errors()

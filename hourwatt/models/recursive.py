@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from hourwatt.functions.clock import add_hours
 from hourwatt.functions.scoring import PRICE_FLOOR
 from hourwatt.models.ensemble import BoostedTrees, as_matrix
-from hourwatt.operators.features import HISTORY_ROWS, LAGGED, LAGS, MEAN_ROWS, TEST, in_split, model_rows, recent_rows
+from hourwatt.operators.features import (
+    HISTORY_ROWS,
+    LAGGED,
+    LAGS,
+    MEAN_ROWS,
+    TEST,
+    recent_rows,
+    tenths_cut,
+    with_splits,
+)
 from hourwatt.operators.groups import all_present
 from hourwatt.operators.series import PER_SUBSYSTEM
 from hourwatt.session import small_frame
@@ -87,17 +96,16 @@ def errors_by_step(panel: DataFrame, model: BoostedTrees | None) -> DataFrame:
 def _test_stretches(panel: DataFrame) -> DataFrame:
     """Arrays of consecutive ``rows``: up to 1,024 origins marked ``is_origin``, and all the rows that those reach."""
     series = PER_SUBSYSTEM.measured(panel)
-    tests = model_rows(panel, series).where(in_split(TEST)).select("row_id", F.lit(True).alias("is_test"))
+    in_reach = with_splits(panel, series).where(F.col("position") + HISTORY_ROWS >= tenths_cut(9))
 
     def stretch_at(shift: int) -> Column:
         return F.floor((F.col("position") + shift) / _ORIGINS_PER_STRETCH)
 
-    is_origin = (F.col("is_test").isNotNull() & (F.col("stretch") == stretch_at(0))).alias("is_origin")
+    is_origin = (F.col("split").eqNullSafe(TEST) & (F.col("stretch") == stretch_at(0))).alias("is_origin")
     rows_after = (F.col("series_rows") - 1 - F.col("position")).alias("rows_after")
     row = F.struct("position", "ts", "storage", "inflow", *LAGGED, is_origin, rows_after)
     return (
-        series.numbered(panel)
-        .join(tests, "row_id", "left")
+        series.numbered(in_reach.where("series_rows > 0"))
         .withColumn("stretch", F.explode(F.sequence(stretch_at(-_DAY), stretch_at(HISTORY_ROWS))))
         .groupBy("subsystem_id", "stretch")
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))

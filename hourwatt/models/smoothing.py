@@ -1,96 +1,110 @@
 """Exponential smoothing with a level and one offset per hour of the day.
 
-The recursion runs through a series in order, but it is linear in its 25 state values. So when a series is split, each
-block first works out its effect on any starting state, these small maps are chained per series, and then all blocks
-run in parallel from their exact starting states.
+The recursion runs through a series in order, but it is linear in its 25 state values. So any stretch of rows can first
+work out its effect on every starting state; chaining these small maps gives each stretch its exact start, and then all
+run at once. Spark does this with the blocks of a long series, and NumPy with the lanes of each block.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwatt.functions.scoring import floored, mae, rmse
-from hourwatt.operators.features import TEST, in_split, model_rows
+from hourwatt.functions.scoring import PRICE_FLOOR
+from hourwatt.operators.features import TEST, in_split, with_splits
 from hourwatt.operators.groups import union_all
 from hourwatt.operators.series import BLOCK, PER_SUBSYSTEM, Series
+from hourwatt.session import as_parquet
 
 _HOURS = 24
 _STATE = _HOURS + 1
 _OFFSET_RATE = 0.1
-_LANES = 64
+_MOST_LANES = 128
 _IN_ORDER = [("ts", "ascending"), ("row_id", "ascending")]
-_FORECASTS = "subsystem_id bigint, row_id bigint, forecasts array<double>, block int, levels array<double>"
+_SUMS = "subsystem_id bigint, block int, alpha_percent int, n bigint, absolute double, squared double, level double"
 
 
 def smoothing_errors(panel: DataFrame, alpha_percents: Sequence[int] = (20, 50, 80)) -> DataFrame:
     """Per subsystem and level rate: the errors of the floored forecasts on its test rows, and its ``final_level``."""
     series = PER_SUBSYSTEM.measured(panel)
-    tests = model_rows(panel, series).where(in_split(TEST)).select("row_id", "target")
-    error = F.col("target") - floored(F.get("forecasts", "rate"))
-    level = F.get("levels", "rate")
+    derived = F.hour("ts").alias("hour"), F.when(in_split(TEST), F.col("target")).alias("target")
+    blocks = with_splits(panel, series).select(*series.groups, "ts", "row_id", "price", *derived)
     return (
-        _forecasts(panel, series, alpha_percents)
-        .join(tests, "row_id", "left")
-        .where("target IS NOT NULL OR levels IS NOT NULL")
-        .select("*", F.posexplode(F.lit(list(alpha_percents))).alias("rate", "alpha_percent"))
+        _with_starts(blocks, series, alpha_percents)
+        .groupBy(*series.groups)
+        .applyInArrow(lambda block: _error_sums(block, alpha_percents), _SUMS)
         .groupBy("subsystem_id", "alpha_percent")
         .agg(
-            F.count("target").alias("n_test"),
-            mae(error).alias("mae"),
-            rmse(error).alias("rmse"),
-            F.max_by(level, F.when(level.isNotNull(), F.col("block"))).alias("final_level"),
+            F.sum("n").alias("n_test"),
+            F.try_divide(F.sum("absolute"), F.sum("n")).alias("mae"),
+            F.sqrt(F.try_divide(F.sum("squared"), F.sum("n"))).alias("rmse"),
+            F.max_by("level", "block").alias("final_level"),
         )
         .where("n_test > 0")
     )
 
 
-def _forecasts(panel: DataFrame, series: Series, alpha_percents: Sequence[int]) -> DataFrame:
-    """Every row's unfloored ``forecasts``, one per rate. The last row of each ``block`` also has the ``levels``."""
-    blocks = series.padded(panel.select("subsystem_id", "ts", "row_id", "price", F.hour("ts").alias("hour")))
+def _with_starts(blocks: DataFrame, series: Series, alpha_percents: Sequence[int]) -> DataFrame:
+    """Add to each block of a long series one row with its ``start`` states."""
     if series.blocks == 1:
-        started = blocks.withColumn("start", F.lit(None).cast("array<double>"))
-    else:
-        long_blocks = blocks.where(series.is_long).groupBy(*series.groups)
-        effects = long_blocks.applyInArrow(
-            lambda block: _effect(block, alpha_percents),
-            f"subsystem_id bigint, {BLOCK} int, first_price double, effect array<double>",
-        )
-        ordered = effects.repartition("subsystem_id").sortWithinPartitions("subsystem_id", BLOCK)
-        starts = ordered.mapInArrow(_starting_states, f"subsystem_id bigint, {BLOCK} int, start array<double>")
-        started = union_all([blocks, starts]).repartitionById(series.blocks, BLOCK)
-    return started.groupBy(*series.groups).applyInArrow(lambda block: _run(block, alpha_percents), _FORECASTS)
+        return blocks.withColumn("start", F.lit(None).cast("array<double>"))
+    blocks = as_parquet(blocks)
+    long_blocks = blocks.where(series.is_long).groupBy(*series.groups)
+    effects = long_blocks.applyInArrow(
+        lambda block: _effect(block, alpha_percents),
+        f"subsystem_id bigint, {BLOCK} int, first_price double, effect array<double>",
+    )
+    ordered = effects.repartition("subsystem_id").sortWithinPartitions("subsystem_id", BLOCK)
+    starts = ordered.mapInArrow(_starting_states, f"subsystem_id bigint, {BLOCK} int, start array<double>")
+    return union_all([blocks, starts]).repartitionById(series.blocks, BLOCK)
 
 
-def _smooth(state: list[float], prices: Sequence[float], hours: Sequence[int], rate: float) -> Iterator[float]:
-    """Update ``state``, the offsets and then the level, row by row, and yield each row's forecast."""
-    for price, hour in zip(prices, hours):
-        error = price - state[-1] - state[hour]
-        state[-1] += error * rate
-        state[hour] += error * _OFFSET_RATE
-        yield state[-1] + state[(hour + 1) % _HOURS]
+class _Lanes:
+    """The rows of an ordered block, dealt into consecutive lanes that take each step together at all rates.
 
+    A state is the offsets, the level and a 1, so that the effect of any rows on it is a matrix.
+    """
 
-def _effect(block: pa.Table, alpha_percents: Sequence[int]) -> pa.Table:
-    """Per rate, the matrix that takes the block's starting state, followed by a 1, to its final state.
+    def __init__(self, block: pa.Table, alpha_percents: Sequence[int]):
+        n_lanes = min(math.isqrt(len(block)), _MOST_LANES)
+        self.n_rows, self.lane, self.rates = len(block), np.arange(n_lanes), np.array(alpha_percents)[:, None] / 100
+        columns = block["price"].to_numpy(), block["hour"].to_numpy(), np.ones(len(block))
+        self.steps = [np.pad(values, (0, -len(block) % n_lanes)).reshape(n_lanes, -1).T for values in columns]
+
+    def effects(self) -> np.ndarray:
+        """Per lane and rate, the matrix from its starting state to its final one."""
+        maps = np.tile(np.eye(_STATE + 1), (len(self.lane), len(self.rates), 1, 1))
+        for step in zip(*self.steps):
+            self._advance(maps, *step)
+        return maps
+
+    def run(self, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the block's starting state per rate: every row's forecasts, and the final levels."""
+        chained = accumulate(self.effects()[:-1], lambda state, effect: effect @ state, initial=start[:, :, None])
+        states, forecasts = np.array(list(chained)), []
+        for price, hour, is_row in zip(*self.steps):
+            self._advance(states, price, hour, is_row)
+            forecasts.append(states[:, :, _HOURS] + states[self.lane, :, (hour + 1) % _HOURS])
+        return np.stack(forecasts, axis=1).reshape(-1, len(self.rates))[: self.n_rows], states[-1, :, _HOURS, 0]
+
+    def _advance(self, states: np.ndarray, price: np.ndarray, hour: np.ndarray, is_row: np.ndarray) -> None:
+        level, one = states[:, :, _HOURS], states[:, :, _STATE]
+        error = (price[:, None, None] * one - level - states[self.lane, :, hour]) * is_row[:, None, None]
+        level += error * self.rates
+        states[self.lane, :, hour] += error * _OFFSET_RATE
 
-    The rows are dealt into consecutive lanes, whose matrices are built side by side and then multiplied.
-    """
+
+def _effect(block: pa.Table, alpha_percents: Sequence[int]) -> pa.Table:
+    """Per rate, the matrix that takes the block's starting state to its final state."""
     block = block.sort_by(_IN_ORDER)
-    columns = block["price"].to_numpy(), block["hour"].to_numpy(), np.ones(len(block))
-    in_lanes = (np.pad(column, (0, -len(block) % _LANES)).reshape(_LANES, -1).T for column in columns)
-    lane, rates = np.arange(_LANES), np.array(alpha_percents)[:, None] / 100
-    maps = np.tile(np.eye(_STATE + 1), (_LANES, len(rates), 1, 1))
-    level, one = maps[:, :, _HOURS], maps[:, :, _STATE]
-    for price, hour, is_row in zip(*in_lanes):
-        error = (price[:, None, None] * one - level - maps[lane, :, hour]) * is_row[:, None, None]
-        level += error * rates
-        maps[lane, :, hour] += error * _OFFSET_RATE
+    effect = reduce(np.matmul, _Lanes(block, alpha_percents).effects()[::-1])
     first = block.select(["subsystem_id", BLOCK, "price"]).rename_columns({"price": "first_price"}).slice(0, 1)
-    return first.append_column("effect", pa.array([reduce(np.matmul, maps[::-1]).ravel()]))
+    return first.append_column("effect", pa.array([effect.ravel()]))
 
 
 def _starting_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,26 +115,32 @@ def _starting_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for subsystem_id, _, first_price, effect in zip(*batch.columns):
             maps = effect.values.to_numpy().reshape(-1, _STATE + 1, _STATE + 1)
             if subsystem_id != subsystem:
-                subsystem, states = subsystem_id, np.array([[0.0] * _HOURS + [first_price.as_py(), 1.0]] * len(maps))
-            starts.append(states[:, :_STATE].ravel())
+                subsystem, states = subsystem_id, _first_states(first_price, len(maps))
+            starts.append(states.ravel())
             states = np.einsum("rij,rj->ri", maps, states)
         yield batch.select(["subsystem_id", BLOCK]).append_column("start", pa.array(starts, pa.list_(pa.float64())))
 
 
-def _run(group: pa.Table, alpha_percents: Sequence[int]) -> pa.Table:
+def _first_states(first_price: pa.Scalar, n_rates: int) -> np.ndarray:
+    return np.array([[0.0] * _HOURS + [first_price.as_py(), 1.0]] * n_rates)
+
+
+def _error_sums(group: pa.Table, alpha_percents: Sequence[int]) -> pa.Table:
     """Smooth one block, from the starting states that came with it or else from its first price."""
-    block = group.filter(group["start"].is_null()).sort_by(_IN_ORDER)
-    prices, hours = block["price"].to_numpy().tolist(), block["hour"].to_numpy().tolist()
+    block, n_rates = group.filter(group["start"].is_null()).sort_by(_IN_ORDER), len(alpha_percents)
     given = group["start"].drop_null().to_pylist()
-    states = np.reshape(given, (-1, _STATE)).tolist() or [[0.0] * _HOURS + prices[:1] for _ in alpha_percents]
-    runs = (_smooth(state, prices, hours, percent / 100) for state, percent in zip(states, alpha_percents))
-    forecasts = np.column_stack([np.fromiter(run, float) for run in runs])
+    start = np.reshape(given, (n_rates, -1)) if given else _first_states(block["price"][0], n_rates)
+    forecasts, levels = _Lanes(block, alpha_percents).run(start)
+    is_test = block["target"].is_valid().to_numpy()
+    misses = block["target"].drop_null().to_numpy()[:, None] - np.maximum(forecasts[is_test], PRICE_FLOOR)
     return pa.table(
         {
-            "subsystem_id": block["subsystem_id"],
-            "row_id": block["row_id"],
-            "forecasts": pa.ListArray.from_arrays(np.arange(len(block) + 1) * len(states), forecasts.ravel()),
-            "block": np.full(len(block), block[BLOCK][0].as_py() if given else 0, np.int32),
-            "levels": [None] * (len(block) - 1) + [[state[-1] for state in states]],
+            "subsystem_id": pa.repeat(block["subsystem_id"][0], n_rates),
+            "block": np.full(n_rates, block[BLOCK][0].as_py() if given else 0, np.int32),
+            "alpha_percent": np.array(alpha_percents, np.int32),
+            "n": np.full(n_rates, len(misses)),
+            "absolute": np.abs(misses).sum(axis=0),
+            "squared": np.square(misses).sum(axis=0),
+            "level": levels,
         }
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourwatt.functions.cells import log_cell
 from hourwatt.operators.features import HISTORY_ROWS, INPUTS, TEST, TRAIN, in_split, input_array, split_counts
+from hourwatt.operators.groups import join_side
 from hourwatt.operators.series import IS_COPY, PER_SUBSYSTEM, Series
 from hourwatt.session import materialize, small_frame
 
@@ -72,7 +73,7 @@ def _merge_indecisive(values: DataFrame) -> DataFrame:
 
     It can only matter where the train range ends, or where the two distributions might part further inside the cell
     than they do at any cell's end. So few distinct values are left to shuffle, and the result stays exact. The range of
-    a double bounds the number of cells, and with it these windows and the broadcast.
+    a double bounds the number of cells, and with it these windows.
     """
     values = values.withColumn("cell", log_cell(F.col("value")))
     cells = values.groupBy("input", "cell").agg(*split_counts(TRAIN, TEST), F.min("value").alias("least"))
@@ -86,7 +87,7 @@ def _merge_indecisive(values: DataFrame) -> DataFrame:
     widest_inside = F.greatest(F.col("train_to") - F.col("test_from"), F.col("test_to") - F.col("train_from"))
     ends_train = (F.col("n_train") > 0) & ((F.col("train_from") == 0) | (F.col("train_to") == 1))
     stand_in = F.when((widest_inside <= widest_at_an_end) & ~ends_train, F.col("least")).alias("stand_in")
-    merged = values.join(F.broadcast(cells.select("input", "cell", stand_in)), ["input", "cell"], "left")
+    merged = values.join(join_side(cells.select("input", "cell", stand_in)), ["input", "cell"], "left")
     return merged.withColumn("value", F.coalesce("stand_in", "value"))
 
 

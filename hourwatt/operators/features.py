@@ -101,6 +101,13 @@ def model_rows(panel: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFrame:
     return split_by_time(with_features(panel, series, keep_blocks=True).where(is_complete()), series)
 
 
+def with_splits(panel: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFrame:
+    """Like ``model_rows``, but the incomplete rows stay, with a null ``split``, and all rows keep their blocks."""
+    series = series.measured(panel)
+    rows = series.numbered(with_features(panel, series, keep_blocks=True), keep_blocks=True, counting=is_complete())
+    return rows.withColumn("split", F.when(is_complete(), split_label()))
+
+
 def in_split(*names: str) -> Column:
     """Whether a row belongs to one of these splits."""
     return F.col("split").isin(*names)

@@ -19,6 +19,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hourwatt.operators.groups import broadcast_if_small
 from hourwatt.session import materialize, parallelism, small_frame
 
 BLOCK_ROWS_SETTING = "spark.hourwatt.blockRows"
@@ -72,14 +73,17 @@ class Series:
         """The same series in another order."""
         return replace(self, order=order)
 
-    def numbered(self, rows: DataFrame, keep_blocks: bool = False) -> DataFrame:
-        """Add ``position``, counted from 0 within the series, and ``series_rows``, the length of the series."""
+    def numbered(self, rows: DataFrame, keep_blocks: bool = False, counting: Column | None = None) -> DataFrame:
+        """Add ``position``, the number of earlier rows in the series, and ``series_rows``, the number of all.
+
+        With a condition for ``counting``, both count only the rows that meet it.
+        """
         series = self.measured(rows)
-        window = series._window()
-        position = F.row_number().over(window).cast("long") - 1
-        length = F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        window, count = series._window(), F.count("*") if counting is None else F.count_if(counting)
+        position = count.over(window.rowsBetween(Window.unboundedPreceding, -1))
+        length = count.over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         if series.blocks > 1:
-            rows = series._with_other_blocks(rows, {"rows": F.count("*")}, F.sum)
+            rows = series._with_other_blocks(rows, {"rows": count}, F.sum)
             position += F.zeroifnull("_before_rows")
             length = F.coalesce("_whole_rows", length)
         result = rows.withColumns({"position": position, "series_rows": length}).drop("_before_rows", "_whole_rows")
@@ -159,7 +163,7 @@ class Series:
             return F.floor(index / size).cast("int")
 
         with_copies = (
-            ranged.join(F.broadcast(offsets), BLOCK)
+            ranged.join(broadcast_if_small(offsets, len(counts)), BLOCK)
             .withColumn(BLOCK, F.explode(F.sequence(block_at(-after), block_at(before))))
             .select(*rows.columns, BLOCK, (F.col(BLOCK) != block_at(0)).alias(IS_COPY))
         )
@@ -173,7 +177,8 @@ class Series:
         if not self.keys:
             return "true"
         key_hash = f"xxhash64({', '.join(self.keys)})"
-        hashes = [row[0] for row in lengths.where(F.col("count") > limit).selectExpr(key_hash).collect()]
+        long_series = lengths.where(F.col("count") > limit).selectExpr(key_hash)
+        hashes = [row[0] for row in long_series.take(_MAX_NAMED_SERIES + 1)]
         return f"{key_hash} IN ({', '.join(map(str, hashes))})" if len(hashes) <= _MAX_NAMED_SERIES else "true"
 
     def _long_in_blocks(self, rows: DataFrame, with_slots: bool = False) -> DataFrame:
@@ -198,7 +203,7 @@ class Series:
     ) -> DataFrame:
         """Add each block total combined over the series' earlier blocks (``_before_*``) and all of them (``_whole_*``).
 
-        Both are null for a series that lies in one block. At most two series reach out of any block, so the broadcast
+        Both are null for a series that lies in one block. At most two series reach out of any block, so the joined side
         holds at most two rows per block.
         """
         if BLOCK in rows.columns:
@@ -220,7 +225,7 @@ class Series:
             .where(F.col("_spanned") > 1)
         )
         same_group = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in self.groups))
-        completed = rows.join(F.broadcast(shared), same_group, "left")
+        completed = rows.join(broadcast_if_small(shared, 2 * self.blocks), same_group, "left")
         return completed.drop("_spanned", *(f"_of_{name}" for name in self.groups))
 
     def _running(
