@@ -9,7 +9,7 @@ from hourwatt.operators.groups import union_all
 from hourwatt.operators.series import PER_SUBSYSTEM, SINGLE_SERIES
 from hourwatt.plans.feeds import as_load, as_prices
 from hourwatt.session import new_folder
-from hourwatt.sources.export import export_splits, read_split
+from hourwatt.sources.export import export_splits, next_export, read_split
 from hourwatt.sources.feature_store import FeatureStore
 from hourwatt.sources.feeds import read_feeds
 from hourwatt.sources.inputs import read_panel
@@ -51,9 +51,9 @@ def chronological_split_single_series(spark: SparkSession, data_dir: str) -> Dat
 def design_matrix(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export every feature row's 19 ordered inputs and its label by split, and read them back.
 
-    The export goes to the store's folder ``design_matrix``, which must not exist yet.
+    Each run writes the next numbered folder under the store's ``design_matrix``, so none is in the way of a rerun.
     """
-    folder = f"{store or new_folder(spark)}/design_matrix"
+    folder = next_export(spark, f"{store or new_folder(spark)}/design_matrix")
     export_splits(features.model_rows(read_panel(spark, data_dir)), folder)
     return union_all(read_split(spark, folder, split) for split in features.SPLITS)
 

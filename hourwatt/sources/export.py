@@ -12,8 +12,14 @@ _SCHEMA = "row_id bigint, subsystem_id bigint, ts timestamp_ntz, split string, f
 _COLUMNS = ("row_id", "subsystem_id", "ts", "split", "features", "label")
 
 
+def next_export(spark: SparkSession, parent: str) -> str:
+    """The folder after the highest numbered one in ``parent``."""
+    numbers = [int(name) for name in storage.list_names(spark, parent) if name.isdigit()]
+    return f"{parent}/{max(numbers, default=0) + 1:06d}"
+
+
 def export_splits(rows: DataFrame, folder: str) -> None:
-    """Write model rows to a new folder: one subfolder per split, and the input names in ``_inputs.json``."""
+    """Write model rows to a new folder, one subfolder per split. The input names in ``_inputs.json`` complete it."""
     matrix = rows.withColumns({"features": input_array(), "label": F.col("target")}).select(*_COLUMNS)
     matrix.write.partitionBy("split").parquet(folder)
     storage.publish_text(rows.sparkSession, f"{folder}/_inputs.json", json.dumps(INPUTS))
