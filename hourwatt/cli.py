@@ -5,6 +5,7 @@ import inspect
 import logging
 import time
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from hourwatt.models.ensemble import ModelStore
 from hourwatt.operators.series import PER_SUBSYSTEM
 from hourwatt.plans import baselines, features, feeds, files, loading, market, records, runs, streams, training
 from hourwatt.session import build_session
+from hourwatt.sources.formats import USUAL_FORMATS, Formats
 from hourwatt.sources.records import PAGE_RECORDS, SERVICE_ADDRESS, RecordStore, request_records
 from hourwatt.streaming.live import LiveTable
 
@@ -45,13 +47,25 @@ def _years(options: argparse.Namespace) -> range:
     return range(options.first_year, years_through(options.last_year).stop)
 
 
+def _formats(options: argparse.Namespace) -> Formats:
+    return Formats.from_json(Path(options.formats).read_text()) if options.formats else USUAL_FORMATS
+
+
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
-    years = _years(options)
-    series = runs.ALL_FILES_AS_ONE if options.single_series else PER_SUBSYSTEM
-    addresses = dict(options.address) if options.address else None
-    backtest = runs.backtest_from_files(spark, options.data, options.store, years, series, addresses, strict=True)
+    backtest = runs.backtest_from_files(
+        spark,
+        options.data,
+        options.store,
+        _years(options),
+        series=runs.ALL_FILES_AS_ONE if options.single_series else PER_SUBSYSTEM,
+        addresses=dict(options.address) if options.address else None,
+        strict=True,
+        formats=_formats(options),
+        local_only=options.local_only,
+        region=options.region,
+    )
     if backtest.model is None:
-        raise ValueError("the files give no train rows; if they have no numeric subsystem ids, use --single-series")
+        raise ValueError("the files give no train rows; without numeric subsystem ids, use --formats")
     ModelStore(spark, options.store).publish(backtest.model)
     runs.publish_forecasts(spark, options.store, backtest).errors().show()
 
@@ -63,7 +77,7 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    offered = {"store": options.store, "years": _years(options), "year": options.year}
+    offered = {"store": options.store, "years": _years(options), "year": options.year, "formats": _formats(options)}
     arguments = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     if "year" in arguments and options.year is None:
         raise ValueError(f"{options.job} needs --year")
@@ -98,7 +112,10 @@ def _parser() -> argparse.ArgumentParser:
 
     forecast = command("forecast", _forecast, "load yearly files, train, and publish the model and its test forecasts")
     forecast.add_argument("data", help="folder with the yearly CSV files, or with the archive tables")
-    forecast.add_argument("--single-series", action="store_true", help="ignore subsystems")
+    forecast.add_argument("--local-only", action="store_true", help="use whichever local files are there, and no others")
+    scope = forecast.add_mutually_exclusive_group()
+    scope.add_argument("--single-series", action="store_true", help="ignore subsystems")
+    scope.add_argument("--region", help="forecast only this subsystem")
     forecast.add_argument(
         "--address", nargs=2, action="append", metavar=("DATASET", "TEMPLATE"), help="URL or path with {year}"
     )
@@ -114,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (forecast, run):
         subparser.add_argument("--first-year", type=int, default=FIRST_YEAR, help="of the yearly files to read")
         subparser.add_argument("--last-year", type=int, help="default: the current year")
+        subparser.add_argument("--formats", metavar="FILE", help="JSON settings for files in other formats")
         subparser.add_argument("--repeat", type=float, metavar="SECONDS", help="run again after this pause, for ever")
     for subparser in (dashboard, run):
         subparser.add_argument("--output", help="new Parquet folder for the result; default: print its first rows")

@@ -4,13 +4,17 @@ Spaces around a value are ignored. Every reader gives null for what it cannot re
 and time zone; ``reading_state`` then tells a missing value from junk.
 """
 
+from collections.abc import Sequence
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourwatt.functions.clock import add_hours
+from hourwatt.functions.clock import add_hours, timestamp
 
 # 308 digits before the point is the most that always fits a double.
 _PLAIN_NUMBER = r"^[+-]?0*[0-9]{1,308}(?:\.[0-9]+)?\z"
+_FREE_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # These patterns fix the shape of a time. The cast then refuses impossible dates and times of day.
 _TIME_OF_DAY = r"(?:[ T]\d\d:\d\d:\d\d|[ T]\d\d:\d\d|)\z"
@@ -37,8 +41,13 @@ def plain_number(text: Column) -> Column:
 
 def decimal_comma(text: Column) -> Column:
     """A number with points for thousands and a comma for decimals: ``1.234,5`` is 1234.5, and ``61.07`` is 6107."""
-    ungrouped = F.replace(F.trim(text), F.lit("."), F.lit(""))
-    return _double(F.replace(ungrouped, F.lit(","), F.lit(".")))
+    return _double(_with_point(F.trim(text)))
+
+
+def free_number(text: Column, decimal_mark: Literal["point", "comma"]) -> Column:
+    """A finite number with a known decimal mark, which may have an exponent or no leading digit: ``1.5e3``, ``.5``."""
+    text = _with_point(F.trim(text)) if decimal_mark == "comma" else F.trim(text)
+    return finite(F.when(text.rlike(_FREE_NUMBER), text.try_cast("double")))
 
 
 def number(text: Column, uses_comma: Column) -> Column:
@@ -46,6 +55,10 @@ def number(text: Column, uses_comma: Column) -> Column:
     return F.when(uses_comma, decimal_comma(text)).otherwise(plain_number(text))
 
 
+def _with_point(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
+
+
 def _double(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
 
@@ -62,6 +75,15 @@ def mixed_timestamp(text: Column) -> Column:
     )
 
 
+def patterned_time(text: Column, patterns: Sequence[str]) -> Column:
+    """A time in the years 1000 to 9999, by the first of these Spark datetime patterns that fits."""
+    # Only the parser for instants can fail quietly. Read at UTC, its result converts back without loss.
+    in_utc = F.concat(F.trim(text), F.lit(" +0000"))
+    instant = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{pattern} Z")) for pattern in patterns))
+    moment = F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp("1970-01-01"))
+    return F.when(F.year(moment).between(1000, 9999), moment)
+
+
 def timestamp_from_parts(year_month: Column, day: Column, hour: Column) -> Column:
     """Midnight of the date given as ``YYYYMM`` and day, plus ``hour`` hours, so hour 24 is the next midnight.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwatt.datasets import DAILY
-from hourwatt.operators.groups import all_present, computed_once, first_per_key, last_per_key, union_all
+from hourwatt.operators.groups import all_present, computed_once, first_per_key, join_side, last_per_key, union_all
 from hourwatt.operators.series import PER_SUBSYSTEM, Series
 from hourwatt.session import as_parquet
 
@@ -151,6 +151,16 @@ def unify(readings: DataFrame, series: Series = PER_SUBSYSTEM, carried: Sequence
     return assemble_panel(*parts, measured)
 
 
+def serve_every_series(readings: DataFrame, shared: Sequence[str], series: Series = PER_SUBSYSTEM) -> DataFrame:
+    """Replace the keyless readings of the ``shared`` datasets by their value at each price's series and time."""
+    is_shared, as_one = F.col("dataset").isin(*shared), Series((), series.order)
+    hours = price_rows(readings, series).select(*series.keys, "ts")
+    common = first_daily_readings(readings.where(is_shared), as_one), mean_load(readings.where(is_shared), as_one)
+    in_force = with_conditions(hours.select("ts").distinct(), *common, as_one).withColumnRenamed("demand", "load")
+    values = join_side(in_force.unpivot("ts", list(shared), "dataset", "value"))
+    return union_all([readings.where(~is_shared), hours.join(values, "ts")])
+
+
 def side_by_side(readings: DataFrame, series: Series = PER_SUBSYSTEM) -> DataFrame:
     """The full outer alignment of the four series: nothing is filled or dropped, and only price repeats a time.
 

@@ -5,6 +5,7 @@ holds the lines of all files in one DataFrame, beside a small list of the files.
 out once per file and broadcast, which is bounded by one file per dataset, origin and year.
 """
 
+import csv
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -22,6 +23,8 @@ SEPARATOR = ";"
 LINE_COLUMNS = ("file_id", "line_id", "dataset", "origin", "file_year")
 
 _FILE_COLUMNS = "file_id bigint, dataset string, origin string, file_year int"
+# A cell and the separator after it. A cell that is not properly quoted is taken as it stands.
+_QUOTED_CELL = rf'("(?:[^"]++|"")*+"|[^{SEPARATOR}]*+){SEPARATOR}'
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,7 @@ class SourceFile:
     file_name: str
     status: str
     header: str | None
+    quoted: bool = False
 
     @property
     def readable(self) -> bool:
@@ -42,6 +46,8 @@ class SourceFile:
 
     @property
     def names(self) -> list[str]:
+        if self.quoted and self.header:
+            return next(csv.reader([self.header], delimiter=SEPARATOR))
         return self.header.split(SEPARATOR)
 
     def slots(self, names: Iterable[str]) -> list[int]:
@@ -119,7 +125,10 @@ class Archive:
             lambda file: (file.header, len(file.names), file.slots(wanted(file))),
         )
         lines = self.lines.where(F.col("file_id").isin([file.file_id for file in self.readable]))
-        split = lines.join(F.broadcast(layouts), "file_id").withColumn("cells", F.split("line", SEPARATOR))
+        cells = F.split("line", SEPARATOR)
+        if quoted := [file.file_id for file in self.readable if file.quoted]:
+            cells = F.when(F.col("file_id").isin(quoted), _unquoted_cells(F.col("line"))).otherwise(cells)
+        split = lines.join(F.broadcast(layouts), "file_id").withColumn("cells", cells)
         kind = (
             F.when(F.trim("line") == "", "blank")
             .when(F.col("line") == F.col("header"), "header")
@@ -144,6 +153,14 @@ class Archive:
         return overlong.select(*LINE_COLUMNS, "line", F.col("kind").alias("reason"))
 
 
+def _unquoted_cells(line: Column) -> Column:
+    def unquoted(text: Column) -> Column:
+        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.like('"%"'), inner).otherwise(text)
+
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_QUOTED_CELL)), unquoted)
+
+
 def cell(index: int) -> Column:
     """The text of the ``index``-th wanted column. It is null if empty, beyond a short line or not in the header."""
     return F.expr(f"nullif(get(cells, get(slots, {index:d})), '')")

@@ -3,9 +3,11 @@
 import io
 from datetime import date, datetime
 from itertools import product
+from unittest.mock import patch
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import PySparkException
 
 from hourwatt import cli
 from hourwatt.datasets import DATASETS, REMOTE, years_through
@@ -105,7 +107,24 @@ def test_line_order_survives_reading_a_file_in_many_splits(spark, tmp_path):
     (tmp_path / "pld_horario_2021.csv").write_text("\n".join(["PLD_HORA", *lines]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         archive = price_files(CsvFiles(spark, str(tmp_path)), [2021])
-    assert [line for _, line in tuples(archive.lines, "line_id", "line")] == lines
+        in_many_splits = tuples(archive.lines, "line_id", "line")
+    assert [line for _, line in in_many_splits] == lines
+    assert tuples(price_files(CsvFiles(spark, str(tmp_path)), [2021]).lines, "line_id", "line") == in_many_splits
+    with pytest.raises(PySparkException, match="has changed since it was opened"):
+        tuples(archive.lines)
+
+
+def test_stored_files_are_read_in_place_and_only_if_needed(source):
+    archive = source.open("local", DATASETS, [2024]).select(datasets=["load"])
+    opened = [name.rpartition("/")[2] for name in archive.data_lines().inputFiles() if name.endswith(".csv")]
+    assert opened == ["CURVA_CARGA_2024.csv"]
+
+
+def test_a_skipped_file_is_not_fetched(source):
+    with patch.object(CsvFiles, "open", autospec=True, side_effect=CsvFiles.open) as opening:
+        fetch_years(source, [2023, 2024])
+    requested = [(name, year) for call in opening.call_args_list for name, year in product(*call.args[2:])]
+    assert requested == [("storage", 2023), ("storage", 2024), ("inflow", 2024), ("load", 2024)]
 
 
 def fake_publisher(pages, serves_ranges):
