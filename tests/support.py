@@ -63,6 +63,18 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, the list holds how many rows each stage that ran meanwhile has read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first, counts = context.dagScheduler().numTotalJobs(), []
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts += [context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
