@@ -1,5 +1,6 @@
 """The jobs that train or apply boosted trees, against brute force and on held-out accuracy."""
 
+from dataclasses import replace
 from datetime import timedelta
 from unittest.mock import patch
 
@@ -10,13 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourwatt.models import recursive
-from hourwatt.models.backtest import walk_forward
+from hourwatt.models.backtest import Backtest
 from hourwatt.models.ensemble import ModelStore, Settings
 from hourwatt.models.inspection import permutation_importance, scrambled_inputs
 from hourwatt.models.per_subsystem import SubsystemModels
+from hourwatt.models.promotion import promote
 from hourwatt.operators.features import INPUTS, model_rows
 from hourwatt.plans import baselines_sql, features_sql, feeds_sql, training
 from hourwatt.sources.inputs import SCHEMAS, read_panel
+from hourwatt.sources.table import Table
 from tests.support import assert_same_rows, frame, run_sql, sample_data, tuples
 
 FLOOR = 61.07
@@ -76,9 +79,12 @@ def test_errors_agree_with_the_scored_rows(spark, awkward_data, scored):
     assert list(errors["baseline_mae"]) == pytest.approx(list(baseline.groupby("subsystem_id")["abs_error"].mean()))
 
 
-def test_the_model_halves_the_baselines_error_on_held_out_hours(spark):
-    errors = frame(training.train_and_evaluate(spark, sample_data("sf0.01")))
+def test_on_held_out_hours_the_model_is_accurate_well_ranged_and_led_by_price(spark, tmp_path):
+    arguments = spark, sample_data("sf0.01"), str(tmp_path)
+    errors = frame(training.train_and_evaluate(*arguments))
     assert (errors["mae"] * errors["n_test"]).sum() < 0.5 * (errors["baseline_mae"] * errors["n_test"]).sum()
+    assert 0.75 <= frame(training.forecast_intervals(*arguments))["covered"].mean() <= 0.98
+    assert training.feature_importance(*arguments).where("place = 1").first().feature.startswith("price")
 
 
 def test_the_curve_marks_the_kept_round(spark, awkward_data, model):
@@ -100,7 +106,7 @@ def test_tuning_stores_the_winner_on_validation(spark, awkward_data, model, tmp_
 
 
 def test_walk_forward_folds_move_by_tenths(spark, awkward_data, scored):
-    folds = frame(walk_forward(read_panel(spark, awkward_data))).set_index("fold").sort_index()
+    folds = frame(training.walk_forward_backtest(spark, awkward_data)).set_index("fold").sort_index()
     lengths = scored["subsystem_id"].value_counts()
     for fold, row in folds.iterrows():
         cuts = [(lengths * (fold + tenths) // 10).sum() for tenths in (5, 6, 7)]
@@ -129,7 +135,9 @@ def test_a_subsystem_gets_the_same_model_from_the_cluster_as_alone_in_one_task(s
         return tuples(rows.where("subsystem_id = 1")), stored.load(1).to_record()
 
     panel = read_panel(spark, awkward_data)
-    assert train(panel, task_rows=400) == train(panel.where("subsystem_id = 1"), task_rows=None)
+    alone = train(panel.where("subsystem_id = 1"), task_rows=None)
+    with patch("hourwatt.models.per_subsystem._ROWS_PER_FITTING_TASK", 200):
+        assert train(panel, task_rows=400) == alone
 
 
 @pytest.mark.usefixtures("small_blocks")
@@ -223,3 +231,32 @@ def test_new_hours_continue_the_history_and_are_stored_once(spark, awkward_data,
     for _ in range(2):
         actual = training.score_new_hours(spark, awkward_data, store)
         assert_same_rows(actual, pd.concat(expected)[actual.columns])
+
+
+def test_a_retrained_model_is_judged_on_the_history_with_its_new_hours(spark, awkward_data, model, tmp_path):
+    ModelStore(spark, str(tmp_path)).publish(model)
+    [decision] = training.promote_model(spark, awkward_data, str(tmp_path)).collect()
+    is_new = "ts > ALL (SELECT ts FROM panel_snapshot old WHERE old.subsystem_id = fresh.subsystem_id)"
+    whole = f"FROM panel_snapshot UNION ALL BY NAME FROM ({feeds_sql.PANEL}) fresh WHERE {is_new}"
+    rows = frame(run_sql(features_sql.model_rows_of(whole), awkward_data))
+
+    def error(split, forecaster=None):
+        part = rows[rows["split"] == split]
+        forecast = forecaster.predict(part[list(INPUTS)].to_numpy(float)) if forecaster else part["price"]
+        return np.sqrt(np.mean((part["target"] - forecast.clip(FLOOR)) ** 2))
+
+    serving = ModelStore(spark, str(tmp_path)).load()
+    assert list(decision[:3]) == list(rows["split"].value_counts()[["train", "validation", "test"]])
+    assert decision.stored_rmse == pytest.approx(error("validation", model))
+    assert decision.baseline_rmse == pytest.approx(error("validation"))
+    assert decision.promoted == (decision.candidate_rmse < min(decision.stored_rmse, decision.baseline_rmse))
+    assert decision.promoted == (serving.n_train == decision.n_train)
+    assert decision[-2:] == pytest.approx((error("test", serving), error("test")))
+
+
+def test_a_candidate_must_beat_both_the_baseline_and_the_stored_model(spark, awkward_data, model, tmp_path, caplog):
+    rows, store = model_rows(read_panel(spark, awkward_data)), str(tmp_path)
+    candidates = [None, replace(model, base=model.base + 500), model, model]
+    assert [promote(spark, store, Backtest(rows, c)).first().promoted for c in candidates] == [False, False, True, False]
+    assert ModelStore(spark, store).table.manifest().version == 1 and caplog.text.count("was rejected") == 3
+    assert Table(spark, f"{store}/model_decisions").read().count() == 4

@@ -10,6 +10,7 @@ from hourwatt.errors import JunkError
 from hourwatt.functions.scoring import floored
 from hourwatt.operators import features
 from hourwatt.plans import feeds
+from hourwatt.plans.features import design_matrix
 from hourwatt.session import small_frame
 from hourwatt.sources.export import export_splits, input_names, read_split
 from hourwatt.sources.table import Table
@@ -54,6 +55,12 @@ def test_each_exported_split_can_be_read_alone(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/split=train").count() == 24
 
 
+def test_the_export_can_be_rerun_after_a_stop(spark, awkward_data, tmp_path):
+    (tmp_path / "design_matrix" / "000001").mkdir(parents=True)
+    assert design_matrix(spark, awkward_data, str(tmp_path)).count() > 0
+    assert input_names(spark, f"{tmp_path}/design_matrix/000002") == list(features.INPUTS)
+
+
 @pytest.fixture
 def feed_data(tmp_path):
     """Three prices with their load. The junk price is made up for the test."""

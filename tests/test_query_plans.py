@@ -4,8 +4,13 @@ import re
 
 import pytest
 
-from hourwatt.plans import baselines, features, feeds
-from tests.support import sample_data
+from hourwatt.models.backtest import Backtest
+from hourwatt.models.ensemble import Settings
+from hourwatt.models.recursive import errors_by_step
+from hourwatt.operators.series import BLOCK
+from hourwatt.plans import baselines, features, feeds, loading
+from hourwatt.sources.inputs import read_panel
+from tests.support import data_folder, hour, rows_scanned, sample_data
 
 
 @pytest.fixture
@@ -42,3 +47,36 @@ def test_unused_features_are_not_computed(plan_of):
 def test_one_long_series_is_never_sorted_in_one_partition(plan_of, job):
     windows = re.findall(r"windowspecdefinition\(([^(]*ts#[^(]*)", plan_of(job))
     assert windows and all(window.startswith("_block") for window in windows)
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize(("n_hours", "is_split"), [(50, False), (600, True)])
+def test_the_panel_reads_each_feed_once_and_splits_a_series_by_its_hours(spark, tmp_path, capsys, n_hours, is_split):
+    times = [hour(number) for number in range(n_hours)]
+    prices = [(i, 1, 202401, ts.day, ts.hour, "70", ts) for i, ts in enumerate(times)]
+    load = [(200 * i + area, 1, area, str(ts), 5.0, ts) for i, ts in enumerate(times) for area in range(200)]
+    with rows_scanned(spark) as counts:
+        panel = feeds.unified_panel(spark, data_folder(tmp_path, price_hourly=prices, load_hourly=load))
+        assert len(panel.collect()) == n_hours
+    assert len(load) < sum(counts) < 1.2 * len(load)
+    panel.explain()
+    assert (BLOCK in capsys.readouterr().out) == is_split
+
+
+def test_backtests_score_only_test_rows_and_never_join_the_panel_to_itself(spark, plan_of):
+    panel = read_panel(spark, sample_data("sf0.001"))
+    backtest = Backtest.run(panel, settings=Settings(max_rounds=1))
+    with rows_scanned(spark) as counts:
+        n_test = len(backtest.scored().collect())
+    assert sum(counts) == n_test > 0
+    for job in (baselines.smoothing_baseline, lambda *_: errors_by_step(panel, backtest.model)):
+        plan = plan_of(job)
+        assert count("Scan parquet", plan) == 1 and "Join" not in plan
+
+
+def test_the_snapshot_is_scanned_in_time_order_and_only_for_the_years_asked(spark, tmp_path):
+    rows = loading.scan_snapshot(spark, sample_data("sf0.001"), str(tmp_path)).collect()
+    assert rows == sorted(rows, key=lambda row: (row.ts, row.row_id)) and rows[0].ts.year < rows[-1].ts.year == 2024
+    pruned = loading.scan_snapshot(spark, sample_data("sf0.001"), str(tmp_path), years=[2024])
+    assert pruned.collect() == [row for row in rows if row.ts.year == 2024]
+    assert all("period=2024" in name for name in pruned.inputFiles())

@@ -26,11 +26,14 @@ def test_forecasts_and_dashboard_agree(spark, tmp_path):
     assert forecasts["prediction"].min() >= 61.07
     assert miss.mean() < 0.5 * (test["target"] - train["target"].mean()).abs().mean()
 
+    assert miss.mean() < (test["target"] - test["price"].clip(lower=61.07)).abs().mean()
+
     recent = forecasts.groupby("subsystem_id").tail(48).rename(columns={"target": "actual"})
     chart = runs.dashboard_recent_forecasts(spark, data_dir, window=48)
     recent["position"] = recent.groupby("subsystem_id").cumcount().astype("int32")
     assert_same_rows(chart, recent[chart.columns])
     cards = frame(Dashboard(spark, str(tmp_path)).cards(48)).sort_values("subsystem_id")
+    assert_same_rows(runs.dashboard_kpis(spark, data_dir, window=48), cards)
     assert list(cards["mae"]) == pytest.approx(list(miss.groupby(forecasts["subsystem_id"]).mean()))
     assert list(cards["recent_mean"]) == pytest.approx(list(recent.groupby("subsystem_id")["prediction"].mean()))
 
