@@ -79,18 +79,42 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return kept.drop(stays)
 
 
-def _memberships(corpus: Corpus, shingle_words: int, threshold: float) -> DataFrame:
+def count_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Add ``n_links``: with how many other documents ``link_near_duplicates`` links each one directly.
+
+    Equal sets are counted without being paired. Different ones are, so unlike the components this costs a verification
+    for every link within a group of near copies. A repeated row is one document.
+    """
+    corpus = Corpus.of(docs)
+    sets, distinct, least = _sets(corpus, shingle_words, threshold)
+    postings = _postings(distinct)
+    meetings = postings.join(postings.withColumnRenamed("entry", "other"), "token").where("entry.node < other.node")
+    links = _verified(_candidates(meetings, F.col("entry"), F.col("other"), least), distinct)
+    copies = stored(sets.groupBy("fingerprint").count().join(distinct.select("fingerprint", "node"), "fingerprint"))
+    ends = links.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("own", "node")).join(copies, "node")
+    partners = ends.groupBy(F.col("own").alias("node")).agg(F.sum("count").alias("others"))
+    totals = copies.join(partners, "node", "left").selectExpr("fingerprint", "count - 1 + zeroifnull(others) AS n_links")
+    counts = sets.join(stored(totals), "fingerprint").select(*ADDRESS, "n_links")
+    return corpus.attach(stored(counts)).withColumn("n_links", F.zeroifnull("n_links"))
+
+
+def _sets(corpus: Corpus, shingle_words: int, threshold: float) -> tuple[DataFrame, DataFrame, Fraction]:
+    """All sets, the distinct ones among those that may have a link, and the threshold as a fraction."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle has at least one word, and the threshold is above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
     sets = stored(_ordered_sets(corpus, shingle_words, least))
-    open_sets = sets.where("fingerprint IS NOT NULL")
+    equal_sets = sets.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     contents = (F.any_value(name).alias(name) for name in ("size", "tokens", "prefix"))
-    distinct = stored(open_sets.groupBy("fingerprint").agg(F.min("node").alias("node"), *contents))
-    roots = distinct.select("fingerprint", "node").join(_components(distinct, least), "node", "left")
-    roots = roots.select("fingerprint", F.coalesce("root", "node").alias("root"))
+    return sets, stored(equal_sets.agg(F.min("node").alias("node"), *contents)), least
+
 
-    members = open_sets.select("node", "fingerprint", F.struct(*ADDRESS).alias("address")).join(roots, "fingerprint")
+def _memberships(corpus: Corpus, shingle_words: int, threshold: float) -> DataFrame:
+    sets, distinct, least = _sets(corpus, shingle_words, threshold)
+    roots = distinct.select("fingerprint", "node").join(_components(distinct, least), "node", "left")
+    # Once stored, this side gets a shuffle of its own, which lets adaptive execution split a flood of copies.
+    roots = stored(roots.select("fingerprint", F.coalesce("root", "node").alias("root")))
+    members = sets.select("node", "fingerprint", F.struct(*ADDRESS).alias("address")).join(roots, "fingerprint")
     firsts = with_group_min(members, ["root"], "address", "first").select("node", "first")
     first = F.coalesce("first", F.struct(*ADDRESS))
     return sets.join(firsts, "node", "left").select(
@@ -197,13 +221,18 @@ def _describe(node: int, size: int, shared: np.ndarray, least: Fraction) -> tupl
     return fingerprint, shared.tobytes(), shared[:n_prefix]
 
 
-def _components(sets: DataFrame, least: Fraction) -> DataFrame:
-    """``node`` and ``root`` for the sets that are linked to one with a lower node."""
+def _postings(sets: DataFrame) -> DataFrame:
+    """Each ``token`` of each prefix, with an ``entry``: its position in the set, the set's node, and the set's size."""
     n_own = F.col("size") - (F.length("tokens") / 8).cast("long")
     postings = sets.select("node", "size", n_own.alias("n_own"), F.posexplode("prefix").alias("place", "token"))
     entry = F.struct((F.col("n_own") + F.col("place")).alias("position"), "node", "size").alias("entry")
+    return postings.select("token", entry)
+
+
+def _components(sets: DataFrame, least: Fraction) -> DataFrame:
+    """``node`` and ``root`` for the sets that are linked to one with a lower node."""
     # The most central set of a token is the one with the fewest rarer shingles.
-    postings = with_group_min(postings.select("token", entry), ["token"], "entry", "centre")
+    postings = with_group_min(_postings(sets), ["token"], "entry", "centre")
     postings = stored(postings.where("entry.node != centre.node"))
     tried = stored(_candidates(postings, F.col("entry"), F.col("centre"), least))
     links = stored(_verified(tried, sets))

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hourwatt.llm.jaccard import least_difference, link_near_duplicates, overlaps
+from hourwatt.llm.jaccard import count_links, least_difference, link_near_duplicates, overlaps
 from tests.llm.support import AS_IF_LARGE, documents, edited, lowered, odd_corpus, prose, spaced_words
 from tests.support import session_settings
 
@@ -22,13 +22,17 @@ def shingles(text, length):
     return {tuple(words[i : i + length]) for i in range(max(len(words) - length + 1, 1))} - {()}
 
 
+def are_similar(x, y, threshold):
+    common = len(x & y)
+    return common > 0 and Fraction(common, len(x) + len(y) - common) >= Fraction(str(threshold))
+
+
 def brute_force(rows, length, threshold):
     """For each (id, text): the size of its set and the least id of its component."""
     sets = {row: shingles(row[1], length) for row in rows}
     groups = {row: {row} for row in sets}
     for a, b in combinations(sets, 2):
-        common = len(sets[a] & sets[b])
-        if common and Fraction(common, len(sets[a]) + len(sets[b]) - common) >= Fraction(str(threshold)):
+        if are_similar(sets[a], sets[b], threshold):
             merged = groups[a] | groups[b]
             groups |= dict.fromkeys(merged, merged)
     least = {row: min((i for i, _ in groups[row]), key=lambda i: math.inf if i is None else i) for row in sets}
@@ -57,6 +61,13 @@ def test_components_match_all_pairs(spark, length, threshold, scale):
     assert all(row.is_first == (row.doc_id == row.component_id) for row in found)
 
 
+def test_link_counts_match_all_pairs(spark):
+    rows = odd_corpus() + families()
+    sets = {row: shingles(row[1], 5) for row in rows}
+    expected = {a: sum(a != b and are_similar(sets[a], sets[b], 0.8) for b in sets) for a in sets}
+    assert {row[:2]: row.n_links for row in count_links(documents(spark, rows)).collect()} == expected
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{i}" for i in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
