@@ -3,12 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hourwatt.sources import storage
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings these jobs run best under. Any other session works too."""
@@ -38,8 +42,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/hourwatt-{uuid.uuid4().hex}"
+    """An unused path in this run's own part of the shared folder, which is removed when the run ends."""
+    return f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@cache
+def _run_folder(context: SparkContext, shared: str) -> str:
+    folder = f"{shared}/hourwatt-{uuid.uuid4().hex}"
+    storage.make_scratch_folder(context, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession | SparkContext, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -47,6 +48,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer has published {path}")
 
 
+def make_scratch_folder(context: SparkContext, path: str) -> None:
+    """Create a new folder that is deleted, with all that is then in it, when this process ends."""
+    filesystem, location = _locate(context, path)
+    if filesystem.exists(location):
+        raise FileExistsError(path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a file or folder, if it is there. This is only for what the running process has created itself."""
     filesystem, location = _locate(spark, path)

@@ -132,7 +132,7 @@ def test_a_stopped_merge_is_completed_by_a_rerun(spark, tmp_path):
 
 
 def test_new_folders_lie_in_the_shared_folder(spark):
-    assert Path(new_folder(spark)).parent == Path(shared_folder(spark))
+    assert Path(new_folder(spark)).parents[1] == Path(shared_folder(spark))
 
 
 def test_a_cluster_must_name_its_shared_folder():
