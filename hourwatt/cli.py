@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
 
     forecast = command("forecast", _forecast, "load yearly files, train, and publish the model and its test forecasts")
     forecast.add_argument("data", help="folder with the yearly CSV files, or with the archive tables")
-    forecast.add_argument("--local-only", action="store_true", help="use whichever local files are there, and no others")
+    forecast.add_argument("--local-only", action="store_true", help="use only whichever local files are there")
     scope = forecast.add_mutually_exclusive_group()
     scope.add_argument("--single-series", action="store_true", help="ignore subsystems")
     scope.add_argument("--region", help="forecast only this subsystem")

@@ -257,6 +257,7 @@ def test_a_retrained_model_is_judged_on_the_history_with_its_new_hours(spark, aw
 def test_a_candidate_must_beat_both_the_baseline_and_the_stored_model(spark, awkward_data, model, tmp_path, caplog):
     rows, store = model_rows(read_panel(spark, awkward_data)), str(tmp_path)
     candidates = [None, replace(model, base=model.base + 500), model, model]
-    assert [promote(spark, store, Backtest(rows, c)).first().promoted for c in candidates] == [False, False, True, False]
+    decisions = [promote(spark, store, Backtest(rows, candidate)).first() for candidate in candidates]
+    assert [decision.promoted for decision in decisions] == [False, False, True, False]
     assert ModelStore(spark, store).table.manifest().version == 1 and caplog.text.count("was rejected") == 3
     assert Table(spark, f"{store}/model_decisions").read().count() == 4
