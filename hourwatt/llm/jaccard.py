@@ -93,7 +93,8 @@ def count_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8)
     copies = stored(sets.groupBy("fingerprint").count().join(distinct.select("fingerprint", "node"), "fingerprint"))
     ends = links.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("own", "node")).join(copies, "node")
     partners = ends.groupBy(F.col("own").alias("node")).agg(F.sum("count").alias("others"))
-    totals = copies.join(partners, "node", "left").selectExpr("fingerprint", "count - 1 + zeroifnull(others) AS n_links")
+    n_links = (F.col("count") - 1 + F.zeroifnull("others")).alias("n_links")
+    totals = copies.join(partners, "node", "left").select("fingerprint", n_links)
     counts = sets.join(stored(totals), "fingerprint").select(*ADDRESS, "n_links")
     return corpus.attach(stored(counts)).withColumn("n_links", F.zeroifnull("n_links"))
 
@@ -212,7 +213,7 @@ def _ordered_sets(corpus: Corpus, length: int, least: Fraction) -> DataFrame:
 
 
 def _describe(node: int, size: int, shared: np.ndarray, least: Fraction) -> tuple:
-    """A set's fingerprint, tokens and prefix. A similar set has ``least * size`` of its tokens, so one of the prefix."""
+    """Fingerprint, tokens and prefix. A similar set has ``least * size`` of the tokens, and so one of the prefix."""
     n_prefix = len(shared) - math.ceil(least * size) + 1
     if not size or n_prefix < 1:
         return None, None, None
@@ -252,7 +253,10 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _candidates(meetings: DataFrame, x: Column, y: Column, least: Fraction) -> DataFrame:
-    """The distinct pairs ``low`` and ``high`` that pass the length and positional filters, and the overlap ``needed``."""
+    """The distinct pairs ``low`` and ``high`` that pass the length and positional filters.
+
+    Each comes with the overlap that is ``needed`` for a link.
+    """
     p, q = least.numerator, least.denominator
     needed = F.call_function("div", (x["size"] + y["size"]) * p + (p + q - 1), F.lit(p + q))
     similar_length = q * F.least(x["size"], y["size"]) >= p * F.greatest(x["size"], y["size"])
@@ -267,7 +271,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
-            sides = ((np.frombuffer(t.as_buffer(), np.int64) for t in batch[f"{end}_tokens"]) for end in ("low", "high"))
+            columns = batch["low_tokens"], batch["high_tokens"]
+            sides = ((np.frombuffer(tokens.as_buffer(), np.int64) for tokens in column) for column in columns)
             verdicts = map(overlaps, *sides, batch["needed"].to_pylist())
             yield batch.select(["low", "high"]).filter(np.fromiter(verdicts, bool))
 

@@ -1,8 +1,9 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-The counts of all trusted text stay in the shared folder, and only the bounded vocabulary is broadcast. To score a corpus,
-its trigrams are joined with the counts in shards. A trigram goes by its middle word: that one shard then holds both its
-contexts, so it can work out the whole interpolated probability, and nothing has to be put together again per word.
+The counts of all trusted text stay in the shared folder, and only the bounded vocabulary is broadcast. To score a
+corpus, its trigrams are joined with the counts in shards. A trigram goes by its middle word: that one shard then holds
+both its contexts, so it can work out the whole interpolated probability, and nothing has to be put together again per
+word.
 
 A frequent middle word is spread over several shards by the word before it, and a frequent pair of words over several by
 position. The counts that they need, at most one per word of the vocabulary, are copied to each.
@@ -94,7 +95,8 @@ class KneserNeyModel:
             yield shards.send(kind, _ngrams(lot.dtype, totals["key"], totals["count"]), np.full(len(totals), shard))
 
         trigrams = stored(shards.gather(texts.mapInArrow(deal_trigrams, BLOCKS), add_up, BLOCKS))
-        counts = trigrams.union(stored(shards.gather(shards.scan(trigrams, deal_continuations, BLOCKS), add_up, BLOCKS)))
+        bigrams = stored(shards.gather(shards.scan(trigrams, deal_continuations, BLOCKS), add_up, BLOCKS))
+        counts = trigrams.union(bigrams)
         tallies = _tallies(shards, counts, _FIRST_WORD + len(hashes))
         unigrams = _unigrams(tallies["continuations"][: _FIRST_WORD + len(hashes)])
         taken_off = {kind: discounts(tallies[kind][1:5]) for kind in ("bigram", "trigram")}
@@ -291,7 +293,10 @@ def _unigrams(continuations: np.ndarray) -> np.ndarray:
     return (continuations - discounted + discounted.sum() * uniform) / continuations.sum()
 
 
-def _cost(uses: np.ndarray, bigrams: _Level, trigrams: _Level, unigrams: np.ndarray, unknown_share: float) -> np.ndarray:
+def _cost(
+    uses: np.ndarray, bigrams: _Level, trigrams: _Level, unigrams: np.ndarray, unknown_share: float
+) -> np.ndarray:
+    """The bits that each document's trigrams take. ``n_rows`` counts ends of texts, and so the repeats of a row."""
     chances = bigrams.interpolate(_key(uses[["middle", "last"]]), unigrams[uses["last"]])
     chances = trigrams.interpolate(_key(uses), chances)
     chances[uses["last"] == _UNKNOWN] *= unknown_share

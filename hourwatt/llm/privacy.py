@@ -47,7 +47,7 @@ def sanitise(
     from ``remove_from`` it is removed. Adds:
 
     - ``spans``: ``start``, exclusive ``end`` (in code points from 0), ``kind`` (one of ``SPAN_KINDS``), ``replacement``
-      and ``kept_from`` (where the unmasked text before it begins), in order of position. Spans of two kinds may overlap.
+      and ``kept_from`` (where the unmasked text before it begins), by position. Spans of two kinds may overlap.
     - ``sanitised_text``.
 
     A text without entities has no spans and stays as it is, also if it is null or empty. Repeated rows each count as a
@@ -82,7 +82,7 @@ def _term(word: Column) -> Column:
 
 
 def _located(texts: DataFrame, patterns: Mapping[str, str], context_words: int = 0) -> DataFrame:
-    """Each match per address: ``kind``, ``value``, ``start``, ``end``, the terms around it, and how many rows have it."""
+    """Each match per address: ``kind``, ``value``, ``start``, ``end``, its ``context``, and the ``n_rows`` with it."""
 
     def context(before: Column, after: Column) -> Column:
         sides = (F.reverse(_words(before)), _words(after))

@@ -38,7 +38,8 @@ def _is_held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model of the labelled documents, less a fixed quarter of them that is held out to test it."""
-    return ToxicityModel.train(_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~_is_held_out()))
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return ToxicityModel.train(_documents(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model the documents labelled as good, and keep the 90% of each language that have the lowest perplexity."""
     docs = _documents(spark, data_dir, "lang")
     model = KneserNeyModel.train(trusted_documents(docs, read_table(spark, data_dir, "labels")))
-    return classify_quality(docs, model, quantile=0.9).select("doc_id", "lang", "n_words", "perplexity", "threshold", "kept")
+    judged = classify_quality(docs, model, quantile=0.9)
+    return judged.select("doc_id", "lang", "n_words", "perplexity", "threshold", "kept")
 
 
 def repetition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,12 @@ from a document's gains to its score, are calibrated by cross-validation. Scorin
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwatt.llm.corpus import stored, with_computed
@@ -35,12 +34,15 @@ _SHORTEST_STEMMED = 8
 # Zeros after each window ensure that it is compressed at all; zstandard stores a block as it is unless it gains enough.
 _FILLER_WORDS = 2
 _DICTIONARY_BYTES = 1 << 16
-_TELLING_CODES = 4096
+# A code is telling if it multiplies the odds of a class by this much, after a few neutral sightings have been added.
 _LEAST_ODDS_RATIO = 8
 _PRIOR_CONTEXTS = 4
+_TELLING_CODES = 4096
+# The dictionary trainer gets the reduced texts as a bounded number of short samples.
 _SAMPLE_CODES = 32
 _MOST_SAMPLES = 50_000
 _FOLDS = 4
+# The least gains to choose from. A matched stem gains about 4 bytes, and a whole word about 13.
 _THRESHOLDS = (2, 3, 5, 7, 10, 14)
 _PASSAGE_WINDOWS = 16
 _RIDGE = 0.1
@@ -167,11 +169,12 @@ def _telling_codes(examples: DataFrame) -> pd.DataFrame:
     seen = examples.mapInArrow(in_context, "code long, context int, cell byte")
     distinct = seen.groupBy("code", "context", F.col("cell") % 2).agg(F.min("cell").alias("cell"))
     cells = [f"n{cell}" for cell in range(2 * _FOLDS)]
-    counts = stored(distinct.groupBy("code").agg(*(F.count_if(F.col("cell") == i).alias(n) for i, n in enumerate(cells))))
+    per_cell = (F.count_if(F.col("cell") == cell).alias(name) for cell, name in enumerate(cells))
+    counts = stored(distinct.groupBy("code").agg(*per_cell))
     totals = np.array([n or 0 for n in counts.agg(*map(F.sum, cells)).first()]).reshape(_FOLDS, 2).sum(axis=0)
     shares = (totals / max(totals.sum(), 1)).tolist()
 
-    def typical(left_out: int, toxic: int):
+    def typical(left_out: int, toxic: int) -> Column:
         own, other = (
             sum(F.col(cells[2 * fold + side]) for fold in range(_FOLDS) if fold != left_out)
             + _PRIOR_CONTEXTS * shares[side]
@@ -197,10 +200,9 @@ def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
             codes, is_toxic = pd.Index(codes.ravel().view(np.int64)), batch["toxic"].to_numpy().repeat(2 * counts)
             kept = np.flatnonzero(np.where(is_toxic, codes.isin(of_class[1]), codes.isin(of_class[0])))
             bounds, codes = np.searchsorted(kept, np.append(0, np.cumsum(2 * counts))), codes.to_numpy()[kept]
-            cuts = [(row, a, end) for row, (s, end) in enumerate(pairwise(bounds)) for a in range(s, end, _SAMPLE_CODES)]
-            samples = pa.array([codes[a : min(a + _SAMPLE_CODES, end)] for _, a, end in cuts], pa.list_(pa.int64()))
-            rows = batch.select(["key", "fold", "toxic"]).take(pa.array([row for row, _, _ in cuts], pa.int64()))
-            yield rows.append_column("codes", samples)
+            firsts = np.flatnonzero(ranges(np.zeros_like(counts), np.diff(bounds)) % _SAMPLE_CODES == 0)
+            rows = batch.select(["key", "fold", "toxic"]).take(np.searchsorted(bounds, firsts, side="right") - 1)
+            yield rows.append_column("codes", pa.ListArray.from_arrays(np.append(firsts, len(codes)), codes))
 
     samples = examples.mapInArrow(reduced, "key long, fold long, toxic int, codes array<long>")
     samples = samples.orderBy(F.xxhash64("key", "codes")).limit(_MOST_SAMPLES).toArrow().to_pandas()

@@ -60,7 +60,8 @@ def odd_corpus(seed: int = 1) -> list[tuple[int | None, str | None]]:
     texts = [prose(chance, chance.randint(1, 90)) for _ in range(12)]
     texts += [edited(chance, text + " " + passage, 1) for text in texts[:8]] + texts[:4] + [passage] * 12
     texts += [prose(chance, 6) + footer + footer for _ in range(25)]
-    texts += [None, "", " \t\n", "one", "la " * 150, "x" * 700, "x" * 90, passage.upper(), passage.replace(" ", " \r\n")]
+    texts += [None, "", " \t\n", "one", "la " * 150, "x" * 700, "x" * 90]
+    texts += [passage.upper(), passage.replace(" ", " \r\n")]
     texts += ["a\x00b \x0b c\x1c d \U0001f600 #*$%&|<> İK e " * 12, "\n\n".join([passage, "é" * 99, passage])]
     ids = chance.sample(range(-20, 400), len(texts))
     rows = list(zip(ids, texts, strict=True))

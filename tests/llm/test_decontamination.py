@@ -30,7 +30,7 @@ def test_exact_matches_equal_brute_force(spark, any_scale):
     long_text = prose(random.Random(6), 60_000)
     rows += [(500, long_text), (501, "Émile's İK, ÉMILE: a_b"), (502, "émile s")]
     items = [(2, rows[24][1]), (10, rows[3][1][20:200]), (10, rows[3][1][20:200]), (11, rows[24][1]), (3, "la " * 12)]
-    items += [(4, "ONE!"), (5, None), (6, "?!"), (None, rows[1][1]), (7, long_text[-150:]), (8, "Émile S"), (9, "no no")]
+    items += [(4, "ONE!"), (5, None), (6, "?!"), (None, rows[1][1]), (7, long_text[-150:]), (8, "Émile S"), (9, "no")]
     found = searched(spark, rows, items)
     assert len(found) == len(rows) and 10 < sum(row.contaminated for row in found) < len(rows)
     for row in found:

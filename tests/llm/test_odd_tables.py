@@ -18,6 +18,11 @@ from hourwatt.llm.suffix_dedup import remove_repeated_bytes
 from hourwatt.llm.toxicity import ToxicityModel
 from tests.llm.support import documents
 
+
+def as_benchmark(docs):
+    return docs.withColumnRenamed("doc_id", "item_id")
+
+
 OPERATORS = {
     "toxicity": lambda docs: ToxicityModel.train(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic")).score(docs),
     "repetition": measure_repetition,
@@ -27,7 +32,7 @@ OPERATORS = {
     "privacy": sanitise,
     "quality": lambda docs: classify_quality(docs, KneserNeyModel.train(docs)),
     "substrings": remove_repeated_passages,
-    "decontamination": lambda docs: find_contamination(PositionalIndex.build(docs), docs.withColumn("item_id", F.lit(1))),
+    "decontamination": lambda docs: find_contamination(PositionalIndex.build(docs), as_benchmark(docs)),
     "licenses": scan_licenses,
 }
 # The names of working columns and of results, and some that need quoting.

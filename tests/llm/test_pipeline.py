@@ -21,7 +21,8 @@ def stages(spark, tmp_path_factory):
     texts |= {103: "mail me@home.example", 104: None, 105: "", 106: prose(chance, 50_000), None: prose(chance, 9)}
     rows = [(i, text, None, chance.choice(["a", "b", None]), len(text or "")) for i, text in texts.items()]
     labels = [(i, 1, int(i < 20)) for i in range(5, 70)]
-    data_dir = corpus_folder(spark, tmp_path_factory.mktemp("planted"), [*rows, rows[40], rows[84]], labels, [(1, item)])
+    rows += [row for row in rows if row[0] in (40, 104)]
+    data_dir = corpus_folder(spark, tmp_path_factory.mktemp("planted"), rows, labels, [(1, item)])
     docs = read_table(spark, data_dir, "documents")
     found = {"input": docs.collect()}
     extra = {name: F.lit("x") for name in ("predicted", "contaminated", "spans", "copy", "taken", "shard", "id")}

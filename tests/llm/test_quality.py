@@ -76,10 +76,11 @@ def test_each_language_is_cut_at_its_own_quantile(spark):
     found = classify_quality(documents(spark, rows, "lang string"), model, 0.9, {"fr": 0.5}).collect()
     assert Counter(row.lang for row in found if row.kept) == {"en": 36, "fr": 10, None: 9, "tied": 4, "long": 1}
     assert all(row.kept == (row.perplexity <= row.threshold) for row in found)
-    assert [(row.n_words, row.kept) for row in sorted(found) if row.doc_id in (100, 102)] == [(4, False), (250_000, True)]
+    assert {row.n_words: row.kept for row in found if row.doc_id in (100, 102)} == {4: False, 250_000: True}
 
 
 def test_only_documents_that_are_always_labelled_good_are_trusted(spark):
     labels = [(1, 1), (1, 1), (2, 1), (2, 0), (3, None), (None, 1), (4, 1), (4, None)]
     docs = documents(spark, [(i, "text") for i in [1, 2, 3, 4, 5, None]])
-    assert tuples(trusted_documents(docs, small_frame(spark, labels, "doc_id long, quality int")), "doc_id") == [(1,), (4,)]
+    trusted = trusted_documents(docs, small_frame(spark, labels, "doc_id long, quality int"))
+    assert tuples(trusted, "doc_id") == [(1,), (4,)]

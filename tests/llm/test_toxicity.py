@@ -59,6 +59,6 @@ def test_without_both_classes_all_texts_get_one_score(spark, labels, predicted):
 
 def test_held_out_accuracy_on_sample_data(spark):
     data_dir = sample_data("sf0.1")
-    rows = frame(toxicity_scores(spark, data_dir)).merge(pd.read_parquet(f"{data_dir}/labels.parquet")).query("held_out")
-    flagged = rows.groupby("toxic").predicted.mean()
+    rows = frame(toxicity_scores(spark, data_dir)).merge(pd.read_parquet(f"{data_dir}/labels.parquet"))
+    flagged = rows.query("held_out").groupby("toxic").predicted.mean()
     assert flagged[1] > 0.9 and flagged[0] < 0.01
