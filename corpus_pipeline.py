@@ -28,7 +28,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have 10 consecutive words of a benchmark item."""
-    searched = find_contamination(PositionalIndex.build(docs), read_table(spark, sf_dir, "benchmark"), window=10, slop=0)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    searched = find_contamination(PositionalIndex.build(docs), benchmark, window=10, slop=0)
     return searched.where("NOT contaminated").select(*DOCUMENT_COLUMNS)
 
 
