@@ -44,7 +44,7 @@ _MOST_SAMPLES = 50_000
 _FOLDS = 4
 # The least gains to choose from. A matched stem gains about 4 bytes, and a whole word about 13.
 _THRESHOLDS = (2, 3, 5, 7, 10, 14)
-_PASSAGE_WINDOWS = 16
+_PASSAGE_WINDOWS, _PAGE_WINDOWS = 8, 32
 _RIDGE = 0.1
 
 
@@ -56,7 +56,10 @@ class Dictionaries:
     toxic: bytes
 
     def evidence(self, text: pa.Array, thresholds: Sequence[int]) -> np.ndarray:
-        """For each text and threshold, the logarithms of the gain of its average passage and of its best one."""
+        """For each text and threshold, the logarithms of: its gain, its best passage's, and its length if it gains.
+
+        A text of many pages is described by its average page, so that chance gains don't add up without limit.
+        """
         codes, counts = _encode(text)
         n_windows = np.maximum(-(-counts // WINDOW_WORDS), 1)
         firsts = np.cumsum(n_windows) - n_windows
@@ -64,12 +67,12 @@ class Dictionaries:
         windows[np.divmod(ranges(firsts * WINDOW_WORDS, counts), WINDOW_WORDS)] = codes
         gains = _compressed_lengths(windows, self.ordinary) - _compressed_lengths(windows, self.toxic)
         passage_starts = np.maximum(np.arange(len(gains)) + 1 - _PASSAGE_WINDOWS, np.repeat(firsts, n_windows))
-        evidence = []
+        evidence, pages = [], np.maximum(n_windows / _PAGE_WINDOWS, 1)
         for threshold in thresholds:
             sums = np.append(0, np.cumsum(gains * (gains >= threshold)))
-            average = (sums[firsts + n_windows] - sums[firsts]) / np.maximum(n_windows / _PASSAGE_WINDOWS, 1)
+            total = sums[firsts + n_windows] - sums[firsts]
             peak = np.maximum.reduceat(sums[1:] - sums[passage_starts], firsts)
-            evidence.append(np.log1p([average, peak]).T)
+            evidence.append(np.log1p([total / pages, peak, n_windows / pages * (total > 0)]).T)
         return np.stack(evidence, axis=1)
 
 
@@ -101,7 +104,7 @@ class ToxicityModel:
         found = examples.mapInArrow(held_out_evidence, "key long, toxic int, evidence array<double>")
         found = found.toArrow().sort_by("key")
         if not len(found):
-            return cls(final, _THRESHOLDS[0], (-np.inf, 0.0, 0.0))
+            return cls(final, _THRESHOLDS[0], (-np.inf, 0.0, 0.0, 0.0))
         evidence = np.stack(found["evidence"].to_numpy()).reshape(len(found), len(_THRESHOLDS), -1)
         fits = [(*_fit_curve(evidence[:, i], found["toxic"].to_numpy()), gain) for i, gain in enumerate(_THRESHOLDS)]
         _, curve, threshold = min(fits)
