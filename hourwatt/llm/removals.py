@@ -13,8 +13,9 @@ from hourwatt.llm.tokens import run_starts
 
 INTERVAL = np.dtype([("id", "i8"), ("variant", "i8"), ("start", "i8"), ("end", "i8")])
 _INTERVALS = "array<struct<start: long, end: long>>"
+_BYTES_PER_INTERVAL = 50
 
-# From some windows: the intervals that they prove to be repeats, and the windows that may still be first of their kind.
+# From some windows: the intervals that they prove to be repeats, and whether each may still be the first of its kind.
 Settle = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -36,22 +37,30 @@ def merge_intervals(intervals: np.ndarray) -> np.ndarray:
     return merged
 
 
+def already_settled(shards: Shards, intervals: np.ndarray) -> pa.RecordBatch:
+    """One block for intervals that need to meet nothing in the shuffle of windows. Any shard can pass it on."""
+    return shards.deal("interval", intervals, np.full(len(intervals), intervals["id"].sum()))
+
+
 def with_removals(corpus: Corpus, shards: Shards, blocks: DataFrame, settle: Settle) -> DataFrame:
     """Add ``removed``: each document's maximal intervals in rising order, as ``start`` and exclusive ``end``.
 
-    ``blocks`` holds records of kind ``window``, dealt so that equal windows meet, and any that are already settled as
-    kind ``interval``. A shard is settled lot by lot, so it never holds all copies of a window.
+    ``blocks`` holds records of kind ``window``, dealt so that equal windows meet, and those ``already_settled``. A shard
+    is settled lot by lot, so it never holds all copies of a window.
     """
+    by_document = Shards.holding(corpus.n_bytes // _BYTES_PER_INTERVAL, blocks, interval=INTERVAL)
 
     def find_repeats(_: int, lots: Lots) -> Batches:
         firsts = np.empty(0, shards.layouts["window"])
         for kind, lot in lots:
             if kind == "window":
-                lot, firsts = settle(joined([firsts, lot]))
-            yield shards.to_documents("interval", lot)
+                windows = joined([firsts, lot])
+                lot, stays = settle(windows)
+                firsts = windows.compress(stays)
+            yield by_document.to_documents("interval", lot)
 
     intervals = shards.gather(blocks, find_repeats, BLOCKS)
-    removed = stored(shards.gather(intervals, _per_document, f"id long, variant long, removed {_INTERVALS}"))
+    removed = stored(by_document.gather(intervals, _per_document, f"id long, variant long, removed {_INTERVALS}"))
     return corpus.attach(removed).withColumn("removed", F.coalesce("removed", F.array().cast(_INTERVALS)))
 
 

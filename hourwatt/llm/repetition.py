@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourwatt.llm.corpus import with_computed
-from hourwatt.llm.tokens import ROLLING_BASE, Texts, Words, rolling_hashes, run_starts, scramble
+from hourwatt.llm.tokens import ROLLING_BASE, Texts, Words, in_company, rolling_hashes, scramble
 
 # The largest share of a text's word characters that may lie in repeats of an n-gram, by n.
 NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -92,9 +92,8 @@ def _measure(text: pa.Array, lengths: Sequence[int]) -> dict:
 def _duplicates(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places and hashes of all that occur more than once, and whether each has an earlier occurrence."""
     order = np.argsort(hashes)
-    opens = run_starts(hashes[order])
-    shared = ~(opens & np.roll(opens, -1))
-    places, hashes, opens = places[order[shared]], hashes[order[shared]], opens[shared]
+    shared, opens = in_company(hashes[order])
+    places, hashes = places[order[shared]], hashes[order[shared]]
     earliest = np.minimum.reduceat(places, np.flatnonzero(opens))
     return places, hashes, places > earliest[np.cumsum(opens) - 1]
 

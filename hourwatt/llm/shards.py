@@ -8,7 +8,7 @@ its shards one at a time. The number of shards grows with the data, so the memor
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -165,10 +165,12 @@ class Shards:
         lanes, offsets = np.divmod(targets, stride)
         order = np.argsort(lanes.astype(np.min_scalar_type(self.fan_out)), kind="stable")
         lanes, lot = lanes[order], lot.take(order)
-        planes = [_planes(field) for field in (offsets[order].astype(np.uint32), *(lot[n] for n in lot.dtype.names))]
+        numbers, texts = _planes(lot, offsets[order].astype(np.uint32))
+        numbers = np.concatenate(numbers, out=np.empty((sum(map(len, numbers)), len(lot)), np.uint8))
         edges = [*np.flatnonzero(run_starts(lanes)).tolist(), len(lot)]
         compress = zstandard.ZstdCompressor(level=1).compress
-        packed = [compress(b"".join(plane[a:b].tobytes(axes) for plane, axes in planes)) for a, b in pairwise(edges)]
+        cuts = ([numbers[:, a:b], *(text[a:b] for text in texts)] for a, b in pairwise(edges))
+        packed = [compress(b"".join(map(np.ascontiguousarray, planes))) for planes in cuts]
         return pa.record_batch(
             {
                 "shard": lanes[edges[:-1]] * stride,
@@ -185,16 +187,17 @@ def _rows(batches: Batches) -> Iterator[tuple]:
         yield from zip(*labels, (block.as_buffer() for block in batch["block"]), strict=True)
 
 
-def _planes(field: np.ndarray) -> tuple[np.ndarray, str]:
-    """A view of a field's bytes, and their order in a block. Numbers compress best with like digits together."""
-    return (field, "C") if field.ndim == 2 else (field[:, None].view(np.uint8), "F")
+def _planes(lot: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Views of the bytes of a block: the numbers digit by digit, as they compress best, and then any texts."""
+    fields = [offsets, *(lot[name] for name in lot.dtype.names)]
+    return [f[:, None].view(np.uint8).T for f in fields if f.ndim == 1], [f for f in fields if f.ndim == 2]
 
 
 def _unpack(layout: np.dtype, n_records: int, block: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
     """A block's records, and the offset of each one's shard from the block's."""
     data, done = np.frombuffer(zstandard.decompress(block), np.uint8), 0
     lot, offsets = np.empty(n_records, layout), np.empty(n_records, np.uint32)
-    for plane, axes in map(_planes, (offsets, *(lot[name] for name in layout.names))):
-        plane[:] = data[done : done + plane.size].reshape(plane.shape, order=axes)
+    for plane in chain(*_planes(lot, offsets)):
+        plane[:] = data[done : done + plane.size].reshape(plane.shape)
         done += plane.size
     return lot, offsets

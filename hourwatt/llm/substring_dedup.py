@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hourwatt.llm.corpus import Corpus, with_computed
-from hourwatt.llm.removals import INTERVAL, intervals_of, with_removals, without
+from hourwatt.llm.removals import INTERVAL, already_settled, intervals_of, with_removals, without
 from hourwatt.llm.shards import BLOCKS, Batches, Shards, in_lots, records
 from hourwatt.llm.tokens import Texts, occurrences, rolling_hashes, run_starts, small_batches
 
@@ -43,8 +43,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def hash_and_deal(batches: Batches) -> Batches:
         for lot in in_lots(_hashed_windows(batch, window) for batch in small_batches(batches)):
-            repeats, firsts = settle(lot)
-            yield shards.to_documents("interval", repeats)
+            repeats, stays = settle(lot)
+            firsts = lot.compress(stays)
+            yield already_settled(shards, repeats)
             yield shards.deal("window", firsts[list(_WINDOW.names)], firsts["route"])
 
     marked = with_removals(corpus, shards, corpus.ordered_texts().mapInArrow(hash_and_deal, BLOCKS), settle)
@@ -75,7 +76,7 @@ def _count_windows(windows: np.ndarray, length: int) -> tuple[np.ndarray, np.nda
     stays = np.ones(len(windows), bool)
     stays[shared] = ~is_later & run_starts(place, ordered["variant"])
     later = ordered.compress(is_later)
-    return intervals_of(later, later["start"], later["start"] + length), windows.compress(stays)
+    return intervals_of(later, later["start"], later["start"] + length), stays
 
 
 def _cut_words(text: pa.Array, removed: pa.Array) -> dict:

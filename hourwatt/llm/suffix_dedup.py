@@ -7,8 +7,8 @@ decide, and no hash does.
 The suffix array is built in shards. A suffix goes to the shard of its *anchor*, the short substring of its window with
 the least hash (a minimizer; Roberts et al., 2004). Equal windows have equal anchors, so they meet. Neighbouring suffixes
 mostly share their anchor and travel as one *stretch* of text, at about three bytes each instead of a whole window.
-Suffixes with a very frequent anchor go by the hash of their whole window instead, and tasks settle their own frequent
-stretches before the shuffle, so neither boilerplate nor a flood of copies makes a hot shard.
+Suffixes with a very frequent anchor go by the hash of their whole window instead, and each task settles those among
+themselves before the shuffle, so neither boilerplate nor a flood of copies makes a hot shard.
 """
 
 from collections.abc import Iterator
@@ -21,15 +21,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from hourwatt.llm.corpus import Corpus, with_computed
-from hourwatt.llm.removals import INTERVAL, intervals_of, with_removals, without
-from hourwatt.llm.shards import BLOCKS, Batches, Shards, frequent_keys, in_lots, joined, records, shard_records
+from hourwatt.llm.removals import INTERVAL, already_settled, intervals_of, with_removals, without
+from hourwatt.llm.shards import BLOCKS, Batches, Shards, frequent_keys, in_lots, records, shard_records
 from hourwatt.llm.tokens import (
     ROLLING_BASE,
     Texts,
     eight_bytes,
     find,
     hash_spans,
-    occurrences,
+    in_company,
     ranges,
     run_starts,
     small_batches,
@@ -37,7 +37,6 @@ from hourwatt.llm.tokens import (
 
 _SLAB_BYTES = 1 << 16
 _SUFFIXES_AT_A_TIME = 1 << 15
-_FREQUENT_IN_A_LOT = 8
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -63,53 +62,53 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def cut_and_deal(batches: Batches) -> Batches:
         for lot in in_lots(part for batch in small_batches(batches) for part in stretches.cut(batch, hot.value)):
-            is_frequent = occurrences(lot["route"]) >= _FREQUENT_IN_A_LOT
-            repeats, firsts = stretches.settle(lot.compress(is_frequent))
-            lot = joined([lot.compress(~is_frequent), firsts])
-            yield shards.to_documents("interval", repeats)
+            # Suffixes with a hot anchor travel singly. Only the earliest of each kind are sent.
+            is_sent = lot["n_suffixes"] > 1
+            singles = np.flatnonzero(~is_sent)
+            repeats, is_sent[singles] = stretches.settle(lot.take(singles))
+            lot = lot.compress(is_sent)
+            yield already_settled(shards, repeats)
             yield shards.deal("window", lot[list(stretches.layout.names)], lot["route"])
 
     marked = with_removals(corpus, shards, corpus.ordered_texts().mapInArrow(cut_and_deal, BLOCKS), stretches.settle)
     return with_computed(marked, _cut_bytes, "n_bytes long, n_removed long, kept_bytes binary", "text", "removed")
 
 
-def equal_suffixes(data: bytes, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Those of ``suffixes`` that share their first ``depth`` bytes with another, in order, and their group numbers.
+def equal_groups(data: bytes, suffixes: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Those of ``suffixes`` that share their first ``depth`` bytes with another, in order, and whether each opens a group.
 
-    The first pass orders them by two bytes. Its groups are then refined a few at a time, within the processor's cache.
+    The first pass takes as many bytes as fit into 64 bits beside the suffix's own number, so that a plain sort of
+    numbers does it. Its groups are then refined, and given, a few at a time, which keeps them in the processor's cache.
     """
-    digits, done = eight_bytes(data, ">"), min(2, depth)
-    keys = (digits[suffixes] >> 64 - 8 * done).astype(np.uint16)
-    order = np.argsort(keys, kind="stable")
-    suffixes, opens = _in_company(suffixes[order], keys[order])
-    firsts = np.flatnonzero(opens)
-    edges = [0, *firsts[run_starts(firsts // _SUFFIXES_AT_A_TIME)][1:], len(suffixes)]
-    parts = [_refine(digits, suffixes[a:b], opens[a:b], done, depth) for a, b in pairwise(edges)]
-    suffixes, opens = map(np.concatenate, zip(*parts, strict=True))
-    return suffixes, np.cumsum(opens) - 1
+    digits, done = eight_bytes(data, ">"), min((64 - len(data).bit_length()) // 8, 7, depth)
+    number, keys = np.uint64((1 << 64 - 8 * done) - 1), suffixes.astype(np.uint64)
+    for first in range(0, len(keys), _SUFFIXES_AT_A_TIME):
+        part = slice(first, first + _SUFFIXES_AT_A_TIME)
+        keys[part] |= digits[suffixes[part]] & ~number
+    keys.sort()
+    for part in np.split(keys, np.unique(np.searchsorted(keys, keys[::_SUFFIXES_AT_A_TIME] & ~number))[1:]):
+        yield _refine(digits, (part & number).view(np.int64), part & ~number, done, depth)
 
 
 def _refine(
-    digits: np.ndarray, suffixes: np.ndarray, opens: np.ndarray, done: int, depth: int
+    digits: np.ndarray, suffixes: np.ndarray, keys: np.ndarray, done: int, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each pass orders every group by its next digit: as many bytes as fit into 64 bits beside the group's number."""
-    while done < depth and len(suffixes):
+    """Each pass orders every group by its next digit: as many bytes as fit into 64 bits beside the group's number.
+
+    A suffix that is alone in its group needs no further pass.
+    """
+    while True:
+        shared, opens = in_company(keys)
+        suffixes = suffixes[shared]
+        if done == depth or not len(suffixes):
+            return suffixes, opens
         groups = np.cumsum(opens, dtype=np.uint64)
         width = min((64 - int(groups[-1]).bit_length()) // 8, depth - done)
         keys = (groups << 8 * width) | (digits[done:][suffixes] >> 64 - 8 * width)
         # Deep passes split few groups, and a merging sort is the fastest on keys that are nearly in order.
         nearly_ordered = 16 * np.count_nonzero(keys[1:] < keys[:-1]) < len(keys)
         order = np.argsort(keys, kind="stable" if nearly_ordered else "quicksort")
-        suffixes, opens = _in_company(suffixes[order], keys[order])
-        done += width
-    return suffixes, opens
-
-
-def _in_company(suffixes: np.ndarray, ordered_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes that share their key, and whether each opens its group. One that is alone needs no further pass."""
-    opens = run_starts(ordered_keys)
-    shared = np.flatnonzero(~(opens & np.roll(opens, -1)))
-    return suffixes[shared], opens[shared]
+        suffixes, keys, done = suffixes[order], keys[order], done + width
 
 
 @dataclass(frozen=True)
@@ -164,15 +163,16 @@ class _Stretches:
     def settle(self, lot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sort the suffixes of some stretches. In each equal group, those outside the first document are repeats."""
         suffixes = ranges(np.arange(len(lot)) * self.width, lot["n_suffixes"])
-        suffixes, groups = equal_suffixes(np.ascontiguousarray(lot["text"]).tobytes(), suffixes, self.window)
-        ids = np.ascontiguousarray(lot["id"])[suffixes // self.width]
-        first_ids = np.minimum.reduceat(ids, np.flatnonzero(run_starts(groups)))
-        rows, offsets = np.divmod(np.sort(suffixes[ids > first_ids[groups]]), self.width)
+        all_ids, later = np.ascontiguousarray(lot["id"]), []
+        for equal, opens in equal_groups(np.ascontiguousarray(lot["text"]).tobytes(), suffixes, self.window):
+            ids = all_ids[equal // self.width]
+            later.append(equal[ids > np.minimum.reduceat(ids, np.flatnonzero(opens))[np.cumsum(opens) - 1]])
+        rows, offsets = np.divmod(np.sort(np.concatenate(later)), self.width)
         runs = np.flatnonzero(run_starts(rows, offsets - np.arange(len(rows))))
         owners = lot.take(rows[runs])
         starts = owners["start"] + offsets[runs]
         repeats = intervals_of(owners, starts, starts + np.diff(runs, append=len(rows)) + self.window - 1)
-        return repeats, lot.compress(np.bincount(rows, minlength=len(lot)) < lot["n_suffixes"])
+        return repeats, np.bincount(rows, minlength=len(lot)) < lot["n_suffixes"]
 
     def _slabs(self, texts: Texts) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
         """Overlapping slabs that fit the processor's cache: offset, bytes, where windows start, and their anchors."""

@@ -42,10 +42,20 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def in_company(ordered_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places whose key a neighbour shares, and whether each of those begins its run."""
+    as_before = np.zeros(len(ordered_keys) + 1, bool)
+    as_before[1:-1] = ordered_keys[1:] == ordered_keys[:-1]
+    shared = np.flatnonzero(as_before[:-1] | as_before[1:])
+    return shared, ~as_before[shared]
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All of ``start, start + 1, ...`` for each start and length, end to end."""
     lengths = lengths.astype(np.int64)
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    places = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    places += np.arange(len(places))
+    return places
 
 
 def occurrences(keys: np.ndarray) -> np.ndarray:
