@@ -1,15 +1,16 @@
 """Information-theoretic sanitisation of personal data, after Sánchez and Batet (2016). Everything runs in the JVM.
 
-The protected entities are the email addresses, IP addresses, card numbers and phone numbers in the corpus. Masking them
-is not enough if a word that stays, such as a surname, all but names the entity. How much a term ``t`` discloses of an
-entity ``e`` is estimated from the shares of documents that have them:
+The protected entities are the email addresses, IP addresses, card numbers and phone numbers in the corpus, and any
+phrases that the caller names. Masking them is not enough if a word that stays, such as a surname, all but names the
+entity. How much a term ``t`` discloses of an entity ``e`` is estimated from the shares of documents that have them:
 
     disclosure = PMI(e, t) / IC(e) = log(p(e, t) / (p(e) p(t))) / -log p(e)
 
 It is 0 for an unrelated term, and 1 for a term that only ever occurs beside the entity.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ ENTITY_PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-SPAN_KINDS = (*ENTITY_PATTERNS, "generalised", "removed")
+TERM_KINDS = ("generalised", "removed")
+SPAN_KINDS = (*ENTITY_PATTERNS, "protected", *TERM_KINDS)
 
 _IN_EVERY_ENTITY = "[0-9@]"
 _OCTET = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
@@ -33,6 +35,7 @@ _SPANS = "array<struct<start: long, end: long, kind: string, replacement: string
 
 def sanitise(
     docs: DataFrame,
+    protected: Collection[str] = (),
     generalise_from: float = 0.8,
     remove_from: float = 0.95,
     context_words: int = 10,
@@ -44,7 +47,7 @@ def sanitise(
     cards have 16 to 19 digits and pass the Luhn check, and phone numbers have 8 to 15 digits. A term co-occurs with an
     entity within ``context_words`` of a mention, short of the next match of that kind, and must do so in ``min_texts``
     different texts. From a disclosure of ``generalise_from`` it is replaced by its class (number, name or word), and
-    from ``remove_from`` it is removed. Adds:
+    from ``remove_from`` it is removed. The ``protected`` phrases are found as whole words, in any case. Adds:
 
     - ``spans``: ``start``, exclusive ``end`` (in code points from 0), ``kind`` (one of ``SPAN_KINDS``), ``replacement``
       and ``kept_from`` (where the unmasked text before it begins), by position. Spans of two kinds may overlap.
@@ -53,9 +56,9 @@ def sanitise(
     A text without entities has no spans and stays as it is, also if it is null or empty. Repeated rows each count as a
     document, but not as different texts, and get the same result.
     """
-    corpus = Corpus.of(docs)
-    suspects = corpus.texts().where(F.col("text").rlike(_IN_EVERY_ENTITY))
-    mentions = stored(_mentions(suspects, context_words))
+    corpus, named = Corpus.of(docs), {"protected": _any_of(protected)} if any(protected) else {}
+    suspects = corpus.texts().where(F.col("text").rlike("|".join([_IN_EVERY_ENTITY, *named.values()])))
+    mentions = stored(_mentions(suspects, ENTITY_PATTERNS | named, context_words))
     disclosures = stored(_disclosures(docs, mentions, min_texts).where(F.col("disclosure") >= generalise_from))
     entities = mentions.select(*ADDRESS, "start", "end", "kind", _placeholder(F.col("kind")).alias("replacement"))
     spans = entities.unionByName(_disclosing_terms(suspects, mentions, disclosures, remove_from))
@@ -64,6 +67,11 @@ def sanitise(
     return marked.withColumn("sanitised_text", _rewritten(F.col("text"), F.col("spans")))
 
 
+def _any_of(phrases: Collection[str]) -> str:
+    longest_first = sorted(filter(None, phrases), key=len, reverse=True)
+    return rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(map(re.escape, longest_first))})(?![\p{{L}}\p{{N}}])"
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once. Spark would compute it anew for each element of a loop."""
     return F.transform(F.array(value), use)[0]
@@ -112,7 +120,7 @@ def _located(texts: DataFrame, patterns: Mapping[str, str], context_words: int =
     )
 
 
-def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
+def _mentions(texts: DataFrame, patterns: Mapping[str, str], context_words: int) -> DataFrame:
     """The matches that pass their check. Entities and terms are kept only as hashes."""
     kind, value = F.col("kind"), F.col("value")
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -123,7 +131,7 @@ def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
         .otherwise(True)
     )
     entity = F.xxhash64(kind, F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(value))).alias("entity")
-    located = _located(texts, ENTITY_PATTERNS, context_words).where(passes)
+    located = _located(texts, patterns, context_words).where(passes)
     return located.select(*ADDRESS, "n_rows", "content", "kind", "start", "end", "context", entity)
 
 
@@ -170,7 +178,7 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, disclosures: DataFr
 
 def _per_document(spans: DataFrame) -> DataFrame:
     """Gather each document's spans. A term that lies within an entity needs no span of its own."""
-    is_entity = F.col("kind").isin(*ENTITY_PATTERNS)
+    is_entity = ~F.col("kind").isin(*TERM_KINDS)
     order = Window.partitionBy(*ADDRESS).orderBy("start", F.desc("end"), ~is_entity, "kind")
     kept_from = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     spans = spans.withColumn("kept_from", kept_from).where(is_entity | (F.col("end") > F.col("kept_from")))

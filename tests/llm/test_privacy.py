@@ -57,6 +57,12 @@ def test_terms_are_generalised_or_removed_by_how_much_they_disclose(spark):
     assert found["Marrowgate is a town"] == "Marrowgate is a town"
 
 
+def test_named_phrases_are_protected_like_personal_data(spark):
+    texts = ["Zorbitol for Green Pox (B).", "green pox (b)? Take zorbitol", "evergreen pox (b)", *["Take one for"] * 30]
+    found = sanitise(documents(spark, enumerate(texts)), protected=["green pox (b)"]).orderBy("doc_id").take(3)
+    assert [row.sanitised_text for row in found] == [" for [PROTECTED].", "[PROTECTED]? Take ", texts[2]]
+
+
 def test_very_long_texts_and_runs(spark):
     filler = prose(random.Random(8), 50_000)
     texts = {
