@@ -1,7 +1,7 @@
 """Reading the corpus tables, keeping intermediate tables, and bringing results back to their documents."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, table))
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to the shared folder and read them back, so that they outlive any executor.
 
     Nothing reads the shuffles that led to them again, so Spark is asked to free those at once.
@@ -37,7 +37,7 @@ def stored(rows: DataFrame) -> DataFrame:
     folder, before = new_folder(spark), spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.options(**options or {}).parquet(folder, compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(folder)

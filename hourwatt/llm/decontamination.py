@@ -2,8 +2,8 @@
 
 The index holds a posting for every word of every document. Each task writes its own segment sorted by term, so building
 needs no shuffle and a very frequent word makes no hot key. A search starts from the postings of each phrase's rarest
-term, shifts them to where the phrase would start, and intersects them with the postings of its next rarest term and then
-of the rest. The long lists of frequent terms are therefore read only for the few documents still in question.
+term, shifts them to where the phrase would start, and intersects them with the postings of its next rarest term and
+then of the rest. The long lists of frequent terms are therefore read only for the few documents still in question.
 """
 
 from dataclasses import dataclass
@@ -18,17 +18,25 @@ from hourwatt.llm.tokens import PLAIN_WORD
 _MATCH = ("phrase", *ADDRESS, "start", "length")
 # No word is empty, so the empty term can mark the end of each document.
 _END = ""
+# Positions are joined by their block, so that a lookup meets few postings and a near one needs no lookup of its own.
+_BLOCK_BITS = 5
+_QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
 
 
 def terms(text: str | Column) -> Column:
     """The words of a text as 64-bit terms, with A-Z in lower case. Null has none."""
+    return F.transform(_words(text), _term)
 
-    def term(word: Column) -> Column:
-        # ``lower`` is much faster than ``translate``, but would also fold the letters beyond ASCII.
-        is_ascii = F.octet_length(word) == F.length(word)
-        return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase)))
 
-    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PLAIN_WORD), 0), term)
+def _words(text: str | Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PLAIN_WORD), 0)
+
+
+def _term(word: Column) -> Column:
+    # ``lower`` is much faster than ``translate``, but would also fold the letters beyond ASCII.
+    is_ascii = F.octet_length(word) == F.length(word)
+    folded = F.when(is_ascii, F.lower(word)).when(~word.rlike("[A-Z]"), word)
+    return F.xxhash64(folded.otherwise(F.translate(word, ascii_uppercase, ascii_lowercase)))
 
 
 @dataclass(frozen=True)
@@ -45,9 +53,11 @@ class PositionalIndex:
     def build(cls, docs: DataFrame) -> "PositionalIndex":
         """Index every word of ``docs``."""
         corpus = Corpus.of(docs)
-        ended = F.array_append(terms("text"), F.xxhash64(F.lit(_END)))
-        postings = corpus.texts().select(*ADDRESS, F.posexplode(ended).alias("position", "term"))
-        return cls(corpus, stored(postings.sortWithinPartitions("term")))
+        words = F.posexplode(F.array_append(_words("text"), _END)).alias("position", "term")
+        postings = corpus.texts().select(*ADDRESS, words).withColumn("term", _term(F.col("term")))
+        constant = {} if corpus.has_repeated_ids else {"variant": corpus.variant}
+        segments = postings.drop(*constant).sortWithinPartitions("term")
+        return cls(corpus, stored(segments, _QUICK_PARQUET).withColumns(constant))
 
     def lengths(self) -> DataFrame:
         """``n_words`` for each address."""
@@ -82,18 +92,18 @@ class PositionalIndex:
         """The matches that also have these further terms of their phrase."""
         wanted = steps.groupBy("phrase").agg(F.collect_list(F.struct("offset", "term")).alias("wanted"))
         candidates = matches.join(lookup_table(wanted), "phrase", "left")
-        probes = (
-            candidates.select(*_MATCH, "exact", F.size("wanted").alias("n_wanted"), F.inline("wanted"))
-            .withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
-            .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-        )
+        proper = F.col("start") + F.col("offset")
+        blocks = F.sequence(F.shiftright(proper - slop, _BLOCK_BITS), F.shiftright(proper + slop, _BLOCK_BITS))
+        probes = candidates.select(*_MATCH, "exact", F.size("wanted").alias("n_wanted"), F.inline("wanted"))
         postings = self._postings_of(steps).join(lookup_table(matches.select("id").distinct()), "id", "left_semi")
         found = (
-            probes.join(postings, [*ADDRESS, "term", "position"], "left_semi")
+            probes.withColumn("block", F.explode(blocks))
+            .join(postings.withColumn("block", F.shiftright("position", _BLOCK_BITS)), [*ADDRESS, "term", "block"])
+            .where(F.col("position").between(proper - slop, proper + slop))
             .groupBy(*_MATCH, "exact", "n_wanted")
             .agg(
                 F.size(F.collect_set("offset")).alias("n_near"),
-                F.size(F.collect_set(F.when(F.col("shift") == 0, F.col("offset")))).alias("n_in_place"),
+                F.size(F.collect_set(F.when(F.col("position") == proper, F.col("offset")))).alias("n_in_place"),
             )
             .where("n_near = n_wanted")
             .select(*_MATCH, F.expr("exact AND n_in_place = n_wanted").alias("exact"))
@@ -102,7 +112,7 @@ class PositionalIndex:
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """``item_id``, ``terms`` and their key ``phrase`` for each ``window`` words of an item, or for all of a shorter one."""
+    """``item_id``, ``terms`` and their key ``phrase`` for each window of an item. A shorter item is one window."""
     items = benchmark.select("item_id", terms("text").alias("terms")).where(F.size("terms") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1)))
     cut = F.transform(firsts, lambda first: F.slice("terms", first, window))

@@ -12,9 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# The two kinds of word. Both patterns mean the same in Java and Python, and on code points as on UTF-8 bytes.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words between ASCII white space, and between ASCII characters other than letters and digits. Both patterns mean the
+# same in Java and Python, and on code points as on UTF-8 bytes. Java tests listed characters much faster than ranges.
+SPACED_WORD = r"[^ \t\n\x0B\f\r]+"
+PLAIN_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 ROLLING_BASE = 0x9E3779B97F4A7C15
 
