@@ -39,7 +39,9 @@ def stored(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFra
     try:
         rows.write.options(**options or {}).parquet(folder, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        # If it was on already, another thread may have turned it on, and will turn it off again.
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

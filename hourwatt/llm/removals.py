@@ -45,8 +45,8 @@ def already_settled(shards: Shards, intervals: np.ndarray) -> pa.RecordBatch:
 def with_removals(corpus: Corpus, shards: Shards, blocks: DataFrame, settle: Settle) -> DataFrame:
     """Add ``removed``: each document's maximal intervals in rising order, as ``start`` and exclusive ``end``.
 
-    ``blocks`` holds records of kind ``window``, dealt so that equal windows meet, and those ``already_settled``. A shard
-    is settled lot by lot, so it never holds all copies of a window.
+    ``blocks`` holds records of kind ``window``, dealt so that equal windows meet, and those ``already_settled``. A
+    shard is settled lot by lot, so it never holds all copies of a window.
     """
     by_document = Shards.holding(corpus.n_bytes // _BYTES_PER_INTERVAL, blocks, interval=INTERVAL)
 

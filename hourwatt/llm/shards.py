@@ -1,8 +1,8 @@
 """Shuffling very many small records as compressed blocks.
 
 A record per word or byte of a corpus would cost several times its size as a Spark row. Here tasks pack the NumPy
-records that are bound for one shard into one binary row, Spark shuffles those rows, and the receiving task works through
-its shards one at a time. The number of shards grows with the data, so the memory that a shard needs does not.
+records that are bound for one shard into one binary row, Spark shuffles those rows, and the receiving task works
+through its shards one at a time. The number of shards grows with the data, so the memory that a shard needs does not.
 """
 
 import math
@@ -105,7 +105,7 @@ class Shards:
     def holding(cls, n_records: int, rows: DataFrame, **layouts: np.dtype) -> "Shards":
         """Enough shards for about ``n_records``, and for every core of the session of ``rows``."""
         count = max(math.ceil(n_records / shard_records(rows)), _SHARDS_PER_TASK * parallelism(rows))
-        return cls(count, layouts, int(rows.sparkSession.conf.get(FAN_OUT_SETTING, None) or _FAN_OUT))
+        return cls(count, layouts, max(2, int(rows.sparkSession.conf.get(FAN_OUT_SETTING, None) or _FAN_OUT)))
 
     def deal(self, kind: str, lot: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
         """Rows of ``BLOCKS`` that take records with equal keys to the same shard."""

@@ -5,15 +5,14 @@ in most-significant-digit passes. The groups that are still equal at that depth
 decide, and no hash does.
 
 The suffix array is built in shards. A suffix goes to the shard of its *anchor*, the short substring of its window with
-the least hash (a minimizer; Roberts et al., 2004). Equal windows have equal anchors, so they meet. Neighbouring suffixes
-mostly share their anchor and travel as one *stretch* of text, at about three bytes each instead of a whole window.
-Suffixes with a very frequent anchor go by the hash of their whole window instead, and each task settles those among
-themselves before the shuffle, so neither boilerplate nor a flood of copies makes a hot shard.
+the least hash (a minimizer; Roberts et al., 2004). Equal windows have equal anchors, so they meet. Neighbouring
+suffixes mostly share their anchor and travel as one *stretch* of text, at about three bytes each instead of a whole
+window. Suffixes with a very frequent anchor go by the hash of their whole window instead, and each task settles those
+among themselves before the shuffle, so neither boilerplate nor a flood of copies makes a hot shard.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +74,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def equal_groups(data: bytes, suffixes: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Those of ``suffixes`` that share their first ``depth`` bytes with another, in order, and whether each opens a group.
+    """The ``suffixes`` that share their first ``depth`` bytes with another, in order, and whether each opens a group.
 
     The first pass takes as many bytes as fit into 64 bits beside the suffix's own number, so that a plain sort of
     numbers does it. Its groups are then refined, and given, a few at a time, which keeps them in the processor's cache.
