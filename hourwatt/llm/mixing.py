@@ -24,7 +24,9 @@ from hourwatt.session import small_frame
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
 MAX_SOURCES = 1_000_000
-_BLOCKS_PER_TARGET = 100
+_MAX_SHARDS = 1_000_000
+_BLOCKS_PER_QUOTA = 100
+_SOURCES = "name string, source_size long, target double, blocks long"
 
 
 def sainte_lague(votes: np.ndarray, seats: int) -> np.ndarray:
@@ -58,13 +60,14 @@ def mix_sources(
     share: float = 1.0,
     max_epochs: int = 3,
     block_words: int = 2048,
-    shard_words: int = 1 << 22,
+    shard_words: int = 1 << 20,
     seed: int = 42,
 ) -> DataFrame:
     """Decide which words of each document go into a mix of ``share`` times the corpus' words, by its ``source``.
 
     No document is taken more than ``max_epochs`` times. Blocks have ``block_words`` words, or fewer if the smallest
-    target would otherwise get under 100 of them. The result depends only on the rows and the seed. Adds:
+    target would otherwise get under 100 of them per shard. A shard has about ``shard_words`` words of the corpus, or
+    more if there would be over a million shards. The result depends only on the rows and the seed. Adds:
 
     - ``size`` (words, split at ASCII white space), ``source_size`` and the source's ``target``.
     - ``shard``, ``quota`` (the blocks of this source in that shard) and ``block_size``.
@@ -78,8 +81,15 @@ def mix_sources(
     size = F.coalesce(F.regexp_count("text", F.lit(SPACED_WORD)), F.lit(0)).cast("long")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     sizes = stored(docs.select("source", size.alias("size"), draw.alias("draw")))
-    sources, block, n_words = _apportion_to_sources(sizes, weights, share, max_epochs, block_words)
-    n_shards = max(1, math.ceil(n_words / shard_words))
+    names, words = _source_sizes(sizes)
+    given = np.array(weights(names) if callable(weights) else [weights.get(name, 0) for name in names], float)
+    targets = capped_targets(given, max_epochs * words, share * words.sum())
+    n_shards = int(np.clip(math.ceil(words.sum() / shard_words), 1, _MAX_SHARDS))
+    least_target = targets.min(where=targets > 0, initial=np.inf)
+    block = int(np.clip(least_target / (n_shards * _BLOCKS_PER_QUOTA), 1, block_words))
+    blocks = sainte_lague(targets, round(targets.sum() / block))
+    sources = small_frame(docs.sparkSession, zip(names, words, targets, blocks, strict=True), _SOURCES)
+    sources = broadcast_if_small(sources, len(names))
     quotas = stored(_apportion_to_shards(sizes.withColumn("shard", F.pmod("draw", n_shards)), sources))
 
     cell, order, offset = (unused_name(stem) for stem in ("cell", "order", "offset"))
@@ -88,6 +98,7 @@ def mix_sources(
     ring = Window.partitionBy("source", "shard").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         docs.withColumns({"size": size, order: draw, "shard": F.pmod(draw, n_shards)})
+        .repartition("shard")
         .withColumn(offset, F.sum("size").over(ring) - F.col("size"))
         .join(cells, F.col("source").eqNullSafe(plan["source"]) & (F.col("shard") == plan["shard"]))
     )
@@ -117,21 +128,12 @@ def mixed_texts(mix: DataFrame) -> DataFrame:
     return excerpts.withColumns({"text": text, "taken": end - start}).drop(name, "excerpts")
 
 
-def _apportion_to_sources(
-    sizes: DataFrame, weights: Weights, share: float, max_epochs: int, block_words: int
-) -> tuple[DataFrame, int, int]:
-    """Each source's size, target and blocks; the words in a block; and the words in the corpus."""
+def _source_sizes(sizes: DataFrame) -> tuple[list[str | None], np.ndarray]:
+    """The sources in code point order, null last, and the words of each."""
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).toArrow().sort_by("source")
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"cannot weigh more than {MAX_SOURCES:,} sources; group them first")
-    names, words = totals["source"].to_pylist(), totals["size"].to_numpy()
-    given = np.array(weights(names) if callable(weights) else [weights.get(name, 0) for name in names], float)
-    targets = capped_targets(given, max_epochs * words, share * words.sum())
-    block = int(np.clip(targets.min(where=targets > 0, initial=np.inf) / _BLOCKS_PER_TARGET, 1, block_words))
-    blocks = sainte_lague(targets, round(targets.sum() / block))
-    rows = zip(names, words.tolist(), targets.tolist(), blocks.tolist(), strict=True)
-    sources = small_frame(sizes.sparkSession, rows, "name string, source_size long, target double, blocks long")
-    return broadcast_if_small(sources, len(names)), block, int(words.sum())
+    return totals["source"].to_pylist(), totals["size"].to_numpy()
 
 
 def _apportion_to_shards(sizes: DataFrame, sources: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tests.llm.support import counted, documents, prose, spaced_words
 def sourced(spark):
     """A hot source, a tiny one, one without words and a null one; with null and repeated rows."""
     chance = random.Random(4)
-    sources = ["hot"] * 300 + ["Web"] * 60 + ["é"] * 6 + [None] * 90
+    sources = ["hot"] * 300 + ["Web"] * 60 + ["é"] * 20 + [None] * 90
     rows = [(i, prose(chance, chance.randint(1, 200)), source) for i, source in enumerate(sources)]
     rows += [rows[0], rows[0], (None, "no id", "hot"), (900, None, "blank"), (901, "", "hot")]
     return documents(spark, rows, "source string")
@@ -53,6 +53,11 @@ def test_sources_reach_their_targets_in_whole_blocks(sourced, any_scale):
     assert all(in_shard["hot", row.shard] == row.block_size * row.quota for row in rows if row.source == "hot")
 
 
+def test_a_source_with_few_words_in_each_shard_still_reaches_its_target(sourced):
+    rows = mix_sources(sourced, {"Web": 1}, shard_words=100).where("source = 'Web'").collect()
+    assert sum(row.taken for row in rows) == pytest.approx(rows[0].target, rel=0.005)
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_partitioning(sourced):
     def taken(docs, seed):
         return counted(mix_sources(docs, {"hot": 1, None: 1}, share=0.5, seed=seed), "doc_id", "source", "taken")
