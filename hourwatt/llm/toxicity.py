@@ -236,5 +236,8 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, tuple[fl
         curvature = (inputs.T * (chances * (1 - chances))) @ inputs + _RIDGE * np.eye(len(curve))
         step = np.linalg.solve(curvature, inputs.T @ (toxic - chances) - _RIDGE * curve)
         curve += step / max(1, np.abs(step).max())
+    if curve[-1] > 0:
+        # Length may excuse a gain, but must never count against a text.
+        return _fit_curve(evidence * [1, 1, 0], toxic)
     margins = (inputs @ curve) * (2 * toxic - 1)
     return float(np.logaddexp(0, -margins).sum()), tuple(curve.tolist())
