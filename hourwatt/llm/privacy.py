@@ -45,9 +45,9 @@ def sanitise(
 
     Matches are leftmost and do not overlap within a kind. One that fails its check is dropped: IP parts go up to 255,
     cards have 16 to 19 digits and pass the Luhn check, and phone numbers have 8 to 15 digits. A term co-occurs with an
-    entity within ``context_words`` of a mention, short of the next match of that kind, and must do so in ``min_texts``
-    different texts. From a disclosure of ``generalise_from`` it is replaced by its class (number, name or word), and
-    from ``remove_from`` it is removed. The ``protected`` phrases are found as whole words, in any case. Adds:
+    entity within ``context_words`` of a mention, short of the next match of that kind. From a disclosure of
+    ``generalise_from`` it is replaced by its class (number, name or word). From ``remove_from`` it is removed, if
+    ``min_texts`` different texts bear that out. The ``protected`` phrases are found as whole words, in any case. Adds:
 
     - ``spans``: ``start``, exclusive ``end`` (in code points from 0), ``kind`` (one of ``SPAN_KINDS``), ``replacement``
       and ``kept_from`` (where the unmasked text before it begins), by position. Spans of two kinds may overlap.
@@ -59,9 +59,11 @@ def sanitise(
     corpus, named = Corpus.of(docs), {"protected": _any_of(protected)} if any(protected) else {}
     suspects = corpus.texts().where(F.col("text").rlike("|".join([_IN_EVERY_ENTITY, *named.values()])))
     mentions = stored(_mentions(suspects, ENTITY_PATTERNS | named, context_words))
-    disclosures = stored(_disclosures(docs, mentions, min_texts).where(F.col("disclosure") >= generalise_from))
+    is_removed = (F.col("disclosure") >= remove_from) & (F.col("n_texts") >= min_texts)
+    disclosing = _disclosures(docs, mentions).where(F.col("disclosure") >= generalise_from)
+    disclosing = stored(disclosing.select("entity", "term", is_removed.alias("is_removed")))
     entities = mentions.select(*ADDRESS, "start", "end", "kind", _placeholder(F.col("kind")).alias("replacement"))
-    spans = entities.unionByName(_disclosing_terms(suspects, mentions, disclosures, remove_from))
+    spans = entities.unionByName(_disclosing_terms(suspects, mentions, disclosing))
     marked = corpus.attach(stored(_per_document(spans)))
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     return marked.withColumn("sanitised_text", _rewritten(F.col("text"), F.col("spans")))
@@ -135,8 +137,8 @@ def _mentions(texts: DataFrame, patterns: Mapping[str, str], context_words: int)
     return located.select(*ADDRESS, "n_rows", "content", "kind", "start", "end", "context", entity)
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
-    """``disclosure`` for each ``entity`` and ``term`` that co-occur in enough different texts."""
+def _disclosures(docs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``disclosure`` for each ``entity`` and ``term`` that co-occur, and ``n_texts``: in how many different texts."""
     document = [*ADDRESS, "n_rows", "content"]
     with_entity = mentions.select("entity", *document).distinct().groupBy("entity").agg(F.sum("n_rows").alias("n_e"))
     with_both = (
@@ -144,7 +146,6 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, min_texts: int) -> DataFr
         .distinct()
         .groupBy("entity", "term")
         .agg(F.sum("n_rows").alias("n_et"), F.count_distinct("content").alias("n_texts"))
-        .where(F.col("n_texts") >= min_texts)
     )
     with_both = stored(with_both)
     all_terms = docs.select(F.explode(F.array_distinct(F.transform(_words(F.col("text")), _term))).alias("term"))
@@ -155,16 +156,16 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, min_texts: int) -> DataFr
     # A word that touches its entity is cut short in the context, and so may be rarer in the corpus than beside it.
     left_open = F.log(F.greatest("n_t", n_et) / n_et)
     pairs = with_both.join(lookup_table(with_entity), "entity").join(lookup_table(with_term), "term")
-    return pairs.select("entity", "term", (1 - F.try_divide(left_open, information)).alias("disclosure"))
+    return pairs.select("entity", "term", "n_texts", (1 - F.try_divide(left_open, information)).alias("disclosure"))
 
 
-def _disclosing_terms(texts: DataFrame, mentions: DataFrame, disclosures: DataFrame, remove_from: float) -> DataFrame:
+def _disclosing_terms(texts: DataFrame, mentions: DataFrame, disclosing: DataFrame) -> DataFrame:
     """The spans of all occurrences, in a document, of the terms that disclose an entity beside its mention there."""
     nearby = mentions.select(*ADDRESS, "entity", F.explode("context").alias("term"))
-    risks = nearby.join(disclosures, ["entity", "term"]).groupBy(*ADDRESS, "term")
-    risks = stored(risks.agg(F.max("disclosure").alias("disclosure")))
+    risks = nearby.join(disclosing, ["entity", "term"]).groupBy(*ADDRESS, "term")
+    risks = stored(risks.agg(F.bool_or("is_removed").alias("is_removed")))
     affected = texts.join(lookup_table(risks.select(*ADDRESS).distinct()), list(ADDRESS), "left_semi")
-    value, is_removed = F.col("value"), F.col("disclosure") >= remove_from
+    value, is_removed = F.col("value"), F.col("is_removed")
     word_class = F.when(value.rlike("^[0-9]+$"), "number").when(value.rlike(r"^\p{Lu}"), "name").otherwise("word")
     words = _located(affected, {"word": PLAIN_WORD}).withColumn("term", _term(value))
     return words.join(risks, [*ADDRESS, "term"]).select(

@@ -53,7 +53,7 @@ def test_terms_are_generalised_or_removed_by_how_much_they_disclose(spark):
     texts += ["Marrowgate is a town"] * 3 + ["Solo at 10.0.0.1"] * 2 + ["Ask of, at, and so on"] * 992
     found = {row.text: row.sanitised_text for row in sanitise(documents(spark, enumerate(texts))).collect()}
     assert found[texts[0]] == f"Ask  of [NAME] at [EMAIL]{far} a "
-    assert found["Solo at 10.0.0.1"] == "Solo at [IP]"
+    assert found["Solo at 10.0.0.1"] == "[NAME] at [IP]"
     assert found["Marrowgate is a town"] == "Marrowgate is a town"
 
 
@@ -72,4 +72,6 @@ def test_very_long_texts_and_runs(spark):
         f"{filler} {CARD}.": f"{filler} [CARD].",
         "é 10.0.0.1 " * 20_000: "é [IP] " * 20_000,
     }
+    # The filler also stands without the card, so that its words disclose nothing.
+    texts |= {f"{filler} é {copy}": f"{filler} é {copy}" for copy in "ab"}
     assert {row.text: row.sanitised_text for row in sanitise(documents(spark, enumerate(texts))).collect()} == texts
