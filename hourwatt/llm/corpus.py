@@ -1,7 +1,8 @@
 """Reading the corpus tables, keeping intermediate tables, and bringing results back to their documents."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from hourwatt.llm.tokens import pieces
+from hourwatt.llm.workers import release_memory
 from hourwatt.operators.groups import broadcast_if_small
 from hourwatt.session import new_folder
 from hourwatt.sources.inputs import input_path
@@ -20,7 +22,12 @@ ADDRESS = ("id", "variant")
 # The ``id`` of documents without a ``doc_id``, which puts them after all others.
 NO_ID = (1 << 63) - 1
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Nothing reads the shuffles behind a stored table again, so they are freed at once. Rows of text are large, so Arrow
+# batches are limited by size, which spares memory on both sides.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -29,22 +36,27 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stored(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet to the shared folder and read them back, so that they outlive any executor.
-
-    Nothing reads the shuffles that led to them again, so Spark is asked to free those at once.
-    """
+    """Write ``rows`` as Parquet to the shared folder and read them back, so that they outlive any executor."""
     spark = rows.sparkSession
-    folder, before = new_folder(spark), spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    folder = new_folder(spark)
+    with _settings(spark, _WHILE_STORING):
         rows.write.options(**options or {}).parquet(folder, compression="zstd")
-    finally:
-        # If it was on already, another thread may have turned it on, and will turn it off again.
-        if before != "true":
-            spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Only what has to change is set back, so that threads don't make each other's changes permanent."""
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
+    for name in before:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def lookup_table(narrow: DataFrame) -> DataFrame:
     """Store and count a narrow side of a join. It is broadcast only if it has few enough rows."""
     table = stored(narrow)
@@ -67,6 +79,7 @@ def with_computed(docs: DataFrame, compute: Callable[..., dict], schema: str, *i
     @F.arrow_udf(fields)
     def in_pieces(*columns: pa.Array) -> pa.Array:
         parts = [pa.record_batch(compute(*(c[piece] for c in columns)), layout) for piece in pieces(columns[0])]
+        release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     return docs.drop(*fields.names).select("*", F.inline(F.array(in_pieces(*inputs))))

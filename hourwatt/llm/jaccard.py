@@ -24,18 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwatt.llm.corpus import ADDRESS, NO_ID, Corpus, stored, unused_name
-from hourwatt.llm.shards import (
-    BLOCKS,
-    Batches,
-    Lots,
-    Shards,
-    frequent_keys,
-    in_lots,
-    joined,
-    records,
-    shard_records,
-)
+from hourwatt.llm.shards import BLOCKS, Lots, Shards, frequent_keys, in_lots, joined, records, shard_records
 from hourwatt.llm.tokens import Texts, find, rolling_hashes, run_starts, scramble, small_batches
+from hourwatt.llm.workers import Batches, map_batches
 from hourwatt.operators.components import connected_components
 from hourwatt.operators.groups import with_group_min
 
@@ -208,7 +199,7 @@ def _ordered_sets(corpus: Corpus, length: int, least: Fraction) -> DataFrame:
         columns |= {"fingerprint": pa.array(fingerprints, pa.binary()), "tokens": pa.array(whole, pa.binary())}
         yield pa.record_batch(columns | {"prefix": pa.array(prefixes, pa.list_(pa.int64()))})
 
-    counted = shards.gather(corpus.ordered_texts().mapInArrow(deal_shingles, BLOCKS), count_shingles, BLOCKS)
+    counted = shards.gather(map_batches(corpus.ordered_texts(), deal_shingles, BLOCKS), count_shingles, BLOCKS)
     return shards.gather(counted, assemble_sets, _SETS)
 
 
@@ -278,7 +269,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     for end in ("low", "high"):
         pairs = pairs.join(sets.select("node", "tokens").toDF(end, f"{end}_tokens"), end)
-    return pairs.mapInArrow(verify, "low long, high long")
+    return map_batches(pairs, verify, "low long, high long")
 
 
 def overlaps(x: np.ndarray, y: np.ndarray, needed: int) -> bool:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwatt.llm.tokens import run_starts, scramble
+from hourwatt.llm.workers import Batches, map_batches
 from hourwatt.session import parallelism
 
 BLOCKS = "shard long, kind string, n_records long, block binary"
@@ -26,12 +27,11 @@ FAN_OUT_SETTING = "spark.hourwatt.llm.fanOut"
 
 # The records of one shard, as lots of bounded size, each with its kind. Kinds come in alphabetical order.
 Lots = Iterator[tuple[str, np.ndarray]]
-Batches = Iterator[pa.RecordBatch]
 
 _SHARD_RECORDS = 1 << 20
 _FAN_OUT = 4096
 _SHARDS_PER_TASK = 8
-_LOT_BYTES = 24 << 20
+_LOT_BYTES, _LOT_RECORDS = 24 << 20, 1 << 19
 _MOST_FREQUENT_KEYS = 1 << 19
 _SIGHTINGS = 32
 
@@ -49,13 +49,13 @@ def records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return made
 
 
-def in_lots(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join consecutive arrays into lots of some megabytes."""
+def in_lots(parts: Iterable[np.ndarray], enough: float = _LOT_RECORDS) -> Iterator[np.ndarray]:
+    """Join consecutive arrays into lots of some megabytes, or of ``enough`` records if that is less."""
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
         size += part.nbytes
-        if size >= _LOT_BYTES:
+        if size >= min(_LOT_BYTES, enough * part.itemsize):
             lot, waiting, size = joined(waiting), [], 0
             yield lot
     if size:
@@ -83,7 +83,7 @@ def frequent_keys(
             seen = random.choice(keys, random.binomial(len(keys), share), replace=False)
             yield pa.record_batch({"key": seen.view(np.int64)})
 
-    counts = rows.mapInArrow(sightings, "key long").groupBy("key").count().where(F.col("count") >= least * share)
+    counts = map_batches(rows, sightings, "key long").groupBy("key").count().where(F.col("count") >= least * share)
     top = counts.orderBy(F.desc("count"), "key").limit(_MOST_FREQUENT_KEYS).toArrow()
     keys, order = np.unique(top["key"].to_numpy().view(np.uint64), return_index=True)
     return keys, top["count"].to_numpy()[order] / share
@@ -128,11 +128,11 @@ class Shards:
 
         for stride, narrower in pairwise(self._strides()):
             blocks = self._narrowed(blocks, stride, narrower)
-        return self._shuffled(blocks).mapInArrow(each_shard, schema)
+        return map_batches(self._shuffled(blocks), each_shard, schema)
 
     def scan(self, blocks: DataFrame, work: Callable[[Lots], Batches], schema: str) -> DataFrame:
         """Call ``work`` with the records of each task's ``blocks`` as they lie, without a shuffle."""
-        return blocks.mapInArrow(lambda batches: work(self._lots(_rows(batches))), schema)
+        return map_batches(blocks, lambda batches: work(self._lots(_rows(batches))), schema)
 
     def _strides(self) -> list[int]:
         """How many shards a block may span in each shuffle."""
@@ -154,11 +154,11 @@ class Shards:
                 for lot in in_lots(records(bound, record=part, offset=offsets) for part, offsets in unpacked):
                     yield self._blocks(kind, lot["record"], first + lot["offset"], narrower)
 
-        return self._shuffled(blocks, F.pmod(F.hash("block"), stride)).mapInArrow(deal_again, BLOCKS)
+        return map_batches(self._shuffled(blocks, F.pmod(F.hash("block"), stride)), deal_again, BLOCKS)
 
     def _lots(self, rows: Iterable[tuple]) -> Lots:
         for kind, of_kind in groupby(rows, itemgetter(1)):
-            for lot in in_lots(_unpack(self.layouts[kind], *row[2:])[0] for row in of_kind):
+            for lot in in_lots((_unpack(self.layouts[kind], *row[2:])[0] for row in of_kind), enough=math.inf):
                 yield kind, lot
 
     def _blocks(self, kind: str, lot: np.ndarray, targets: np.ndarray, stride: int) -> pa.RecordBatch:

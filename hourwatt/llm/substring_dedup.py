@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 
 from hourwatt.llm.corpus import Corpus, with_computed
 from hourwatt.llm.removals import INTERVAL, already_settled, intervals_of, with_removals, without
-from hourwatt.llm.shards import BLOCKS, Batches, Shards, in_lots, records
+from hourwatt.llm.shards import BLOCKS, Shards, in_lots, records
 from hourwatt.llm.tokens import Texts, occurrences, rolling_hashes, run_starts, small_batches
+from hourwatt.llm.workers import Batches, map_batches
 
 _WINDOW = np.dtype([("hash", "u8"), ("id", "i8"), ("variant", "i8"), ("start", "i4")])
 _ROUTED_WINDOW = np.dtype([*_WINDOW.descr, ("route", "u4")])
@@ -48,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             yield already_settled(shards, repeats)
             yield shards.deal("window", firsts[list(_WINDOW.names)], firsts["route"])
 
-    marked = with_removals(corpus, shards, corpus.ordered_texts().mapInArrow(hash_and_deal, BLOCKS), settle)
+    marked = with_removals(corpus, shards, map_batches(corpus.ordered_texts(), hash_and_deal, BLOCKS), settle)
     return with_computed(marked, _cut_words, "n_words long, n_removed long, kept_text string", "text", "removed")
 
 

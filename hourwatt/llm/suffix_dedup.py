@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from hourwatt.llm.corpus import Corpus, with_computed
 from hourwatt.llm.removals import INTERVAL, already_settled, intervals_of, with_removals, without
-from hourwatt.llm.shards import BLOCKS, Batches, Shards, frequent_keys, in_lots, records, shard_records
+from hourwatt.llm.shards import BLOCKS, Shards, frequent_keys, in_lots, records, shard_records
 from hourwatt.llm.tokens import (
     ROLLING_BASE,
     Texts,
@@ -33,6 +33,7 @@ from hourwatt.llm.tokens import (
     run_starts,
     small_batches,
 )
+from hourwatt.llm.workers import Batches, map_batches
 
 _SLAB_BYTES = 1 << 16
 _SUFFIXES_AT_A_TIME = 1 << 15
@@ -69,7 +70,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
             yield already_settled(shards, repeats)
             yield shards.deal("window", lot[list(stretches.layout.names)], lot["route"])
 
-    marked = with_removals(corpus, shards, corpus.ordered_texts().mapInArrow(cut_and_deal, BLOCKS), stretches.settle)
+    marked = with_removals(corpus, shards, map_batches(corpus.ordered_texts(), cut_and_deal, BLOCKS), stretches.settle)
     return with_computed(marked, _cut_bytes, "n_bytes long, n_removed long, kept_bytes binary", "text", "removed")
 
 

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwatt.llm.corpus import stored, with_computed
-from hourwatt.llm.shards import Batches
 from hourwatt.llm.tokens import PLAIN_WORD, Texts, hash_spans, ranges, scramble, small_batches
+from hourwatt.llm.workers import Batches, map_batches
 from hourwatt.session import parallelism
 
 WINDOW_WORDS = 16
@@ -101,7 +101,7 @@ class ToxicityModel:
                     evidence = without_fold[fold].evidence(part["text"], _THRESHOLDS).reshape(len(part), -1)
                     yield part.select(["key", "toxic"]).append_column("evidence", pa.array(list(evidence)))
 
-        found = examples.mapInArrow(held_out_evidence, "key long, toxic int, evidence array<double>")
+        found = map_batches(examples, held_out_evidence, "key long, toxic int, evidence array<double>")
         found = found.toArrow().sort_by("key")
         if not len(found):
             return cls(final, _THRESHOLDS[0], (-np.inf, 0.0, 0.0, 0.0))
@@ -169,7 +169,7 @@ def _telling_codes(examples: DataFrame) -> pd.DataFrame:
                 {"code": codes.ravel().view(np.int64), "context": context.repeat(2), "cell": cells.repeat(2 * counts)}
             )
 
-    seen = examples.mapInArrow(in_context, "code long, context int, cell byte")
+    seen = map_batches(examples, in_context, "code long, context int, cell byte")
     distinct = seen.groupBy("code", "context", F.col("cell") % 2).agg(F.min("cell").alias("cell"))
     cells = [f"n{cell}" for cell in range(2 * _FOLDS)]
     per_cell = (F.count_if(F.col("cell") == cell).alias(name) for cell, name in enumerate(cells))
@@ -207,7 +207,7 @@ def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
             rows = batch.select(["key", "fold", "toxic"]).take(np.searchsorted(bounds, firsts, side="right") - 1)
             yield rows.append_column("codes", pa.ListArray.from_arrays(np.append(firsts, len(codes)), codes))
 
-    samples = examples.mapInArrow(reduced, "key long, fold long, toxic int, codes array<long>")
+    samples = map_batches(examples, reduced, "key long, fold long, toxic int, codes array<long>")
     samples = samples.orderBy(F.xxhash64("key", "codes")).limit(_MOST_SAMPLES).toArrow().to_pandas()
 
     def train(left_out: int, toxic: int) -> bytes:
