@@ -135,11 +135,10 @@ class Shards:
         return map_batches(blocks, lambda batches: work(self._lots(_rows(batches))), schema)
 
     def _strides(self) -> list[int]:
-        """How many shards a block may span in each shuffle."""
-        strides = [1]
-        while strides[0] * self.fan_out < self.count:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
+        """How many shards a block may span in each shuffle. All shuffles narrow it alike, for the largest blocks."""
+        n_shuffles = next(n for n in range(1, 64) if self.fan_out**n >= self.count)
+        factor = math.ceil(self.count ** (1 / n_shuffles))
+        return [factor**n for n in reversed(range(n_shuffles))]
 
     def _shuffled(self, blocks: DataFrame, *salt: Column) -> DataFrame:
         """Sorting by content as well makes a retried task see the same lots."""
