@@ -18,7 +18,7 @@ def stages(spark, tmp_path_factory):
     chance, item = random.Random(15), "which planet of the solar system has the most moons of all"
     texts = {i: insulting(chance, 150, 12 if i < 20 else 0) for i in range(80)}
     texts |= {100: texts[30], 101: edited(chance, texts[31], 1), 102: f"{prose(chance, 50)} {item.title()}?"}
-    texts |= {103: "mail me@home.example", 104: None, 105: "", 106: prose(chance, 50_000), None: prose(chance, 9)}
+    texts |= {103: "ba Quillon q@home.example", 104: None, 105: "", 106: prose(chance, 50_000), None: prose(chance, 9)}
     rows = [(i, text, None, chance.choice(["a", "b", None]), len(text or "")) for i, text in texts.items()]
     labels = [(i, 1, int(i < 20)) for i in range(5, 70)]
     rows += [row for row in rows if row[0] in (40, 104)]
@@ -42,7 +42,7 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(stages):
     assert dropped("near_duplicates", "decontamination") == [102]
     assert dropped("decontamination", "personal_data") == [103]
     (masked,) = Counter(stages["personal_data"]) - Counter(stages["decontamination"])
-    assert (masked.doc_id, masked.text, masked.n_chars) == (103, "mail [EMAIL]", 12)
+    assert (masked.doc_id, masked.text, masked.n_chars) == (103, "ba [NAME] [EMAIL]", 17)
 
 
 def test_the_mix_has_as_many_words_as_were_kept(stages):

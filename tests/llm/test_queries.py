@@ -58,7 +58,8 @@ def test_digests_are_of_what_is_kept_or_found(results):
     assert results["substring_dedup"][1] == (1, 22, 20, digest("é end"))
     assert results["suffix_array_dedup"][1] == (1, len(PASSAGE) + 9, len(PASSAGE), 1, digest("é\n\n\nend "))
     assert results["benchmark_contamination"][1] == (1, 22, 20, 2, digest("10,9"), True, 0)
-    assert results["personal_data"][2] == (2, 1, 1, 0, 0, digest("email:12:23,ip:0:8"), "email:12:23,ip:0:8")
+    entities = "email:12:23,ip:0:8"
+    assert results["personal_data"][2] == (2, 1, 1, 0, 0, digest(entities), f"{entities},generalised:9:11")
     assert results["license_scan"][3] == (3, 8, 2, 0, 3, "cc-by,reserved", "cc-by,cc-by-nc,reserved", 1.0)
 
 
