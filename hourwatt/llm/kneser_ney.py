@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourwatt.llm.corpus import ADDRESS, Corpus, stored
-from hourwatt.llm.shards import BLOCKS, Batches, Lots, Shards, frequent_keys, in_lots, joined, records, shard_records
+from hourwatt.llm.shards import BLOCKS, Lots, Shards, frequent_keys, in_lots, joined, records, shard_records
 from hourwatt.llm.tokens import Texts, find, ranges, run_starts, scramble, small_batches
+from hourwatt.llm.workers import Batches, map_batches
 from hourwatt.operators.groups import union_all
 
 _UNKNOWN, _START, _END, _FIRST_WORD = range(4)
@@ -30,10 +31,10 @@ _WORDS = ("middle", "first", "last")
 _BITS = 21
 _ID = (1 << _BITS) - 1
 _COUNT = np.dtype([("key", "i8"), ("count", "i8")])
-_TRIPLE = np.dtype([(name, "i4") for name in _WORDS])
+_TRIPLE = [(name, "i4") for name in _WORDS]
 _BIGRAM = np.dtype([("middle", "i4"), ("last", "i4"), ("count", "i4")])
-_TRIGRAM = np.dtype([*_TRIPLE.descr, ("count", "i8")])
-_USE = np.dtype([*_TRIPLE.descr, ("id", "i8"), ("variant", "i8")])
+_TRIGRAM = np.dtype([*_TRIPLE, ("count", "i8")])
+_USE = np.dtype([*_TRIPLE, ("id", "i8"), ("variant", "i8")])
 _COST = np.dtype([("id", "i8"), ("variant", "i8"), ("cost", "i8"), ("n_tokens", "i8"), ("n_rows", "i8")])
 _LAYOUTS = {"bigram": _BIGRAM, "trigram": _TRIGRAM, "use": _USE, "cost": _COST}
 # Costs are whole multiples of this many bits, so that their sum does not depend on the order of adding.
@@ -78,23 +79,23 @@ class KneserNeyModel:
         vocabulary, shards = context.broadcast(hashes), Shards.holding(n_words, trusted, **_LAYOUTS)
 
         def deal_trigrams(batches: Batches) -> Batches:
-            keys = (_key(_trigrams(batch["text"], vocabulary.value)[0]) for batch in small_batches(batches))
+            keys = (_key(*_trigrams(batch["text"], vocabulary.value)[0].values()) for batch in small_batches(batches))
             for lot in in_lots(keys):
                 keys, counts = np.unique(lot, return_counts=True)
                 yield shards.deal("trigram", _ngrams(_TRIGRAM, keys, counts), keys >> _BITS)
 
         def deal_continuations(lots: Lots) -> Batches:
             for _, trigrams in lots:
-                keys, counts = np.unique(_key(trigrams[["middle", "last"]]), return_counts=True)
+                keys, counts = np.unique(_key(trigrams["middle"], trigrams["last"]), return_counts=True)
                 yield shards.deal("bigram", _ngrams(_BIGRAM, keys, counts), keys)
 
         def add_up(shard: int, lots: Lots) -> Batches:
             totals = np.empty(0, _COUNT)
             for kind, lot in lots:
-                totals = _summed(joined([totals, records(_COUNT, key=_key(lot), count=lot["count"])]), "key")
+                totals = _summed(joined([totals, records(_COUNT, key=_keys_of(lot), count=lot["count"])]), "key")
             yield shards.send(kind, _ngrams(lot.dtype, totals["key"], totals["count"]), np.full(len(totals), shard))
 
-        trigrams = stored(shards.gather(texts.mapInArrow(deal_trigrams, BLOCKS), add_up, BLOCKS))
+        trigrams = stored(shards.gather(map_batches(texts, deal_trigrams, BLOCKS), add_up, BLOCKS))
         bigrams = stored(shards.gather(shards.scan(trigrams, deal_continuations, BLOCKS), add_up, BLOCKS))
         counts = trigrams.union(bigrams)
         tallies = _tallies(shards, counts, _FIRST_WORD + len(hashes))
@@ -103,7 +104,7 @@ class KneserNeyModel:
         n_counts = int(tallies["bigram"].sum() + tallies["trigram"].sum())
         return cls(vocabulary, context.broadcast((unigrams, 1 / (n_unknown + 1))), counts, n_counts, taken_off)
 
-    def score(self, docs: DataFrame, waves: int = 4) -> DataFrame:
+    def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """Add ``n_words`` and ``perplexity``, which is over all words of a text and its end. Null counts as empty.
 
         The shards are joined in ``waves``. Each reads the corpus again, but only its share of the shuffle is on disk.
@@ -122,7 +123,7 @@ class KneserNeyModel:
 
         def uses_of(batch: pa.RecordBatch) -> np.ndarray:
             trigrams, owners = _trigrams(batch["text"], vocabulary.value)
-            targets = routes.value.of_uses(trigrams, owners, batch["id"].to_numpy())
+            targets = routes.value.of_uses(trigrams["middle"], trigrams["first"], owners, batch["id"].to_numpy())
             due = np.flatnonzero(targets % waves == wave)
             address = {name: batch[name].to_numpy()[owners[due]] for name in ADDRESS}
             return records(routed_use, shard=targets[due], **address, **{n: trigrams[n][due] for n in _WORDS})
@@ -146,7 +147,7 @@ class KneserNeyModel:
                 levels = levels or {kind: _Level(joined(counts[kind]), taken_off[kind]) for kind in counts}
                 yield shards.to_documents("cost", _cost(lot, levels["bigram"], levels["trigram"], *unigrams.value))
 
-        blocks = corpus.texts().mapInArrow(deal_uses, BLOCKS).union(shards.scan(self.counts, deal_counts, BLOCKS))
+        blocks = map_batches(corpus.texts(), deal_uses, BLOCKS).union(shards.scan(self.counts, deal_counts, BLOCKS))
         return shards.gather(blocks, look_up, BLOCKS)
 
 
@@ -154,7 +155,7 @@ class _Level:
     """The counts of one order within a shard, with all those of each context."""
 
     def __init__(self, ngrams: np.ndarray, taken_off: np.ndarray) -> None:
-        keys, counts = _key(ngrams), ngrams["count"]
+        keys, counts = _keys_of(ngrams), ngrams["count"]
         context, contexts = pd.factorize(keys >> _BITS)
         totals, discounted = np.bincount(context, counts), taken_off[np.minimum(counts, 3)]
         self._keys, self._contexts = pd.Index(keys), pd.Index(contexts)
@@ -173,6 +174,7 @@ class _Routes:
     """Over how many shards, called lanes, each middle word and each frequent context of a corpus is spread."""
 
     n_shards: int
+    word_hashes: np.ndarray
     word_lanes: np.ndarray
     contexts: np.ndarray
     context_lanes: np.ndarray
@@ -183,37 +185,42 @@ class _Routes:
 
         def words_and_contexts(batches: Batches) -> Iterator[np.ndarray]:
             for batch in small_batches(batches):
-                contexts = _key(_trigrams(batch["text"], vocabulary.value)[0][["middle", "first"]]).view(np.uint64)
+                trigrams, _ = _trigrams(batch["text"], vocabulary.value)
+                contexts = _key(trigrams["middle"], trigrams["first"]).view(np.uint64)
                 yield from (contexts, contexts | _ID)
 
         lane = max(2, min(shard_records(corpus.docs), corpus.rough_words() // shards.count) // 2)
         keys, counts = frequent_keys(corpus.texts(), words_and_contexts, lane)
         keys, lanes = keys.view(np.int64), np.minimum(np.ceil(counts / lane), shards.count).astype(np.int64)
-        word_lanes = np.ones(_FIRST_WORD + len(vocabulary.value), np.int64)
+        word_lanes = np.ones(_FIRST_WORD + len(vocabulary.value), np.int32)
         np.maximum.at(word_lanes, keys >> _BITS, lanes)
+        word_hashes = (scramble(np.arange(len(word_lanes))) >> 34).astype(np.int32)
         is_context = keys & _ID != _ID
-        return cls(shards.count, word_lanes, keys[is_context], np.append(lanes[is_context], 1))
+        return cls(shards.count, word_hashes, word_lanes, keys[is_context], np.append(lanes[is_context], 1))
 
-    def of_uses(self, trigrams: np.ndarray, owners: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The shard of each trigram of some texts."""
-        firsts = np.flatnonzero(run_starts(owners))
-        salts = np.arange(len(owners)) + (scramble(ids).view(np.int64) - firsts)[owners]
-        return self._shard(trigrams["middle"], trigrams["first"], salts % self._lanes(trigrams))
+    def of_uses(self, middle: np.ndarray, first: np.ndarray, owners: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The shard of each trigram of some texts. Only two frequent words can make a frequent context."""
+        is_frequent, salts = self.word_lanes > 1, np.zeros_like(middle)
+        at = np.flatnonzero(is_frequent.take(middle) & is_frequent.take(first))
+        by_document = scramble(ids).view(np.int64) - np.flatnonzero(run_starts(owners))
+        salts[at] = (at + by_document[owners[at]]) % self._lanes(middle[at], first[at])
+        return self._shard(middle, first, salts)
 
     def of_counts(self, ngrams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows and shards that take each count to wherever a trigram may need it, about a million at a time."""
-        is_trigram = "first" in ngrams.dtype.names
-        copies = self._lanes(ngrams) if is_trigram else self.word_lanes[ngrams["middle"]]
+        middle, is_trigram = ngrams["middle"], "first" in ngrams.dtype.names
+        first = ngrams["first"] if is_trigram else np.zeros_like(middle)
+        copies = self._lanes(middle, first) if is_trigram else self.word_lanes[middle]
         for part in np.split(np.arange(len(ngrams)), np.flatnonzero(run_starts(np.cumsum(copies) >> 20))[1:]):
             rows, salts = np.repeat(part, copies[part]), ranges(np.zeros_like(part), copies[part])
-            yield rows, self._shard(ngrams["middle"][rows], ngrams["first"][rows] if is_trigram else 0 * rows, salts)
+            yield rows, self._shard(middle[rows], first[rows], salts.astype(np.int32))
 
-    def _lanes(self, trigrams: np.ndarray) -> np.ndarray:
-        return self.context_lanes[find(self.contexts, _key(trigrams[["middle", "first"]]))]
+    def _lanes(self, middle: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return self.context_lanes[find(self.contexts, _key(middle, first))]
 
     def _shard(self, middle: np.ndarray, first: np.ndarray, salt: np.ndarray) -> np.ndarray:
-        home, lane = ((scramble(words) >> 32).view(np.int64) for words in (middle, first))
-        return (home + (lane + salt) % self.word_lanes[middle]) % self.n_shards
+        lane = (self.word_hashes.take(first) + salt) % self.word_lanes.take(middle)
+        return (self.word_hashes.take(middle) + lane) % self.n_shards
 
 
 def _vocabulary(texts: DataFrame, size: int) -> tuple[pd.Index, int, int]:
@@ -224,13 +231,13 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[pd.Index, int, int]:
             words, counts = np.unique(lot, return_counts=True)
             yield pa.record_batch({"word": words.view(np.int64), "n": counts})
 
-    words = stored(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    words = stored(map_batches(texts, count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     top = words.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_numpy().view(np.uint64)
     n_distinct, n_words = words.agg(F.count("*"), F.sum("n")).first()
     return pd.Index(top), n_words or 0, n_distinct - len(top)
 
 
-def _trigrams(text: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+def _trigrams(text: pa.Array, vocabulary: pd.Index) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The trigram that ends at each word and at the end of each text, and the text that it is in."""
     words = Texts.of(text).words()
     places, counts = vocabulary.get_indexer(words.hashes), words.counts()
@@ -238,19 +245,23 @@ def _trigrams(text: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndar
     padded = np.full(len(places) + 3 * len(counts), _START, np.int32)
     padded[ranges(firsts, counts)] = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD)
     padded[firsts + counts] = _END
-    lasts = np.flatnonzero(padded != _START)
-    trigrams = records(_TRIPLE, middle=padded[lasts - 1], first=padded[lasts - 2], last=padded[lasts])
+    starts = np.flatnonzero(padded[2:] != _START)
+    trigrams = {"middle": padded[1:][starts], "first": padded[starts], "last": padded[2:][starts]}
     return trigrams, np.repeat(np.arange(len(counts)), counts + 1)
 
 
-def _key(ngrams: np.ndarray) -> np.ndarray:
-    keys = np.zeros(len(ngrams), np.int64)
-    for name in (name for name in _WORDS if name in ngrams.dtype.names):
+def _key(middle: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    keys = middle.astype(np.int64)
+    for words in others:
         keys <<= _BITS
-        keys |= ngrams[name]
+        keys |= words
     return keys
 
 
+def _keys_of(ngrams: np.ndarray) -> np.ndarray:
+    return _key(*(ngrams[name] for name in _WORDS if name in ngrams.dtype.names))
+
+
 def _ngrams(layout: np.dtype, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     names = [name for name in reversed(_WORDS) if name in layout.names]
     return records(layout, count=counts, **{name: keys >> place * _BITS & _ID for place, name in enumerate(names)})
@@ -297,8 +308,8 @@ def _cost(
     uses: np.ndarray, bigrams: _Level, trigrams: _Level, unigrams: np.ndarray, unknown_share: float
 ) -> np.ndarray:
     """The bits that each document's trigrams take. ``n_rows`` counts ends of texts, and so the repeats of a row."""
-    chances = bigrams.interpolate(_key(uses[["middle", "last"]]), unigrams[uses["last"]])
-    chances = trigrams.interpolate(_key(uses), chances)
+    chances = bigrams.interpolate(_key(uses["middle"], uses["last"]), unigrams[uses["last"]])
+    chances = trigrams.interpolate(_keys_of(uses), chances)
     chances[uses["last"] == _UNKNOWN] *= unknown_share
     costs = np.rint(np.log2(chances) / -_COST_UNIT).astype(np.int64)
     runs = np.flatnonzero(run_starts(*(uses[name] for name in ADDRESS)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwatt.llm.corpus import lookup_table, unused_name
@@ -20,20 +20,22 @@ def classify_quality(
     ``quantile``. It is read from a histogram, and so rounded up by at most 0.07%; no task holds a whole language.
     Ties at the threshold are all kept. Null is a language like any other, and repeated rows each count.
     """
-    scored, share = model.score(docs), F.lit(quantile)
+    cut = _step_at(quantile)
     for language, own in (by_language or {}).items():
-        share = F.when(F.col("lang") == language, own).otherwise(share)
-    step = F.ceil(F.log2("perplexity") * _STEPS_PER_BIT)
-    language = Window.partitionBy("lang")
-    histogram = scored.groupBy("lang", step.alias("step")).count()
-    is_reached = F.sum("count").over(language.orderBy("step")) >= share * F.sum("count").over(language)
-    limits = histogram.withColumn("reached", is_reached).where("reached").groupBy("lang").agg(F.min("step"))
+        cut = F.when(F.col("lang") == language, _step_at(own)).otherwise(cut)
+    scored, step = model.score(docs), F.ceil(F.log2("perplexity") * _STEPS_PER_BIT)
+    limits = scored.select("lang", step.alias("step")).groupBy("lang").agg(cut)
     key, limit = unused_name("lang"), unused_name("limit")
     judged = scored.join(lookup_table(limits.toDF(key, limit)), F.col("lang").eqNullSafe(F.col(key)))
     verdict = {"threshold": F.pow(2, F.col(limit) / _STEPS_PER_BIT), "kept": step <= F.col(limit)}
     return judged.withColumns(verdict).drop(key, limit)
 
 
+def _step_at(quantile: float) -> Column:
+    """This aggregate holds one count per distinct step, which is a histogram of bounded size."""
+    return F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY step)")
+
+
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``labels`` marks with ``quality`` 1, and never with 0. Null labels are ignored."""
     worst = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
