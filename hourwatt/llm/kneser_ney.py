@@ -1,12 +1,12 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-The counts of all trusted text stay in the shared folder, and only the bounded vocabulary is broadcast. To score a
-corpus, its trigrams are joined with the counts in shards. A trigram goes by its middle word: that one shard then holds
-both its contexts, so it can work out the whole interpolated probability, and nothing has to be put together again per
-word.
+The counts of all trusted words and n-grams stay in the shared folder. To score a corpus, its trigrams are joined with
+the counts in shards. A trigram goes by its middle word: that one shard then holds both its contexts. The unigram counts
+of a list of frequent words are broadcast, so most probabilities are complete there. A trigram that ends in any other
+word goes on to the shard with that word's count.
 
 A frequent middle word is spread over several shards by the word before it, and a frequent pair of words over several by
-position. The counts that they need, at most one per word of the vocabulary, are copied to each.
+position. The counts that they need, at most one per trusted word, are copied to each.
 """
 
 from collections.abc import Iterator
@@ -21,22 +21,27 @@ from pyspark.sql import functions as F
 
 from hourwatt.llm.corpus import ADDRESS, Corpus, stored
 from hourwatt.llm.shards import BLOCKS, Lots, Shards, frequent_keys, in_lots, joined, records, shard_records
-from hourwatt.llm.tokens import Texts, find, ranges, run_starts, scramble, small_batches
+from hourwatt.llm.tokens import ROLLING_BASE, Texts, ranges, run_starts, scramble, small_batches
 from hourwatt.llm.workers import Batches, map_batches
 from hourwatt.operators.groups import union_all
 
-_UNKNOWN, _START, _END, _FIRST_WORD = range(4)
-# The key of an n-gram packs those of these words that it has, in this order. Without the last, it is the context's key.
+# A listed word goes by a small number, which compresses well, and any other word by its 64-bit hash.
+_START, _END, _FIRST_WORD = range(3)
+# The key of an n-gram is made of those of these words that it has. Without the last, it is the context's key.
 _WORDS = ("middle", "first", "last")
 _BITS = 21
 _ID = (1 << _BITS) - 1
-_COUNT = np.dtype([("key", "i8"), ("count", "i8")])
-_TRIPLE = [(name, "i4") for name in _WORDS]
-_BIGRAM = np.dtype([("middle", "i4"), ("last", "i4"), ("count", "i4")])
-_TRIGRAM = np.dtype([*_TRIPLE, ("count", "i8")])
+_TRIPLE = [(name, "i8") for name in _WORDS]
+_ORDERS = {
+    "unigram": np.dtype([("last", "i8"), ("count", "i8")]),
+    "bigram": np.dtype([("middle", "i8"), ("last", "i8"), ("count", "i8")]),
+    "trigram": np.dtype([*_TRIPLE, ("count", "i8")]),
+}
 _USE = np.dtype([*_TRIPLE, ("id", "i8"), ("variant", "i8")])
+# A use whose probability is ``own`` plus ``weight`` times the unigram probability of ``last``.
+_WAITING = np.dtype([("last", "i8"), ("own", "f8"), ("weight", "f8"), ("id", "i8"), ("variant", "i8")])
 _COST = np.dtype([("id", "i8"), ("variant", "i8"), ("cost", "i8"), ("n_tokens", "i8"), ("n_rows", "i8")])
-_LAYOUTS = {"bigram": _BIGRAM, "trigram": _TRIGRAM, "use": _USE, "cost": _COST}
+_LAYOUTS = _ORDERS | {"use": _USE, "waiting": _WAITING, "cost": _COST}
 # Costs are whole multiples of this many bits, so that their sum does not depend on the order of adding.
 _COST_UNIT = 2.0**-16
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -57,52 +62,54 @@ def discounts(count_of_counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``counts`` holds blocks of trigram counts and of bigram continuation counts. The rest is bounded in size."""
+    """``counts`` holds blocks of trigram counts, and of bigram and unigram continuation counts. The rest is bounded."""
 
-    vocabulary: Broadcast
+    listed: Broadcast
     unigrams: Broadcast
     counts: DataFrame
     n_counts: int
     discounts: dict[str, np.ndarray]
 
     @classmethod
-    def train(cls, trusted: DataFrame, vocabulary_size: int = 1 << 18) -> "KneserNeyModel":
+    def train(cls, trusted: DataFrame, listed_words: int = 1 << 18) -> "KneserNeyModel":
         """Count every trigram of the ``trusted`` documents. Words are split at ASCII white space, and left as they are.
 
-        The most frequent words form the vocabulary, and ties go by hash. All others are counted as one class, whose
-        probability they share equally with one word never seen. Null and empty texts are documents that end at once.
+        The vocabulary is every trusted word, and one more for a word never seen. The ``listed_words`` most frequent are
+        broadcast, which saves shuffling and changes no result. Null and empty texts are documents that end at once.
         """
-        if not 0 <= vocabulary_size <= _ID - _FIRST_WORD:
-            raise ValueError(f"the vocabulary holds at most {_ID - _FIRST_WORD:,} words")
+        if not 0 <= listed_words <= _ID - _FIRST_WORD:
+            raise ValueError(f"at most {_ID - _FIRST_WORD:,} words can be listed")
         texts, context = trusted.select("text"), trusted.sparkSession.sparkContext
-        hashes, n_words, n_unknown = _vocabulary(texts, vocabulary_size)
-        vocabulary, shards = context.broadcast(hashes), Shards.holding(n_words, trusted, **_LAYOUTS)
+        hashes, n_words, n_distinct = _frequent_words(texts, listed_words)
+        listed, shards = context.broadcast(hashes), Shards.holding(n_words, trusted, **_LAYOUTS)
+
+        def trigrams_of(batch: pa.RecordBatch) -> np.ndarray:
+            return records(_ORDERS["trigram"], **_trigrams(batch["text"], listed.value)[0], count=1)
 
         def deal_trigrams(batches: Batches) -> Batches:
-            keys = (_key(*_trigrams(batch["text"], vocabulary.value)[0].values()) for batch in small_batches(batches))
-            for lot in in_lots(keys):
-                keys, counts = np.unique(lot, return_counts=True)
-                yield shards.deal("trigram", _ngrams(_TRIGRAM, keys, counts), keys >> _BITS)
+            for lot in map(_counted, in_lots(map(trigrams_of, small_batches(batches)))):
+                yield shards.deal("trigram", lot, _key(lot["middle"], lot["first"]))
 
         def deal_continuations(lots: Lots) -> Batches:
-            for _, trigrams in lots:
-                keys, counts = np.unique(_key(trigrams["middle"], trigrams["last"]), return_counts=True)
-                yield shards.deal("bigram", _ngrams(_BIGRAM, keys, counts), keys)
+            for kind, lot in lots:
+                lower = "bigram" if kind == "trigram" else "unigram"
+                endings = _counted(records(_ORDERS[lower], middle=lot["middle"], last=lot["last"], count=1))
+                yield shards.deal(lower, endings, _key(*_words(endings)))
 
         def add_up(shard: int, lots: Lots) -> Batches:
-            totals = np.empty(0, _COUNT)
+            totals = []
             for kind, lot in lots:
-                totals = _summed(joined([totals, records(_COUNT, key=_keys_of(lot), count=lot["count"])]), "key")
-            yield shards.send(kind, _ngrams(lot.dtype, totals["key"], totals["count"]), np.full(len(totals), shard))
+                totals = [_counted(joined([*totals, lot]))]
+            yield shards.send(kind, totals[0], np.full(len(totals[0]), shard))
 
         trigrams = stored(shards.gather(map_batches(texts, deal_trigrams, BLOCKS), add_up, BLOCKS))
         bigrams = stored(shards.gather(shards.scan(trigrams, deal_continuations, BLOCKS), add_up, BLOCKS))
-        counts = trigrams.union(bigrams)
-        tallies = _tallies(shards, counts, _FIRST_WORD + len(hashes))
-        unigrams = _unigrams(tallies["continuations"][: _FIRST_WORD + len(hashes)])
+        unigrams = stored(shards.gather(shards.scan(bigrams, deal_continuations, BLOCKS), add_up, BLOCKS))
+        counts, n_ids = union_all([trigrams, bigrams, unigrams]), _FIRST_WORD + len(hashes)
+        tallies = _tallies(shards, counts, n_ids)
         taken_off = {kind: discounts(tallies[kind][1:5]) for kind in ("bigram", "trigram")}
         n_counts = int(tallies["bigram"].sum() + tallies["trigram"].sum())
-        return cls(vocabulary, context.broadcast((unigrams, 1 / (n_unknown + 1))), counts, n_counts, taken_off)
+        return cls(listed, context.broadcast(_Unigrams(tallies, n_ids, n_distinct)), counts, n_counts, taken_off)
 
     def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """Add ``n_words`` and ``perplexity``, which is over all words of a text and its end. Null counts as empty.
@@ -111,18 +118,18 @@ class KneserNeyModel:
         """
         corpus = Corpus.of(docs)
         shards = Shards.holding(max(corpus.rough_words(), self.n_counts), docs, **_LAYOUTS)
-        routes = docs.sparkSession.sparkContext.broadcast(_Routes.of(corpus, self.vocabulary, shards))
+        routes = docs.sparkSession.sparkContext.broadcast(_Routes.of(corpus, self.listed, shards))
         costs = union_all(stored(self._costs(corpus, shards, routes, wave, waves)) for wave in range(waves))
         per_document = shards.gather(costs, _perplexities, "id long, variant long, n_words long, perplexity double")
         return corpus.attach(stored(per_document))
 
     def _costs(self, corpus: Corpus, shards: Shards, routes: Broadcast, wave: int, waves: int) -> DataFrame:
-        """Blocks with the cost of each document's trigrams in each shard of one wave."""
-        vocabulary, unigrams, taken_off = self.vocabulary, self.unigrams, self.discounts
+        """Blocks with the cost of each document's trigrams in the shards of one wave."""
+        listed, unigrams, taken_off = self.listed, self.unigrams, self.discounts
         routed_use = np.dtype([*_USE.descr, ("shard", "i4")])
 
         def uses_of(batch: pa.RecordBatch) -> np.ndarray:
-            trigrams, owners = _trigrams(batch["text"], vocabulary.value)
+            trigrams, owners = _trigrams(batch["text"], listed.value)
             targets = routes.value.of_uses(trigrams["middle"], trigrams["first"], owners, batch["id"].to_numpy())
             due = np.flatnonzero(targets % waves == wave)
             address = {name: batch[name].to_numpy()[owners[due]] for name in ADDRESS}
@@ -136,6 +143,9 @@ class KneserNeyModel:
             for kind, lot in lots:
                 for rows, targets in routes.value.of_counts(lot):
                     is_due = targets % waves == wave
+                    if kind == "unigram":
+                        # A trigram of any wave may end in any word.
+                        is_due = ~_is_below(lot["last"][rows], len(unigrams.value.listed))
                     yield shards.send(kind, lot.take(rows[is_due]), targets[is_due])
 
         def look_up(_: int, lots: Lots) -> Batches:
@@ -145,86 +155,129 @@ class KneserNeyModel:
                     counts[kind].append(lot)
                     continue
                 levels = levels or {kind: _Level(joined(counts[kind]), taken_off[kind]) for kind in counts}
-                yield shards.to_documents("cost", _cost(lot, levels["bigram"], levels["trigram"], *unigrams.value))
+                own, weight = _upper_orders(lot, levels["bigram"], levels["trigram"])
+                is_listed = _is_below(lot["last"], len(unigrams.value.listed))
+                done, rest = lot.compress(is_listed), lot.compress(~is_listed)
+                if len(done):
+                    chances = own[is_listed] + weight[is_listed] * unigrams.value.listed[done["last"]]
+                    yield shards.to_documents("cost", _cost(done, chances))
+                if len(rest):
+                    fields = {name: rest[name] for name in ("last", *ADDRESS)}
+                    waiting = records(_WAITING, own=own[~is_listed], weight=weight[~is_listed], **fields)
+                    yield shards.send("waiting", waiting, routes.value.of_waiting(waiting))
+
+        def finish(_: int, lots: Lots) -> Batches:
+            counts, totals = np.empty(0, _ORDERS["unigram"]), np.empty(0, _COST)
+            for kind, lot in lots:
+                if kind == "unigram":
+                    counts = joined([counts, lot])
+                    continue
+                if kind == "waiting":
+                    found = np.append(counts["count"], 0)[pd.Index(counts["last"]).get_indexer(lot["last"])]
+                    lot = _cost(lot, lot["own"] + lot["weight"] * unigrams.value.chances(found))
+                totals = _summed(joined([totals, lot]), *ADDRESS)
+            if len(totals):
+                yield shards.to_documents("cost", totals)
+
+        def dealt(*kinds: str) -> DataFrame:
+            return shards.scan(self.counts.where(F.col("kind").isin(*kinds)), deal_counts, BLOCKS)
+
+        blocks = map_batches(corpus.texts(), deal_uses, BLOCKS).union(dealt("bigram", "trigram"))
+        return shards.gather(shards.gather(blocks, look_up, BLOCKS).union(dealt("unigram")), finish, BLOCKS)
+
+
+class _Unigrams:
+    """The probability of a word by its continuation count, interpolated with the uniform distribution."""
 
-        blocks = map_batches(corpus.texts(), deal_uses, BLOCKS).union(shards.scan(self.counts, deal_counts, BLOCKS))
-        return shards.gather(blocks, look_up, BLOCKS)
+    def __init__(self, tallies: dict[str, np.ndarray], n_ids: int, n_distinct: int) -> None:
+        self._taken_off, self._total = discounts(tallies["unigram"][1:5]), max(tallies["bigram"].sum(), 1)
+        left_over = tallies["unigram"][:6] @ self._taken_off[np.minimum(np.arange(6), 3)]
+        # The end of a text and a word never seen have a share too. Without any counts, everything is left over.
+        self._share = (left_over or 1) / (n_distinct + 2)
+        self.listed = self.chances(tallies["continuations"][:n_ids])
+
+    def chances(self, counts: np.ndarray) -> np.ndarray:
+        return (counts - self._taken_off[np.minimum(counts, 3)] + self._share) / self._total
 
 
 class _Level:
     """The counts of one order within a shard, with all those of each context."""
 
     def __init__(self, ngrams: np.ndarray, taken_off: np.ndarray) -> None:
-        keys, counts = _keys_of(ngrams), ngrams["count"]
-        context, contexts = pd.factorize(keys >> _BITS)
+        words, counts = _words(ngrams), ngrams["count"]
+        context, contexts = pd.factorize(_key(*words[:-1]))
         totals, discounted = np.bincount(context, counts), taken_off[np.minimum(counts, 3)]
-        self._keys, self._contexts = pd.Index(keys), pd.Index(contexts)
+        self._keys, self._contexts = pd.Index(_key(*words)), pd.Index(contexts)
         # What is not found has the place -1: no probability of its own, and all weight on the lower order.
         self._own = np.append((counts - discounted) / totals[context], 0.0)
         self._left_over = np.append(np.bincount(context, discounted) / totals, 1.0)
 
-    def interpolate(self, keys: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last word."""
-        left_over = self._left_over[self._contexts.get_indexer(keys >> _BITS)]
-        return self._own[self._keys.get_indexer(keys)] + left_over * lower_order
+    def shares(self, *words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability that each n-gram's last word has from this order, and the weight of the lower order."""
+        own = self._own[self._keys.get_indexer(_key(*words))]
+        return own, self._left_over[self._contexts.get_indexer(_key(*words[:-1]))]
 
 
 @dataclass(frozen=True)
 class _Routes:
-    """Over how many shards, called lanes, each middle word and each frequent context of a corpus is spread."""
+    """Over how many shards, called lanes, each frequent word and context of a corpus is spread. Others have one."""
 
     n_shards: int
-    word_hashes: np.ndarray
-    word_lanes: np.ndarray
-    contexts: np.ndarray
-    context_lanes: np.ndarray
+    keys: pd.Index
+    lanes: np.ndarray
 
     @classmethod
-    def of(cls, corpus: Corpus, vocabulary: Broadcast, shards: Shards) -> "_Routes":
+    def of(cls, corpus: Corpus, listed: Broadcast, shards: Shards) -> "_Routes":
         """A lane takes about half a shard."""
 
         def words_and_contexts(batches: Batches) -> Iterator[np.ndarray]:
             for batch in small_batches(batches):
-                trigrams, _ = _trigrams(batch["text"], vocabulary.value)
-                contexts = _key(trigrams["middle"], trigrams["first"]).view(np.uint64)
-                yield from (contexts, contexts | _ID)
+                trigrams, _ = _trigrams(batch["text"], listed.value)
+                yield trigrams["middle"].view(np.uint64)
+                yield _key(trigrams["middle"], trigrams["first"]).view(np.uint64)
 
         lane = max(2, min(shard_records(corpus.docs), corpus.rough_words() // shards.count) // 2)
         keys, counts = frequent_keys(corpus.texts(), words_and_contexts, lane)
-        keys, lanes = keys.view(np.int64), np.minimum(np.ceil(counts / lane), shards.count).astype(np.int64)
-        word_lanes = np.ones(_FIRST_WORD + len(vocabulary.value), np.int32)
-        np.maximum.at(word_lanes, keys >> _BITS, lanes)
-        word_hashes = (scramble(np.arange(len(word_lanes))) >> 34).astype(np.int32)
-        is_context = keys & _ID != _ID
-        return cls(shards.count, word_hashes, word_lanes, keys[is_context], np.append(lanes[is_context], 1))
+        lanes = np.append(np.minimum(np.ceil(counts / lane), shards.count), 1).astype(np.int32)
+        return cls(shards.count, pd.Index(keys.view(np.int64)), lanes)
 
     def of_uses(self, middle: np.ndarray, first: np.ndarray, owners: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The shard of each trigram of some texts. Only two frequent words can make a frequent context."""
-        is_frequent, salts = self.word_lanes > 1, np.zeros_like(middle)
-        at = np.flatnonzero(is_frequent.take(middle) & is_frequent.take(first))
+        """The shard of each trigram of some texts. Only a frequent word can have a frequent context."""
+        lanes, choices = self._lanes(middle), _spread(first)
+        at = np.flatnonzero(lanes > 1)
         by_document = scramble(ids).view(np.int64) - np.flatnonzero(run_starts(owners))
-        salts[at] = (at + by_document[owners[at]]) % self._lanes(middle[at], first[at])
-        return self._shard(middle, first, salts)
+        choices[at] += (at + by_document[owners[at]]) % np.minimum(self._lanes(middle[at], first[at]), lanes[at])
+        return self._shard(middle, choices % lanes)
+
+    def of_waiting(self, uses: np.ndarray) -> np.ndarray:
+        """A shard with the unigram count of each last word. A frequent word is spread by document."""
+        return self._shard(uses["last"], _spread(uses["id"] ^ uses["variant"]) % self._lanes(uses["last"]))
 
     def of_counts(self, ngrams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows and shards that take each count to wherever a trigram may need it, about a million at a time."""
-        middle, is_trigram = ngrams["middle"], "first" in ngrams.dtype.names
-        first = ngrams["first"] if is_trigram else np.zeros_like(middle)
-        copies = self._lanes(middle, first) if is_trigram else self.word_lanes[middle]
+        word = _words(ngrams)[0]
+        lanes = copies = self._lanes(word)
+        choices = np.zeros_like(lanes)
+        if "first" in ngrams.dtype.names:
+            choices, copies = _spread(ngrams["first"]), np.minimum(self._lanes(word, ngrams["first"]), lanes)
         for part in np.split(np.arange(len(ngrams)), np.flatnonzero(run_starts(np.cumsum(copies) >> 20))[1:]):
             rows, salts = np.repeat(part, copies[part]), ranges(np.zeros_like(part), copies[part])
-            yield rows, self._shard(middle[rows], first[rows], salts.astype(np.int32))
+            yield rows, self._shard(word[rows], (choices[rows] + salts.astype(np.int32)) % lanes[rows])
+
+    def _lanes(self, *words: np.ndarray) -> np.ndarray:
+        return self.lanes[self.keys.get_indexer(_key(*words))]
+
+    def _shard(self, word: np.ndarray, lane: np.ndarray) -> np.ndarray:
+        return (_spread(word) + lane) % self.n_shards
 
-    def _lanes(self, middle: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return self.context_lanes[find(self.contexts, _key(middle, first))]
 
-    def _shard(self, middle: np.ndarray, first: np.ndarray, salt: np.ndarray) -> np.ndarray:
-        lane = (self.word_hashes.take(first) + salt) % self.word_lanes.take(middle)
-        return (self.word_hashes.take(middle) + lane) % self.n_shards
+def _spread(values: np.ndarray) -> np.ndarray:
+    """A 30-bit hash, which leaves room to add a lane."""
+    return (values.view(np.uint64) * ROLLING_BASE >> 34).astype(np.int32)
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[pd.Index, int, int]:
-    """The hashes of the most frequent words in falling order, the number of all words, and of distinct other ones."""
+def _frequent_words(texts: DataFrame, size: int) -> tuple[pd.Index, int, int]:
+    """The hashes of the most frequent words in falling order, the number of all words, and of all distinct ones."""
 
     def count_words(batches: Batches) -> Batches:
         for lot in in_lots(Texts.of(batch["text"]).words().hashes for batch in small_batches(batches)):
@@ -234,37 +287,45 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[pd.Index, int, int]:
     words = stored(map_batches(texts, count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     top = words.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_numpy().view(np.uint64)
     n_distinct, n_words = words.agg(F.count("*"), F.sum("n")).first()
-    return pd.Index(top), n_words or 0, n_distinct - len(top)
+    return pd.Index(top), n_words or 0, n_distinct
 
 
-def _trigrams(text: pa.Array, vocabulary: pd.Index) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def _trigrams(text: pa.Array, listed: pd.Index) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The trigram that ends at each word and at the end of each text, and the text that it is in."""
     words = Texts.of(text).words()
-    places, counts = vocabulary.get_indexer(words.hashes), words.counts()
-    firsts = words.bounds[:-1] + 3 * np.arange(len(counts)) + 2
-    padded = np.full(len(places) + 3 * len(counts), _START, np.int32)
-    padded[ranges(firsts, counts)] = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD)
-    padded[firsts + counts] = _END
-    starts = np.flatnonzero(padded[2:] != _START)
-    trigrams = {"middle": padded[1:][starts], "first": padded[starts], "last": padded[2:][starts]}
-    return trigrams, np.repeat(np.arange(len(counts)), counts + 1)
-
-
-def _key(middle: np.ndarray, *others: np.ndarray) -> np.ndarray:
-    keys = middle.astype(np.int64)
+    places, counts = listed.get_indexer(words.hashes), words.counts()
+    last = np.insert(np.where(places < 0, words.hashes.view(np.int64), places + _FIRST_WORD), words.bounds[1:], _END)
+    firsts = words.bounds[:-1] + np.arange(len(counts))
+    middle = np.roll(last, 1)
+    middle[firsts] = _START
+    first = np.roll(middle, 1)
+    first[firsts] = _START
+    return {"middle": middle, "first": first, "last": last}, np.repeat(np.arange(len(counts)), counts + 1)
+
+
+def _is_below(words: np.ndarray, n_ids: int) -> np.ndarray:
+    return words.view(np.uint64) < n_ids
+
+
+def _key(keys: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """Small numbers are packed side by side, so that sorted n-grams compress well. Any other key is hashed first."""
     for words in others:
-        keys <<= _BITS
-        keys |= words
+        keys = np.where(_is_below(keys, 1 << 2 * _BITS), keys << _BITS, scramble(keys).view(np.int64)) ^ words
     return keys
 
 
-def _keys_of(ngrams: np.ndarray) -> np.ndarray:
-    return _key(*(ngrams[name] for name in _WORDS if name in ngrams.dtype.names))
+def _words(ngrams: np.ndarray) -> list[np.ndarray]:
+    return [ngrams[name] for name in _WORDS if name in ngrams.dtype.names]
 
 
-def _ngrams(layout: np.dtype, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    names = [name for name in reversed(_WORDS) if name in layout.names]
-    return records(layout, count=counts, **{name: keys >> place * _BITS & _ID for place, name in enumerate(names)})
+def _counted(ngrams: np.ndarray) -> np.ndarray:
+    """One record per n-gram, in the order of their keys, with the sum of its counts."""
+    keys = _key(*_words(ngrams))
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    totals = ngrams.take(order[firsts])
+    totals["count"] = np.add.reduceat(ngrams["count"][order], firsts)
+    return totals
 
 
 def _summed(lot: np.ndarray, *keys: str) -> np.ndarray:
@@ -278,39 +339,34 @@ def _summed(lot: np.ndarray, *keys: str) -> np.ndarray:
 
 
 def _tallies(shards: Shards, counts: DataFrame, n_ids: int) -> dict[str, np.ndarray]:
-    """How many bigrams and trigrams have each count up to 5 or more, and how many bigrams each word ends."""
+    """How many n-grams of each order have each count up to 5 or more, and how many bigrams each listed word ends."""
 
     def tally(lots: Lots) -> Batches:
         for kind, lot in lots:
-            values = {kind: np.minimum(lot["count"], 5)} | ({"continuations": lot["last"]} if kind == "bigram" else {})
-            for name, tallied in values.items():
-                totals = np.bincount(tallied)
+            values = {kind: np.bincount(np.minimum(lot["count"], 5))}
+            if kind == "unigram":
+                listed = lot.compress(_is_below(lot["last"], n_ids))
+                values["continuations"] = np.bincount(listed["last"], listed["count"]).astype(np.int64)
+            for name, totals in values.items():
                 places = np.flatnonzero(totals)
                 yield pa.record_batch({"name": pa.repeat(name, len(places)), "place": places, "n": totals[places]})
 
     found = shards.scan(counts, tally, "name string, place long, n long").groupBy("name", "place").sum("n").toArrow()
-    tallies = {name: np.zeros(max(n_ids, 6), np.int64) for name in ("bigram", "trigram", "continuations")}
+    tallies = {name: np.zeros(max(n_ids, 6), np.int64) for name in (*_ORDERS, "continuations")}
     for name, rows in found.to_pandas().groupby("name"):
         tallies[name][rows["place"]] = rows["sum(n)"]
     return tallies
 
 
-def _unigrams(continuations: np.ndarray) -> np.ndarray:
-    """The probability of each word by its continuation count, interpolated with the uniform distribution."""
-    uniform = 1 / (len(continuations) - 1)
-    if not continuations.any():
-        return np.full(len(continuations), uniform)
-    discounted = discounts(np.bincount(continuations, minlength=5)[1:5])[np.minimum(continuations, 3)]
-    return (continuations - discounted + discounted.sum() * uniform) / continuations.sum()
+def _upper_orders(uses: np.ndarray, bigrams: _Level, trigrams: _Level) -> tuple[np.ndarray, np.ndarray]:
+    """The probability that each trigram's last word has from both orders, and the weight left for its unigram."""
+    middle, first, last = map(np.ascontiguousarray, _words(uses))
+    (own, weight), (lower_own, lower_weight) = trigrams.shares(middle, first, last), bigrams.shares(middle, last)
+    return own + weight * lower_own, weight * lower_weight
 
 
-def _cost(
-    uses: np.ndarray, bigrams: _Level, trigrams: _Level, unigrams: np.ndarray, unknown_share: float
-) -> np.ndarray:
+def _cost(uses: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """The bits that each document's trigrams take. ``n_rows`` counts ends of texts, and so the repeats of a row."""
-    chances = bigrams.interpolate(_key(uses["middle"], uses["last"]), unigrams[uses["last"]])
-    chances = trigrams.interpolate(_keys_of(uses), chances)
-    chances[uses["last"] == _UNKNOWN] *= unknown_share
     costs = np.rint(np.log2(chances) / -_COST_UNIT).astype(np.int64)
     runs = np.flatnonzero(run_starts(*(uses[name] for name in ADDRESS)))
     return records(

@@ -17,12 +17,10 @@ START, END, UNKNOWN = " start", " end", " unknown"
 
 
 class Textbook:
-    """Interpolated modified Kneser-Ney over dictionaries, with the words seen ``least`` times as its vocabulary."""
+    """Interpolated modified Kneser-Ney over dictionaries, with every word of the texts as its vocabulary."""
 
-    def __init__(self, texts, least):
-        seen = Counter(word for text in texts for word in spaced_words(text))
-        self.words = {word for word, count in seen.items() if count >= least}
-        self.n_unknown = len(seen) - len(self.words)
+    def __init__(self, texts):
+        self.words = {word for text in texts for word in spaced_words(text)}
         counts = {3: Counter(trigram for text in texts for trigram in self.trigrams(text))}
         for order in (2, 1):
             counts[order] = Counter(ngram[1:] for ngram in counts[order + 1])
@@ -45,7 +43,7 @@ class Textbook:
         return (count - taken_off[min(count, 3)] + left_over * lower) / sum(followers.values())
 
     def perplexity(self, text):
-        chances = [self.chance(t) / (self.n_unknown + 1 if t[-1] == UNKNOWN else 1) for t in self.trigrams(text)]
+        chances = [self.chance(trigram) for trigram in self.trigrams(text)]
         return math.exp(-sum(map(math.log, chances)) / len(chances))
 
 
@@ -56,11 +54,11 @@ def test_discounts_follow_the_counts_of_counts():
 
 def test_perplexities_match_the_textbook(spark, any_scale):
     trusted = odd_corpus(seed=2) + list(enumerate([prose(random.Random(13), 3000), "la ba la ko " * 40]))
-    expected = Textbook([text for _, text in trusted], least=2)
+    expected = Textbook([text for _, text in trusted])
     for context in [(START, START), ("la", "la"), ("ba", UNKNOWN), ("zu", "zu")]:
         assert sum(expected.chance((*context, word)) for word in [*expected.words, END, UNKNOWN]) == pytest.approx(1)
     rows = odd_corpus() + trusted[:5]
-    model = KneserNeyModel.train(documents(spark, trusted), vocabulary_size=len(expected.words))
+    model = KneserNeyModel.train(documents(spark, trusted), listed_words=50)
     found = model.score(documents(spark, rows), waves=2).collect()
     assert len(found) == len(rows)
     for row in found:
@@ -68,6 +66,15 @@ def test_perplexities_match_the_textbook(spark, any_scale):
         assert row.perplexity == pytest.approx(expected.perplexity(row.text), rel=1e-4)
 
 
+def test_every_word_of_a_large_vocabulary_has_its_own_counts(spark):
+    trusted = [" ".join(f"w{1000 * i + k}" for k in range(1000)) for i in range(263)] * 2 + ["one rare phrase"]
+    texts = ["one rare phrase", "phrase rare one", "never seen before"]
+    model, expected = KneserNeyModel.train(documents(spark, enumerate(trusted))), Textbook(trusted)
+    found = [row.perplexity for row in model.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
+    assert found[0] < found[1]
+    assert found == pytest.approx([expected.perplexity(text) for text in texts], rel=1e-4)
+
+
 def test_each_language_is_cut_at_its_own_quantile(spark):
     chance = random.Random(14)
     model = KneserNeyModel.train(documents(spark, [(1, prose(chance, 250_000))]))
