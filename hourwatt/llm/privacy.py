@@ -6,7 +6,7 @@ entity. How much a term ``t`` discloses of an entity ``e`` is estimated from the
 
     disclosure = PMI(e, t) / IC(e) = log(p(e, t) / (p(e) p(t))) / -log p(e)
 
-It is 0 for an unrelated term, and 1 for a term that only ever occurs beside the entity.
+It is 0 for an unrelated term, and 1 for a term that only ever occurs in documents with the entity.
 """
 
 import re
@@ -45,9 +45,11 @@ def sanitise(
 
     Matches are leftmost and do not overlap within a kind. One that fails its check is dropped: IP parts go up to 255,
     cards have 16 to 19 digits and pass the Luhn check, and phone numbers have 8 to 15 digits. A term co-occurs with an
-    entity within ``context_words`` of a mention, short of the next match of that kind. From a disclosure of
-    ``generalise_from`` it is replaced by its class (number, name or word). From ``remove_from`` it is removed, if
-    ``min_texts`` different texts bear that out. The ``protected`` phrases are found as whole words, in any case. Adds:
+    entity in every document that has both, and is masked in all of them, at any distance. From a disclosure of
+    ``generalise_from`` it is replaced by its class (number, name or word), and from ``remove_from`` it is removed, if
+    ``min_texts`` different texts bear that out. On less evidence every rare word of a text would seem to disclose, so a
+    term is then only generalised, and only if it somewhere stands within ``context_words`` of a mention, short of the
+    next match of that kind. The ``protected`` phrases are found as whole words, in any case. Adds:
 
     - ``spans``: ``start``, exclusive ``end`` (in code points from 0), ``kind`` (one of ``SPAN_KINDS``), ``replacement``
       and ``kept_from`` (where the unmasked text before it begins), by position. Spans of two kinds may overlap.
@@ -59,11 +61,20 @@ def sanitise(
     corpus, named = Corpus.of(docs), {"protected": _any_of(protected)} if any(protected) else {}
     suspects = corpus.texts().where(F.col("text").rlike("|".join([_IN_EVERY_ENTITY, *named.values()])))
     mentions = stored(_mentions(suspects, ENTITY_PATTERNS | named, context_words))
-    is_removed = (F.col("disclosure") >= remove_from) & (F.col("n_texts") >= min_texts)
-    disclosing = _disclosures(docs, mentions).where(F.col("disclosure") >= generalise_from)
-    disclosing = stored(disclosing.select("entity", "term", is_removed.alias("is_removed")))
+    near = mentions.select("entity", F.explode("context").alias("term")).distinct().withColumn("is_near", F.lit(True))
+    n_docs, is_borne_out = docs.count(), F.col("n_texts") >= min_texts
+    terms, disclosure = _terms_beside_entities(docs, suspects, mentions), _disclosure(n_docs, F.col("n_et"))
+    may_disclose = _disclosure(n_docs, F.least("n_e", "n_t")) >= generalise_from
+    pairs = stored(_co_occurrences(mentions, terms, near, min_texts).where(may_disclose))
+    disclosing = (
+        pairs.groupBy("entity", "term", "n_e", "n_t")
+        .agg(F.sum("n_rows").alias("n_et"), F.count_distinct("content").alias("n_texts"))
+        .join(near, ["entity", "term"], "left")
+        .where((disclosure >= generalise_from) & (is_borne_out | F.col("is_near")))
+        .select("entity", "term", ((disclosure >= remove_from) & is_borne_out).alias("is_removed"))
+    )
     entities = mentions.select(*ADDRESS, "start", "end", "kind", _placeholder(F.col("kind")).alias("replacement"))
-    spans = entities.unionByName(_disclosing_terms(suspects, mentions, disclosing))
+    spans = entities.unionByName(_disclosing_terms(suspects, pairs, lookup_table(disclosing)))
     marked = corpus.attach(stored(_per_document(spans)))
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     return marked.withColumn("sanitised_text", _rewritten(F.col("text"), F.col("spans")))
@@ -137,32 +148,40 @@ def _mentions(texts: DataFrame, patterns: Mapping[str, str], context_words: int)
     return located.select(*ADDRESS, "n_rows", "content", "kind", "start", "end", "context", entity)
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """``disclosure`` for each ``entity`` and ``term`` that co-occur, and ``n_texts``: in how many different texts."""
+def _disclosure(n_docs: int, n_et: Column) -> Column:
+    """Of ``n_docs`` documents, ``n_e`` have the entity, ``n_t`` the term, and ``n_et`` both."""
+    return 1 - F.try_divide(F.log(F.col("n_t") / n_et), F.log(F.lit(n_docs) / F.col("n_e")))
+
+
+def _terms_beside_entities(docs: DataFrame, texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Every distinct ``term`` of each address with a mention, and ``n_t``: how many of all ``docs`` have it."""
+    term = F.explode(F.array_distinct(F.transform(_words(F.col("text")), _term))).alias("term")
+    mentioning = texts.join(lookup_table(mentions.select(*ADDRESS).distinct()), list(ADDRESS), "left_semi")
+    terms = stored(mentioning.select(*ADDRESS, term).distinct())
+    with_term = docs.select(term).groupBy("term").agg(F.count("*").alias("n_t"))
+    return stored(terms.join(lookup_table(with_term.join(terms.select("term").distinct(), "term")), "term"))
+
+
+def _co_occurrences(mentions: DataFrame, terms: DataFrame, near: DataFrame, min_texts: int) -> DataFrame:
+    """A row for each ``entity`` and ``term`` at an address, with ``n_e`` and ``n_t``: how many documents have each.
+
+    An entity in fewer than ``min_texts`` texts can only be disclosed by the terms ``near`` it, so it meets no others.
+    """
     document = [*ADDRESS, "n_rows", "content"]
-    with_entity = mentions.select("entity", *document).distinct().groupBy("entity").agg(F.sum("n_rows").alias("n_e"))
-    with_both = (
-        mentions.select("entity", F.explode("context").alias("term"), *document)
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.sum("n_rows").alias("n_et"), F.count_distinct("content").alias("n_texts"))
-    )
-    with_both = stored(with_both)
-    all_terms = docs.select(F.explode(F.array_distinct(F.transform(_words(F.col("text")), _term))).alias("term"))
-    with_term = all_terms.groupBy("term").agg(F.count("*").alias("n_t"))
-    with_term = with_term.join(with_both.select("term").distinct(), "term")
-    n_docs, n_et = F.lit(docs.count()), F.col("n_et")
-    information = F.log(n_docs / F.col("n_e"))
-    # A word that touches its entity is cut short in the context, and so may be rarer in the corpus than beside it.
-    left_open = F.log(F.greatest("n_t", n_et) / n_et)
-    pairs = with_both.join(lookup_table(with_entity), "entity").join(lookup_table(with_term), "term")
-    return pairs.select("entity", "term", "n_texts", (1 - F.try_divide(left_open, information)).alias("disclosure"))
-
-
-def _disclosing_terms(texts: DataFrame, mentions: DataFrame, disclosing: DataFrame) -> DataFrame:
-    """The spans of all occurrences, in a document, of the terms that disclose an entity beside its mention there."""
-    nearby = mentions.select(*ADDRESS, "entity", F.explode("context").alias("term"))
-    risks = nearby.join(disclosing, ["entity", "term"]).groupBy(*ADDRESS, "term")
+    entities = mentions.select("entity", *document).distinct()
+    counts = entities.groupBy("entity").agg(F.sum("n_rows").alias("n_e"), F.count_distinct("content").alias("n_texts"))
+    entities, recurs = entities.join(lookup_table(counts), "entity"), F.col("n_texts") >= min_texts
+    # Terms grow with the corpus and compress well, so the size of their files is no ground for a broadcast.
+    terms = terms.hint("merge")
+    with_all = entities.where(recurs).join(terms, list(ADDRESS))
+    with_near = entities.where(~recurs).join(near, "entity").join(terms, [*ADDRESS, "term"])
+    columns = ["entity", "term", "n_e", "n_t", *document]
+    return with_all.select(columns).union(with_near.select(columns))
+
+
+def _disclosing_terms(texts: DataFrame, pairs: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """The spans of all occurrences, in a document, of the terms that disclose an entity that it mentions."""
+    risks = pairs.join(disclosing, ["entity", "term"]).groupBy(*ADDRESS, "term")
     risks = stored(risks.agg(F.bool_or("is_removed").alias("is_removed")))
     affected = texts.join(lookup_table(risks.select(*ADDRESS).distinct()), list(ADDRESS), "left_semi")
     value, is_removed = F.col("value"), F.col("is_removed")

@@ -57,6 +57,22 @@ def test_terms_are_generalised_or_removed_by_how_much_they_disclose(spark):
     assert found["Marrowgate is a town"] == "Marrowgate is a town"
 
 
+def test_terms_are_counted_and_masked_at_any_distance(spark, any_scale):
+    # "Quillon" is never near its address, and "Vexley" in one of four texts. Each distant "oddity" is in one text only.
+    far = " and so on" * 5
+    texts = {f"Quillon oddity{n}{far} q@mail.example": f" oddity{n}{far} [EMAIL]" for n in "ab"}
+    texts |= {f"Vexley{far * n} v@mail.example": f"{far * n} [EMAIL]" for n in range(4)}
+    found = sanitise(documents(spark, enumerate([*texts, *[far] * 994]))).collect()
+    assert {row.text: row.sanitised_text for row in found} == texts | {far: far}
+
+
+def test_a_term_that_is_near_once_is_generalised_in_every_text_of_its_entity(spark):
+    far = " and so on" * 5
+    texts = {f"Vexley{far * n} v@mail.example": f"[NAME]{far * n} [EMAIL]" for n in range(4)}
+    found = sanitise(documents(spark, enumerate([*texts, *[far] * 996])), min_texts=5).collect()
+    assert {row.text: row.sanitised_text for row in found} == texts | {far: far}
+
+
 def test_named_phrases_are_protected_like_personal_data(spark):
     texts = ["Zorbitol for Green Pox (B).", "green pox (b)? Take zorbitol", "evergreen pox (b)", *["Take one for"] * 30]
     found = sanitise(documents(spark, enumerate(texts)), protected=["green pox (b)"]).orderBy("doc_id").take(3)
