@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourwatt.llm.corpus import stored, with_computed
@@ -33,14 +33,13 @@ _STEM_BYTES = 6
 _SHORTEST_STEMMED = 8
 # Zeros after each window ensure that it is compressed at all; zstandard stores a block as it is unless it gains enough.
 _FILLER_WORDS = 2
-_DICTIONARY_BYTES = 1 << 16
+# A dictionary has room for each of its codes twice over, and is never smaller than this.
+_DICTIONARY_BYTES, _BYTES_PER_CODE = 1 << 16, 16
 # A code is telling if it multiplies the odds of a class by this much, after a few neutral sightings have been added.
 _LEAST_ODDS_RATIO = 8
 _PRIOR_CONTEXTS = 4
-_TELLING_CODES = 4096
-# The dictionary trainer gets the reduced texts as a bounded number of short samples.
+# The dictionary trainer gets the reduced texts as short samples.
 _SAMPLE_CODES = 32
-_MOST_SAMPLES = 50_000
 _FOLDS = 4
 # The least gains to choose from. A matched stem gains about 4 bytes, and a whole word about 13.
 _THRESHOLDS = (2, 3, 5, 7, 10, 14)
@@ -85,14 +84,25 @@ class ToxicityModel:
     curve: tuple[float, ...]
 
     @classmethod
-    def train(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "ToxicityModel":
+    def train(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_examples: int = 20_000,
+        max_codes: int | None = None,
+        max_snippets: int | None = None,
+    ) -> "ToxicityModel":
         """Fit on the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks; of more, a fixed ``max_examples``.
 
+        All telling codes of the examples, and all snippets of up to 32 such codes, are collected to train on. To save
+        memory, ``max_codes`` keeps only the most frequent codes of each class (a word has two), and ``max_snippets`` a
+        fixed sample of each class's snippets.
+
         Labels with a null are ignored, and a document with conflicting ones is toxic. Repeated texts count once.
         Without examples of both classes nothing can be told apart, and all texts get one score: 0 without any examples.
         """
         examples = stored(_examples(docs, labels, max_examples))
-        *without_fold, final = _train_dictionaries(examples)
+        *without_fold, final = _train_dictionaries(examples, max_codes, max_snippets)
 
         def held_out_evidence(batches: Batches) -> Batches:
             for batch in small_batches(batches):
@@ -134,8 +144,9 @@ def _encode(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compressed_lengths(windows: np.ndarray, dictionary: bytes) -> np.ndarray:
+    bits = max(len(dictionary), _DICTIONARY_BYTES).bit_length()
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, window_log=17, hash_log=17, chain_log=16, search_log=2, min_match=6
+        strategy=zstandard.STRATEGY_LAZY, window_log=bits, hash_log=bits, chain_log=bits - 1, search_log=2, min_match=6
     )
     trained = zstandard.ZstdCompressionDict(dictionary)
     trained.precompute_compress(compression_params=settings)
@@ -152,7 +163,14 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return distinct.withColumn("fold", F.pmod("key", _FOLDS))
 
 
-def _telling_codes(examples: DataFrame) -> pd.DataFrame:
+def _first(rows: DataFrame, most: int | None, order: WindowSpec) -> DataFrame:
+    """The first ``most`` rows of each group, or all of them."""
+    if most is None:
+        return rows
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).drop("rank")
+
+
+def _telling_codes(examples: DataFrame, max_codes: int | None) -> pd.DataFrame:
     """For each fold ``left_out`` (the last number leaves out none) and class ``toxic``: the ``code``s typical of it.
 
     A code is counted once per distinct pair of neighbours, so a much-copied document does not speak for its class.
@@ -187,14 +205,14 @@ def _telling_codes(examples: DataFrame) -> pd.DataFrame:
         return F.struct(F.lit(left_out).alias("left_out"), F.lit(toxic).alias("toxic"), weight.alias("weight"))
 
     cases = F.array(*(typical(left_out, toxic) for left_out in range(_FOLDS + 1) for toxic in (0, 1)))
-    rank = F.row_number().over(Window.partitionBy("left_out", "toxic").orderBy(F.desc("weight"), "code"))
-    ranked = counts.select("code", F.inline(cases)).where("weight IS NOT NULL").withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= _TELLING_CODES).toArrow().to_pandas()
+    telling = counts.select("code", F.inline(cases)).where("weight IS NOT NULL")
+    by_weight = Window.partitionBy("left_out", "toxic").orderBy(F.desc("weight"), "code")
+    return _first(telling, max_codes, by_weight).toArrow().to_pandas()
 
 
-def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
+def _train_dictionaries(examples: DataFrame, max_codes: int | None, max_snippets: int | None) -> list[Dictionaries]:
     """Dictionaries that each leave out one fold, and then those from all examples."""
-    telling = _telling_codes(examples)
+    telling = _telling_codes(examples, max_codes)
     of_class = [telling.code[telling.toxic == toxic].unique() for toxic in (0, 1)]
 
     def reduced(batches: Batches) -> Batches:
@@ -208,17 +226,19 @@ def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
             yield rows.append_column("codes", pa.ListArray.from_arrays(np.append(firsts, len(codes)), codes))
 
     samples = map_batches(examples, reduced, "key long, fold long, toxic int, codes array<long>")
-    samples = samples.orderBy(F.xxhash64("key", "codes")).limit(_MOST_SAMPLES).toArrow().to_pandas()
+    samples = samples.withColumn("draw", F.xxhash64("key", "codes"))
+    samples = _first(samples, max_snippets, Window.partitionBy("toxic").orderBy("draw"))
+    samples = samples.toArrow().sort_by("draw").to_pandas()
 
     def train(left_out: int, toxic: int) -> bytes:
         allowed = set(telling.code[(telling.left_out == left_out) & (telling.toxic == toxic)])
         own = samples.codes[(samples.fold != left_out) & (samples.toxic == toxic)]
         texts = [np.array([code for code in codes.tolist() if code in allowed], np.int64).tobytes() for codes in own]
-        texts = [text for text in texts if text]
+        texts, size = [text for text in texts if text], max(_DICTIONARY_BYTES, _BYTES_PER_CODE * len(allowed))
         # A text that fits into the dictionary leaves the trainer nothing to choose, and is the dictionary.
-        if sum(map(len, texts)) < _DICTIONARY_BYTES:
+        if sum(map(len, texts)) < size:
             return b"".join([*texts, b"\x01" * 8])
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, texts, k=64, d=8, split_point=1.0).as_bytes()
+        return zstandard.train_dictionary(size, texts, k=64, d=8, split_point=1.0).as_bytes()
 
     return [Dictionaries(train(left_out, 0), train(left_out, 1)) for left_out in range(_FOLDS + 1)]
 

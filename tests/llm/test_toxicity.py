@@ -50,6 +50,25 @@ def test_a_very_long_text_is_scored_to_its_end(spark, model):
     assert {row.doc_id: row.predicted for row in rows} == {1: 0, 2: 1}
 
 
+@pytest.mark.parametrize("limits, predicted", [({}, 1), ({"max_codes": 4096}, 0)])
+def test_the_rarer_words_of_a_large_toxic_vocabulary_count_unless_limited(spark, limits, predicted):
+    chance, rarer = random.Random(15), [f"r{i}" for i in range(600)]
+    words = [f"c{i}" for i in range(2100)] * 30 + rarer * 22
+    chance.shuffle(words)
+    toxic = [" ".join(words[start : start + 100]) for start in range(0, len(words), 100)]
+    rows = list(enumerate([*toxic, *(prose(chance, 100) for _ in toxic)]))
+    model = trained(spark, rows, [(i, int(i < len(toxic))) for i, _ in rows], **limits)
+    texts = {" ".join(chance.sample(rarer, 100)): predicted, prose(chance, 100): 0}
+    assert {row.text: row.predicted for row in model.score(documents(spark, enumerate(texts))).collect()} == texts
+
+
+def test_each_class_has_its_own_limit_of_snippets(spark):
+    rows = [(i, f"a{i} {'clod' if i % 2 else 'kind'} b{i}") for i in range(100)]
+    found = trained(spark, rows, [(i, i % 2) for i, _ in rows], max_snippets=1).dictionaries
+    # One word's two codes, and the padding.
+    assert len(found.ordinary) == len(found.toxic) == 24
+
+
 @pytest.mark.parametrize("labels, predicted", [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_without_both_classes_all_texts_get_one_score(spark, labels, predicted):
     rows = [(1, "you clod"), (2, "good day"), (3, None)]
