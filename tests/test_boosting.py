@@ -1,6 +1,9 @@
 """The boosted-tree learner: exactness, early stopping, repeatability and storage."""
 
 from dataclasses import replace
+from glob import glob
+from time import monotonic, sleep
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -13,7 +16,7 @@ from hourwatt.models.boosting import DistributedTrainingSet, examples, stopping_
 from hourwatt.models.ensemble import ModelStore, Settings
 from hourwatt.models.per_subsystem import TaskTrainingSet
 from hourwatt.operators.features import INPUTS
-from hourwatt.session import materialize
+from hourwatt.session import as_parquet, materialize
 
 QUICK = Settings(max_rounds=40)
 
@@ -131,3 +134,38 @@ def test_a_stored_model_comes_back_whole_and_is_checked(spark, quick_model, tmp_
     store.publish(replace(quick_model, inputs=INPUTS[::-1]))
     with pytest.raises(ModelError):
         store.load()
+
+
+def test_a_fit_keeps_only_its_newest_residuals_on_disk(spark, rows, quick_model, monkeypatch):
+    def checkpoints():
+        return set(glob(f"{urlparse(spark.sparkContext.getCheckpointDir()).path}/rdd-*"))
+
+    training = DistributedTrainingSet(rows)
+    before, conclusions, held = checkpoints(), training._conclusions, []
+
+    def counting(shards, work):
+        held.append(len(checkpoints() - before))
+        return conclusions(shards, work)
+
+    monkeypatch.setattr(training, "fold_after", 1)
+    monkeypatch.setattr(training, "_conclusions", counting)
+    assert training.fit(QUICK).to_record() == quick_model.to_record()
+    assert max(held) == 1 and checkpoints() <= before
+    assert training.shards.count() > 0
+
+
+def test_storing_and_fitting_rows_leaves_no_shuffle_files(spark, rows):
+    folders = [str(folder) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files():
+        return {name for folder in folders for name in glob(f"{folder}/*/shuffle_*.data")}
+
+    training = DistributedTrainingSet(rows)
+    before = shuffle_files()
+    as_parquet(rows.repartition(3))
+    training.fit(Settings(max_rounds=1, max_depth=2))
+    deadline = monotonic() + 5
+    while shuffle_files() - before and monotonic() < deadline:
+        sleep(0.1)
+    assert shuffle_files() <= before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
