@@ -1,8 +1,10 @@
 """The boosted-tree learner: exactness, early stopping, repeatability and storage."""
 
+import tracemalloc
 from dataclasses import replace
 from glob import glob
 from time import monotonic, sleep
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from hourwatt.errors import ModelError
 from hourwatt.models import boosting
 from hourwatt.models.boosting import DistributedTrainingSet, examples, stopping_point
-from hourwatt.models.ensemble import ModelStore, Settings
+from hourwatt.models.ensemble import ModelStore, Settings, find_leaves
+from hourwatt.models.histograms import SHARD_ROWS, Shard, Tree
 from hourwatt.models.per_subsystem import TaskTrainingSet
 from hourwatt.operators.features import INPUTS
 from hourwatt.session import as_parquet, materialize
@@ -169,3 +172,35 @@ def test_storing_and_fitting_rows_leaves_no_shuffle_files(spark, rows):
         sleep(0.1)
     assert shuffle_files() <= before
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+@pytest.mark.parametrize("depth", range(9))
+def test_finding_leaves_does_not_double_in_cost_with_every_level(depth):
+    random, n_rows = np.random.default_rng(depth), 20_000
+    codes = random.integers(0, 249, (len(INPUTS), n_rows), np.uint8)
+    inputs, cuts = (random.integers(0, limit, 2**depth - 1, np.uint8) for limit in (len(INPUTS), 249))
+    nodes = np.zeros(n_rows, int)
+    for _ in range(depth):
+        nodes = 2 * nodes + 1 + (codes[inputs[nodes], np.arange(n_rows)] > cuts[nodes])
+    tracemalloc.start()
+    leaves, peak_bytes = find_leaves(codes, inputs, cuts), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(leaves, nodes - len(cuts))
+    assert peak_bytes < 64 * n_rows
+
+
+@pytest.mark.parametrize(("n_leaves", "n_sweeps"), [(1, 8), (32, 8), (128, 15)])
+def test_inputs_share_sweeps_and_their_histograms_stay_exact(n_leaves, n_sweeps):
+    random = np.random.default_rng(n_leaves)
+    codes = random.integers(0, 249, (len(INPUTS), SHARD_ROWS), np.uint8)
+    codes[:6] = 248
+    residual, leaves = random.integers(1 - 2**21, 2**21, SHARD_ROWS), random.integers(0, n_leaves, SHARD_ROWS, np.uint8)
+    tree = replace(Tree.root(0, len(INPUTS), QUICK), values=np.zeros(n_leaves))
+    expected = np.zeros((2, len(tree.candidates), n_leaves, 32), np.int64)
+    for place, column in enumerate(codes[tree.candidates]):
+        for totals, added in zip(expected, (1, residual)):
+            np.add.at(totals[place], (leaves, (column + tree.bin_offset) // 8), added)
+    shard = Shard(True, codes, residual.astype(float), np.arange(SHARD_ROWS, dtype=np.uint32))
+    with patch.object(np, "bincount", wraps=np.bincount) as sweep:
+        assert np.array_equal(tree.histogram(shard, leaves, row_share=1), expected.ravel())
+    assert sweep.call_count == n_sweeps
