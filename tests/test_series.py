@@ -82,3 +82,12 @@ def test_components_follow_long_chains_and_large_stars(spark):
     links = [*zip(chain, chain[1:]), *((900, spoke) for spoke in range(500, 700)), (7, 7), (2, 1), (1, 2)]
     expected = [(2, 1), *((node, 100) for node in range(101, 160)), *((node, 500) for node in [*range(501, 700), 900])]
     assert tuples(connected_components(small_frame(spark, links, "a bigint, b bigint"))) == expected
+
+
+def test_many_short_series_get_more_tasks_rather_than_larger_ones(spark):
+    rows = spark.range(2_400_000).selectExpr("id AS row_id", "id DIV 1000 AS subsystem_id", "id % 1000 AS ts")
+    lagged = PER_SUBSYSTEM.sliding(rows, lambda window: {"earlier": F.lag("ts").over(window)}, before=1)
+    tasks = lagged.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = tasks.agg(F.count("*").alias("n"), F.count_if(F.expr("earlier = ts - 1")).alias("n_lagged")).collect()
+    assert max(task.n for task in sizes) < 400_000
+    assert sum(task.n_lagged for task in sizes) == 2_400 * 999
