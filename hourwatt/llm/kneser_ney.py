@@ -9,8 +9,10 @@ A frequent middle word is spread over several shards by the word before it, and
 position. The counts that they need, at most one per trusted word, are copied to each.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -19,11 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwatt.llm.corpus import ADDRESS, Corpus, stored
+from hourwatt.llm.corpus import ADDRESS, Corpus, stored, stored_briefly
 from hourwatt.llm.shards import BLOCKS, Lots, Shards, frequent_keys, in_lots, joined, records, shard_records
 from hourwatt.llm.tokens import ROLLING_BASE, Texts, ranges, run_starts, scramble, small_batches
 from hourwatt.llm.workers import Batches, map_batches
 from hourwatt.operators.groups import union_all
+from hourwatt.session import freeing_shuffles
 
 # A listed word goes by a small number, which compresses well, and any other word by its 64-bit hash.
 _START, _END, _FIRST_WORD = range(3)
@@ -45,6 +48,11 @@ _LAYOUTS = _ORDERS | {"use": _USE, "waiting": _WAITING, "cost": _COST}
 # Costs are whole multiples of this many bits, so that their sum does not depend on the order of adding.
 _COST_UNIT = 2.0**-16
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+# A shuffle of this size is not worth another reading of the corpus.
+_SMALL_WAVE_BYTES = 64 << 20
+_SIEVE_BITS = 16
+# A block of counts has megabytes. By default Parquet puts at least 100 rows in a row group, which a reader holds whole.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
 
 
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
@@ -102,36 +110,54 @@ class KneserNeyModel:
                 totals = [_counted(joined([*totals, lot]))]
             yield shards.send(kind, totals[0], np.full(len(totals[0]), shard))
 
-        trigrams = stored(shards.gather(map_batches(texts, deal_trigrams, BLOCKS), add_up, BLOCKS))
-        bigrams = stored(shards.gather(shards.scan(trigrams, deal_continuations, BLOCKS), add_up, BLOCKS))
-        unigrams = stored(shards.gather(shards.scan(bigrams, deal_continuations, BLOCKS), add_up, BLOCKS))
+        def totalled(blocks: DataFrame) -> DataFrame:
+            return stored(shards.gather(blocks, add_up, BLOCKS), _SMALL_ROW_GROUPS)
+
+        trigrams = totalled(map_batches(texts, deal_trigrams, BLOCKS))
+        bigrams = totalled(shards.scan(trigrams, deal_continuations, BLOCKS))
+        unigrams = totalled(shards.scan(bigrams, deal_continuations, BLOCKS))
         counts, n_ids = union_all([trigrams, bigrams, unigrams]), _FIRST_WORD + len(hashes)
-        tallies = _tallies(shards, counts, n_ids)
+        with freeing_shuffles(trusted.sparkSession):
+            tallies = _tallies(shards, counts, n_ids)
         taken_off = {kind: discounts(tallies[kind][1:5]) for kind in ("bigram", "trigram")}
         n_counts = int(tallies["bigram"].sum() + tallies["trigram"].sum())
         return cls(listed, context.broadcast(_Unigrams(tallies, n_ids, n_distinct)), counts, n_counts, taken_off)
 
-    def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
+    def score(self, docs: DataFrame, waves: int | None = None) -> DataFrame:
         """Add ``n_words`` and ``perplexity``, which is over all words of a text and its end. Null counts as empty.
 
         The shards are joined in ``waves``. Each reads the corpus again, but only its share of the shuffle is on disk.
+        By default their number follows from the size of that shuffle. It changes no result.
         """
-        corpus = Corpus.of(docs)
+        with freeing_shuffles(docs.sparkSession):
+            corpus = Corpus.of(docs)
+        waves = waves or self._waves(corpus)
         shards = Shards.holding(max(corpus.rough_words(), self.n_counts), docs, **_LAYOUTS)
         routes = docs.sparkSession.sparkContext.broadcast(_Routes.of(corpus, self.listed, shards))
         costs = union_all(stored(self._costs(corpus, shards, routes, wave, waves)) for wave in range(waves))
         per_document = shards.gather(costs, _perplexities, "id long, variant long, n_words long, perplexity double")
         return corpus.attach(stored(per_document))
 
+    def _waves(self, corpus: Corpus) -> int:
+        """So many that one shuffles about a quarter of the texts' bytes, or half of the model's if that is more.
+
+        The stored counts show how well trigrams compress, which is far worse with many unlisted words.
+        """
+        model_bytes = self.counts.agg(F.sum(F.octet_length("block"))).first()[0] or 0
+        shuffled = model_bytes * (1 + corpus.rough_words() / max(self.n_counts, 1))
+        unpacked = _USE.itemsize * (corpus.rough_words() + self.n_counts)
+        return math.ceil(min(shuffled, unpacked) / max(corpus.n_bytes / 4, model_bytes / 2, _SMALL_WAVE_BYTES)) or 1
+
     def _costs(self, corpus: Corpus, shards: Shards, routes: Broadcast, wave: int, waves: int) -> DataFrame:
         """Blocks with the cost of each document's trigrams in the shards of one wave."""
         listed, unigrams, taken_off = self.listed, self.unigrams, self.discounts
         routed_use = np.dtype([*_USE.descr, ("shard", "i4")])
+        in_wave = np.arange(shards.count) % waves == wave
 
         def uses_of(batch: pa.RecordBatch) -> np.ndarray:
             trigrams, owners = _trigrams(batch["text"], listed.value)
             targets = routes.value.of_uses(trigrams["middle"], trigrams["first"], owners, batch["id"].to_numpy())
-            due = np.flatnonzero(targets % waves == wave)
+            due = np.flatnonzero(in_wave.take(targets))
             address = {name: batch[name].to_numpy()[owners[due]] for name in ADDRESS}
             return records(routed_use, shard=targets[due], **address, **{n: trigrams[n][due] for n in _WORDS})
 
@@ -142,7 +168,7 @@ class KneserNeyModel:
         def deal_counts(lots: Lots) -> Batches:
             for kind, lot in lots:
                 for rows, targets in routes.value.of_counts(lot):
-                    is_due = targets % waves == wave
+                    is_due = in_wave.take(targets)
                     if kind == "unigram":
                         # A trigram of any wave may end in any word.
                         is_due = ~_is_below(lot["last"][rows], len(unigrams.value.listed))
@@ -183,7 +209,9 @@ class KneserNeyModel:
             return shards.scan(self.counts.where(F.col("kind").isin(*kinds)), deal_counts, BLOCKS)
 
         blocks = map_batches(corpus.texts(), deal_uses, BLOCKS).union(dealt("bigram", "trigram"))
-        return shards.gather(shards.gather(blocks, look_up, BLOCKS).union(dealt("unigram")), finish, BLOCKS)
+        per_shard = shards.gather(shards.gather(blocks, look_up, BLOCKS).union(dealt("unigram")), finish, BLOCKS)
+        # Each shard with one of a document's unlisted words has a cost for it. Only their sum outlasts the wave.
+        return shards.gather(per_shard, finish, BLOCKS)
 
 
 class _Unigrams:
@@ -243,11 +271,12 @@ class _Routes:
 
     def of_uses(self, middle: np.ndarray, first: np.ndarray, owners: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The shard of each trigram of some texts. Only a frequent word can have a frequent context."""
-        lanes, choices = self._lanes(middle), _spread(first)
-        at = np.flatnonzero(lanes > 1)
+        targets, at, lanes = self._first_lanes(middle)
+        middle, first = middle[at], first[at]
         by_document = scramble(ids).view(np.int64) - np.flatnonzero(run_starts(owners))
-        choices[at] += (at + by_document[owners[at]]) % np.minimum(self._lanes(middle[at], first[at]), lanes[at])
-        return self._shard(middle, choices % lanes)
+        salts = (at + by_document[owners[at]]) % np.minimum(self._lanes(middle, first), lanes)
+        targets[at] = (targets[at] + (_spread(first) + salts) % lanes) % self.n_shards
+        return targets
 
     def of_waiting(self, uses: np.ndarray) -> np.ndarray:
         """A shard with the unigram count of each last word. A frequent word is spread by document."""
@@ -255,14 +284,27 @@ class _Routes:
 
     def of_counts(self, ngrams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows and shards that take each count to wherever a trigram may need it, about a million at a time."""
-        word = _words(ngrams)[0]
-        lanes = copies = self._lanes(word)
-        choices = np.zeros_like(lanes)
+        targets, at, lanes = self._first_lanes(_words(ngrams)[0])
+        rare = np.delete(np.arange(len(ngrams)), at)
+        yield rare, targets[rare]
+        ngrams = ngrams.take(at)
+        word, choices, copies = _words(ngrams)[0], np.zeros_like(lanes), lanes
         if "first" in ngrams.dtype.names:
             choices, copies = _spread(ngrams["first"]), np.minimum(self._lanes(word, ngrams["first"]), lanes)
         for part in np.split(np.arange(len(ngrams)), np.flatnonzero(run_starts(np.cumsum(copies) >> 20))[1:]):
             rows, salts = np.repeat(part, copies[part]), ranges(np.zeros_like(part), copies[part])
-            yield rows, self._shard(word[rows], (choices[rows] + salts.astype(np.int32)) % lanes[rows])
+            yield at[rows], self._shard(word[rows], (choices[rows] + salts.astype(np.int32)) % lanes[rows])
+
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        """Whether any frequent key's hash ends in these bits. It spares most words the search among the keys."""
+        return np.bincount(_spread(self.keys.to_numpy()) % (1 << _SIEVE_BITS), minlength=1 << _SIEVE_BITS) > 0
+
+    def _first_lanes(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shard of each word's first lane, the places of the words that may have more, and how many they have."""
+        hashes = _spread(words)
+        at = np.flatnonzero(self._sieve.take(hashes & (len(self._sieve) - 1)))
+        return hashes - hashes // self.n_shards * self.n_shards, at, self._lanes(words[at])
 
     def _lanes(self, *words: np.ndarray) -> np.ndarray:
         return self.lanes[self.keys.get_indexer(_key(*words))]
@@ -284,9 +326,10 @@ def _frequent_words(texts: DataFrame, size: int) -> tuple[pd.Index, int, int]:
             words, counts = np.unique(lot, return_counts=True)
             yield pa.record_batch({"word": words.view(np.int64), "n": counts})
 
-    words = stored(map_batches(texts, count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    top = words.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_numpy().view(np.uint64)
-    n_distinct, n_words = words.agg(F.count("*"), F.sum("n")).first()
+    counted = map_batches(texts, count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    with stored_briefly(counted) as words, freeing_shuffles(texts.sparkSession):
+        top = words.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_numpy().view(np.uint64)
+        n_distinct, n_words = words.agg(F.count("*"), F.sum("n")).first()
     return pd.Index(top), n_words or 0, n_distinct
 
 

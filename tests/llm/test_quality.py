@@ -3,10 +3,12 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from hourwatt.llm.corpus import Corpus
 from hourwatt.llm.kneser_ney import KneserNeyModel, discounts
 from hourwatt.llm.quality import classify_quality, trusted_documents
 from hourwatt.session import small_frame
@@ -75,6 +77,16 @@ def test_every_word_of_a_large_vocabulary_has_its_own_counts(spark):
     assert found == pytest.approx([expected.perplexity(text) for text in texts], rel=1e-4)
 
 
+def test_trigrams_that_compress_badly_are_joined_in_more_waves(spark):
+    chance = random.Random(15)
+    docs = documents(spark, [(1, " ".join(f"w{chance.randrange(5000)}" for _ in range(50_000)))])
+    listed, hashed = (KneserNeyModel.train(docs, listed_words=size) for size in (5000, 0))
+    small = Corpus.of(docs)
+    large, larger = (replace(small, n_bytes=size) for size in (10**10, 10**12))
+    assert hashed._waves(small) == 1
+    assert listed._waves(large) < hashed._waves(large) == hashed._waves(larger)
+
+
 def test_each_language_is_cut_at_its_own_quantile(spark):
     chance = random.Random(14)
     model = KneserNeyModel.train(documents(spark, [(1, prose(chance, 250_000))]))
