@@ -16,6 +16,8 @@ def spark():
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
+        # ``rows_scanned`` needs every stage's figures, and beyond this many Spark forgets even recent skipped stages.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
