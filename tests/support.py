@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -13,10 +14,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourwatt.operators.groups import BROADCAST_ROWS_SETTING
 from hourwatt.operators.series import BLOCK_ROWS_SETTING
-from hourwatt.session import small_frame
+from hourwatt.session import shared_folder, small_frame
 from hourwatt.sources import storage
 from hourwatt.sources.inputs import SCHEMAS
 
@@ -161,3 +163,18 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
 def assert_matches_sql(actual: Rows, sql: str, data_dir: str) -> None:
     """``assert_same_rows`` against DuckDB's result."""
     assert_same_rows(actual, run_sql(sql, data_dir))
+
+
+def random_panel(spark, n_rows):
+    """Consecutive hours of 20 subsystems, with values made up for the test."""
+    names = "price", "storage", "inflow", "demand"
+    values = {name: F.round(100 * F.rand(seed), 2) for seed, name in enumerate(names)}
+    ts = F.expr("timestampadd(HOUR, CAST(id DIV 20 AS INT), TIMESTAMP_NTZ '2021-01-01')").alias("ts")
+    keys = F.col("id").alias("row_id"), (F.col("id") % 20).alias("subsystem_id"), ts
+    return spark.range(n_rows).select(*keys).withColumns(values)
+
+
+def scratch_files(spark):
+    """The data files of all checkpoints and intermediate tables that the session now holds."""
+    found = os.walk(urlparse(shared_folder(spark)).path)
+    return {Path(folder, name) for folder, _, names in found for name in names if name.startswith("part-")}

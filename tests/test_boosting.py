@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from hourwatt.errors import ModelError
 from hourwatt.models import boosting
+from hourwatt.models.backtest import Backtest
 from hourwatt.models.boosting import DistributedTrainingSet, examples, stopping_point
 from hourwatt.models.ensemble import ModelStore, Settings, find_leaves
 from hourwatt.models.histograms import SHARD_ROWS, Shard, Tree
 from hourwatt.models.per_subsystem import TaskTrainingSet
-from hourwatt.operators.features import INPUTS
+from hourwatt.operators.features import INPUTS, model_rows
 from hourwatt.session import as_parquet, materialize
+from tests.support import random_panel, scratch_files
 
 QUICK = Settings(max_rounds=40)
 
@@ -157,6 +159,29 @@ def test_a_fit_keeps_only_its_newest_residuals_on_disk(spark, rows, quick_model,
     assert training.shards.count() > 0
 
 
+def test_a_backtest_holds_one_copy_of_its_encoded_rows_and_leaves_none(spark, rows, quick_model, monkeypatch):
+    before, conclusions, held = scratch_files(spark), DistributedTrainingSet._conclusions, []
+
+    def counting(training, shards, work):
+        training.fold_after = 1
+        held.append(len({file.parent for file in scratch_files(spark) - before}))
+        return conclusions(training, shards, work)
+
+    monkeypatch.setattr(DistributedTrainingSet, "_conclusions", counting)
+    assert Backtest.fit(rows, QUICK).model.to_record() == quick_model.to_record()
+    assert set(held) == {1} and scratch_files(spark) <= before
+
+
+def test_lagged_inputs_take_little_room_and_every_row_is_fitted_once(spark):
+    rows, brief = as_parquet(model_rows(random_panel(spark, 170_000)), "split"), Settings(max_rounds=2, max_depth=2)
+    before = scratch_files(spark)
+    training = DistributedTrainingSet(rows)
+    n_bytes = sum(file.stat().st_size for file in scratch_files(spark) - before)
+    assert n_bytes < len(INPUTS) * (training.n_train + training.n_validation)
+    assert training.shards.agg(F.max("n_rows")).first()[0] == SHARD_ROWS
+    assert training.fit(brief).to_record() == TaskTrainingSet(examples(rows).toArrow()).fit(brief).to_record()
+
+
 def test_storing_and_fitting_rows_leaves_no_shuffle_files(spark, rows):
     folders = [str(folder) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
 
