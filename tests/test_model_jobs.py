@@ -20,7 +20,7 @@ from hourwatt.operators.features import INPUTS, model_rows
 from hourwatt.plans import baselines_sql, features_sql, feeds_sql, training
 from hourwatt.sources.inputs import SCHEMAS, read_panel
 from hourwatt.sources.table import Table
-from tests.support import assert_same_rows, frame, run_sql, sample_data, tuples
+from tests.support import assert_same_rows, frame, run_sql, sample_data, scratch_files, tuples
 
 FLOOR = 61.07
 
@@ -261,3 +261,9 @@ def test_a_candidate_must_beat_both_the_baseline_and_the_stored_model(spark, awk
     assert [decision.promoted for decision in decisions] == [False, False, True, False]
     assert ModelStore(spark, store).table.manifest().version == 1 and caplog.text.count("was rejected") == 3
     assert Table(spark, f"{store}/model_decisions").read().count() == 4
+
+
+def test_training_only_for_the_store_leaves_no_rows_on_disk(spark, awkward_data, model, tmp_path):
+    before = scratch_files(spark)
+    assert training.stored_model(spark, awkward_data, str(tmp_path)).to_record() == model.to_record()
+    assert scratch_files(spark) <= before
