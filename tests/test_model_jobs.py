@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourwatt.models import recursive
-from hourwatt.models.backtest import Backtest
+from hourwatt.models.backtest import Backtest, walk_forward
 from hourwatt.models.ensemble import ModelStore, Settings
 from hourwatt.models.inspection import permutation_importance, scrambled_inputs
 from hourwatt.models.per_subsystem import SubsystemModels
@@ -267,3 +267,19 @@ def test_training_only_for_the_store_leaves_no_rows_on_disk(spark, awkward_data,
     before = scratch_files(spark)
     assert training.stored_model(spark, awkward_data, str(tmp_path)).to_record() == model.to_record()
     assert scratch_files(spark) <= before
+
+
+def test_the_folds_of_a_large_panel_take_turns_and_give_the_same_errors(spark, awkward_data, monkeypatch):
+    panel, brief = read_panel(spark, awkward_data), Settings(max_rounds=1, max_depth=1)
+    side_by_side, fit, events = frame(walk_forward(panel, brief)), Backtest.fit, []
+
+    def noting(rows, settings):
+        events.append("start")
+        fitted = fit(rows, settings)
+        events.append("end")
+        return fitted
+
+    monkeypatch.setattr(Backtest, "fit", noting)
+    monkeypatch.setattr("hourwatt.models.backtest._BUSY_CORE_ROWS", 10)
+    assert_same_rows(walk_forward(panel, brief), side_by_side)
+    assert events == ["start", "end"] * 3
