@@ -108,7 +108,7 @@ class KneserNeyModel:
             totals = []
             for kind, lot in lots:
                 totals = [_counted(joined([*totals, lot]))]
-            yield shards.send(kind, totals[0], np.full(len(totals[0]), shard))
+            yield shards.send(kind, _in_packing_order(totals[0]), np.full(len(totals[0]), shard))
 
         def totalled(blocks: DataFrame) -> DataFrame:
             return stored(shards.gather(blocks, add_up, BLOCKS), _SMALL_ROW_GROUPS)
@@ -162,7 +162,7 @@ class KneserNeyModel:
             return records(routed_use, shard=targets[due], **address, **{n: trigrams[n][due] for n in _WORDS})
 
         def deal_uses(batches: Batches) -> Batches:
-            for lot in in_lots(map(uses_of, small_batches(batches))):
+            for lot in map(_by_hashed_words, in_lots(map(uses_of, small_batches(batches)))):
                 yield shards.send("use", lot[list(_USE.names)], lot["shard"])
 
         def deal_counts(lots: Lots) -> Batches:
@@ -186,7 +186,7 @@ class KneserNeyModel:
                 done, rest = lot.compress(is_listed), lot.compress(~is_listed)
                 if len(done):
                     chances = own[is_listed] + weight[is_listed] * unigrams.value.listed[done["last"]]
-                    yield shards.to_documents("cost", _cost(done, chances))
+                    yield shards.to_documents("cost", _summed(_cost(done, chances), *ADDRESS))
                 if len(rest):
                     fields = {name: rest[name] for name in ("last", *ADDRESS)}
                     waiting = records(_WAITING, own=own[~is_listed], weight=weight[~is_listed], **fields)
@@ -371,6 +371,21 @@ def _counted(ngrams: np.ndarray) -> np.ndarray:
     return totals
 
 
+def _by_hashed_words(ngrams: np.ndarray) -> np.ndarray:
+    """Group n-grams by which of their words go by hash, and otherwise keep their order.
+
+    Blocks are compressed digit by digit, and hashes strewn among small numbers would break up their runs of zeros.
+    """
+    groups = sum(_is_below(words, _ID).view(np.uint8) << place for place, words in enumerate(_words(ngrams)))
+    return ngrams.take(np.argsort(groups, kind="stable"))
+
+
+def _in_packing_order(ngrams: np.ndarray) -> np.ndarray:
+    """``_by_hashed_words``, with each group sorted by its listed words, whose digits then repeat."""
+    listed_only = (np.where(_is_below(words, _ID), words, _ID) for words in _words(ngrams))
+    return _by_hashed_words(ngrams.take(np.argsort(_key(*listed_only), kind="stable")))
+
+
 def _summed(lot: np.ndarray, *keys: str) -> np.ndarray:
     """One record per key, in order, with the sums of the other fields."""
     lot = lot.take(np.lexsort([lot[name] for name in reversed(keys)]))

@@ -87,6 +87,16 @@ def test_trigrams_that_compress_badly_are_joined_in_more_waves(spark):
     assert listed._waves(large) < hashed._waves(large) == hashed._waves(larger)
 
 
+def test_unlisted_words_cost_little_more_room_than_their_hashes(spark):
+    chance, n_words = random.Random(16), 400_000
+    # Made-up words, of which a tenth occur once and so are not listed.
+    words = [f"once{i}" if chance.random() < 0.1 else f"w{chance.randrange(500)}" for i in range(n_words)]
+    model = KneserNeyModel.train(documents(spark, [(1, " ".join(words))]), listed_words=500)
+    n_bytes = model.counts.where("kind = 'trigram'").selectExpr("sum(octet_length(block))").first()[0]
+    hash_bytes = 3 * 8 * sum(word.startswith("once") for word in words)
+    assert (n_bytes - hash_bytes) / n_words < 3
+
+
 def test_each_language_is_cut_at_its_own_quantile(spark):
     chance = random.Random(14)
     model = KneserNeyModel.train(documents(spark, [(1, prose(chance, 250_000))]))
