@@ -17,7 +17,7 @@ from hourwatt.models import boosting
 from hourwatt.models.backtest import Backtest
 from hourwatt.models.boosting import DistributedTrainingSet, examples, stopping_point
 from hourwatt.models.ensemble import ModelStore, Settings, find_leaves
-from hourwatt.models.histograms import SHARD_ROWS, Shard, Tree
+from hourwatt.models.histograms import SHARD_ROWS, Pass, Shard, Tree
 from hourwatt.models.per_subsystem import TaskTrainingSet
 from hourwatt.operators.features import INPUTS, model_rows
 from hourwatt.session import as_parquet, materialize
@@ -229,3 +229,14 @@ def test_inputs_share_sweeps_and_their_histograms_stay_exact(n_leaves, n_sweeps)
     with patch.object(np, "bincount", wraps=np.bincount) as sweep:
         assert np.array_equal(tree.histogram(shard, leaves, row_share=1), expected.ravel())
     assert sweep.call_count == n_sweeps
+
+
+@pytest.mark.parametrize(("bits", "is_divided"), [(10, False), (23, False), (26, True)])
+def test_errors_are_summed_exactly_and_only_huge_ones_by_division(bits, is_divided):
+    residual = np.random.default_rng(bits).integers(-(2**bits), 2**bits, SHARD_ROWS)
+    shard = Shard(True, np.zeros((len(INPUTS), SHARD_ROWS), np.uint8), residual.astype(float), residual.astype("u4"))
+    with patch.object(np, "floor", wraps=np.floor) as division:
+        [(_, digits)] = Pass([], [Tree.root(0, len(INPUTS), QUICK)], [], QUICK).scan([shard])
+    top, middle, low = digits[:3].tolist()
+    assert (top << 40) + (middle << 20) + low == sum(error**2 for error in residual.tolist())
+    assert division.called == is_divided
