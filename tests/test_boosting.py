@@ -240,3 +240,12 @@ def test_errors_are_summed_exactly_and_only_huge_ones_by_division(bits, is_divid
     top, middle, low = digits[:3].tolist()
     assert (top << 40) + (middle << 20) + low == sum(error**2 for error in residual.tolist())
     assert division.called == is_divided
+
+
+def test_rows_beyond_one_task_per_core_still_keep_all_cores_equally_busy(spark, rows, monkeypatch):
+    for name, n_rows in {"_PIECE_ROWS": 10, "_MIN_TASK_ROWS": 100, "_MAX_TASK_ROWS": 600}.items():
+        monkeypatch.setattr(boosting, name, n_rows)
+    per_task = DistributedTrainingSet(rows).shards.groupBy(F.spark_partition_id()).sum("n_rows")
+    sizes = [n_rows for _, n_rows in per_task.collect()]
+    assert len(sizes) % spark.sparkContext.defaultParallelism == 0
+    assert sum(sizes) == 2700 and max(sizes) < 1.2 * min(sizes)
