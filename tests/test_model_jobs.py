@@ -17,7 +17,8 @@ from hourwatt.models.inspection import permutation_importance, scrambled_inputs
 from hourwatt.models.per_subsystem import SubsystemModels
 from hourwatt.models.promotion import promote
 from hourwatt.operators.features import INPUTS, model_rows
-from hourwatt.plans import baselines_sql, features_sql, feeds_sql, training
+from hourwatt.plans import baselines_sql, features_sql, feeds_sql, streams, training
+from hourwatt.sources import storage
 from hourwatt.sources.inputs import SCHEMAS, read_panel
 from hourwatt.sources.table import Table
 from tests.support import assert_same_rows, frame, run_sql, sample_data, scratch_files, tuples
@@ -283,3 +284,25 @@ def test_the_folds_of_a_large_panel_take_turns_and_give_the_same_errors(spark, a
     monkeypatch.setattr("hourwatt.models.backtest._BUSY_CORE_ROWS", 10)
     assert_same_rows(walk_forward(panel, brief), side_by_side)
     assert events == ["start", "end"] * 3
+
+
+@pytest.mark.parametrize(
+    ("job", "needs_rows"),
+    [
+        (training.score_new_hours, False),
+    ],
+)
+def test_a_job_keeps_of_its_training_only_the_rows_that_it_scores(spark, awkward_data, monkeypatch, job, needs_rows):
+    fit, row_files, left_by_fit = Backtest.fit, [], set()
+
+    def fit_briefly(rows, _):
+        before = scratch_files(spark)
+        fitted = fit(rows, Settings(max_rounds=1, max_depth=1))
+        row_files.extend(rows.inputFiles())
+        left_by_fit.update(scratch_files(spark) - before)
+        return fitted
+
+    monkeypatch.setattr(Backtest, "fit", fit_briefly)
+    assert job(spark, awkward_data).collect()
+    assert not left_by_fit
+    assert {storage.exists(spark, file) for file in row_files} == {needs_rows}
