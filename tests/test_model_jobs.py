@@ -295,6 +295,7 @@ def test_the_folds_of_a_large_panel_take_turns_and_give_the_same_errors(spark, a
         (training.explain_forecasts, True),
         (training.forecast_intervals, True),
         (training.recursive_day_ahead_forecast, False),
+        (streams.stream_forecast_scoring, False),
     ],
 )
 def test_a_job_keeps_of_its_training_only_the_rows_that_it_scores(spark, awkward_data, monkeypatch, job, needs_rows):
