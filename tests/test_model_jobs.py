@@ -296,6 +296,7 @@ def test_the_folds_of_a_large_panel_take_turns_and_give_the_same_errors(spark, a
         (training.forecast_intervals, True),
         (training.recursive_day_ahead_forecast, False),
         (streams.stream_forecast_scoring, False),
+        (training.train_and_evaluate, True),
     ],
 )
 def test_a_job_keeps_of_its_training_only_the_rows_that_it_scores(spark, awkward_data, monkeypatch, job, needs_rows):
