@@ -49,6 +49,7 @@ def test_rows_come_back_exactly_despite_gaps_repeats_and_odd_values(spark, order
         training.score_new_hours,
         training.day_ahead_backtest,
         training.explain_forecasts,
+        training.forecast_intervals,
     ],
 )
 def test_the_rows_that_a_job_trains_on_take_little_more_room_than_the_panel(spark, history_data, monkeypatch, job):
