@@ -52,6 +52,7 @@ def test_rows_come_back_exactly_despite_gaps_repeats_and_odd_values(spark, order
         training.forecast_intervals,
         training.recursive_day_ahead_forecast,
         streams.stream_forecast_scoring,
+        training.train_and_evaluate,
     ],
 )
 def test_the_rows_that_a_job_trains_on_take_little_more_room_than_the_panel(spark, history_data, monkeypatch, job):
