@@ -1,12 +1,15 @@
 """The disk that training holds at any one time."""
 
 from unittest.mock import patch
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hourwatt.models.backtest import Backtest
 from hourwatt.models.ensemble import Settings
+from hourwatt.models.stored_rows import stored_model_rows
 from hourwatt.operators.features import model_rows
 from hourwatt.sources.inputs import read_panel
 from tests.support import data_folder, random_panel
@@ -29,3 +32,11 @@ def test_a_large_panel_is_shuffled_a_portion_at_a_time(spark, history_data, monk
     sizes = [call.args[0].count() for call in building.call_args_list]
     assert sum(sizes) == N_ROWS and max(sizes) <= N_ROWS / 2
     assert sorted(map(repr, rows.collect())) == sorted(map(repr, model_rows(panel).collect()))
+
+
+def test_stored_ids_times_and_positions_take_next_to_no_room(spark, history_data):
+    rows = stored_model_rows(read_panel(spark, history_data))
+    files = [pq.read_metadata(urlparse(file).path).to_dict() for file in rows.inputFiles()]
+    columns = [column for file in files for group in file["row_groups"] for column in group["columns"]]
+    rising = [column for column in columns if column["path_in_schema"].split(".")[1] in ("row_id", "ts", "position")]
+    assert 0 < sum(column["total_compressed_size"] for column in rising) < N_ROWS / 2
