@@ -1,5 +1,6 @@
 """The disk that training holds at any one time."""
 
+from contextlib import contextmanager
 from unittest.mock import patch
 from urllib.parse import urlparse
 
@@ -7,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hourwatt.models import boosting
 from hourwatt.models.backtest import Backtest
 from hourwatt.models.ensemble import Settings
 from hourwatt.models.stored_rows import stored_model_rows
 from hourwatt.operators.features import model_rows
 from hourwatt.sources.inputs import read_panel
-from tests.support import data_folder, random_panel
+from tests.support import data_folder, random_panel, scratch_files
 
 BRIEF = Settings(max_rounds=3, max_depth=1, overlap=0)
 N_ROWS = 40_000
@@ -24,6 +26,20 @@ def history_data(spark, tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("history"), panel_snapshot=panel.toArrow())
 
 
+@contextmanager
+def bytes_held(spark):
+    """The list gets the size of all new scratch files each time that a fit has stored encoded rows."""
+    before, store, sizes = scratch_files(spark), boosting.materialize, []
+
+    def weighing(rows, until):
+        stored = store(rows, until)
+        sizes.append(sum(file.stat().st_size for file in scratch_files(spark) - before))
+        return stored
+
+    with patch.object(boosting, "materialize", weighing):
+        yield sizes
+
+
 def test_a_large_panel_is_shuffled_a_portion_at_a_time(spark, history_data, monkeypatch):
     panel = read_panel(spark, history_data)
     monkeypatch.setattr("hourwatt.operators.series._PORTION_CORE_ROWS", 100)
@@ -40,3 +56,17 @@ def test_stored_ids_times_and_positions_take_next_to_no_room(spark, history_data
     columns = [column for file in files for group in file["row_groups"] for column in group["columns"]]
     rising = [column for column in columns if column["path_in_schema"].split(".")[1] in ("row_id", "ts", "position")]
     assert 0 < sum(column["total_compressed_size"] for column in rising) < N_ROWS / 2
+
+
+def test_a_large_fit_never_holds_two_copies_of_its_rows(spark, history_data, monkeypatch):
+    rows = stored_model_rows(read_panel(spark, history_data))
+    expected, before = Backtest.fit(rows, BRIEF).model.to_record(), scratch_files(spark)
+    monkeypatch.setattr(boosting, "_PART_CORE_ROWS", 100)
+    with bytes_held(spark) as dealing:
+        training_set = boosting.DistributedTrainingSet(rows)
+    training_set.fold_after = 1
+    assert training_set.fit(BRIEF).to_record() == expected
+    with bytes_held(spark) as fitting:
+        assert training_set.last_fit(BRIEF).to_record() == expected
+    assert max(dealing) < 1.5 * dealing[-1] and max(fitting) < 1.5 * dealing[-1]
+    assert scratch_files(spark) <= before
