@@ -13,8 +13,9 @@ from hourwatt.models.backtest import Backtest
 from hourwatt.models.ensemble import Settings
 from hourwatt.models.stored_rows import stored_model_rows
 from hourwatt.operators.features import model_rows
+from hourwatt.plans import training
 from hourwatt.sources.inputs import read_panel
-from tests.support import data_folder, random_panel, scratch_files
+from tests.support import Stopped, data_folder, random_panel, scratch_files
 
 BRIEF = Settings(max_rounds=3, max_depth=1, overlap=0)
 N_ROWS = 40_000
@@ -70,3 +71,17 @@ def test_a_large_fit_never_holds_two_copies_of_its_rows(spark, history_data, mon
         assert training_set.last_fit(BRIEF).to_record() == expected
     assert max(dealing) < 1.5 * dealing[-1] and max(fitting) < 1.5 * dealing[-1]
     assert scratch_files(spark) <= before
+
+
+@pytest.mark.parametrize("job", [training.recursive_day_ahead_forecast, training.day_ahead_backtest])
+def test_training_only_for_the_model_stores_no_test_rows(spark, history_data, monkeypatch, job):
+    def split_sizes(rows):
+        return dict(rows.groupBy("split").count().collect())
+
+    def count(rows, _):
+        raise Stopped(split_sizes(rows))
+
+    monkeypatch.setattr(Backtest, "fit", count)
+    with pytest.raises(Stopped) as counted:
+        job(spark, history_data)
+    assert counted.value.args[0] == split_sizes(model_rows(read_panel(spark, history_data)).where("split != 'test'"))
