@@ -47,3 +47,18 @@ def test_finished_and_growing_trees_share_one_packing_of_the_rows():
     with patch.object(histograms, "PackedRows", wraps=histograms.PackedRows) as packing:
         list(Pass(ROOTS, ROOTS, ROOTS, DEFAULT_SETTINGS).scan([random_shard(500)]))
     assert packing.call_count == 1
+
+
+def test_trees_with_the_same_offset_share_the_joint_cells_of_their_inputs():
+    split = {"inputs": np.uint8([0]), "cuts": np.uint8([99]), "values": np.array([-1.0, 1.0]), "bin_offset": 3}
+    trees = [replace(tree, **split) for tree in ROOTS]
+    with patch.object(histograms, "_joint_cells", wraps=histograms._joint_cells) as joining:
+        list(Pass([], [], trees, DEFAULT_SETTINGS).scan([random_shard(SHARD_ROWS)]))
+    assert 0 < joining.call_count < sum(len(tree.candidates) // 2 for tree in trees) / 2
+
+
+def test_residuals_that_earlier_trees_push_beyond_the_limit_are_still_clipped():
+    shard = random_shard(SHARD_ROWS)._replace(residual=np.zeros(SHARD_ROWS))
+    tree = replace(ROOTS[0], inputs=np.uint8([0]), cuts=np.uint8([99]), values=np.array([-(2.0**23), 2.0**23]))
+    expected = tree.histogram(histograms.applied(shard, [tree]), np.uint8(shard.codes[0] > 99), 0.8)
+    assert np.array_equal(dict(Pass([], [], [tree, tree], DEFAULT_SETTINGS).scan([shard]))[2], expected)
