@@ -21,7 +21,7 @@ from hourwatt.models.histograms import SHARD_ROWS, Pass, Shard, Tree
 from hourwatt.models.per_subsystem import TaskTrainingSet
 from hourwatt.operators.features import INPUTS, model_rows
 from hourwatt.session import as_parquet, materialize
-from tests.support import random_panel, scratch_files
+from tests.support import random_panel, rows_scanned, scratch_files
 
 QUICK = Settings(max_rounds=40)
 
@@ -249,3 +249,11 @@ def test_rows_beyond_one_task_per_core_still_keep_all_cores_equally_busy(spark,
     sizes = [n_rows for _, n_rows in per_task.collect()]
     assert len(sizes) % spark.sparkContext.defaultParallelism == 0
     assert sum(sizes) == 2700 and max(sizes) < 1.2 * min(sizes)
+
+
+def test_preparing_a_fit_reads_the_rows_twice(spark, rows):
+    stored = as_parquet(rows, "split")
+    with rows_scanned(spark) as counts:
+        training = DistributedTrainingSet(stored)
+    assert (training.n_train, training.n_validation) == (2400, 300)
+    assert sum(counts) == 2 * 2700
