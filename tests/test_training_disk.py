@@ -15,7 +15,7 @@ from hourwatt.models.stored_rows import stored_model_rows
 from hourwatt.operators.features import model_rows
 from hourwatt.plans import training
 from hourwatt.sources.inputs import read_panel
-from tests.support import Stopped, data_folder, random_panel, scratch_files
+from tests.support import Stopped, assert_same_rows, data_folder, random_panel, scratch_files
 
 BRIEF = Settings(max_rounds=3, max_depth=1, overlap=0)
 N_ROWS = 40_000
@@ -85,3 +85,21 @@ def test_training_only_for_the_model_stores_no_test_rows(spark, history_data, mo
     with pytest.raises(Stopped) as counted:
         job(spark, history_data)
     assert counted.value.args[0] == split_sizes(model_rows(read_panel(spark, history_data)).where("split != 'test'"))
+
+
+def test_evaluating_a_large_history_piecemeal_gives_the_same_errors_on_less_disk(spark, tmp_path, monkeypatch):
+    history_data = data_folder(tmp_path, panel_snapshot=random_panel(spark, 5 * N_ROWS).toArrow())
+
+    def fit_briefly(rows, _):
+        training_set = boosting.DistributedTrainingSet(rows)
+        training_set.fold_after = 2
+        return Backtest(rows, training_set.last_fit(BRIEF))
+
+    monkeypatch.setattr(Backtest, "fit", fit_briefly)
+    with bytes_held(spark) as at_once:
+        expected = training.train_and_evaluate(spark, history_data)
+    monkeypatch.setattr("hourwatt.operators.series._PORTION_CORE_ROWS", 100)
+    monkeypatch.setattr(boosting, "_PART_CORE_ROWS", 100)
+    with bytes_held(spark) as piecemeal:
+        assert_same_rows(training.train_and_evaluate(spark, history_data), expected)
+    assert max(piecemeal) < 0.9 * max(at_once)
